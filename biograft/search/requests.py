@@ -1,0 +1,83 @@
+"""What the log of search requests tells: broken queries, unknown words and searches in vain."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from biograft.functions.query_forms import is_plain, syntax_problem
+from biograft.functions.text import distinct_terms
+from biograft.operators.edit_distance import near_pairs
+from biograft.operators.estimates import SKETCH_BITS
+from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.scratch import materialize
+from biograft.search.hits import held_terms
+
+
+def _term_set() -> Column:
+    """The same text for all queries with the same set of terms."""
+    return F.array_join(F.sort_array(distinct_terms("query_text")), " ")
+
+
+def _members(term_sets: DataFrame) -> DataFrame:
+    return term_sets.select("terms").distinct().withColumn("term", F.explode(F.split("terms", " ")))
+
+
+def _requests_per_text(requests: DataFrame) -> DataFrame:
+    text = F.coalesce("query_text", F.lit("")).alias("query_text")
+    return requests.groupBy(text).agg(F.count_distinct("request_id").alias("requests"))
+
+
+def syntax_problems(requests: DataFrame) -> DataFrame:
+    """Each different ``query_text`` with its number of ``requests`` and its ``problem``, if any."""
+    return _requests_per_text(requests).withColumn("problem", syntax_problem(F.col("query_text")))
+
+
+def estimate_hits(people: DataFrame, requests: DataFrame) -> DataFrame:
+    """An estimate of the ``hits`` of each different plain text.
+
+    Each requested term gets one sketch of the rows that hold it. A query then costs a union of
+    sketches, however many rows it finds.
+    """
+    texts = materialize(requests.select("query_text").distinct().where(is_plain("query_text")).withColumn("terms", _term_set()))
+    members = _members(texts)
+    requested = balanced_join(held_terms(people, ["row_id"]), members.select("term").distinct(), "term", "semi")
+    sketches = requested.groupBy("term").agg(F.hll_sketch_agg("row_id", SKETCH_BITS).alias("sketch"))
+    estimates = (
+        balanced_join(members, sketches, "term")
+        .groupBy("terms")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("hits"))
+    )
+    return balanced_join(texts, estimates, "terms", "left").select("query_text", "hits").fillna(0)
+
+
+def failed_searches(people: DataFrame, requests: DataFrame) -> DataFrame:
+    """The sets of ``terms`` that plain requests looked for without any hit: how often, by how many, and when."""
+    asked = materialize(
+        requests.where(is_plain("query_text"))
+        .select("request_id", "visitor_id", "requested_at", _term_set().alias("terms"))
+        .distinct()
+        .groupBy("terms", "visitor_id")
+        .agg(F.count("*").alias("requests"), F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+    )
+    answerable = balanced_join(_members(asked), held_terms(people, []).distinct(), "term", "semi")
+    summary = asked.groupBy("terms").agg(
+        F.sum("requests").alias("requests"),
+        F.count("visitor_id").alias("visitors"),
+        F.min("first").alias("first_at"),
+        F.max("last").alias("last_at"),
+    )
+    return summary.join(answerable, "terms", "anti")
+
+
+def spelling_suggestions(people: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested term that no row holds, with the nearest known term: the commonest within two edits."""
+    known = measure(held_terms(people, []).groupBy("term").agg(F.count("*").alias("rows")))
+    asked = held_terms(_requests_per_text(requests).where(is_plain("query_text")), ["requests"], ["query_text"])
+    unknown = materialize(asked.groupBy("term").agg(F.sum("requests").alias("requests")).join(known.side, "term", "anti"))
+    near = near_pairs(unknown.select("term"), known.rows.select("term")).withColumnRenamed("target", "term")
+    best = (
+        balanced_join(near, known, "term")
+        .groupBy("probe")
+        .agg(F.min(F.struct("distance", -F.col("rows"), F.col("term").alias("suggestion"))).alias("best"))
+        .select(F.col("probe").alias("term"), "best.suggestion", "best.distance")
+    )
+    return unknown.join(best, "term", "left")

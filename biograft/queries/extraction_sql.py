@@ -22,7 +22,8 @@ def _replaced(text: str, *rewrites: tuple[str, str]) -> str:
 
 
 def _date(parts: str) -> str:
-    return f"try(make_date(nullif({parts}[1]::INT, 0), {parts}[2]::INT, {parts}[3]::INT))"
+    year, month, day = (f"try_cast({parts}[{place}] AS INT)" for place in (1, 2, 3))
+    return f"try(make_date(nullif({year}, 0), {month}, {day}))"
 
 
 def _numeric_date(value: str) -> str:

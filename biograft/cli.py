@@ -1,36 +1,68 @@
-"""The command line: ``merge``, ``index`` and ``search``."""
+"""Enrich a curated table of people from an encyclopedia dump, index it and search it."""
 
 import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from biograft.plans.dump_jobs import FILES_PER_BATCH, extract_dump
 from biograft.plans.index_job import LAYOUTS, index_data
 from biograft.plans.merge_job import merge_files
 from biograft.plans.search_job import search_index
+from biograft.plans.stream_jobs import STREAM_JOBS
+from biograft.queries import catalog
 from biograft.runtime.session import session_builder
 from biograft.search.postings import ANALYZERS
 from biograft.search.ranking import TOP_HITS
+from biograft.streaming.feeds import read_feed
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    for name, value in merge_files(spark, options.curated, options.dump, options.output).items():
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+
+
+def _merge(options: argparse.Namespace) -> None:
+    for name, value in merge_files(_session(), options.curated, options.dump, options.output).items():
         print(f"{name}: {value}")
 
 
-def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(f"documents: {index_data(spark, options.data, options.index, options.layout, options.analyzer)}")
+def _index(options: argparse.Namespace) -> None:
+    print(f"documents: {index_data(_session(), options.data, options.index, options.layout, options.analyzer)}")
 
 
-def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = spark.createDataFrame([(1, options.query)], "query_id bigint, query_text string")
+def _search(options: argparse.Namespace) -> None:
+    query = _session().range(1).select(F.col("id").alias("query_id"), F.lit(options.query).alias("query_text"))
     hits = sorted(search_index(query, options.index, options.top).collect(), key=lambda hit: hit.rank)
     print(f"matches: {hits[0].total_hits if hits else 0}")
     for hit in hits:
         print(f"{hit.rank:>3}  {hit.score:.4f}  {hit.name}: {hit.description}")
 
 
+def _extract(options: argparse.Namespace) -> None:
+    print(f"profiles: {extract_dump(_session(), options.dump, options.table, options.files_per_batch).count()}")
+
+
+def _stream(options: argparse.Namespace) -> None:
+    spark = _session()
+    job = STREAM_JOBS[options.job](spark, options.data_dir, options.output)
+    job.start(read_feed(spark, options.feed, job.FEED_SCHEMA), options.every).awaitTermination()
+
+
+def _run(options: argparse.Namespace) -> None:
+    catalog.all_jobs()[options.job](_session(), options.data_dir).write.parquet(options.output)
+
+
+def _jobs(_: argparse.Namespace) -> None:
+    sections = {f"run: {catalog.summary(topic)}": catalog.jobs_of(topic) for topic in catalog.TOPICS}
+    for heading, jobs in {**sections, "stream: Tables that follow a feed.": STREAM_JOBS}.items():
+        print(heading)
+        for name, job in jobs.items():
+            print(f"  {name:<34}{catalog.summary(job)}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="biograft", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -39,20 +71,42 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("curated", help="tab-separated file or folder with a Name column")
     merge.add_argument("dump", help="XML file or folder, plain or compressed")
     merge.add_argument("output", help="folder for the enriched tab-separated files")
-    merge.set_defaults(run=_merge)
+    merge.set_defaults(command=_merge)
 
     index = commands.add_parser("index", help="build a search index from tab-separated data")
     index.add_argument("data", help="file or folder to index")
     index.add_argument("index", help="folder for the index")
-    index.add_argument("--layout", choices=LAYOUTS, default="tsv")
-    index.add_argument("--analyzer", choices=ANALYZERS, default="word_boundaries")
-    index.set_defaults(run=_index)
+    index.add_argument("--layout", choices=LAYOUTS, default="tsv", help="how the data is laid out")
+    index.add_argument("--analyzer", choices=ANALYZERS, default="word_boundaries", help="how text is cut into terms")
+    index.set_defaults(command=_index)
 
     search = commands.add_parser("search", help="print the best hits for a query")
     search.add_argument("index", help="folder of the index")
     search.add_argument("query", help="words, phrases, patterns and operators")
     search.add_argument("--top", type=int, default=TOP_HITS, help="number of hits to print")
-    search.set_defaults(run=_search)
+    search.set_defaults(command=_search)
+
+    extract = commands.add_parser("extract", help="store the profiles of a dump, going on where a run stopped")
+    extract.add_argument("dump", help="folder of XML files, plain or compressed")
+    extract.add_argument("table", help="folder for the profile table")
+    extract.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="files committed together")
+    extract.set_defaults(command=_extract)
+
+    stream = commands.add_parser("stream", help="keep a table current from a feed")
+    stream.add_argument("job", choices=STREAM_JOBS, metavar="job", help="see the command 'jobs'")
+    stream.add_argument("data_dir", help="folder of the tables that stand still")
+    stream.add_argument("feed", help="folder in which Parquet files arrive")
+    stream.add_argument("output", help="folder for the table and the stream's checkpoint")
+    stream.add_argument("--every", help="batch interval, such as '1 minute'; without it, stop when caught up")
+    stream.set_defaults(command=_stream)
+
+    run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
+    run.add_argument("job", choices=catalog.all_jobs(), metavar="job", help="see the command 'jobs'")
+    run.add_argument("data_dir", help="folder of the tables")
+    run.add_argument("output", help="new folder for the result")
+    run.set_defaults(command=_run)
+
+    commands.add_parser("jobs", help="list what 'run' and 'stream' can do").set_defaults(command=_jobs)
     return parser
 
 
@@ -60,8 +114,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 1 if its input was missing or unusable."""
     options = _parser().parse_args(arguments)
     try:
-        options.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        options.command(options)
+    except (FileNotFoundError, FileExistsError, ValueError, AnalysisException) as error:
         print(f"biograft: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,6 @@ MONTHS = "January February March April May June July August September October No
 
 _MONTH = "|".join(MONTHS)
 _NUMERIC = r"\d{4}\D++\d{1,2}\D++\d{1,2}"
-_TEMPLATE = r"(?i)\{\{ *birth date(?: and age)? *\|([^\n]*?)\}\}"
 _DAY_FIRST = rf"(?<!\d)(\d{{1,2}}) ({_MONTH}) (\d{{4}})(?!\d)"
 _MONTH_FIRST = rf"({_MONTH}) (\d{{1,2}}), (\d{{4}})(?!\d)"
 
@@ -25,8 +24,8 @@ def numeric_date(value: Column | str) -> Column:
     return _real_date(F.regexp_replace(F.regexp_extract(value, _NUMERIC, 0), r"\D+", "-"))
 
 
-def _template_date(value: Column) -> Column:
-    arguments = F.split(F.regexp_extract(value, _TEMPLATE, 1), r"\|")
+def _template_date(value: Column, pattern: str) -> Column:
+    arguments = F.split(F.regexp_extract(value, pattern, 1), r"\|")
     unnamed = F.filter(arguments, lambda argument: ~argument.contains("="))
     return _from_parts(*(F.get(unnamed, place) for place in range(3)))
 
@@ -36,18 +35,20 @@ def _named_month_date(value: Column, pattern: str, day_group: int, month_group:
     return _from_parts(F.regexp_extract(value, pattern, 3), month, F.regexp_extract(value, pattern, day_group))
 
 
-def written_date(value: Column) -> Column:
+def written_date(value: Column, event: str = "birth") -> Column:
     """A struct of the ``form`` in which a date is written and the ``date`` itself.
 
-    The forms are tried as ``template``, ``day_first``, ``month_first``, ``numeric``; the first
-    that occurs decides, even if its date is impossible. Otherwise the form is ``none``.
+    The forms are tried as ``template`` (the one named after the ``event``), ``day_first``,
+    ``month_first``, ``numeric``; the first that occurs decides, even if its date is impossible.
+    Otherwise the form is ``none``.
     """
+    template = rf"(?i)\{{\{{ *{event} date(?: and age)? *\|([^\n]*?)\}}\}}"
 
     def reading(form: str, date: Column) -> Column:
         return F.struct(F.lit(form).alias("form"), date.alias("date"))
 
     return (
-        F.when(value.rlike(_TEMPLATE), reading("template", _template_date(value)))
+        F.when(value.rlike(template), reading("template", _template_date(value, template)))
         .when(value.rlike(_DAY_FIRST), reading("day_first", _named_month_date(value, _DAY_FIRST, 1, 2)))
         .when(value.rlike(_MONTH_FIRST), reading("month_first", _named_month_date(value, _MONTH_FIRST, 2, 1)))
         .when(value.rlike(_NUMERIC), reading("numeric", numeric_date(value)))

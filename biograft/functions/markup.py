@@ -10,25 +10,44 @@ INFOBOX_MARKERS = ("{{Infobox", "{{infobox")
 BIRTH_DATE_KEY = "birth[_ ]?date"
 OCCUPATION_KEY = "occupation"
 BIRTHPLACE_KEY = "birth_?place"
+DEATH_DATE_KEY = "death[_ ]?date"
 
 # The constructs of the markup.
-_INFOBOX = r"\{\{infobox\s+.*?\n\}\}"
+_INFOBOX_OPENING = r"\{\{(?i:infobox)\s"
+_INFOBOX_BODY = r"(?s:.*?)\n\}\}"
 _FLAT_TEMPLATE = r"\{\{[^{}]*+\}\}"
 _LINK_TARGET = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
 _CATEGORY = r"\[\[Category:([^\[\]|]++)(?:\|[^\[\]]*+)?\]\]"
 _PARAMETER_LINE = r"\n *+\|[ \t]*+([^=\n]++=[^\n]*+)"
 
-# Rewrites as (pattern, replacement). Where one ends in an alternative that is put back
-# unchanged, it steps over an opening that never closes, so that damaged pages take linear time.
-_DROP_INFOBOXES = (rf"(?is){_INFOBOX}|(\{{\{{infobox\s.*)", "$1")
+
+def _bracketed(opening: str, closed: str, unclosed: str) -> str:
+    """A pattern for ``opening`` and ``closed``; failing that, its last two groups are the opening and ``unclosed``.
+
+    Putting those groups back steps over all openings that never close, so a damaged page takes
+    linear time. The lookahead comes first because Java keeps what a failed attempt's lookbehind captured.
+    """
+    return f"{opening}(?:{closed}|(?={unclosed})(?<=({opening}))({unclosed}))"
+
+
+# Rewrites as (pattern, replacement).
+_DROP_INFOBOXES = (_bracketed(_INFOBOX_OPENING, _INFOBOX_BODY, "(?s:.*)"), "$1$2")
 _DROP_SECTIONS = (r"(?s)==[^=].*", "")
 _DROP_TEMPLATES = (_FLAT_TEMPLATE, "")
-_UNWRAP_ADDRESSES = (r"\[https?://[^\s\]]++\s*+([^\]]*+)\]|(\[https?://[^\]]*+\z)", "$1$2")
-_UNWRAP_LINKS = (r"\[\[(?:([^\]|]++)|[^\]|]++\|([^\]]++))\]\]|(\[\[[^\]]*+(?!\]\]))", "$1$2$3")
+_UNWRAP_ADDRESSES = (_bracketed(r"\[http", r"s?://[^\s\]]++\s*+([^\]]*+)\]", r"s?://[^\]]*+\z"), "$1$2$3")
+_UNWRAP_LINKS = (_bracketed(r"\[\[", r"(?:([^\]|]++)|[^\]|]++\|([^\]]++))\]\]", r"[^\]]*+(?!\]\])"), "$1$2$3$4")
 _DROP_CITATIONS = (r"\[\d++\]", "")
-_DROP_TAGS = (r"<[^>\n]*+>|(<[^>\n]*+)", "$1")
+_DROP_TAGS = (_bracketed("<", r"[^>\n]*+>", r"[^>\n]*+"), "$1$2")
 _COLLAPSE_SPACE = (r"\s+", " ")
 
+# Further rewrites for values that are read to the end of their line.
+_DROP_NOTES = (r"(?i)<ref[^<>/]*+>[^<]*+</ref>", "")
+_BREAKS_TO_COMMAS = (r"(?i),? ?<br */?> *+", ", ")
+_DROP_LINK_LABELS = (r"(\[\[[^\[\]|]++)\|[^\[\]]*+", "$1")
+_UNWRAP_LISTS = (r"(?i)\{\{ *+(?:hlist|ubl|unbulleted list|nowrap) *+\|([^{}]*+)\}\}", "$1")
+_DROP_NEXT_PARAMETERS = (r"(?s)\|[^|=]*+=.*", "")
+_PIPES_TO_COMMAS = (r" ?\| *+(?=[^|])", ", ")
+
 
 def _rewrite(text: Column | str, rewrites: Iterable[tuple[str, str]]) -> Column:
     for pattern, replacement in rewrites:
@@ -55,7 +74,7 @@ def unqualified_name(title: Column | str) -> Column:
 def infobox(text: Column | str) -> Column:
     """The first infobox that lies wholly before the first heading; null if there is none."""
     lead = _rewrite(text, [_DROP_SECTIONS])
-    from_first_opening = rf"(?is)\A(?>.*?(?=\{{\{{infobox\s))({_INFOBOX})"
+    from_first_opening = rf"(?s)\A(?>.*?(?={_INFOBOX_OPENING}))({_INFOBOX_OPENING}{_INFOBOX_BODY})"
     return F.get(F.regexp_extract_all(lead, F.lit(from_first_opening)), 0)
 
 
@@ -69,14 +88,30 @@ def infobox_line(box: Column | str, key: str) -> Column:
     return F.regexp_extract(box, rf"(?i){key}\s*+=[ \t]*+([^\n]*)", 1)
 
 
-def infobox_value(box: Column | str, key: str) -> Column:
-    """The raw value of ``key``, which ends at the first ``|`` of its line."""
-    return F.substring_index(infobox_line(box, key), "|", 1)
+def before_pipe(line: Column) -> Column:
+    """An infobox line up to its first ``|``, where the basic rules let a value end."""
+    return F.substring_index(line, "|", 1)
+
 
+def plain_value(line: Column) -> Column:
+    """An infobox line up to its first ``|``, without tags, link brackets and flat templates."""
+    return F.trim(_rewrite(before_pipe(line), [_DROP_TAGS, _UNWRAP_LINKS, _DROP_TEMPLATES]))
 
-def plain_value(value: Column) -> Column:
-    """An infobox value without tags, link brackets and flat templates."""
-    return F.trim(_rewrite(value, [_DROP_TAGS, _UNWRAP_LINKS, _DROP_TEMPLATES]))
+
+def plain_list(line: Column) -> Column:
+    """A whole infobox line as plain text: links become their targets, lists get commas, and notes go."""
+    rewrites = [
+        _DROP_NOTES,
+        _BREAKS_TO_COMMAS,
+        _DROP_TAGS,
+        _DROP_LINK_LABELS,
+        _UNWRAP_LINKS,
+        _UNWRAP_LISTS,
+        _DROP_TEMPLATES,
+        _DROP_NEXT_PARAMETERS,
+        _PIPES_TO_COMMAS,
+    ]
+    return F.btrim(_rewrite(line, rewrites), F.lit(" \t\r|"))
 
 
 def parameter_lines(box: Column | str) -> Column:

@@ -3,11 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from biograft.functions.text import WORD
+from biograft.functions.text import WORD, WORD_CHARACTERS
 
-_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
-_OPERAND = rf"(?!(?:AND|OR|NOT)(?![{_WORD_CHARACTER}])){WORD}"
-_FIELD = rf"(?:[{_WORD_CHARACTER}_]++:)?"
+_OPERAND = rf"(?!(?:AND|OR|NOT)(?![{WORD_CHARACTERS}])){WORD}"
+_FIELD = rf"(?:[{WORD_CHARACTERS}_]++:)?"
 _LOWER = r"[\p{Ll}0-9]"
 
 
@@ -62,7 +61,7 @@ def is_fuzzy(text: Column | str) -> Column:
 
 def is_wildcard(text: Column | str) -> Column:
     """One word with wildcards after its first character: ``ch?mi*``."""
-    return _is_wholly(text, rf"{WORD}[*?][{_WORD_CHARACTER}*?]*")
+    return _is_wholly(text, rf"{WORD}[*?][{WORD_CHARACTERS}*?]*")
 
 
 def is_regex(text: Column | str) -> Column:

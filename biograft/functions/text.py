@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORD = r"[\p{L}\p{M}\p{N}]++"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+WORD = f"[{WORD_CHARACTERS}]++"
 
 
 def is_empty(value: Column | str) -> Column:
@@ -24,14 +25,15 @@ def loose(value: Column | str) -> Column:
     return null_if_blank(F.lower(F.trim(value)))
 
 
-def lowered_matches(text: Column | str, pattern: str) -> Column:
-    """Every match of ``pattern``, in order, each lower-cased apart from its surroundings."""
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: F.lower(word))
-
-
 def terms(text: Column | str) -> Column:
-    """The search terms of a text, in order: runs of letters, marks and numbers, lower-cased."""
-    return lowered_matches(text, WORD)
+    """The search terms of a text, in order: runs of letters, marks and numbers, lower-cased.
+
+    A capital sigma lower-cases by its neighbours, even across punctuation, so a text with one is
+    cut into words first.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    separated = F.when(text.contains("Σ"), F.regexp_replace(text, f"[^{WORD_CHARACTERS}]", " ")).otherwise(text)
+    return F.regexp_extract_all(F.lower(separated), F.lit(WORD), 0)
 
 
 def distinct_terms(*texts: Column | str) -> Column:

@@ -1,13 +1,12 @@
 """Terms by the word boundary rules of Unicode Standard Annex 29, as one Java regular expression.
 
 Apostrophes and full stops between letters, and separators between digits, stay inside a word
-(``o'brien``, ``3.14``). Ideographs and hiragana stand alone, katakana runs hold together, and so
-do runs of the South-East Asian scripts that only a dictionary could divide.
+(``o'brien``, ``3.14``). Ideographs, hiragana and emoji stand alone, katakana runs hold together,
+and so do runs of the South-East Asian scripts that only a dictionary could divide.
 """
 
 from pyspark.sql import Column
-
-from biograft.functions.text import lowered_matches
+from pyspark.sql import functions as F
 
 # The annex's word break classes, in the scripts and categories that Java knows.
 _IDEOGRAPH = r"\p{IsHan}\p{IsHiragana}"
@@ -47,4 +46,4 @@ BOUNDED_WORD = "|".join(
 
 def bounded_terms(text: Column | str) -> Column:
     """The lower-cased words of a text, in order, cut at Unicode word boundaries."""
-    return lowered_matches(text, BOUNDED_WORD)
+    return F.regexp_extract_all(F.lower(text), F.lit(BOUNDED_WORD), 0)

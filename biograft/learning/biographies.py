@@ -1,37 +1,27 @@
 """Recognising biographies by their prose, to find the persons whose pages lack a usable infobox."""
 
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions import markup
-from biograft.functions.text import distinct_terms
-from biograft.learning.common import classify, is_held_out
+from biograft.functions.text import terms
+from biograft.learning.common import HASHED_TERMS, classify, is_held_out
 from biograft.runtime.scratch import evaluate_once, materialize
 
-HASHED_TERMS = 2**16
-
 
 def _with_features(pages: DataFrame) -> DataFrame:
-    """The hashed terms of the ``prose``, at length 1 so that a long page weighs no more than a short one.
-
-    The terms of the opening sentence count apart, and are repeated until they weigh as much as all the rest.
-    """
-    opening = distinct_terms(markup.first_sentence(markup.lead_text("prose")))
-    worded = evaluate_once(
-        pages, opening=F.transform(opening, lambda term: F.concat(F.lit("^"), term)), body=distinct_terms("prose")
-    )
-    repeats = F.ceil(F.sqrt(F.size("body") / F.greatest(F.size("opening"), F.lit(1)))).cast("int")
-    bags = worded.withColumn("bag", F.concat("body", F.flatten(F.array_repeat("opening", repeats))))
-    counted = HashingTF(inputCol="bag", outputCol="counts", numFeatures=HASHED_TERMS).transform(bags)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    """Which hashed terms the ``prose`` holds. Those of its opening sentence count a second time, apart."""
+    worded = evaluate_once(pages, opening=terms(markup.first_sentence(markup.lead_text("prose"))), body=terms("prose"))
+    bags = worded.withColumn("bag", F.concat("body", F.transform("opening", lambda term: F.concat(F.lit("^"), term))))
+    return HashingTF(inputCol="bag", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(bags)
 
 
 def classify_biographies(articles: DataFrame) -> DataFrame:
     """``page_id``, ``label``, ``probability`` and ``predicted`` for every article not trained on.
 
     Infoboxes supply the labels: one that mentions a birth belongs to a biography. The model sees
-    only the text outside the infobox, with the opening sentence as a second set of features.
+    only the text outside the infobox, so it also works for pages that have none.
     """
     box = F.col("infobox")
     prose = F.overlay("page_text", F.lit(" "), F.position(box, "page_text"), F.length(box))

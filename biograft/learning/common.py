@@ -10,6 +10,9 @@ from biograft.runtime.scratch import scratch_path
 
 HELD_OUT_ONE_IN = 5
 
+# Terms are hashed to this many features, which bounds a model's size whatever the vocabulary.
+HASHED_TERMS = 2**16
+
 
 def is_held_out(id_column: str) -> Column:
     """True for the fifth of all ids whose labels are kept from training, to judge a model by."""
@@ -28,18 +31,21 @@ def train(learner: Estimator, examples: DataFrame) -> Model:
 
 
 def classify(training: DataFrame, rows: DataFrame, balanced: bool = False) -> DataFrame:
-    """Add ``probability`` and ``predicted`` to ``rows``, by logistic regression on ``features`` and a boolean ``label``.
+    """Add ``probability`` and ``predicted`` to ``rows``, learned from ``features`` and a boolean ``label``.
 
-    With ``balanced``, both labels weigh the same in total. If the training rows lack one label
-    there is nothing to fit, and every row gets their smoothed base rate.
+    The model is a lasso logistic regression, which keeps only the telling features. With
+    ``balanced``, both labels weigh the same in total. If the training rows lack one label there is
+    nothing to fit, and every row gets their smoothed base rate.
     """
     positives, total = training.agg(F.count_if("label"), F.count("*")).first()
     if 0 < positives < total:
         share = F.when(F.col("label"), positives / total).otherwise(1 - positives / total)
         weight = 0.5 / share if balanced else F.lit(1.0)
         examples = training.select("features", weight.alias("weight"), F.col("label").cast("double"))
-        learner = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=50, tol=1e-3)
-        judged = train(learner, examples).transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        learner = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=1.0, maxIter=15, tol=1e-3)
+        scored = train(learner, examples).transform(rows)
+        judged = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
     else:
         judged = rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
-    return judged.select(*rows.columns, "probability", (F.col("probability") >= 0.5).alias("predicted")).drop("features")
+    predicted = (F.col("probability") >= 0.5).alias("predicted")
+    return judged.select(*rows.columns, "probability", predicted).drop("features")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.learning.common import is_held_out
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import Measured, balanced_join
 from biograft.runtime.ordering import rank_all
-from biograft.runtime.scratch import materialize_with
+from biograft.runtime.scratch import materialize, materialize_with
 from biograft.search import bm25
 from biograft.search.evaluation import judged_pairs
 from biograft.search.index import Index
@@ -31,27 +31,32 @@ def _signals() -> dict[str, Column]:
     return {"bm25_weight": F.col("boost") * bm25.weight(), "coverage_weight": F.col("boost") / F.col("query_length")}
 
 
-def _match(index: Index, queries: DataFrame) -> Matches:
-    lengths = queries.select("query_id", F.size(index.analyze("query_text")).alias("query_length"))
-    return match(index, bag_of_terms(index, queries).join(lengths, "query_id"))
+def _examples(matches: Matches, training: Measured, fields: list[str]) -> DataFrame:
+    """The ``gain`` of each judged pair, and as ``features`` the signals of one field after another."""
+    signals = _signals().values()
+    sums = [F.sum(F.when(F.col("field") == name, signal).otherwise(0.0)) for name in fields for signal in signals]
+    matched = matches.within(training).groupBy(_PAIR).agg(F.array(*sums).alias("sums"))
+    vector = array_to_vector(F.coalesce("sums", F.array_repeat(F.lit(0.0), len(sums))))
+    return training.rows.join(matched, _PAIR, "left").select("gain", vector.alias("features"))
 
 
-def _fit(matches: Matches, training: DataFrame) -> DataFrame:
+def _fit(matches: Matches, training: Measured) -> DataFrame:
     """One row of weights per field. Without two different gains to learn from, plain BM25 is kept."""
-    fields = sorted(row.field for row in matches.terms.rows.select("field").distinct().collect())
-    signals = _signals()
-    sums = [F.sum(F.when(F.col("field") == name, value).otherwise(0.0)) for name in fields for value in signals.values()]
-    features = matches.within(training).groupBy(_PAIR).agg(F.array(*sums).alias("sums"))
-    vector = array_to_vector(F.coalesce("sums", F.array_repeat(F.lit(0.0), len(sums))))
-    examples, seen = materialize_with(
-        training.join(features, _PAIR, "left").select("gain", vector.alias("features")), spread=F.max("gain") - F.min("gain")
-    )
-    weights = [[1.0, 0.0]] * len(fields)
-    if fields and seen["spread"]:
+    fields = materialize(matches.fields.select("field"))
+    names = sorted(row.field for row in fields.collect())
+    weights = {"bm25_weight": F.lit(1.0), "coverage_weight": F.lit(0.0)}
+    examples, seen = materialize_with(_examples(matches, training, names), spread=F.max("gain") - F.min("gain"))
+    if names and seen["spread"]:
         model = LinearRegression(labelCol="gain", regParam=_RIDGE).fit(examples)
-        weights = model.coefficients.toArray().reshape(len(fields), len(signals)).tolist()
-    schema = ", ".join(["field string", *(f"{name} double" for name in signals)])
-    return training.sparkSession.createDataFrame([(name, *pair) for name, pair in zip(fields, weights)], schema)
+        learned = model.coefficients.toArray().reshape(len(names), len(weights)).T.tolist()
+        place = F.array_position(F.lit(names), F.col("field")).cast("int")
+        weights = {signal: F.element_at(F.lit(values), place) for signal, values in zip(weights, learned)}
+    return fields.withColumns(weights)
+
+
+def _stored(weights: DataFrame, path: str) -> DataFrame:
+    with Store(weights.sparkSession, path).commit(replace=True) as commit:
+        return commit.write(_WEIGHTS, weights)
 
 
 def _weighted_scores(matched: DataFrame, weights: DataFrame) -> DataFrame:
@@ -60,17 +65,22 @@ def _weighted_scores(matched: DataFrame, weights: DataFrame) -> DataFrame:
     return balanced_join(matched, weights, "field").groupBy(_PAIR).agg(F.round(score, 9).alias("score"))
 
 
-def learn_field_weights(index: Index, queries: DataFrame, judgments: DataFrame, path: str) -> DataFrame:
-    """Store weights learned on four fifths of the queries; return the others' judged pairs with ``score`` and ``rank``."""
-    pairs, matches = judged_pairs(index, queries, judgments), _match(index, queries)
+def learn_field_weights(index: Index, queries: DataFrame, judgments: DataFrame, path: str) -> None:
+    """Store weights learned from all judgments, in place of any earlier ones at ``path``."""
+    matches = match(index, bag_of_terms(index, queries))
+    _stored(_fit(matches, judged_pairs(index, queries, judgments)), path)
+
+
+def validate_field_weights(index: Index, queries: DataFrame, judgments: DataFrame, path: str) -> DataFrame:
+    """Store weights learned on four fifths of the queries, and ``score`` and ``rank`` the others' judged pairs."""
+    pairs, matches = judged_pairs(index, queries, judgments), match(index, bag_of_terms(index, queries))
+    weights = _stored(_fit(matches, pairs.where(~is_held_out("query_id"))), path)
     held_out = pairs.where(is_held_out("query_id"))
-    with Store(queries.sparkSession, path).commit(replace=True) as commit:
-        weights = commit.write(_WEIGHTS, _fit(matches, pairs.where(~is_held_out("query_id"))))
-    scored = held_out.join(_weighted_scores(matches.within(held_out), weights), _PAIR, "left").fillna(0.0, "score")
-    return rank_all(scored, "query_id", [F.desc("score"), "doc_id"])
+    scored = held_out.rows.join(_weighted_scores(matches.within(held_out), weights), _PAIR, "left")
+    return rank_all(scored.fillna(0.0, "score"), "query_id", [F.desc("score"), "doc_id"])
 
 
 def search_with_weights(index: Index, queries: DataFrame, path: str, k: int = TOP_HITS) -> DataFrame:
     """The best hits for the terms of each query, under the field weights stored at ``path``."""
     weights = Store(queries.sparkSession, path).read(_WEIGHTS)
-    return best_hits(_weighted_scores(_match(index, queries).everywhere(), weights), k)
+    return best_hits(_weighted_scores(match(index, bag_of_terms(index, queries)).everywhere(), weights), k)

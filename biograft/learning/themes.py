@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biograft.functions.text import terms
-from biograft.learning.common import train
+from biograft.learning.common import HASHED_TERMS, train
 from biograft.runtime.joins import balanced_join, measure
 from biograft.runtime.scratch import evaluate_once, materialize, materialize_with
 
 THEME_COLUMNS = ("occupation", "description", "known_for")
-HASHED_TERMS = 2**16
 
 
 def _assign(rows: DataFrame, count: int, themes: int, seed: int) -> DataFrame:
@@ -28,7 +27,8 @@ def _assign(rows: DataFrame, count: int, themes: int, seed: int) -> DataFrame:
 
 def _unit_vectors(rows: DataFrame, count: int) -> DataFrame:
     """Each row's exact weights, one row per term, scaled to length 1."""
-    counts = materialize(rows.select("row_id", "cluster", F.explode("terms").alias("term")).groupBy("row_id", "cluster", "term").count())
+    occurrences = rows.select("row_id", "cluster", F.explode("terms").alias("term"))
+    counts = materialize(occurrences.groupBy("row_id", "cluster", "term").count())
     rarity = counts.groupBy("term").agg(F.log(1 + count / F.count("*")).alias("rarity"))
     weighted = balanced_join(counts, rarity, "term").withColumn("weight", F.col("count") * F.col("rarity"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("row_id")))

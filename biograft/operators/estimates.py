@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograft.functions.text import distinct_terms, terms
+from biograft.functions.text import terms
 from biograft.operators.profiles import extract_profiles
 from biograft.runtime.joins import flag_members
 from biograft.runtime.session import task_count
@@ -22,7 +22,7 @@ def _namespace() -> Column:
 
 def vocabulary_sizes(pages: DataFrame) -> DataFrame:
     """Per namespace: its exact number of ``pages`` and an estimate of its ``distinct_terms``."""
-    words = pages.select(_namespace(), F.posexplode_outer(distinct_terms("page_text")).alias("place", "term"))
+    words = pages.select(_namespace(), F.posexplode_outer(terms("page_text")).alias("place", "term"))
     return words.groupBy("ns").agg(
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("pages"),
         F.hll_sketch_estimate(F.hll_sketch_agg("term", SKETCH_BITS)).alias("distinct_terms"),

@@ -1,16 +1,11 @@
-"""Graph algorithms as iterated joins. Every iteration ends in a reliable checkpoint.
+"""Graph algorithms as iterated joins. Every iteration ends in a reliable checkpoint, and hubs are split."""
 
-The join of each iteration reads two checkpoints, which is the shape in which adaptive execution
-splits the partition of a hub.
-"""
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.runtime.scratch import materialize, materialize_with
-from biograft.runtime.session import task_count
+from biograft.runtime.session import ROWS_PER_TASK, task_count
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -19,20 +14,19 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     ``target`` and ``hops`` are null for chains that never end. Each iteration doubles the distance
     covered, and once one finishes no further chain, all that remain lead into a cycle.
     """
+    pointers = measure(pointers)
     onward = pointers.select(F.col("node").alias("target"), F.lit(False).alias("ended"))
-    first_hop = pointers.join(onward, "target", "left").fillna(True, "ended").withColumn("hops", F.lit(1).cast("long"))
-    chains, before = first_hop, None
-    while True:
-        chains, totals = materialize_with(chains, open=F.count_if(~F.col("ended")))
-        if totals["open"] in (0, before):
-            break
-        before = totals["open"]
+    first_hop = balanced_join(pointers.rows, onward, "target", "left").fillna(True, "ended")
+    still_open = F.count_if(~F.col("ended"))
+    chains, before = measure(first_hop.withColumn("hops", F.lit(1).cast("long")), open=still_open), None
+    while chains.totals["open"] not in (0, before):
+        before = chains.totals["open"]
         rest = chains.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("rest"))
-        longer = chains.where(~F.col("ended")).join(rest, "target")
-        chains = chains.where("ended").unionByName(
-            longer.select("node", "rest.target", "rest.ended", (F.col("hops") + F.col("rest.hops")).alias("hops"))
+        longer = balanced_join(chains.rows.where(~F.col("ended")), rest, "target").select(
+            "node", "rest.target", "rest.ended", (F.col("hops") + F.col("rest.hops")).alias("hops")
         )
-    return chains.select("node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")))
+        chains = measure(chains.rows.where("ended").unionByName(longer), open=still_open)
+    return chains.rows.select("node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,56 +62,72 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 
-def reachable(edges: DataFrame) -> DataFrame:
+def reachable(edges: DataFrame) -> Measured:
     """Each ``source`` with every other node, ``target``, that a path of two-column ``edges`` leads to.
 
     The pairs found last are extended by all known paths, which doubles the depth covered in each
     iteration. Only shortest distances are kept, so cycles come to an end.
     """
-    distinct_ends = F.col("source") != F.col("target")
-    paths = edges.toDF("source", "target").withColumn("distance", F.lit(1))
-    depth = 1
+    paths, depth = edges.toDF("source", "target").withColumn("distance", F.lit(1)), 1
     while True:
-        shortest = paths.where(distinct_ends).groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        paths, totals = materialize_with(shortest, frontier=F.count_if(F.col("distance") == depth))
-        if totals["frontier"] == 0:
-            return paths.drop("distance")
-        frontier = paths.where(F.col("distance") == depth).select("source", F.col("target").alias("via"))
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("distance") + depth).alias("distance"))
-        paths = paths.unionByName(frontier.join(onward, "via").drop("via"))
+        proper = paths.where(F.col("source") != F.col("target"))
+        is_newest = F.col("distance") == depth
+        known = measure(
+            proper.groupBy("source", "target").agg(F.min("distance").alias("distance")), newest=F.count_if(is_newest)
+        )
+        if known.totals["newest"] == 0:
+            return known.select("source", "target")
+        frontier = known.rows.where(is_newest).select("source", F.col("target").alias("via"))
+        onward = known.select(F.col("source").alias("via"), "target", (F.col("distance") + depth).alias("distance"))
+        paths = known.rows.unionByName(balanced_join(frontier, onward, "via").drop("via"))
         depth *= 2
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(nodes: Measured, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Add ``score`` to ``nodes``, whose ``node`` column the distinct (``source``, ``target``) edges refer to.
 
     A node without edges shares its value among all nodes. That share and the random jump are the
-    same for every node, so they travel as one number and only what edges carry is stored. The
-    edges are partitioned and sorted once, and are not shuffled again.
+    same for every node, so they travel as one number, ``base``, and only what edges carry is stored.
+    The edges are partitioned and sorted once, those of a hub in pieces, and are not shuffled again.
     """
-    count = nodes.count()
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    edges = materialize(edges)
-    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    weighted = (
-        balanced_join(edges, degrees, "source")
-        .repartition(task_count(edges.sparkSession), "source")
-        .sortWithinPartitions("source")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    spark = edges.sparkSession
+    if nodes.count == 0:
+        return nodes.rows.withColumn("score", F.lit(0.0))
+    edges = measure(edges)
+    pieces = F.ceil(F.coalesce("degree", F.lit(1)) / ROWS_PER_TASK.of(spark))
+    degrees = measure(edges.rows.groupBy("source").agg(F.count("*").alias("degree")), hubs=F.count_if(pieces > 1))
+    hubs = measure(degrees.rows.where(pieces > 1)) if degrees.totals["hubs"] else None
+    keys = ["source", "piece"] if hubs else ["source"]
+    outgoing = (
+        balanced_join(edges.rows, degrees, "source")
+        .withColumn("piece", F.pmod(F.hash("target"), pieces))
+        .repartition(task_count(spark, edges.count), *keys)
+        .sortWithinPartitions(*keys)
+        .persist()
     )
-    base = 1 / count
-    received = nodes.select("node", F.lit(0.0).alias("received")).where(F.lit(False))
+
+    def passed_on(received: DataFrame) -> DataFrame:
+        """Per node: the ``shares`` of other nodes that it gets, and what they bring it ``beyond`` the base."""
+        senders = received.withColumnRenamed("node", "source")
+        if hubs:
+            each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+            senders = senders.join(hubs.side, "source", "left").withColumn("piece", each_piece).drop("degree")
+        beyond = F.coalesce("received", F.lit(0.0)) / F.col("degree")
+        return (
+            outgoing.join(senders.hint("merge"), keys, "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(1 / F.col("degree")).alias("shares"), F.sum(beyond).alias("beyond"))
+        )
+
+    base = 1 / nodes.count
+    received = nodes.rows.select("node", F.lit(0.0).alias("received")).where(F.lit(False))
     try:
         for _ in range(iterations):
-            value = base + F.coalesce("received", F.lit(0.0))
-            senders = weighted.join(received.withColumnRenamed("node", "source").hint("merge"), "source", "left")
-            sent = senders.groupBy(F.col("target").alias("node")).agg(
-                (damping * F.sum(value / F.col("degree"))).alias("received")
-            )
-            received, totals = materialize_with(sent, carried=F.sum("received"))
-            base = (1 - (totals["carried"] or 0.0)) / count
+            amount = damping * (base * F.col("shares") + F.col("beyond"))
+            sums, totals = materialize_with(passed_on(received), carried=F.sum(amount))
+            received = sums.select("node", amount.alias("received"))
+            base = (1 - (totals["carried"] or 0.0)) / nodes.count
     finally:
-        weighted.unpersist()
-    scored = nodes.join(received, "node", "left")
+        outgoing.unpersist()
+    scored = nodes.rows.join(received.hint("merge"), "node", "left")
     return scored.withColumn("score", base + F.coalesce("received", F.lit(0.0))).drop("received")

@@ -14,7 +14,7 @@ from biograft.sources.tables import EDIT_VERSION
 def _states(edits: DataFrame) -> DataFrame:
     """Each edit once, with the facts that it leaves on its page. Texts are dropped before any shuffle."""
     boxed = evaluate_once(edits, infobox=F.when(F.col("kind") != "delete", markup.infobox("page_text")))
-    state = F.struct(*(value.alias(name) for name, value in infoboxes.facts().items()))
+    state = F.struct(*(value.alias(name) for name, value in infoboxes.fact_values().items()))
     return boxed.select("page_id", *EDIT_VERSION, state.alias("state")).distinct()
 
 

@@ -1,17 +1,41 @@
 """Infoboxes: finding them, reading the facts of a person, and listing all their parameters."""
 
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions import dates, markup
-from biograft.runtime.joins import balanced_join
-from biograft.runtime.scratch import evaluate_once, materialize
-
-FACTS = ("born", "occupation", "birthplace")
+from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.scratch import evaluate_once
 
 _PADDING = " \t"
 
 
+class Fact(NamedTuple):
+    """A value in an infobox: a pattern for its ``key``, and how to ``read`` the rest of that line."""
+
+    key: str
+    read: Callable[[Column], Column]
+
+
+# What a merge reads by default. A value ends at the first pipe, and a date must start with its year.
+BASIC_FACTS = {
+    "born": Fact(markup.BIRTH_DATE_KEY, lambda line: dates.numeric_date(markup.before_pipe(line))),
+    "occupation": Fact(markup.OCCUPATION_KEY, markup.plain_value),
+    "birthplace": Fact(markup.BIRTHPLACE_KEY, markup.plain_value),
+}
+
+# The same and the date of death, from whole lines: with date templates, month names, piped links and lists.
+WHOLE_LINE_FACTS = {
+    "born": Fact(markup.BIRTH_DATE_KEY, lambda line: dates.written_date(line).date),
+    "occupation": Fact(rf"\b{markup.OCCUPATION_KEY}s?", markup.plain_list),
+    "birthplace": Fact("birth[_ ]?place", markup.plain_list),
+    "died": Fact(markup.DEATH_DATE_KEY, lambda line: dates.written_date(line, "death").date),
+}
+
+
 def with_infobox(pages: DataFrame) -> DataFrame:
     """The pages whose lead holds an infobox, with its text in the column ``infobox``."""
     return evaluate_once(pages, infobox=markup.infobox("page_text")).where(F.col("infobox").isNotNull())
@@ -19,22 +43,20 @@ def with_infobox(pages: DataFrame) -> DataFrame:
 
 def raw_birth_date() -> Column:
     """The birth date of the ``infobox`` column as it is written."""
-    return F.btrim(markup.infobox_value("infobox", markup.BIRTH_DATE_KEY), F.lit(_PADDING))
+    return F.btrim(markup.before_pipe(markup.infobox_line("infobox", markup.BIRTH_DATE_KEY)), F.lit(_PADDING))
 
 
-def facts() -> dict[str, Column]:
-    """``born`` (yyyy-MM-dd), ``occupation`` and ``birthplace`` of the ``infobox`` column; ``''`` if not found."""
-    found = {
-        "born": dates.numeric_date(raw_birth_date()).cast("string"),
-        "occupation": markup.plain_value(markup.infobox_value("infobox", markup.OCCUPATION_KEY)),
-        "birthplace": markup.plain_value(markup.infobox_value("infobox", markup.BIRTHPLACE_KEY)),
+def fact_values(facts: Mapping[str, Fact] = BASIC_FACTS) -> dict[str, Column]:
+    """Each fact of the ``infobox`` column as text, dates as yyyy-MM-dd; ``''`` if it is not found."""
+    return {
+        name: F.coalesce(fact.read(markup.infobox_line("infobox", fact.key)).cast("string"), F.lit(""))
+        for name, fact in facts.items()
     }
-    return {name: F.coalesce(value, F.lit("")) for name, value in found.items()}
 
 
-def with_facts(pages: DataFrame) -> DataFrame:
-    """The pages that have an infobox, with its facts."""
-    return with_infobox(pages).withColumns(facts())
+def with_facts(pages: DataFrame, facts: Mapping[str, Fact] = BASIC_FACTS) -> DataFrame:
+    """The pages that have an infobox, with a column for each fact."""
+    return with_infobox(pages).withColumns(fact_values(facts))
 
 
 def with_written_birth_date(pages: DataFrame) -> DataFrame:
@@ -88,14 +110,14 @@ def parameter_usage(pages: DataFrame) -> DataFrame:
     by_value = mentions.groupBy("infobox_type", "parameter", "value").agg(
         F.count_if(F.coalesce("given", F.lit(True))).alias("given"), F.count_if("filled").alias("filled")
     )
-    usage = materialize(
+    usage = measure(
         by_value.groupBy("infobox_type", "parameter").agg(
             F.sum("given").alias("infoboxes"),
             F.sum("filled").alias("filled"),
             F.count_if(F.col("value") != "").alias("distinct_values"),
         )
     )
-    totals = usage.where(F.col("parameter").isNull()).select("infobox_type", F.col("infoboxes").alias("of_type"))
-    return balanced_join(usage.where(F.col("parameter").isNotNull()), totals, "infobox_type").select(
-        *usage.columns, (F.col("filled") / F.col("of_type")).alias("fill_rate")
+    totals = usage.where(F.isnull("parameter")).select("infobox_type", F.col("infoboxes").alias("of_type"))
+    return balanced_join(usage.rows.where(F.isnotnull("parameter")), totals, "infobox_type").select(
+        *usage.rows.columns, (F.col("filled") / F.col("of_type")).alias("fill_rate")
     )

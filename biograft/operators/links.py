@@ -15,7 +15,7 @@ CATEGORY_PREFIX = "Category:"
 
 def resolve_redirects(pages: DataFrame) -> DataFrame:
     """Each redirect ``title`` with its ``final_title``, ``hops`` and ``status``: resolved, dangling or loop."""
-    pointers = materialize(
+    pointers = (
         titled_pages(pages)
         .where(F.col("redirect_title").isNotNull())
         .groupBy(F.col("title").alias("node"))
@@ -49,8 +49,9 @@ def link_rank(people: DataFrame, pages: DataFrame, iterations: int = 20) -> Data
     nodes = measure(titles(pages).withColumn("node", F.monotonically_increasing_id()))
     links = titled_pages(pages).select("title", F.explode(markup.link_targets("page_text")).alias("linked"))
     outgoing = balanced_join(links.where(F.col("title") != F.col("linked")).distinct(), nodes, "title")
-    edges = balanced_join(outgoing.select(F.col("node").alias("source"), F.col("linked").alias("title")), nodes, "title")
-    ranked = graphs.page_rank(nodes.rows, edges.select("source", F.col("node").alias("target")), iterations)
+    from_sources = outgoing.select(F.col("node").alias("source"), F.col("linked").alias("title"))
+    edges = balanced_join(from_sources, nodes, "title")
+    ranked = graphs.page_rank(nodes, edges.select("source", F.col("node").alias("target")), iterations)
     return flag_members(ranked, names_as_titles(people), "title", "curated").select("title", "score", "curated")
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.runtime.joins import balanced_join
+from biograft.sources.store import COMMIT, Store
 
 NAMES_PER_WORD = 4
 BITS_PER_NAME = 6
+LEAST_WORDS = 16
+
+_SUMMARY = "summary"
 
 
 def _word(name: str, words: int) -> Column:
@@ -28,20 +32,19 @@ def _bits(name: str) -> Column:
     return reduce(lambda mask, other: mask.bitwiseOR(other), masks)
 
 
-def summarize_names(people: DataFrame) -> DataFrame:
-    """The filter, as rows of ``word`` and ``bits``. The last word is always present and so gives its size."""
+def store_summary(people: DataFrame, path: str) -> None:
+    """Store the filter, as rows of ``word`` and ``bits``, in place of any earlier one at ``path``."""
     names = people.select("name").dropna()
-    words = names.count() // NAMES_PER_WORD + 1
-    marks = names.select(_word("name", words).alias("word"), _bits("name").alias("bits"))
-    last = people.sparkSession.range(words - 1, words, numPartitions=1).select(
-        F.col("id").cast(marks.schema["word"].dataType).alias("word"), F.lit(0).cast("long").alias("bits")
-    )
-    return marks.unionByName(last).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
-def likely_curated(pages: DataFrame, summary: DataFrame) -> DataFrame:
-    """The pages whose title the filter lets through; no curated name is ever held back."""
-    words = summary.agg(F.max("word")).first()[0] + 1
-    probes = pages.withColumns({"word": _word("title", words), "wanted": _bits("title")})
+    words = max(names.count() // NAMES_PER_WORD, LEAST_WORDS)
+    summary = names.groupBy(_word("name", words).alias("word")).agg(F.bit_or(_bits("name")).alias("bits"))
+    with Store(people.sparkSession, path).commit(replace=True) as commit:
+        commit.write(_SUMMARY, summary)
+        commit.notes["words"] = words
+
+
+def likely_curated(pages: DataFrame, path: str) -> DataFrame:
+    """The pages whose title the filter stored at ``path`` lets through; no curated name is ever held back."""
+    stored = Store(pages.sparkSession, path).finished("name filter")
+    probes = pages.withColumns({"word": _word("title", stored.notes["words"]), "wanted": _bits("title")})
     passes = F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
-    return balanced_join(probes, summary, "word").where(passes).select(pages.columns)
+    return balanced_join(probes, stored.read(_SUMMARY).drop(COMMIT), "word").where(passes).select(pages.columns)

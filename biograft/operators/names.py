@@ -1,6 +1,6 @@
 """Matching curated names to page titles where exact equality fails, and explaining why it fails."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions import markup
@@ -15,22 +15,28 @@ from biograft.runtime.scratch import evaluate_once, materialize
 
 
 def unmatched_people(people: DataFrame, pages: DataFrame) -> DataFrame:
-    """The curated rows for which no profile is found, each with the ``reason``."""
-    reasons = ["matched", "redirect", "unusable_page", "qualified_only"]
+    """The curated rows for which no profile is found, each with the first ``reason`` that applies.
 
-    def finding(name, reason):
-        return F.struct(name.alias("name"), F.array_position(F.lit(reasons), reason).cast("int").alias("finding"))
+    The reasons are ``no_name``, ``redirect``, ``unusable_page``, ``qualified_only`` (there are only
+    titles like ``Name (painter)``) and ``no_page``.
+    """
+    findings = ["matched", "redirect", "unusable_page", "qualified_only", "no_page"]
+    matched, redirect, unusable_page, qualified_only, no_page = (F.lit(place) for place in range(len(findings)))
+
+    def about(name: Column, finding: Column) -> Column:
+        return F.struct(name.alias("name"), finding.alias("finding"))
 
-    own_title = finding(F.col("title"), F.when(F.isnull("redirect_title"), "unusable_page").otherwise("redirect"))
-    namesake = finding(markup.unqualified_name("title"), "qualified_only")
+    own_title = about(F.col("title"), F.when(F.isnull("redirect_title"), unusable_page).otherwise(redirect))
+    namesake = about(markup.unqualified_name("title"), qualified_only)
     from_titles = titled_pages(pages).select(F.inline(F.array(own_title, namesake))).dropna()
-    from_profiles = extract_profiles(pages, people).select("name", F.lit(1).alias("finding"))
+    from_profiles = extract_profiles(pages, people).select("name", matched.alias("finding"))
     best = from_titles.unionByName(from_profiles).groupBy("name").agg(F.min("finding").alias("finding"))
-    found = F.coalesce(F.element_at(F.lit(reasons), F.col("finding")), F.lit("no_page"))
+    finding = F.coalesce("finding", no_page)
+    reason = F.when(is_empty("name"), "no_name").otherwise(F.get(F.lit(findings), finding))
     return (
         balanced_join(people.select("row_id", "name"), best, "name", "left")
-        .where(found != "matched")
-        .select("row_id", "name", F.when(is_empty("name"), "no_name").otherwise(found).alias("reason"))
+        .where(finding != matched)
+        .select("row_id", "name", reason.alias("reason"))
     )
 
 
@@ -69,7 +75,7 @@ def choose_among_namesakes(people: DataFrame, pages: DataFrame) -> DataFrame:
     candidates = measure(qualified.unionByName(bare.withColumn("name", F.col("title"))))
     births = infoboxes.with_infobox(balanced_join(titled_pages(pages), candidates, "title"))
     agreeing = (
-        evaluate_once(births, born=infoboxes.facts()["born"])
+        evaluate_once(births, born=infoboxes.fact_values()["born"])
         .where(F.col("born") != "")
         .groupBy("name", "born")
         .agg(F.count_distinct("title").cast("int").alias("agreeing"), F.min("title").alias("title"))

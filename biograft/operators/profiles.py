@@ -1,23 +1,24 @@
 """Profiles: the description and the infobox facts that a page gives about a person."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions import markup
-from biograft.operators import infoboxes
+from biograft.operators.infoboxes import BASIC_FACTS, Fact, fact_values
 from biograft.operators.pages import (
     in_main_namespace,
     is_worth_extracting,
     latest_per_title,
-    match_titles,
     names_as_titles,
     select_articles,
     titled_pages,
 )
-from biograft.runtime.joins import balanced_join, flag_members
+from biograft.runtime.joins import balanced_join, flag_members, measure
 from biograft.runtime.scratch import evaluate_once, materialize
 
-PROFILE_FIELDS = ("description", *infoboxes.FACTS)
+PROFILE_FIELDS = ("description", *BASIC_FACTS)
 
 
 def with_description(pages: DataFrame) -> DataFrame:
@@ -33,28 +34,38 @@ def strip_templates(pages: DataFrame) -> DataFrame:
     return cleaned.select(*pages.columns, "cleaned.clean_text", "cleaned.passes")
 
 
-def with_profile(pages: DataFrame, eligible: Column) -> DataFrame:
-    """Add the profile fields and ``has_profile`` to every page; only ``eligible`` pages are read.
+def with_profile(pages: DataFrame, eligible: Column, facts: Mapping[str, Fact] = BASIC_FACTS) -> DataFrame:
+    """Add ``description``, the ``facts`` and ``has_profile`` to every page; only ``eligible`` pages are read.
 
-    A page has a profile if it has an infobox and any of the fields is not ``''``.
+    A page has a profile if it has an infobox and any of these values is not ``''``.
     """
     boxed = evaluate_once(pages, infobox=F.when(eligible, markup.infobox("page_text")))
     description = F.when(F.col("infobox").isNotNull(), markup.first_sentence(markup.lead_text("page_text")))
-    read = evaluate_once(boxed, description=description.otherwise(""), **infoboxes.facts())
-    return read.withColumn("has_profile", F.concat(*PROFILE_FIELDS) != "").drop("infobox")
+    read = evaluate_once(boxed, description=description.otherwise(""), **fact_values(facts))
+    return read.withColumn("has_profile", F.concat("description", *facts) != "").drop("infobox")
 
 
-def extract_profiles(pages: DataFrame, people: DataFrame | None = None) -> DataFrame:
-    """One row per article that has a profile: the page's columns, ``name`` and the profile fields.
+def extract_profiles(
+    pages: DataFrame, people: DataFrame | None = None, facts: Mapping[str, Fact] = BASIC_FACTS
+) -> DataFrame:
+    """One row per article that has a profile: the page's columns, ``name``, ``description`` and the ``facts``.
 
-    With ``people``, only articles titled with a curated name count. They are chosen before any
-    regular expression reads a text.
+    With ``people``, only articles titled with a curated name count. Page texts are never shuffled
+    for this: names that fit a broadcast pick the articles to read, and more names than that pick
+    among the much smaller profiles.
     """
+
+    def profiles_of(articles: DataFrame) -> DataFrame:
+        return with_profile(articles, F.lit(True), facts).where("has_profile").drop("has_profile", "page_text")
+
     articles = select_articles(pages)
-    if people is not None:
-        articles = match_titles(articles, people)
-    found = with_profile(articles, F.lit(True)).where("has_profile")
-    return found.withColumnRenamed("title", "name").drop("has_profile", "page_text")
+    if people is None:
+        found = profiles_of(articles)
+    elif (names := measure(names_as_titles(people))).small:
+        found = profiles_of(balanced_join(articles, names, "title", "semi"))
+    else:
+        found = balanced_join(materialize(profiles_of(articles)), names, "title", "semi")
+    return found.withColumnRenamed("title", "name")
 
 
 def extraction_funnel(pages: DataFrame, people: DataFrame) -> DataFrame:
@@ -92,16 +103,16 @@ def profile_changes(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
         read = with_profile(latest_per_title(pages), is_worth_extracting())
         return read.select("title", F.when(F.col("has_profile"), F.struct(*PROFILE_FIELDS)).alias(side))
 
-    new = materialize(values(titled_pages(new_pages), "new"))
-    old = values(balanced_join(titled_pages(old_pages), new.select("title"), "title", "semi"), "old")
-    fields = [
-        F.struct(F.lit(name).alias("field"), F.col("old")[name].alias("old_value"), F.col("new")[name].alias("new_value"))
-        for name in PROFILE_FIELDS
-    ]
+    def side_by_side(name: str) -> Column:
+        old_value, new_value = (F.col(side)[name].alias(f"{side}_value") for side in ("old", "new"))
+        return F.struct(F.lit(name).alias("field"), old_value, new_value)
+
+    new = measure(values(titled_pages(new_pages), "new"))
+    old = values(balanced_join(titled_pages(old_pages), new.keys("title"), "title", "semi"), "old")
     before, after = F.col("old_value"), F.col("new_value")
     return (
-        new.join(old, "title", "left")
-        .select("title", F.inline(F.array(*fields)))
+        new.rows.join(old, "title", "left")
+        .select("title", F.inline(F.array(*map(side_by_side, PROFILE_FIELDS))))
         .where(~before.eqNullSafe(after))
         .withColumn("change", F.when(before.isNull(), "gained").when(after.isNull(), "lost").otherwise("changed"))
     )

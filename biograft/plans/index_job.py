@@ -11,7 +11,7 @@ from biograft.search.postings import DEFAULT_ANALYZER
 from biograft.search.stored_index import build_index, update_index
 from biograft.sources import tsv
 from biograft.sources.keyed_table import REMOVED, deciding_entries
-from biograft.sources.tables import CHANGE_VERSION, PERSON_COLUMNS
+from biograft.sources.tables import CHANGE_VERSION, PERSON_COLUMNS, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def _from_multiline_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _from_line_table(spark: SparkSession, path: str) -> DataFrame:
-    return postings.documents_from_lines(spark.read.parquet(path))
+    return postings.documents_from_lines(read_parquet(spark, path, spread=True))
 
 
 LAYOUTS = {"tsv": _from_files, "multiline-tsv": _from_multiline_files, "line-table": _from_line_table}

@@ -14,8 +14,8 @@ def search_index(queries: DataFrame, index_path: str, k: int = ranking.TOP_HITS,
     if no index was finished at ``index_path``; an empty index gives no rows.
     """
     index = StoredIndex(queries.sparkSession, index_path)
+    asked, search = queries.select("query_id", "query_text"), ranking.search
     if plain_only:
-        hits = ranking.search_terms(index, queries.where(is_plain("query_text")), k, count=True)
-    else:
-        hits = ranking.search(index, queries, k, count=True)
-    return ranking.present(hits, index)
+        asked, search = asked.where(is_plain("query_text")), ranking.search_terms
+    hits = ranking.once_per_text(asked, lambda texts: search(index, texts, k, count=True))
+    return ranking.present(hits.drop("query_text"), index)

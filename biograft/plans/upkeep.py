@@ -15,7 +15,8 @@ def _daily_batches(edits: DataFrame) -> DataFrame:
     """Each page's deciding edit per ``day`` of arrival, in a folder per day, from one pass over the feed."""
     spark = edits.sparkSession
     dated = edits.withColumn("day", F.col("received_at").cast("date"))
-    deciding = deciding_entries(dated, ["day", "page_id"], EDIT_VERSION).select(*PAGE_COLUMNS, *EDIT_VERSION, REMOVED, "day")
+    columns = (*PAGE_COLUMNS, *EDIT_VERSION, REMOVED, "day")
+    deciding = deciding_entries(dated, ["day", "page_id"], EDIT_VERSION).select(*columns)
     path = scratch_path(spark, "daily-edits")
     deciding.hint("rebalance", "day").write.parquet(path, partitionBy="day")
     return spark.read.schema(deciding.schema).parquet(path)
@@ -29,7 +30,8 @@ def apply_page_edits(pages: DataFrame, edits: DataFrame, path: str, stop_after:
     """
     table = KeyedTable(pages.sparkSession, path, "page_id", EDIT_VERSION)
     if not table.exists():
-        table.load(greatest_per_key(pages, ["page_id"], ["revision_id", "title", "ns", "page_text"]).select(*PAGE_COLUMNS))
+        dumped = greatest_per_key(pages, ["page_id"], ["revision_id", "title", "ns", "page_text"])
+        table.load(dumped.select(*PAGE_COLUMNS))
     batches = _daily_batches(edits)
     merged = table.store.snapshot().notes
     days = sorted(batches.groupBy("day").agg(F.bit_xor(F.xxhash64("edit_id"))).collect())

@@ -51,7 +51,7 @@ class Workflow:
 
     def run(self, people: DataFrame, pages: DataFrame, queries: DataFrame, plain_only: bool = False) -> DataFrame:
         """Run the stages that are unfinished or older than their input, and return the stored hits."""
-        if self.enriched.snapshot().number == 0:
+        if not self.enriched.exists():
             self.merge(people, pages)
         if not _is_built_from(self.indexed, self.enriched):
             self.index()

@@ -1 +1 @@
-"""Ready-made queries over a folder of Parquet tables; each takes ``(spark, data_dir)``."""
+"""Ready-made jobs over a folder of Parquet tables. Each is a function of ``(spark, data_dir)`` to a DataFrame."""

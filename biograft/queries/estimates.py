@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from biograft.operators import estimates, name_filter
 from biograft.operators.pages import titled_pages
 from biograft.runtime.scratch import scratch_path
-from biograft.search import requests
+from biograft.search import request_log
 from biograft.sources.tables import read_pages, read_table
 
 
@@ -33,12 +33,12 @@ def approx_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of people that each requested plain search finds."""
     people = read_table(spark, data_dir, "people", spread=True)
-    return requests.estimate_hits(people, read_table(spark, data_dir, "search_requests"))
+    return request_log.estimate_hits(people, read_table(spark, data_dir, "search_requests"))
 
 
 def approx_name_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that a stored Bloom filter of the curated names lets through, with their number of pages."""
     path = scratch_path(spark, "name-filter")
-    name_filter.summarize_names(read_table(spark, data_dir, "people")).write.parquet(path)
-    likely = name_filter.likely_curated(titled_pages(read_pages(spark, data_dir)).select("title"), spark.read.parquet(path))
+    name_filter.store_summary(read_table(spark, data_dir, "people"), path)
+    likely = name_filter.likely_curated(titled_pages(read_pages(spark, data_dir)).select("title"), path)
     return likely.groupBy("title").agg(F.count("*").alias("pages"))

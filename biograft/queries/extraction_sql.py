@@ -59,7 +59,8 @@ def extracted(pages: str) -> str:
                {_cleaned_value("occupation")} AS occupation,
                {_cleaned_value("birth_?place")} AS birthplace,
                lower(trim(regexp_extract(infobox[10:], '^[^|\n]*'), ' ')) AS infobox_type
-        FROM (SELECT *, coalesce(regexp_extract(regexp_split_to_array(page_text, '==[^=]')[1], {_INFOBOX}), '') AS infobox
+        FROM (SELECT *, coalesce(regexp_extract(regexp_split_to_array(page_text, '==[^=]')[1], {_INFOBOX}), '')
+                        AS infobox
               FROM {pages}))"""
 
 
@@ -154,7 +155,9 @@ FUNNEL = f"""
     FROM (VALUES (1, 'namespace'), (2, 'text'), (3, 'marker'), (4, 'title'), (5, 'curated'), (6, 'infobox'),
                  (7, 'values')) AS stages(step, stage)"""
 
-_EDITS = "(SELECT DISTINCT edit_id, page_id, edited_at, if(kind = 'delete', NULL, page_text) AS page_text FROM page_edits)"
+_EDITS = """(
+    SELECT DISTINCT edit_id, page_id, edited_at, if(kind = 'delete', NULL, page_text) AS page_text
+    FROM page_edits)"""
 
 FACT_HISTORY = f"""
     WITH marked AS (

@@ -4,23 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.functions.word_boundaries import bounded_terms
-from biograft.operators.pages import current_articles
 from biograft.plans import index_job
+from biograft.queries.inputs import article_documents, people_documents
 from biograft.runtime.joins import balanced_join
 from biograft.runtime.scratch import scratch_path
 from biograft.search import postings, vocabulary
 from biograft.search.stored_index import StoredIndex, build_index
-from biograft.sources.tables import read_pages, read_table
-
-
-def people_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated rows as documents, with a field per string column."""
-    return postings.as_documents(read_table(spark, data_dir, "people", spread=True), "row_id")
-
-
-def article_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current revision of each article as a document with one field, its whole text."""
-    return postings.as_documents(current_articles(read_pages(spark, data_dir)), "page_id")
+from biograft.sources.tables import read_table
 
 
 def tokenize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +48,8 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of a stored index over the lines of the curated files."""
     path = scratch_path(spark, "index")
     index_job.index_data(spark, f"{data_dir}/people_files.parquet", path, layout="line-table")
-    return StoredIndex(spark, path).postings().select(F.col("doc_id").alias("line_id"), "field", "term", "tf", "positions")
+    stored = StoredIndex(spark, path).postings()
+    return stored.select(F.col("doc_id").alias("line_id"), "field", "term", "tf", "positions")
 
 
 def index_article_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,15 @@ def index_of(cells: str) -> str:
             SELECT doc_id, field, len, unnest(terms) AS term, (generate_subscripts(terms, 1) - 1)::INT AS position
             FROM cells),
         counted AS (
-            SELECT doc_id, field, len::INT AS len, term, count(*)::INT AS tf, list(position ORDER BY position) AS positions,
+            SELECT doc_id, field, len::INT AS len, term, count(*)::INT AS tf,
+                   list(position ORDER BY position) AS positions,
                    count(*) OVER (PARTITION BY field, term) AS df
             FROM tokens GROUP BY doc_id, field, len, term),
         postings AS (
             SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf, 1.2 * (0.25 + 0.75 * len / avglen) AS damping,
                    idf * tf / (tf + damping) AS weight
-            FROM counted JOIN (SELECT field, count(*) AS n, avg(len) AS avglen FROM cells GROUP BY field) USING (field))"""
+            FROM counted
+            JOIN (SELECT field, count(*) AS n, avg(len) AS avglen FROM cells GROUP BY field) USING (field))"""
 
 
 PEOPLE_INDEX = index_of(person_cells("people"))

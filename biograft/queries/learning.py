@@ -1,12 +1,12 @@
-"""Models trained on four fifths of the labelled data, and what they say about the rest."""
+"""Models trained on the labelled data, and what they say about the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biograft.functions.query_forms import is_plain
 from biograft.learning import biographies, field_weights, occupations, page_matcher, themes
 from biograft.operators.pages import current_articles
-from biograft.queries.indexing import people_documents
+from biograft.queries.inputs import judgments, people_index, saved_searches
 from biograft.runtime.scratch import scratch_path
-from biograft.search.index import ScannedIndex
 from biograft.sources.tables import read_pages, read_table
 
 
@@ -22,21 +22,26 @@ def classify_biographies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_page_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a curated row and a page are about the same person, for the held-out labelled pairs."""
-    labels, people = read_table(spark, data_dir, "match_labels"), read_table(spark, data_dir, "people")
+    labels, people = read_table(spark, data_dir, "match_labels"), read_table(spark, data_dir, "people", spread=True)
     return page_matcher.judge_labelled_pairs(labels, people, read_pages(spark, data_dir, spread=True))
 
 
 def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judged people of the held-out searches, ranked under field weights learned from the other searches."""
-    ranked = field_weights.learn_field_weights(
-        ScannedIndex(people_documents(spark, data_dir)),
-        read_table(spark, data_dir, "saved_searches"),
-        read_table(spark, data_dir, "search_judgments").withColumnRenamed("row_id", "doc_id"),
-        scratch_path(spark, "field-weights"),
-    )
+    index, path = people_index(spark, data_dir), scratch_path(spark, "field-weights")
+    queries = saved_searches(spark, data_dir)
+    ranked = field_weights.validate_field_weights(index, queries, judgments(spark, data_dir), path)
     return ranked.withColumnRenamed("doc_id", "row_id")
 
 
+def search_with_learned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best people for each plain saved search, under stored field weights learned from all judgments."""
+    index, path = people_index(spark, data_dir), scratch_path(spark, "field-weights")
+    queries = saved_searches(spark, data_dir, is_plain)
+    field_weights.learn_field_weights(index, queries, judgments(spark, data_dir), path)
+    return field_weights.search_with_weights(index, queries, path).withColumnRenamed("doc_id", "row_id")
+
+
 def cluster_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated people in eight themes, for browsing without a query."""
     return themes.cluster_people(read_table(spark, data_dir, "people", spread=True))

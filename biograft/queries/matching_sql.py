@@ -52,7 +52,8 @@ IDENTITY_GROUPS = r"""
     WITH RECURSIVE named AS (
         SELECT row_id, trim(born, ' ') AS birth, lower(trim(unnest([name, aka]), ' ')) AS called FROM people
         WHERE regexp_full_match(trim(born, ' '), '\d{4}-\d\d-\d\d')),
-    linked AS (SELECT a.row_id, b.row_id AS other FROM named AS a JOIN named AS b USING (birth, called) WHERE called <> ''),
+    linked AS (SELECT a.row_id, b.row_id AS other
+               FROM named AS a JOIN named AS b USING (birth, called) WHERE called <> ''),
     reached AS (
         SELECT row_id, row_id AS origin FROM people
         UNION SELECT other, origin FROM reached JOIN linked USING (row_id) WHERE origin < other)
@@ -76,7 +77,8 @@ ENRICHED_ALIASES = f"""
 
 CATEGORY_COVERAGE = rf"""
     WITH RECURSIVE filed AS (
-        SELECT ns, title, unnest(regexp_extract_all(page_text, '\[\[Category:([^|\[\]]+)(\|[^\[\]]*)?\]\]', 1)) AS category
+        SELECT ns, title, unnest(regexp_extract_all(page_text, '\[\[Category:([^|\[\]]+)(\|[^\[\]]*)?\]\]', 1))
+                          AS category
         FROM {PAGES} WHERE title IS NOT NULL),
     members AS (
         SELECT title, category, true AS direct FROM filed WHERE ns = '0'

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from biograft.operators import merge
+from biograft.operators.infoboxes import WHOLE_LINE_FACTS
+from biograft.operators.profiles import extract_profiles
 from biograft.plans.merge_job import merge_tables
 from biograft.queries.extraction import build_profiles
 from biograft.runtime.scratch import scratch_path
@@ -19,6 +21,13 @@ def enrich_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_tables(people, pages, scratch_path(spark, "enriched"))
 
 
+def enrich_from_whole_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fuller merge that also reads date templates, month names, piped links and lists, and fills dates of death."""
+    people, pages = read_table(spark, data_dir, "people"), read_pages(spark, data_dir, spread=True)
+    policy = {**merge.POLICY, "died": merge.Rule.FILL}
+    return merge.enrich(people, extract_profiles(pages, people, WHOLE_LINE_FACTS), policy)
+
+
 def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run report of the merge: rows, names, profiles, overwritten fields and match rate."""
     return merge.report(*_people_and_profiles(spark, data_dir))

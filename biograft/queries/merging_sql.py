@@ -68,7 +68,8 @@ NAME_FANOUT = f"""
     WHERE curated_rows > 1 OR pages > 1"""
 
 OCCUPATION_DECADE_COUNTS = rf"""
-    SELECT coalesce(trade, 'ALL') AS occupation, coalesce(period, 'ALL') AS decade, count(DISTINCT row_id) AS people_count
+    SELECT coalesce(trade, 'ALL') AS occupation, coalesce(period, 'ALL') AS decade,
+           count(DISTINCT row_id) AS people_count
     FROM (SELECT row_id, coalesce(nullif(lower(trim(occupation, ' ')), ''), 'unknown') AS trade,
                  coalesce(nullif(regexp_extract(born, '\d{{4}}'), '')[:3] || '0', 'unknown') AS period
           FROM ({ENRICHED_PEOPLE}))

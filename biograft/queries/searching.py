@@ -1,120 +1,110 @@
-"""The saved searches run against the curated table and the articles, and reports on searching."""
+"""The saved searches run against the curated table and the articles, and reports on their hits."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.functions import query_forms as forms
 from biograft.plans.search_job import search_index
 from biograft.plans.workflow import Workflow
 from biograft.queries.extraction import build_profiles
-from biograft.queries.indexing import article_documents, people_documents
-from biograft.runtime.scratch import materialize, scratch_path
-from biograft.search import evaluation, hits, ranking, requests, scoring
+from biograft.queries.inputs import Form, article_documents, judgments, people_documents, people_index, saved_searches
+from biograft.runtime.scratch import scratch_path
+from biograft.search import evaluation, hits, ranking, scoring
 from biograft.search.index import ScannedIndex
-from biograft.search.postings import as_documents
+from biograft.search.postings import DEFAULT_ANALYZER, as_documents
 from biograft.search.stored_index import build_index
 from biograft.sources.tables import read_pages, read_table
 
 LIKENESS_FIELDS = ("occupation", "description", "known_for")
 
-Form = Callable[[str], Column]
-
-
-def _saved(spark: SparkSession, data_dir: str, form: Form) -> DataFrame:
-    return read_table(spark, data_dir, "saved_searches").where(form("query_text"))
-
-
-def _people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "people", spread=True)
 
-
-def _people_index(spark: SparkSession, data_dir: str) -> ScannedIndex:
-    return ScannedIndex(people_documents(spark, data_dir))
-
-
-def _rank_people(spark: SparkSession, data_dir: str, form: Form, count: bool = False) -> DataFrame:
-    best = ranking.search(_people_index(spark, data_dir), _saved(spark, data_dir, form), count=count)
+def _rank_in_place(spark: SparkSession, data_dir: str, form: Form, count: bool = False) -> DataFrame:
+    best = ranking.search(people_index(spark, data_dir), saved_searches(spark, data_dir, form), count=count)
     return best.withColumnRenamed("doc_id", "row_id")
 
 
-def _result_list(presented: DataFrame) -> DataFrame:
+def _store_and_search(
+    spark: SparkSession, data_dir: str, analyzer: str = DEFAULT_ANALYZER, plain_only: bool = False
+) -> DataFrame:
+    path = scratch_path(spark, "index")
+    build_index(people_documents(spark, data_dir), path, analyzer)
+    found = search_index(saved_searches(spark, data_dir), path, plain_only=plain_only)
     row_id = F.col("doc_id").alias("row_id")
-    return presented.select("query_id", "rank", row_id, "score", "name", "description", "total_hits")
+    return found.select("query_id", "rank", row_id, "score", "name", "description", "total_hits")
 
 
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people for each plain saved search, answered from a stored index."""
-    path = scratch_path(spark, "index")
-    build_index(people_documents(spark, data_dir), path)
-    return _result_list(search_index(read_table(spark, data_dir, "saved_searches"), path, plain_only=True))
+    """The ten best people for each plain saved search, by BM25 over all fields of a stored index."""
+    return _store_and_search(spark, data_dir, plain_only=True)
 
 
 def search_full_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best people for every saved search, whatever operators it mixes; broken ones give no rows."""
-    path = scratch_path(spark, "index")
-    build_index(people_documents(spark, data_dir), path)
-    return _result_list(search_index(read_table(spark, data_dir, "saved_searches"), path))
+    return _store_and_search(spark, data_dir)
+
+
+def search_word_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same over an index cut at Unicode word boundaries, in which ``O'Brien`` does not match ``O'Neill``."""
+    return _store_and_search(spark, data_dir, analyzer="word_boundaries")
 
 
 def enrich_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best enriched people for each plain saved search, through merge, index and search in turn."""
     people, pages = read_table(spark, data_dir, "people"), read_pages(spark, data_dir, spread=True)
-    queries = read_table(spark, data_dir, "saved_searches")
-    return Workflow(spark, scratch_path(spark, "workflow")).run(people, pages, queries, plain_only=True)
+    workflow = Workflow(spark, scratch_path(spark, "workflow"))
+    return workflow.run(people, pages, saved_searches(spark, data_dir), plain_only=True)
 
 
 def search_required_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people for searches with ``+required`` and ``-excluded`` words."""
-    return _rank_people(spark, data_dir, forms.is_signed)
+    """The ten best people for searches with ``+required`` and ``-excluded`` words, which judge each cell alone."""
+    return _rank_in_place(spark, data_dir, forms.is_signed)
 
 
 def search_boolean_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people for searches that nest ``AND``, ``OR`` and ``AND NOT``."""
-    return _rank_people(spark, data_dir, forms.is_boolean_group)
+    """The ten best people for searches that nest ``AND``, ``OR`` and ``AND NOT``, which judge each cell alone."""
+    return _rank_in_place(spark, data_dir, forms.is_boolean_group)
 
 
 def search_fielded_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best people for searches that tie words to a field or boost them."""
-    return _rank_people(spark, data_dir, forms.is_fielded_or_boosted)
+    return _rank_in_place(spark, data_dir, forms.is_fielded_or_boosted)
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people for exact phrases."""
-    return _rank_people(spark, data_dir, forms.is_phrase)
+    """The ten best people for exact phrases, each weighed like one term."""
+    return _rank_in_place(spark, data_dir, forms.is_phrase)
 
 
 def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best people for misspelt words, by all terms within the edit limit."""
-    return _rank_people(spark, data_dir, forms.is_fuzzy)
+    return _rank_in_place(spark, data_dir, forms.is_fuzzy)
 
 
 def search_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people for prefix and wildcard patterns, and the number of all hits."""
-    return _rank_people(spark, data_dir, forms.is_wildcard, count=True)
+    """The ten people who fit a prefix or wildcard pattern in most fields, and the number of all hits."""
+    return _rank_in_place(spark, data_dir, forms.is_wildcard, count=True)
 
 
 def search_regex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people for regular expressions over terms, and the number of all hits."""
-    return _rank_people(spark, data_dir, forms.is_regex, count=True)
+    """The ten people who fit a regular expression in most fields, and the number of all hits."""
+    return _rank_in_place(spark, data_dir, forms.is_regex, count=True)
 
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best people with a term between two bounds, and the number of all hits."""
-    return _rank_people(spark, data_dir, forms.is_range, count=True)
+    """The ten people with a term between two bounds in most fields, and the number of all hits."""
+    return _rank_in_place(spark, data_dir, forms.is_range, count=True)
 
 
 def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated cell in which the words of a phrase stand within its slack, with their distance."""
-    near = scoring.phrase_distances(_people_index(spark, data_dir), _saved(spark, data_dir, forms.is_proximity))
+    near = scoring.phrase_distances(people_index(spark, data_dir), saved_searches(spark, data_dir, forms.is_proximity))
     return near.withColumnRenamed("doc_id", "row_id")
 
 
 def search_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best whole articles for each plain saved search."""
-    index = ScannedIndex(materialize(article_documents(spark, data_dir)))
-    return ranking.search_terms(index, _saved(spark, data_dir, forms.is_plain)).withColumnRenamed("doc_id", "page_id")
+    """The ten best whole articles for each plain saved search, to find what no extracted field says."""
+    index, queries = ScannedIndex(article_documents(spark, data_dir)), saved_searches(spark, data_dir, forms.is_plain)
+    return ranking.search_terms(index, queries).withColumnRenamed("doc_id", "page_id")
 
 
 def search_documents_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,52 +115,38 @@ def search_documents_by_passage(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score of each top hit of the plain saved searches, broken down by field and term."""
-    parts = ranking.explain_terms(_people_index(spark, data_dir), _saved(spark, data_dir, forms.is_plain))
+    """Why each top hit of the plain saved searches ranks where it does: its score by field and term."""
+    parts = ranking.explain_terms(people_index(spark, data_dir), saved_searches(spark, data_dir, forms.is_plain))
     return parts.withColumnsRenamed({"doc_id": "row_id", "length": "len"})
 
 
 def search_more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the best hit of each plain saved search, the ten people who are most like it."""
-    index = _people_index(spark, data_dir)
-    seeds = ranking.search_terms(index, _saved(spark, data_dir, forms.is_plain), k=1)
+    index = people_index(spark, data_dir)
+    seeds = ranking.search_terms(index, saved_searches(spark, data_dir, forms.is_plain), k=1)
     alike = ranking.more_like_these(index, seeds.select("query_id", F.col("doc_id").alias("seed_id")), LIKENESS_FIELDS)
-    return alike.select("query_id", "rank", F.col("seed_id").alias("seed_row_id"), F.col("doc_id").alias("row_id"), "score")
+    in_order = alike.select("query_id", "rank", "seed_id", "doc_id", "score")
+    return in_order.withColumnsRenamed({"seed_id": "seed_row_id", "doc_id": "row_id"})
 
 
 def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many people hold any, and all, of the terms of each plain saved search."""
-    return hits.count_hits(_people(spark, data_dir), read_table(spark, data_dir, "saved_searches"))
+    return hits.count_hits(read_table(spark, data_dir, "people", spread=True), saved_searches(spark, data_dir))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest occupations and nationalities among all hits of each plain saved search."""
-    counts = hits.facets(_people(spark, data_dir), read_table(spark, data_dir, "saved_searches"))
+    """The five commonest occupations and nationalities among all hits of each plain saved search."""
+    counts = hits.facets(read_table(spark, data_dir, "people", spread=True), saved_searches(spark, data_dir))
     return counts.select("query_id", "facet", "rank", "value", "hits")
 
 
 def enrichment_search_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people each plain saved search finds before and after the merge."""
-    queries = read_table(spark, data_dir, "saved_searches")
-    return hits.enrichment_gain(_people(spark, data_dir), build_profiles(spark, data_dir), queries)
+    """What the merge does for search: how many people each plain saved search finds before and after it."""
+    people = read_table(spark, data_dir, "people", spread=True)
+    return hits.enrichment_gain(people, build_profiles(spark, data_dir), saved_searches(spark, data_dir))
 
 
 def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the ranking for each plain saved search, against the raters' judgments."""
-    judgments = read_table(spark, data_dir, "search_judgments").withColumnRenamed("row_id", "doc_id")
-    return evaluation.ranking_quality(_people_index(spark, data_dir), _saved(spark, data_dir, forms.is_plain), judgments)
-
-
-def check_query_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested query text, with the fault for which a search would silently answer nothing."""
-    return requests.syntax_problems(read_table(spark, data_dir, "search_requests"))
-
-
-def zero_hit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What visitors search for in vain."""
-    return requests.failed_searches(_people(spark, data_dir), read_table(spark, data_dir, "search_requests"))
-
-
-def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An indexed term for every searched word that the curated table does not know."""
-    return requests.spelling_suggestions(_people(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+    index, queries = people_index(spark, data_dir), saved_searches(spark, data_dir, forms.is_plain)
+    return evaluation.ranking_quality(index, queries, judgments(spark, data_dir))

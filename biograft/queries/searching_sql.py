@@ -20,7 +20,9 @@ def typed_terms(queries: str) -> str:
 
 def term_scores(queries: str) -> str:
     """Every document's score for the terms of ``queries``."""
-    return f"SELECT query_id, doc_id, sum(weight) AS score FROM {typed_terms(queries)} JOIN postings USING (term) GROUP BY ALL"
+    return f"""
+        SELECT query_id, doc_id, sum(weight) AS score
+        FROM {typed_terms(queries)} JOIN postings USING (term) GROUP BY ALL"""
 
 
 def ranked(scores: str) -> str:
@@ -36,7 +38,9 @@ def _shown(column: str) -> str:
 
 
 def _by_fields_matched(queries: str, fits: str) -> str:
-    scores = f"SELECT query_id, doc_id, count(DISTINCT field) AS score FROM ({queries}) JOIN postings ON {fits} GROUP BY ALL"
+    scores = f"""
+        SELECT query_id, doc_id, count(DISTINCT field) AS score
+        FROM ({queries}) JOIN postings ON {fits} GROUP BY ALL"""
     return f"WITH {PEOPLE_INDEX} SELECT {_TOP_COLUMNS}, total_hits FROM {ranked(scores)}"
 
 
@@ -47,7 +51,8 @@ def _found(people: str) -> str:
 
 
 _BEST_FOR_PLAIN = ranked(term_scores(PLAIN_SEARCHES))
-_PRESENTED = f"query_id, rank, row_id, score, {_shown('name')} AS name, {_shown('description')} AS description, total_hits"
+_PRESENTED = f"""
+    query_id, rank, row_id, score, {_shown("name")} AS name, {_shown("description")} AS description, total_hits"""
 
 BEST_PEOPLE = f"WITH {PEOPLE_INDEX} SELECT {_PRESENTED} FROM {_BEST_FOR_PLAIN} JOIN people ON row_id = doc_id"
 
@@ -94,7 +99,8 @@ BEST_FOR_FIELDED_WORDS = rf"""
 BEST_FOR_PHRASES = f"""
     WITH {PEOPLE_INDEX},
     phrases AS (
-        SELECT query_id, {terms("query_text")} AS phrase FROM saved_searches WHERE regexp_full_match(query_text, '"[^"]*"')),
+        SELECT query_id, {terms("query_text")} AS phrase
+        FROM saved_searches WHERE regexp_full_match(query_text, '"[^"]*"')),
     starts AS (
         SELECT query_id, phrase, doc_id, field, count(*) AS n
         FROM phrases JOIN tokens ON term = phrase[1] JOIN cells USING (doc_id, field)
@@ -137,7 +143,8 @@ MOST_ALIKE = f"""
         SELECT query_id, other.doc_id, sum(other.weight) AS score
         FROM seeds JOIN postings AS own ON own.doc_id = seed_row_id JOIN postings AS other USING (field, term)
         WHERE field IN ('occupation', 'description', 'known_for') AND other.doc_id <> seed_row_id GROUP BY ALL)
-    SELECT query_id, rank, seed_row_id, doc_id AS row_id, score FROM {ranked("FROM scores")} JOIN seeds USING (query_id)"""
+    SELECT query_id, rank, seed_row_id, doc_id AS row_id, score
+    FROM {ranked("FROM scores")} JOIN seeds USING (query_id)"""
 
 HIT_COUNTS = f"""
     SELECT query_id, count(row_id) AS total_hits,
@@ -145,7 +152,8 @@ HIT_COUNTS = f"""
     FROM {PLAIN_SEARCHES} LEFT JOIN {_found("people")} USING (query_id) GROUP BY query_id"""
 
 FACETS = f"""
-    SELECT query_id, facet, (row_number() OVER (PARTITION BY query_id, facet ORDER BY count(*) DESC, value))::INT AS rank,
+    SELECT query_id, facet,
+           (row_number() OVER (PARTITION BY query_id, facet ORDER BY count(*) DESC, value))::INT AS rank,
            value, count(*) AS hits
     FROM (SELECT query_id, unnest(['occupation', 'nationality']) AS facet,
                  lower(trim(unnest([occupation, nationality]), ' ')) AS value
@@ -174,26 +182,3 @@ RANKING_QUALITY = f"""
                / nullif(sum(gain / log2(ideal + 1)) FILTER (ideal <= 10), 0) AS ndcg,
            coalesce(1 / min(rank) FILTER (gain >= 2), 0) AS reciprocal_rank
     FROM placed GROUP BY query_id"""
-
-SYNTAX_PROBLEMS = r"""
-    WITH texts AS (
-        SELECT coalesce(query_text, '') AS query_text, count(DISTINCT request_id) AS requests FROM search_requests GROUP BY 1),
-    cut AS (
-        SELECT *, regexp_replace(regexp_replace(query_text, '"[^"]*"', 'x', 'g'), '/[^/]*/', 'x', 'g') AS bare,
-               regexp_extract_all(bare, '[^ ()]+') AS pieces, regexp_replace(bare, '[^()]', '', 'g') AS parentheses
-        FROM texts)
-    SELECT query_text, requests,
-           CASE WHEN trim(query_text, ' ') = '' THEN 'blank'
-                WHEN len(regexp_extract_all(query_text, '"')) % 2 = 1 THEN 'open_quote'
-                WHEN list_reduce(string_split(parentheses, ''), lambda rest, _: replace(rest, '()', ''), parentheses) <> ''
-                  OR len(regexp_extract_all(bare, '[\[{]')) <> len(regexp_extract_all(bare, '[\]}]')) THEN 'brackets'
-                WHEN pieces[1] IN ('AND', 'OR') OR pieces[-1] IN ('AND', 'OR', 'NOT')
-                  OR right(pieces[-1], 1) IN ('+', '-', ':', '^') THEN 'dangling'
-                WHEN left(pieces[1], 1) IN ('*', '?') THEN 'leading_wildcard' END AS problem
-    FROM cut"""
-
-FAILED_SEARCHES = f"""
-    WITH {PEOPLE_INDEX}, asked AS (SELECT DISTINCT *, request_id AS query_id FROM search_requests WHERE {IS_PLAIN})
-    SELECT array_to_string(list_sort(list_distinct({terms("query_text")})), ' ') AS terms, count(*) AS requests,
-           count(DISTINCT visitor_id) AS visitors, min(requested_at) AS first_at, max(requested_at) AS last_at
-    FROM asked ANTI JOIN (FROM {typed_terms("asked")} SEMI JOIN tokens USING (term)) USING (query_id) GROUP BY 1"""

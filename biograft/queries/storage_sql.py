@@ -5,7 +5,8 @@ from biograft.queries.extraction_sql import PAGES
 VALUES = "name, born, occupation, birthplace, description, aka, died, nationality, known_for"
 
 DECIDING_EDITS = """(
-    SELECT * FROM page_edits QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY edited_at DESC, edit_id DESC) = 1)"""
+    SELECT * FROM page_edits
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY edited_at DESC, edit_id DESC) = 1)"""
 
 EXPORTED_PEOPLE = "SELECT row_id, " + ", ".join(f"nullif({c}, '') AS {c}" for c in VALUES.split(", ")) + " FROM people"
 

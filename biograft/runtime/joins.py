@@ -1,48 +1,58 @@
 """Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biograft.runtime.scratch import materialize_with
-
-BROADCAST_SETTING = "spark.biograft.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
-TASK_ROWS_SETTING = "spark.biograft.joinRowsPerTask"
-TASK_ROWS = 2_000_000
+from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK
 
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A materialized join side, with its row count and whether it fits the broadcast limit."""
+    """A materialized join side of at most ``count`` rows, and whether it is ``small`` enough to broadcast."""
 
     rows: DataFrame
     count: int
     small: bool
+    totals: Mapping
 
     @property
     def side(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small."""
-        return F.broadcast(self.rows) if self.small else self.rows
+        """The rows, marked so that the measurement decides about a broadcast and not Spark's estimate."""
+        return F.broadcast(self.rows) if self.small else self.rows.hint("merge")
+
+    def select(self, *columns: Column | str) -> "Measured":
+        """Some of the columns, perhaps renamed or with a flag added, under the same measurement."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def where(self, condition: Column) -> "Measured":
+        """Some of the rows, under the same measurement."""
+        return replace(self, rows=self.rows.where(condition))
 
+    def keys(self, *columns: str) -> "Measured":
+        """The distinct values of some columns. They need no measuring if all the rows are small."""
+        distinct = self.rows.select(*columns).distinct()
+        return replace(self, rows=distinct) if self.small else measure(distinct)
 
-def measure(rows: DataFrame) -> Measured:
-    """Materialize ``rows`` and weigh them against ``spark.biograft.broadcastBytes``."""
-    stored, totals = materialize_with(rows, count=F.count("*"), size=F.sum(_row_bytes(rows)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return Measured(stored, totals["count"], (totals["size"] or 0) <= limit)
+
+def measure(rows: DataFrame, **totals: Column) -> Measured:
+    """Materialize ``rows``, weigh them against ``spark.biograft.broadcastBytes``, and take further ``totals``."""
+    stored, seen = materialize_with(rows, _count=F.count("*"), _bytes=F.sum(_row_bytes(rows)), **totals)
+    small = (seen.pop("_bytes") or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+    return Measured(stored, seen.pop("_count"), small, seen)
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(16 + 8 * len(rows.columns)).cast("long")
-    for field in rows.schema:
+    for place, field in enumerate(rows.schema):
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
+            size += F.coalesce(F.octet_length(rows[place].cast("string")), F.lit(0))
     return size
 
 
@@ -51,38 +61,41 @@ def balanced_join(
 ) -> DataFrame:
     """Join (``inner``, ``left``, ``semi`` or ``anti``) without leaving a hot key to one task.
 
-    A small right side is broadcast, so ``left`` is not shuffled at all. Beyond the limit, joins
-    that can multiply rows salt their hot keys. Semi and anti joins, whose right side should
-    hold each key once, become plain shuffle joins in the shape that adaptive execution splits.
+    A small right side is broadcast, so ``left`` is not shuffled at all. Beyond the limit the keys
+    of both sides are counted first, and those with more output than one task should have are salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     right = right if isinstance(right, Measured) else measure(right)
-    if right.small or how in ("semi", "anti"):
+    if right.small:
+        return left.join(right.side, keys, how)
+    hot = _hot_keys(left, right.rows, keys)
+    if hot.count == 0:
         return left.join(right.side, keys, how)
-    return _salted_join(left, right.rows, keys, how)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    split = left.join(hot.side, keys, "left").withColumn("_salt", F.pmod(_row_hash(left), pieces)).drop("_pieces")
+    copied = right.rows.join(hot.side, keys, "left").withColumn("_salt", every_salt).drop("_pieces")
+    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Cut each key into as many pieces as its output needs; only hot keys' right rows are copied."""
-    task_rows = int(left.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Measured:
+    """The keys whose output must be cut, each with its number of ``_pieces``."""
     left_counts = left.groupBy(keys).agg(F.count("*").alias("_left"))
-    right_counts = right.groupBy(keys).agg(F.count("*").alias("_right"))
+    right_counts = right.groupBy(keys).agg(F.count("*").alias("_right")).where(F.col("_right") > 1)
     output_rows = F.col("_left").cast("double") * F.coalesce("_right", F.lit(1))
-    hot = measure(
-        left_counts.join(right_counts, keys, "left")
-        .select(*keys, F.least(F.ceil(output_rows / task_rows), "_left").alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-    )
-    if hot.count == 0:
-        return left.join(right, keys, how)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    hashable = [left[place] for place, field in enumerate(left.schema) if not isinstance(field.dataType, T.MapType)]
-    split = left.join(hot.side, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), pieces))
-    copied = right.join(hot.side, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return split.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    pieces = F.least(F.ceil(output_rows / ROWS_PER_TASK.of(left.sparkSession)), "_left")
+    sized = left_counts.join(right_counts, keys, "left").select(*keys, pieces.alias("_pieces"))
+    return measure(sized.where(F.col("_pieces") > 1))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """The same when a task is run again, but different for exact copies of a row in different partitions."""
+    hashable = [rows[place] for place, field in enumerate(rows.schema) if not isinstance(field.dataType, T.MapType)]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
-def flag_members(rows: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_members(rows: DataFrame, members: DataFrame | Measured, on: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether a row's ``on`` value occurs in ``members``."""
-    marks = members.select(on).distinct().withColumn(flag, F.lit(True))
+    keys = members.keys(on) if isinstance(members, Measured) else measure(members.select(on).distinct())
+    marks = keys.select(on, F.lit(True).alias(flag))
     return balanced_join(rows, marks, on, "left").withColumn(flag, F.col(flag).isNotNull())

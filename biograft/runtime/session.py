@@ -1,8 +1,13 @@
-"""Session settings for the command line. Library functions use whichever session they are given."""
+"""Session settings: those that the command line starts with, and the library's own limits."""
 
+import math
+import sys
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,11 +18,45 @@ SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A number that a session setting can override."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force for a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+BROADCAST_BYTES = Limit("spark.biograft.broadcastBytes", 64 * 1024 * 1024)
+ROWS_PER_TASK = Limit("spark.biograft.rowsPerTask", 2_000_000)
+JOINED_PAIRS = Limit("spark.biograft.joinedPairs", 4_000_000)
+COMPACT_AFTER = Limit("spark.biograft.compactAfter", 32)
+
+# A step is spread over idle cores only while each task gets this share of a full task's rows.
+_LEAST_FILL = 0.01
+
+
 def session_builder(app_name: str = "biograft") -> SparkSession.Builder:
     """A builder with the recommended settings; master and memory are left to the caller."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """Partitions for a step that produces far more than it reads, which adaptive execution cannot foresee.
+
+    Give the ``rows`` that it will produce where they are known; otherwise the session's
+    parallelism decides.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if rows is None:
+        return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    full_tasks = rows / ROWS_PER_TASK.of(spark)
+    return max(math.ceil(full_tasks), min(cores, math.ceil(full_tasks / _LEAST_FILL)), 1)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a step whose cost lies in what it computes rather than in what it reads."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's functions travel inside the tasks that call them, so executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.runtime.ordering import top_per_group
 from biograft.runtime.scratch import materialize
 from biograft.search import bm25
@@ -14,11 +14,11 @@ from biograft.search.ranking import TOP_HITS
 RELEVANT_GAIN = 2
 
 
-def judged_pairs(index: Index, queries: DataFrame, judgments: DataFrame) -> DataFrame:
+def judged_pairs(index: Index, queries: DataFrame, judgments: DataFrame) -> Measured:
     """Each judged pair of a known ``query_id`` and ``doc_id`` once, with the mean of its grades as ``gain``."""
-    pairs = judgments.groupBy("query_id", "doc_id").agg(F.avg("grade").alias("gain"))
-    asked = balanced_join(pairs, queries.select("query_id"), "query_id", "semi")
-    return materialize(asked.join(index.documents().select("doc_id"), "doc_id", "semi"))
+    asked = balanced_join(judgments, queries.select("query_id"), "query_id", "semi")
+    known = balanced_join(asked, index.documents().select("doc_id"), "doc_id", "semi")
+    return measure(known.groupBy("query_id", "doc_id").agg(F.avg("grade").alias("gain")))
 
 
 def _discounted_gain(pairs: DataFrame, order: Column, k: int, name: str) -> DataFrame:
@@ -27,15 +27,15 @@ def _discounted_gain(pairs: DataFrame, order: Column, k: int, name: str) -> Data
 
 
 def ranking_quality(index: Index, queries: DataFrame, judgments: DataFrame, k: int = TOP_HITS) -> DataFrame:
-    """Per query, over its ``judged`` documents: ``ndcg`` at ``k`` and the ``reciprocal_rank`` of the first relevant one.
+    """Per query, over its ``judged`` documents: ``ndcg`` at ``k`` and the first relevant one's ``reciprocal_rank``.
 
     Only judged pairs are scored. The first relevant rank is a count of the documents ahead of it,
     so no query's judgments are sorted in one place.
     """
     pairs = judged_pairs(index, queries, judgments)
     scores = summed_weights(match(index, bag_of_terms(index, queries)).within(pairs))
-    place = F.struct(-F.round(F.coalesce("score", F.lit(0.0)), bm25.SCORE_DECIMALS), "doc_id")
-    placed = materialize(pairs.join(scores, ["query_id", "doc_id"], "left").select("query_id", "gain", place.alias("place")))
+    place = F.struct(-F.round(F.coalesce("score", F.lit(0.0)), bm25.SCORE_DECIMALS), "doc_id").alias("place")
+    placed = materialize(pairs.rows.join(scores, ["query_id", "doc_id"], "left").select("query_id", "gain", place))
     first_relevant = placed.where(F.col("gain") >= RELEVANT_GAIN).groupBy("query_id").agg(F.min("place").alias("first"))
     return (
         balanced_join(placed, first_relevant, "query_id", "left")

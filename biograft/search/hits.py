@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions.query_forms import is_plain
@@ -10,16 +10,15 @@ from biograft.functions.text import distinct_terms, is_empty, loose
 from biograft.operators import merge
 from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.runtime.ordering import top_per_group
-from biograft.runtime.scratch import materialize
+from biograft.runtime.scratch import evaluate_once, materialize
 from biograft.runtime.session import task_count
 from biograft.sources.tables import PERSON_COLUMNS
 
 
 def wanted_terms(queries: DataFrame) -> Measured:
     """The different terms of each plain query, each with ``wanted``, their number."""
-    terms = distinct_terms("query_text")
-    plain = queries.where(is_plain("query_text"))
-    return measure(plain.select("query_id", F.size(terms).alias("wanted"), F.explode(terms).alias("term")))
+    plain = evaluate_once(queries.where(is_plain("query_text")), terms=distinct_terms("query_text"))
+    return measure(plain.select("query_id", F.size("terms").alias("wanted"), F.explode("terms").alias("term")))
 
 
 def held_terms(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
@@ -27,12 +26,19 @@ def held_terms(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = PE
     return rows.select(*keep, F.explode(distinct_terms(*columns)).alias("term"))
 
 
+def _beside_queries(held: DataFrame, row_id: str, wanted: Measured) -> DataFrame:
+    """Each held term beside the queries that want it, partitioned by row so that the pairs need no shuffle."""
+    relevant = balanced_join(held, wanted, "term", "semi")
+    return balanced_join(relevant.repartition(task_count(held.sparkSession), row_id), wanted, "term")
+
+
 def overlaps(rows: DataFrame, key: Sequence[str], wanted: Measured) -> DataFrame:
-    """Each row's ``key`` with every query that it has a term of, and whether it ``holds_all`` of them."""
-    relevant = balanced_join(held_terms(rows, key), wanted, "term", "semi")
-    by_row = relevant.repartition(task_count(rows.sparkSession), key[0])
-    holds_all = F.count("*") == F.max("wanted")
-    return balanced_join(by_row, wanted, "term").groupBy("query_id", *key).agg(holds_all.alias("holds_all"))
+    """Each row's ``key`` with every query that it has a term of, and whether it ``holds_all`` of them.
+
+    The first column of ``key`` identifies the row.
+    """
+    pairs = _beside_queries(held_terms(rows, key), key[0], wanted)
+    return pairs.groupBy("query_id", *key).agg((F.count("*") == F.max("wanted")).alias("holds_all"))
 
 
 def _for_every_query(wanted: Measured, counts: DataFrame) -> DataFrame:
@@ -54,49 +60,63 @@ def facets(
     people: DataFrame, queries: DataFrame, columns: Sequence[str] = ("occupation", "nationality"), k: int = 5
 ) -> DataFrame:
     """Per plain query and ``facet`` column: the ``k`` commonest values among all its hits."""
-    values = F.array(*(F.struct(F.lit(name).alias("facet"), loose(name).alias("value")) for name in columns))
-    hits = overlaps(people.withColumn("values", values), ["row_id", "values"], wanted_terms(queries))
+    values = {f"value_{place}": loose(name) for place, name in enumerate(columns)}
+    hits = overlaps(evaluate_once(people, **values), ["row_id", *values], wanted_terms(queries))
     counts = (
-        hits.select("query_id", F.inline("values"))
-        .dropna()
+        hits.withColumnsRenamed(dict(zip(values, columns)))
+        .unpivot("query_id", list(columns), "facet", "value")
+        .where(F.isnotnull("value"))
         .groupBy("query_id", "facet", "value")
         .agg(F.count("*").alias("hits"))
     )
     return top_per_group(counts, ["query_id", "facet"], [F.desc("hits"), "value"], k)
 
 
-def enrichment_gain(people: DataFrame, profiles: DataFrame, queries: DataFrame) -> DataFrame:
-    """Per plain query: the rows found before and after the merge, and how many it gains and loses.
+def _terms_by_origin(rows: DataFrame, key: str, marked: Sequence[Column], others: Sequence[Column]) -> DataFrame:
+    """``key`` and each ``term`` of some values, with ``marked`` telling from which of the two lists it comes."""
+    texts = F.array(F.concat_ws(" ", *others), F.concat_ws(" ", *marked))
+    parts = rows.select(key, F.posexplode(texts).alias("place", "text"))
+    return held_terms(parts.withColumn("marked", F.col("place") == 1), [key, "marked"], ["text"])
 
-    The merged copies of a row are never formed. A curated value survives in some copy unless all
-    profiles of the name replace it, and what the profiles add is collected once per name.
-    """
-    wanted, profiles = wanted_terms(queries), materialize(profiles)
-    replaceable = merge.overwritable(merge.POLICY)
-
-    def found(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-        return balanced_join(held_terms(rows, [key], columns), wanted, "term").select("query_id", key)
 
+def _curated_terms(people: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The terms that a row holds before the merge. One is still held ``now`` unless all profiles replace its value."""
+    replaceable = merge.overwritable(merge.POLICY)
     always_replaced = profiles.groupBy("name").agg(
         F.struct(*(F.bool_and(~is_empty(field)).alias(field) for field in replaceable)).alias("replaced")
     )
-    surviving = balanced_join(people, always_replaced, "name", "left").withColumns(
-        {field: F.when(F.col("replaced")[field], None).otherwise(F.col(field)) for field in replaceable}
-    )
-    by_facts = found(profiles, "name", replaceable).withColumn("by_facts", F.lit(True))
-    by_description = found(profiles, "name", ["description"]).withColumn("by_facts", F.lit(False))
-    offered = by_facts.unionByName(by_description).groupBy("name", "query_id").agg(F.bool_or("by_facts").alias("by_facts"))
-    added = balanced_join(people.select("row_id", "name", is_empty("description").alias("undescribed")), offered, "name")
-    after = found(surviving, "row_id", PERSON_COLUMNS).unionByName(
-        added.where(F.col("by_facts") | F.col("undescribed")).select("query_id", "row_id")
+    goes = {field: F.col("replaced")[field] if field in replaceable else F.lit(False) for field in PERSON_COLUMNS}
+    terms = _terms_by_origin(
+        balanced_join(people, always_replaced, "name", "left"),
+        "row_id",
+        marked=[F.when(goes[field], None).otherwise(F.col(field)) for field in PERSON_COLUMNS],
+        others=[F.when(goes[field], F.col(field)) for field in replaceable],
     )
+    return terms.select("row_id", "term", F.lit(True).alias("was"), F.col("marked").alias("now"))
+
+
+def _added_terms(people: DataFrame, profiles: DataFrame, wanted: Measured) -> DataFrame:
+    """The wanted terms that profiles bring to a row: those of their facts, and of a description if it has none."""
+    facts = [F.col(field) for field in merge.overwritable(merge.POLICY)]
+    terms = balanced_join(_terms_by_origin(profiles, "name", facts, [F.col("description")]), wanted, "term", "semi")
+    offered = terms.groupBy("name", "term").agg(F.bool_or("marked").alias("in_facts"))
+    rows = people.select("row_id", "name", is_empty("description").alias("undescribed"))
+    taken = balanced_join(rows, offered, "name").where(F.col("in_facts") | F.col("undescribed"))
+    return taken.select("row_id", "term", F.lit(False).alias("was"), F.lit(True).alias("now"))
+
+
+def enrichment_gain(people: DataFrame, profiles: DataFrame, queries: DataFrame) -> DataFrame:
+    """Per plain query: the rows found before and after the merge, and how many it gains and loses.
+
+    The merged copies of a row are never formed: what the profiles add is collected once per name.
+    """
+    wanted, profiles = wanted_terms(queries), materialize(profiles)
+    held = _curated_terms(people, profiles).unionByName(_added_terms(people, profiles, wanted))
     was, now = F.col("was"), F.col("now")
     counts = (
-        found(people, "row_id", PERSON_COLUMNS)
-        .withColumn("enriched", F.lit(False))
-        .unionByName(after.withColumn("enriched", F.lit(True)))
+        _beside_queries(held, "row_id", wanted)
         .groupBy("query_id", "row_id")
-        .agg(F.bool_or(~F.col("enriched")).alias("was"), F.bool_or("enriched").alias("now"))
+        .agg(F.bool_or(was).alias("was"), F.bool_or(now).alias("now"))
         .groupBy("query_id")
         .agg(
             F.count_if(was).alias("hits_before"),

@@ -1,17 +1,25 @@
 """What a search needs from an index, and an index that reads the documents anew for each batch of queries."""
 
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions.text import terms
-from biograft.runtime.joins import Measured, balanced_join
+from biograft.runtime.joins import Measured, flag_members
 from biograft.runtime.scratch import materialize
 from biograft.search import postings
 from biograft.search.postings import Analyzer
 
 
+class Lookup(NamedTuple):
+    """The ``postings`` of some terms, their ``df`` per field, and each field's ``cells`` and ``occurrences``."""
+
+    postings: DataFrame
+    frequencies: DataFrame
+    fields: DataFrame
+
+
 class Index(Protocol):
     """The tables behind a search. Queries are split into terms by the same ``analyze`` as the documents."""
 
@@ -20,18 +28,15 @@ class Index(Protocol):
     def documents(self) -> DataFrame:
         """``doc_id`` and the stored ``cells``."""
 
-    def fields(self) -> DataFrame:
-        """Per ``field``: its ``cells`` with terms and the ``occurrences`` in them."""
-
     def vocabulary(self) -> DataFrame:
         """Each ``term`` once."""
 
-    def lookup(self, wanted: Measured, positions: bool) -> tuple[DataFrame, DataFrame]:
-        """The postings of the ``wanted`` distinct terms, and their ``df`` per field."""
+    def lookup(self, wanted: Measured, positions: bool) -> Lookup:
+        """All that scoring needs for the ``wanted`` distinct terms, with or without their ``positions``."""
 
 
 class ScannedIndex:
-    """Searches documents in place. Postings that no query asks for are dropped where they are made."""
+    """Searches documents in place, in one pass. Postings that no query asks for are dropped where they are made."""
 
     def __init__(self, documents: DataFrame, analyze: Analyzer = terms):
         self._documents = documents
@@ -40,13 +45,17 @@ class ScannedIndex:
     def documents(self) -> DataFrame:
         return self._documents
 
-    def fields(self) -> DataFrame:
-        return postings.scanned_field_totals(self._documents, self.analyze)
-
     def vocabulary(self) -> DataFrame:
         return postings.tokens(self._documents, self.analyze).select("term").distinct()
 
-    def lookup(self, wanted: Measured, positions: bool) -> tuple[DataFrame, DataFrame]:
-        found = balanced_join(postings.postings(self._documents, self.analyze), wanted, "term", "semi")
-        found = materialize(found if positions else found.drop("positions"))
-        return found, found.groupBy("field", "term").agg(F.count("*").alias("df"))
+    def lookup(self, wanted: Measured, positions: bool) -> Lookup:
+        """The posting that opens a cell is kept even if unwanted, because the field totals are summed from it."""
+        flagged = flag_members(postings.postings(self._documents, self.analyze), wanted, "term", "wanted")
+        kept = flagged.withColumn("opens", postings.opens_cell()).where(F.col("wanted") | F.col("opens"))
+        kept = materialize(kept if positions else kept.drop("positions"))
+        found = kept.where("wanted").drop("wanted", "opens")
+        return Lookup(
+            found,
+            found.groupBy("field", "term").agg(F.count("*").alias("df")),
+            kept.where("opens").groupBy("field").agg(F.count("*").alias("cells"), F.sum("length").alias("occurrences")),
+        )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograft.runtime.joins import Measured, balanced_join, measure
+from biograft.runtime.scratch import evaluate_once
 from biograft.runtime.session import task_count
 from biograft.search import bm25
 from biograft.search.index import Index
@@ -13,10 +14,16 @@ from biograft.search.index import Index
 
 @dataclass(frozen=True)
 class Matches:
-    """The ``postings`` that a batch of queries needs, and its ``terms`` per field with ``idf`` and ``avg_length``."""
+    """The ``postings`` that a batch of queries needs, its ``terms`` with their statistics, and all ``fields``."""
 
     postings: DataFrame
     terms: Measured
+    fields: DataFrame
+
+    @property
+    def pairs(self) -> int:
+        """The number of rows that ``everywhere`` gives."""
+        return self.terms.totals["pairs"] or 0
 
     def everywhere(self) -> DataFrame:
         """Every query term beside each of its postings.
@@ -25,33 +32,37 @@ class Matches:
         terms are broadcast, scores add up within those partitions and the far more numerous
         pairs of query and document are never shuffled.
         """
-        by_document = self.postings.repartition(task_count(self.postings.sparkSession), "doc_id")
+        by_document = self.postings.repartition(task_count(self.postings.sparkSession, self.pairs), "doc_id")
         return balanced_join(by_document, self.terms, ["field", "term"])
 
-    def within(self, pairs: DataFrame) -> DataFrame:
-        """The same for the given distinct pairs of ``query_id`` and ``doc_id`` only."""
-        of_documents = balanced_join(self.postings, pairs.select("query_id", "doc_id"), "doc_id")
-        return balanced_join(of_documents, self.terms, ["query_id", "field", "term"])
+    def within(self, pairs: DataFrame | Measured) -> DataFrame:
+        """The same for the given distinct pairs of ``query_id`` and ``doc_id`` only, with their other columns."""
+        return balanced_join(balanced_join(self.postings, pairs, "doc_id"), self.terms, ["query_id", "field", "term"])
 
 
 def match(index: Index, query_terms: DataFrame, positions: bool = False) -> Matches:
-    """Look up rows of ``query_id``, ``term`` and ``field``, where a null field stands for every field."""
-    postings, frequencies = index.lookup(measure(query_terms.select("term").distinct()), positions)
-    statistics = frequencies.join(index.fields(), "field").select(
+    """Look up rows of ``query_id``, ``term`` and ``field``, where a null field stands for every field.
+
+    Each row comes back once per field that holds its term, with ``df``, ``idf`` and ``avg_length``;
+    the field that it asked for is then called ``tied_to``.
+    """
+    asked = measure(query_terms.withColumnRenamed("field", "tied_to"))
+    postings, frequencies, fields = index.lookup(asked.keys("term"), positions)
+    statistics = frequencies.join(fields, "field").select(
         "field", "term", "df", bm25.idf().alias("idf"), (F.col("occurrences") / F.col("cells")).alias("avg_length")
     )
-    resolved = (
-        query_terms.withColumnRenamed("field", "tied_to")
-        .join(statistics, "term")
-        .where(F.coalesce("tied_to", "field") == F.col("field"))
-    )
-    return Matches(postings, measure(resolved))
+    resolved = statistics.join(asked.side, "term").where(F.coalesce("tied_to", "field") == F.col("field"))
+    return Matches(postings, measure(resolved, pairs=F.sum("df")), fields)
 
 
 def bag_of_terms(index: Index, queries: DataFrame) -> DataFrame:
-    """The terms of each ``query_text``, for every field; a term's ``boost`` is how often it was typed."""
-    typed = queries.select("query_id", F.explode(index.analyze("query_text")).alias("term"))
-    counted = typed.groupBy("query_id", "term").agg(F.count("*").cast("double").alias("boost"))
+    """The terms of each ``query_text``, for every field.
+
+    A term's ``boost`` is how often it was typed, and ``query_length`` the sum of a query's boosts.
+    """
+    analyzed = evaluate_once(queries, terms=index.analyze("query_text"))
+    typed = analyzed.select("query_id", F.size("terms").alias("query_length"), F.explode("terms").alias("term"))
+    counted = typed.groupBy("query_id", "query_length", "term").agg(F.count("*").cast("double").alias("boost"))
     return counted.withColumn("field", F.lit(None).cast("string"))
 
 

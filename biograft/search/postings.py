@@ -1,6 +1,6 @@
 """From rows to documents, and from documents to postings and their statistics.
 
-A document is a ``doc_id`` and ``cells``, a map from field name to non-empty text. A posting says
+A document is a ``doc_id`` and ``cells``, a map from field name to text. A posting says
 that a ``term`` occurs ``tf`` times, at ``positions``, in one cell of ``length`` terms.
 """
 
@@ -26,13 +26,9 @@ def field_name(column: str) -> str:
     return column.lower().replace(" ", "_")
 
 
-def _cells(fields: Column, values: Column) -> Column:
-    return F.map_filter(F.map_from_arrays(fields, values), lambda _, value: value != "").alias("cells")
-
-
 def cell_map(values: Mapping[str, Column]) -> Column:
     """The ``cells`` column of a document, from a value per field."""
-    return _cells(F.lit(list(values)), F.array(*values.values()))
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values())).alias("cells")
 
 
 def as_documents(table: DataFrame, id_column: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,13 +55,13 @@ def documents_from_lines(lines: DataFrame) -> DataFrame:
     )
     values = F.transform("places", lambda place: F.try_element_at("cells", place))
     return balanced_join(tsv.data_cells(lines), layouts, "file_name").select(
-        F.col("line_id").alias("doc_id"), _cells(F.col("fields"), values)
+        F.col("line_id").alias("doc_id"), F.map_from_arrays("fields", values).alias("cells")
     )
 
 
 def cell_texts(documents: DataFrame) -> DataFrame:
-    """One row per cell: ``doc_id``, ``field`` and ``text``."""
-    return documents.select("doc_id", F.explode("cells").alias("field", "text"))
+    """One row per cell that is neither null nor ``''``: ``doc_id``, ``field`` and ``text``."""
+    return documents.select("doc_id", F.explode_outer("cells").alias("field", "text")).where(F.col("text") != "")
 
 
 def tokens(documents: DataFrame, analyze: Analyzer = terms) -> DataFrame:
@@ -74,25 +70,32 @@ def tokens(documents: DataFrame, analyze: Analyzer = terms) -> DataFrame:
 
 
 def postings(documents: DataFrame, analyze: Analyzer = terms) -> DataFrame:
-    """The postings of all cells, without a shuffle: each cell's terms are sorted and cut into runs."""
+    """The postings of all cells, without a shuffle: each cell's terms are sorted and cut into runs of equal ones."""
     cells = evaluate_once(cell_texts(documents), terms=analyze("text")).where(F.size("terms") > 0)
-    length = F.size("terms")
-    cells = evaluate_once(cells, pairs=F.sort_array(F.arrays_zip("terms", F.sequence(F.lit(0), length - 1).alias("at"))))
-    cells = evaluate_once(cells, sorted_terms=F.col("pairs.terms"), places=F.col("pairs.at"), length=length)
-    term = F.col("sorted_terms")
+    numbered = F.arrays_zip("terms", F.sequence(F.lit(0), F.size("terms") - 1).alias("places"))
+    cells = evaluate_once(cells, by_term=F.sort_array(numbered), length=F.size("terms"))
+    cells = evaluate_once(cells, sorted_terms=F.col("by_term.terms"), places=F.col("by_term.places"))
 
     def is_boundary(place: Column) -> Column:
-        return ~F.get(term, place).eqNullSafe(F.get(term, place - 1))
-
-    cells = evaluate_once(cells, bounds=F.filter(F.sequence(F.lit(0), "length"), is_boundary))
-    spans = F.arrays_zip(F.col("bounds").alias("start"), F.slice("bounds", 2, F.size("bounds")).alias("end"))
+        return ~F.get("sorted_terms", place).eqNullSafe(F.get("sorted_terms", place - 1))
+
+    cells = cells.withColumn("boundaries", F.filter(F.sequence(F.lit(0), "length"), is_boundary))
+    runs = cells.select("*", F.posexplode(F.slice("boundaries", 2, F.col("length"))).alias("run", "end"))
+    start = F.get("boundaries", F.col("run"))
+    tf = F.col("end") - start
+    return runs.select(
+        "doc_id",
+        "field",
+        "length",
+        F.get("sorted_terms", start).alias("term"),
+        tf.alias("tf"),
+        F.slice("places", start + 1, tf).alias("positions"),
+    )
 
-    def posting(span: Column) -> Column:
-        positions = F.slice("places", span.start + 1, span.end - span.start)
-        return F.struct(term[span.start].alias("term"), positions.alias("positions"))
 
-    runs = F.transform(F.slice(spans, 1, F.size("bounds") - 1), posting)
-    return cells.select("doc_id", "field", "length", F.inline(runs)).withColumn("tf", F.size("positions"))
+def opens_cell() -> Column:
+    """True for the one posting of each cell whose term comes first in it."""
+    return F.col("positions")[0] == 0
 
 
 def term_counts(cell_postings: DataFrame) -> DataFrame:
@@ -103,16 +106,10 @@ def term_counts(cell_postings: DataFrame) -> DataFrame:
     return cell_postings.groupBy("field", "term").agg(
         F.count("*").alias("df"),
         F.sum("tf").alias("occurrences"),
-        F.count_if(F.col("positions")[0] == 0).alias("cells"),
+        F.count_if(opens_cell()).alias("cells"),
     )
 
 
 def field_totals(counts: DataFrame) -> DataFrame:
     """Per field, from ``term_counts``: its ``cells`` with terms and all ``occurrences`` in them."""
     return counts.groupBy("field").agg(F.sum("cells").alias("cells"), F.sum("occurrences").alias("occurrences"))
-
-
-def scanned_field_totals(documents: DataFrame, analyze: Analyzer) -> DataFrame:
-    """The same as ``field_totals``, straight from the documents."""
-    lengths = evaluate_once(cell_texts(documents), occurrences=F.size(analyze("text")))
-    return field_totals(lengths.where(F.col("occurrences") > 0).withColumn("cells", F.lit(1)))

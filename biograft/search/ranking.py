@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biograft.functions.text import null_if_blank
 from biograft.runtime.joins import balanced_join, measure
 from biograft.runtime.ordering import top_per_group
-from biograft.runtime.scratch import materialize
+from biograft.runtime.session import JOINED_PAIRS
 from biograft.search import bm25, postings
 from biograft.search.index import Index
-from biograft.search.matching import bag_of_terms, match, summed_weights
+from biograft.search.matching import Matches, bag_of_terms, match, summed_weights
 from biograft.search.scoring import score_queries
+from biograft.search.sharding import best_per_shard
 
 # The length of a result list, the fields that it shows, and what stands for an empty one.
 TOP_HITS = 10
@@ -20,60 +22,66 @@ NOT_AVAILABLE = "N/A"
 
 
 def best_hits(scores: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
-    """The ``k`` best of each query by rounded score, then ``doc_id``; with ``count``, also the exact ``total_hits``."""
-    rounded = scores.withColumn("score", F.round("score", bm25.SCORE_DECIMALS))
-    best = top_per_group(rounded, ["query_id"], [F.desc("score"), "doc_id"], k).select("query_id", "rank", "doc_id", "score")
+    """The ``k`` best of each query by rounded score, then ``doc_id``; with ``count``, also the exact ``total_hits``.
+
+    A row of ``scores`` counts as one hit, unless it has a column ``hits``.
+    """
+    rounded = scores.select("query_id", "doc_id", F.round("score", bm25.SCORE_DECIMALS).alias("score"))
+    ranked = top_per_group(rounded, ["query_id"], [F.desc("score"), "doc_id"], k)
+    best = ranked.select("query_id", "rank", "doc_id", "score")
     if not count:
         return best
-    return best.join(scores.groupBy("query_id").agg(F.count("score").alias("total_hits")), "query_id")
+    total = F.sum("hits") if "hits" in scores.columns else F.count("score")
+    return best.join(scores.groupBy("query_id").agg(total.alias("total_hits")), "query_id")
 
 
-def _once_per_text(queries: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Answer each different text once, and give its hits to every query that has it."""
-    texts = materialize(queries.groupBy("query_text").agg(F.min("query_id").alias("query_id")))
-    hits = answer(texts).join(texts, "query_id").drop("query_id")
-    return balanced_join(queries.select("query_id", "query_text"), hits, "query_text").drop("query_text")
+def _best_by_terms(matches: Matches, k: int, count: bool = False) -> DataFrame:
+    """Scores come from a join while it has few enough rows, and from arrays in shards beyond that."""
+    if matches.pairs > JOINED_PAIRS.of(matches.postings.sparkSession):
+        return best_hits(best_per_shard(matches, k), k, count)
+    return best_hits(summed_weights(matches.everywhere()), k, count)
 
 
 def search(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the best hits for query strings of any form."""
-    return _once_per_text(queries, lambda texts: best_hits(score_queries(index, texts), k, count))
+    return best_hits(score_queries(index, queries), k, count)
 
 
 def search_terms(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
     """As ``search``, but each text is read as its terms only: no character is an operator."""
+    return _best_by_terms(match(index, bag_of_terms(index, queries)), k, count)
 
-    def answer(texts: DataFrame) -> DataFrame:
-        return best_hits(summed_weights(match(index, bag_of_terms(index, texts)).everywhere()), k, count)
 
-    return _once_per_text(queries, answer)
+def once_per_text(queries: DataFrame, answer: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+    """Answer each different text once, and join its hits to every query that has it."""
+    texts = measure(queries.groupBy("query_text").agg(F.min("query_id").alias("query_id")))
+    hits = answer(texts.rows).join(texts.side, "query_id").drop("query_id")
+    return balanced_join(queries, hits, "query_text", how)
 
 
 def present(hits: DataFrame, index: Index, fields: Sequence[str] = SHOWN_FIELDS) -> DataFrame:
     """Add the stored ``fields`` of each hit, ``N/A`` where empty, and the columns stored beside the cells."""
-    shown = {field: F.coalesce(F.col("cells")[field], F.lit(NOT_AVAILABLE)) for field in fields}
+    shown = {field: F.coalesce(null_if_blank(F.col("cells")[field]), F.lit(NOT_AVAILABLE)) for field in fields}
     return balanced_join(index.documents(), hits, "doc_id").withColumns(shown).drop("cells")
 
 
 def explain_terms(index: Index, queries: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """For each hit of ``search_terms``, what every field and term adds to its score, and from which counts."""
     matches = match(index, bag_of_terms(index, queries))
-    hits = best_hits(summed_weights(matches.everywhere()), k)
     contribution = F.col("boost") * bm25.weight()
-    return matches.within(hits).select(
+    return matches.within(_best_by_terms(matches, k)).select(
         "query_id", "doc_id", "field", "term", "tf", "df", "length", contribution.alias("contribution")
     )
 
 
 def more_like_these(index: Index, seeds: DataFrame, fields: Sequence[str], k: int = TOP_HITS) -> DataFrame:
-    """Each row of ``seeds`` with the documents that best share the terms of its ``seed_id`` in ``fields``."""
-    seeds = materialize(seeds)
-    seed_ids = measure(seeds.select(F.col("seed_id").alias("doc_id")).distinct())
-    seed_terms = materialize(
-        postings.postings(balanced_join(index.documents(), seed_ids, "doc_id", "semi"), index.analyze)
+    """Each row of ``seeds`` with the other documents that best share the terms of its ``seed_id`` in ``fields``."""
+    seeds = measure(seeds)
+    chosen = balanced_join(index.documents().withColumnRenamed("doc_id", "seed_id"), seeds, "seed_id", "semi")
+    seed_terms = (
+        postings.postings(chosen.withColumnRenamed("seed_id", "doc_id"), index.analyze)
         .where(F.col("field").isin(*fields))
         .select(F.col("doc_id").alias("query_id"), "field", "term", F.lit(1.0).alias("boost"))
     )
-    others = match(index, seed_terms).everywhere().where(F.col("doc_id") != F.col("query_id"))
-    alike = best_hits(summed_weights(others), k).withColumnRenamed("query_id", "seed_id")
-    return balanced_join(seeds, alike, "seed_id")
+    others = _best_by_terms(match(index, seed_terms), k + 1).where(F.col("doc_id") != F.col("query_id"))
+    return balanced_join(best_hits(others, k).withColumnRenamed("query_id", "seed_id"), seeds, "seed_id")

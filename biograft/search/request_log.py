@@ -37,7 +37,8 @@ def estimate_hits(people: DataFrame, requests: DataFrame) -> DataFrame:
     Each requested term gets one sketch of the rows that hold it. A query then costs a union of
     sketches, however many rows it finds.
     """
-    texts = materialize(requests.select("query_text").distinct().where(is_plain("query_text")).withColumn("terms", _term_set()))
+    plain = requests.select("query_text").distinct().where(is_plain("query_text"))
+    texts = materialize(plain.withColumn("terms", _term_set()))
     members = _members(texts)
     requested = balanced_join(held_terms(people, ["row_id"]), members.select("term").distinct(), "term", "semi")
     sketches = requested.groupBy("term").agg(F.hll_sketch_agg("row_id", SKETCH_BITS).alias("sketch"))
@@ -72,7 +73,8 @@ def spelling_suggestions(people: DataFrame, requests: DataFrame) -> DataFrame:
     """Each requested term that no row holds, with the nearest known term: the commonest within two edits."""
     known = measure(held_terms(people, []).groupBy("term").agg(F.count("*").alias("rows")))
     asked = held_terms(_requests_per_text(requests).where(is_plain("query_text")), ["requests"], ["query_text"])
-    unknown = materialize(asked.groupBy("term").agg(F.sum("requests").alias("requests")).join(known.side, "term", "anti"))
+    counted = asked.groupBy("term").agg(F.sum("requests").alias("requests"))
+    unknown = materialize(counted.join(known.side, "term", "anti"))
     near = near_pairs(unknown.select("term"), known.rows.select("term")).withColumnRenamed("target", "term")
     best = (
         balanced_join(near, known, "term")

@@ -1,0 +1,66 @@
+"""What one task of a sharded search does: add up weights in arrays, and keep each query's best documents."""
+
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+
+# A term is common if this share of a shard's documents hold it. It affects the speed only.
+_COMMON_SHARE = 0.02
+
+_Span = tuple[int, int, float]
+
+
+def _by_common_terms(terms: pa.Table, entries: np.ndarray, documents: int) -> dict[tuple[_Span, ...], list]:
+    """The queries that have the same common terms, each with its rare ones.
+
+    A term is given as its span in the sorted ``entries`` of the postings, and its boost.
+    """
+    starts, ends = (np.searchsorted(entries, terms["entry"].to_numpy(), side).tolist() for side in ("left", "right"))
+    spans = defaultdict(lambda: ([], []))
+    for query_id, start, end, boost in zip(terms["query_id"].to_pylist(), starts, ends, terms["boost"].to_pylist()):
+        if end > start:
+            common, rare = spans[query_id]
+            (common if end - start >= _COMMON_SHARE * documents else rare).append((start, end, boost))
+    groups = defaultdict(list)
+    for query_id, (common, rare) in spans.items():
+        groups[tuple(sorted(common))].append((query_id, rare))
+    return groups
+
+
+def best_in_shard(postings: pa.Table, terms: pa.Table, k: int, decimals: int) -> pa.Table:
+    """Each query's ``k`` best documents of a shard; the first of them carries the number of all its ``hits`` there.
+
+    Queries with the same common terms share one pass over those long postings. Rare terms only
+    raise scores, so a query's best documents are among that pass's best and those with a rare term.
+    """
+    postings = postings.sort_by("entry")
+    doc_ids, documents = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)
+    weights = postings["weight"].to_numpy()
+
+    def gathered(spans: list[_Span]) -> tuple[np.ndarray, np.ndarray]:
+        holders = [documents[start:end] for start, end, _ in spans]
+        boosted = [boost * weights[start:end] for start, end, boost in spans]
+        return np.concatenate([documents[:0], *holders]), np.concatenate([weights[:0], *boosted])
+
+    def leading(scores: np.ndarray) -> np.ndarray:
+        rounded = scores.round(decimals)
+        contenders = np.flatnonzero(rounded >= (np.partition(rounded, -k)[-k] if len(scores) > k else 0))
+        return contenders[np.argsort(-rounded[contenders], kind="stable")[:k]]
+
+    found = {"query_id": [], "doc_id": [], "score": [], "hits": []}
+    for common, queries in _by_common_terms(terms, postings["entry"].to_numpy(), len(doc_ids)).items():
+        shared = np.bincount(*gathered(common), minlength=len(doc_ids))
+        matching = np.flatnonzero(shared)
+        leaders = matching[leading(shared[matching])]
+        for query_id, rare in queries:
+            holders, added = gathered(rare)
+            candidates, places = np.unique(np.concatenate([holders, leaders]), return_inverse=True)
+            scores = shared[candidates] + np.bincount(places[: len(holders)], added, len(candidates))
+            best = leading(scores)
+            found["query_id"] += [query_id] * len(best)
+            found["doc_id"] += doc_ids[candidates[best]].tolist()
+            found["score"] += scores[best].tolist()
+            found["hits"] += [len(matching) + np.count_nonzero(shared[candidates] == 0)] + [0] * (len(best) - 1)
+    types = [terms["query_id"].type, postings["doc_id"].type, pa.float64(), pa.int64()]
+    return pa.table(found, pa.schema(zip(found, types)))

@@ -1,0 +1,51 @@
+"""Searching for many or long queries, whose pairs with documents are too numerous to become rows.
+
+Spark deals the postings out by document into shards of bounded size, and the queries into blocks
+of bounded size. A task gets one block and those postings of one shard that the block asks for,
+and returns a few hits per query. A document's postings all lie in one shard, so scores are exact.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.scratch import materialize
+from biograft.runtime.session import ROWS_PER_TASK, send_with_tasks, task_count
+from biograft.search import bm25, shard_scoring
+from biograft.search.matching import Matches
+
+# A query term costs a task about as much as this many postings.
+_POSTINGS_PER_TERM = 10
+
+_ENTRY = ["block", "field", "term"]
+
+
+def _one_of(count: int, column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(count))
+
+
+def best_per_shard(matches: Matches, k: int) -> DataFrame:
+    """``query_id``, ``doc_id`` and ``score`` of the ``k`` best hits in each shard; ``hits`` adds up to all matches."""
+    spark = matches.postings.sparkSession
+    blocks = max(math.ceil(matches.terms.count * _POSTINGS_PER_TERM / ROWS_PER_TASK.of(spark)), 1)
+    terms = matches.terms.rows.withColumn("block", _one_of(blocks, "query_id"))
+    asked = terms.select(*_ENTRY, "df", "idf", "avg_length").distinct()
+    entries = measure(asked.withColumn("entry", F.monotonically_increasing_id()), postings=F.sum("df"))
+    shards = math.ceil(task_count(spark, entries.totals["postings"] or 0) / blocks)
+
+    first_task = F.col("block") * shards
+    weighted = balanced_join(matches.postings, entries, ["field", "term"]).select(
+        (first_task + _one_of(shards, "doc_id")).alias("task"), "entry", "doc_id", bm25.weight().alias("weight")
+    )
+    for_each_shard = balanced_join(terms, entries, _ENTRY).select(
+        F.explode(F.sequence(first_task, first_task + shards - 1)).alias("task"), "query_id", "entry", "boost"
+    )
+    left, right = (side.repartitionById(blocks * shards, "task").groupBy("task") for side in (weighted, for_each_shard))
+
+    send_with_tasks(shard_scoring.__name__)
+    best_in_shard, decimals = shard_scoring.best_in_shard, bm25.SCORE_DECIMALS
+    types = dict(weighted.dtypes + for_each_shard.dtypes)
+    schema = f"query_id {types['query_id']}, doc_id {types['doc_id']}, score double, hits bigint"
+    return materialize(left.cogroup(right).applyInArrow(lambda a, b: best_in_shard(a, b, k, decimals), schema))

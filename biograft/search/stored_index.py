@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.runtime.scratch import materialize
 from biograft.search import postings
+from biograft.search.index import Lookup
 from biograft.search.postings import ANALYZERS, DEFAULT_ANALYZER
 from biograft.sources.keyed_table import REMOVED, newer_than
 from biograft.sources.ledger import Ledger
@@ -30,14 +31,16 @@ _FIELDS = Ledger("fields", ["cells", "occurrences"])
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int")
+    """The same as the number of the partition to which a shuffle by term sends a row."""
+    return F.pmod(F.hash("term"), F.lit(buckets))
 
 
 def _write_postings(commit: Commit, documents: DataFrame) -> DataFrame:
     """Rebalancing splits the bucket of a very common term over several tasks and files."""
-    rows = postings.postings(documents, ANALYZERS[commit.notes["analyzer"]])
-    bucketed = rows.withColumn("bucket", _bucket(commit.notes["buckets"])).hint("rebalance", "bucket")
-    return commit.write("postings", bucketed.sortWithinPartitions("bucket", "term"), "bucket")
+    buckets = commit.notes["buckets"]
+    by_term = postings.postings(documents, ANALYZERS[commit.notes["analyzer"]]).hint("rebalance", buckets, "term")
+    in_order = by_term.withColumn("bucket", _bucket(buckets)).sortWithinPartitions("bucket", "term")
+    return commit.write("postings", in_order, "bucket")
 
 
 def build_index(documents: DataFrame, path: str, analyzer: str = DEFAULT_ANALYZER, notes: Mapping | None = None) -> int:
@@ -46,13 +49,15 @@ def build_index(documents: DataFrame, path: str, analyzer: str = DEFAULT_ANALYZE
         raise ValueError(f"Unknown analyzer '{analyzer}'; choose from {sorted(ANALYZERS)}")
     seen = Observation()
     text_bytes = F.sum(F.octet_length(F.concat_ws("", F.map_values("cells"))))
+    observed = documents.observe(seen, F.count("*").alias("documents"), text_bytes.alias("bytes"))
     with Store(documents.sparkSession, path).commit(replace=True) as commit:
-        stored = commit.write("documents", documents.observe(seen, F.count("*").alias("n"), text_bytes.alias("bytes")))
+        stored = commit.write("documents", observed)
         buckets = min(max((seen.get["bytes"] or 0) // TEXT_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
         commit.notes.update(notes or {}, analyzer=analyzer, buckets=buckets)
         counts = postings.term_counts(_write_postings(commit, stored))
-        commit.write(_FIELDS.table, postings.field_totals(commit.write(_TERMS.table, counts.sortWithinPartitions("term"))))
-    return seen.get["n"]
+        counts = commit.write(_TERMS.table, counts.sortWithinPartitions("term"))
+        commit.write(_FIELDS.table, postings.field_totals(counts))
+    return seen.get["documents"]
 
 
 def update_index(changes: DataFrame, path: str, version: Sequence[str]) -> int:
@@ -122,18 +127,22 @@ class StoredIndex:
         return _TERMS.balance(self.snapshot).drop("cells")
 
     def fields(self) -> DataFrame:
+        """Per ``field``: its ``cells`` with terms and the ``occurrences`` in them."""
         return _FIELDS.balance(self.snapshot)
 
     def vocabulary(self) -> DataFrame:
         return self.terms().select("term").distinct()
 
-    def lookup(self, wanted: Measured, positions: bool) -> tuple[DataFrame, DataFrame]:
-        few = wanted.count <= _PUSHED_TERMS
-        named = F.collect_set("term") if few else F.lit(None)
-        buckets, names = wanted.rows.agg(F.collect_set(_bucket(self.snapshot.notes["buckets"])), named).first()
-
-        def narrowed(table: DataFrame) -> DataFrame:
-            return table.where(F.col("term").isin(names)) if few else balanced_join(table, wanted, "term", "semi")
-
-        found = self._current(narrowed(self.snapshot.read("postings").where(F.col("bucket").isin(buckets))))
-        return found if positions else found.drop("positions"), narrowed(self.terms()).drop("occurrences")
+    def lookup(self, wanted: Measured, positions: bool) -> Lookup:
+        """Reads only the folders of the wanted terms, and if they are few, only their row groups."""
+        bucket = _bucket(self.snapshot.notes["buckets"]).alias("bucket")
+        found, frequencies = self.snapshot.read("postings"), self.terms().drop("occurrences")
+        if wanted.count <= _PUSHED_TERMS:
+            places = wanted.rows.select("term", bucket).collect()
+            is_wanted = F.col("term").isin([place.term for place in places])
+            found, frequencies = found.where(is_wanted), frequencies.where(is_wanted)
+        else:
+            places = wanted.rows.select(bucket).distinct().collect()
+            found, frequencies = (balanced_join(table, wanted, "term", "semi") for table in (found, frequencies))
+        found = self._current(found.where(F.col("bucket").isin({place.bucket for place in places})))
+        return Lookup(found if positions else found.drop("positions"), frequencies, self.fields())

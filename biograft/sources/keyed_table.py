@@ -56,7 +56,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return self.store.snapshot().number > 0
+        return self.store.exists()
 
     def load(self, rows: DataFrame) -> None:
         """Start the table anew from rows that any change outranks."""

@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from biograft.runtime import files
+from biograft.runtime.session import COMPACT_AFTER
 
 COMMIT = "commit_no"
 
-COMPACT_SETTING = "spark.biograft.compactAfter"
-COMPACT_AFTER = 32
-
 
 class Store:
     """A folder of named tables, and ``notes`` (JSON values) that are committed along with them."""
@@ -39,6 +37,10 @@ class Store:
         """The state that the newest commit left; empty before the first."""
         return Snapshot(self, self._manifest())
 
+    def exists(self) -> bool:
+        """Whether anything was committed."""
+        return self.snapshot().number > 0
+
     def finished(self, what: str) -> "Snapshot":
         """The newest state; raises ``FileNotFoundError``, naming ``what``, if nothing was committed."""
         snapshot = self.snapshot()
@@ -50,6 +52,17 @@ class Store:
         """All committed rows of a table."""
         return self.finished(f"table '{table}'").read(table).drop(COMMIT)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced states and failed attempts, which can go once no earlier reader is running."""
+        manifest, unused = self._manifest(), []
+        for table, entry in manifest["tables"].items():
+            base = f"{self.path}/{table}"
+            for commit in files.child_names(self.spark, base):
+                if int(commit.removeprefix(f"{COMMIT}=")) <= manifest["number"]:
+                    folders = (f"{commit}/{attempt}" for attempt in files.child_names(self.spark, f"{base}/{commit}"))
+                    unused += [f"{base}/{folder}" for folder in folders if folder not in entry["folders"]]
+        return unused
+
     @contextmanager
     def commit(self, replace: bool = False) -> Iterator["Commit"]:
         """Append to the tables, or with ``replace`` start them anew; published if the block succeeds."""
@@ -76,7 +89,7 @@ class Snapshot:
 
     def is_scattered(self, table: str) -> bool:
         """Whether the table has more parts than ``spark.biograft.compactAfter``, and should be folded into one."""
-        return self.parts(table) > int(self._store.spark.conf.get(COMPACT_SETTING, str(COMPACT_AFTER)))
+        return self.parts(table) > COMPACT_AFTER.of(self._store.spark)
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table, each with the number of the commit that wrote it."""

@@ -26,13 +26,12 @@ SEARCH_REQUESTS = (
 _SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``.
+def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """The Parquet file or folder at ``path``.
 
     Ask for ``spread`` before heavy work on text: a table too small to give every core a row
     group is then dealt out over all cores. Larger tables are never shuffled for this.
     """
-    path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and files.size(spark, path) < cores * _SPREAD_BYTES_PER_CORE:
@@ -40,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, as ``read_parquet`` gives it."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", spread)
+
+
 def read_pages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The nested ``dump_pages`` table in the flat columns that the XML reader also gives."""
     return read_table(spark, data_dir, "dump_pages", spread).select(

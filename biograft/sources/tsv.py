@@ -1,5 +1,7 @@
 """Tab-separated files: whole tables, and raw lines for files whose headers differ."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+_OWN_OUTPUT = re.compile(r"part-\d+-[-0-9a-f]{36}-c\d+\.tsv|_SUCCESS|_temporary")
 
 
 def write_tsv(table: DataFrame, path: str) -> None:
@@ -24,7 +27,7 @@ def write_tsv(table: DataFrame, path: str) -> None:
 
     Null and ``''`` both become an empty cell. A path holding anything but earlier output is refused.
     """
-    foreign = [name for name in files.child_names(table.sparkSession, path) if not name.startswith(("part-", "_"))]
+    foreign = [name for name in files.child_names(table.sparkSession, path) if not _OWN_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output; choose another folder")
     table.write.options(**_DIALECT, header=True, emptyValue="", extension="tsv").mode("overwrite").csv(path)

@@ -10,7 +10,7 @@ from biograft.runtime.scratch import materialize
 from biograft.search.hits import overlaps, wanted_terms
 from biograft.sources.keyed_table import REMOVED, KeyedTable, deciding_entries
 from biograft.sources.store import Store
-from biograft.sources.tables import CHANGE_VERSION, PERSON_COLUMNS
+from biograft.sources.tables import CHANGE_VERSION, PEOPLE_CHANGES, PERSON_COLUMNS
 from biograft.streaming.feeds import FeedJob, unseen
 
 
@@ -21,6 +21,8 @@ class EnrichedPeople(FeedJob):
     and enriches ``people``. After that a change replaces all enriched copies of its row.
     """
 
+    FEED_SCHEMA = PEOPLE_CHANGES
+
     def __init__(self, people: DataFrame, pages: DataFrame, path: str):
         spark = people.sparkSession
         super().__init__(spark, path)
@@ -37,7 +39,8 @@ class EnrichedPeople(FeedJob):
 
     def apply(self, batch: DataFrame) -> None:
         deciding = deciding_entries(batch, ["row_id"], CHANGE_VERSION)
-        self.table.merge(self._enriched(materialize(deciding.select("row_id", *PERSON_COLUMNS, *CHANGE_VERSION, REMOVED))))
+        rows = materialize(deciding.select("row_id", *PERSON_COLUMNS, *CHANGE_VERSION, REMOVED))
+        self.table.merge(self._enriched(rows))
 
     def read(self) -> DataFrame:
         return self.table.read().select("row_id", *PERSON_COLUMNS, merge.CONFLICTS)
@@ -46,6 +49,8 @@ class EnrichedPeople(FeedJob):
 class SearchAlerts(FeedJob):
     """An alert for each change whose row holds every term of a plain saved search. Alerts are never withdrawn."""
 
+    FEED_SCHEMA = PEOPLE_CHANGES
+
     _CHANGE = ("change_id", "row_id", "changed_at")
 
     def __init__(self, saved_searches: DataFrame, path: str):

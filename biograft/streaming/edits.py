@@ -14,13 +14,15 @@ from biograft.search import postings
 from biograft.sources.keyed_table import REMOVED, KeyedTable, deciding_entries, newer_than
 from biograft.sources.ledger import Ledger
 from biograft.sources.store import COMMIT
-from biograft.sources.tables import EDIT_VERSION
+from biograft.sources.tables import EDIT_VERSION, PAGE_EDITS
 from biograft.streaming.feeds import FeedJob, unseen
 
 
 class PageProfiles(FeedJob):
     """The profile of every page as of its newest edit. An edit that leaves none removes the earlier one."""
 
+    FEED_SCHEMA = PAGE_EDITS
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.table = KeyedTable(spark, path, "page_id", EDIT_VERSION)
@@ -42,6 +44,8 @@ class TermStatistics(FeedJob):
     they replace. Other pages are not tokenized again.
     """
 
+    FEED_SCHEMA = PAGE_EDITS
+
     _TERMS = Ledger("terms", ["df", "occurrences"])
 
     @staticmethod
@@ -70,6 +74,7 @@ class TermStatistics(FeedJob):
 class EditActivity(FeedJob):
     """Hourly counts of the edits to curated people's pages. A late edit corrects its own hour."""
 
+    FEED_SCHEMA = PAGE_EDITS
     LATE_AFTER = timedelta(minutes=10)
 
     _HOURS = Ledger("hours", ["edits", "editors", "without_infobox", "late_edits"])

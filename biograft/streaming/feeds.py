@@ -36,6 +36,8 @@ def unseen(batch: DataFrame, snapshot: Snapshot, log: str, id_column: str) -> Da
 class FeedJob(ABC):
     """A job that folds a feed into the tables at ``path``, where it also keeps the stream's checkpoint."""
 
+    FEED_SCHEMA: str
+
     def __init__(self, spark: SparkSession, path: str):
         self.store = Store(spark, path)
 
@@ -60,6 +62,6 @@ class FeedJob(ABC):
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off all that has arrived, from where an earlier run stopped, and return the result."""
         self.start(feed).awaitTermination()
-        if self.store.snapshot().number == 0:
+        if not self.store.exists():
             self.apply(self.store.spark.createDataFrame([], feed.schema))
         return self.read()

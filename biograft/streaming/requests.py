@@ -7,9 +7,10 @@ from biograft.functions.query_forms import is_plain
 from biograft.operators.sessions import SESSION_GAP, sessions
 from biograft.runtime.joins import balanced_join, measure
 from biograft.runtime.scratch import materialize
-from biograft.search.ranking import search_terms
+from biograft.search.ranking import once_per_text, search_terms
 from biograft.search.stored_index import StoredIndex
 from biograft.sources.ledger import Ledger
+from biograft.sources.tables import SEARCH_REQUESTS
 from biograft.streaming.feeds import FeedJob, unseen
 
 
@@ -19,18 +20,21 @@ class SearchAnswers(FeedJob):
     The index is opened anew for each batch, so updates to it are picked up.
     """
 
+    FEED_SCHEMA = SEARCH_REQUESTS
+
     def __init__(self, spark: SparkSession, index_path: str, path: str):
         super().__init__(spark, path)
         self.index_path = index_path
 
     def apply(self, batch: DataFrame) -> None:
         index = StoredIndex(self.store.spark, self.index_path)
+        plain = F.coalesce(is_plain("query_text"), F.lit(False))
         with self.store.commit() as commit:
-            fresh = materialize(unseen(batch.select("request_id", "query_text"), commit, "answers", "request_id"))
-            plain = F.coalesce(is_plain("query_text"), F.lit(False))
-            best = search_terms(index, fresh.where(plain).toDF("query_id", "query_text"), k=1, count=True)
-            answers = fresh.join(best.withColumnRenamed("query_id", "request_id"), "request_id", "left").select(
-                "request_id",
+            fresh = unseen(batch.select("request_id", "query_text"), commit, "answers", "request_id")
+            asked = materialize(fresh.withColumnRenamed("request_id", "query_id"))
+            best = once_per_text(asked, lambda texts: search_terms(index, texts.where(plain), k=1, count=True), "left")
+            answers = best.select(
+                F.col("query_id").alias("request_id"),
                 F.when(~plain, "unsupported").when(F.isnull("doc_id"), "no_results").otherwise("ok").alias("status"),
                 F.when(plain, F.coalesce("total_hits", F.lit(0))).alias("total_hits"),
                 F.col("doc_id").alias("row_id"),
@@ -49,6 +53,8 @@ class SearchSessions(FeedJob):
     that stretch of each visitor's history again.
     """
 
+    FEED_SCHEMA = SEARCH_REQUESTS
+
     _SESSIONS = Ledger("sessions", ["standing"])
 
     def apply(self, batch: DataFrame) -> None:

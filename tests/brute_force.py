@@ -8,14 +8,16 @@ from xml.etree import ElementTree
 
 import regex
 
+from biograft.sources.curated import KNOWN_HEADERS
+
 
 def terms(text):
     return [word.lower() for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", text or "")]
 
 
 def is_plain(text):
-    words = (text or "").split(" ")
-    return bool(terms(text)) and bool(regex.fullmatch(r"[\p{L}\p{M}\p{N} ]+", text)) and not {"AND", "OR", "NOT"} & set(words)
+    only_words = bool(terms(text)) and bool(regex.fullmatch(r"[\p{L}\p{M}\p{N} ]+", text))
+    return only_words and not {"AND", "OR", "NOT"} & set(text.split(" "))
 
 
 def edit_distance(a, b):
@@ -46,6 +48,24 @@ def tab_cells(line):
     return [quoted.replace('""', '"') or bare for quoted, bare in found]
 
 
+def lines_by_file(rows):
+    found = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["line_no"]):
+        found[row["file_name"]].append(row["line"])
+    return found
+
+
+def people_in_files(rows):
+    """The file name and the known columns of each data line of the files that have a Name column."""
+    people = []
+    for name, (header, *body) in lines_by_file(rows).items():
+        for line in body:
+            cells = dict(reversed(list(zip(tab_cells(header), tab_cells(line)))))
+            if "Name" in tab_cells(header) and line.strip(" \t"):
+                people.append((name, *(cells.get(column) or None for column in KNOWN_HEADERS)))
+    return people
+
+
 def xml_element(record):
     try:
         return ElementTree.fromstring(record)
@@ -83,7 +103,8 @@ class Collection:
     """Documents as ``{doc_id: {field: text}}``, with BM25 computed cell by cell."""
 
     def __init__(self, documents):
-        self.cells = {(doc, field): terms(text) for doc, row in documents.items() for field, text in row.items() if terms(text)}
+        cells = {(doc, field): terms(text) for doc, row in documents.items() for field, text in row.items()}
+        self.cells = {place: cell for place, cell in cells.items() if cell}
         self.doc_ids = sorted(documents)
         self.df = Counter((field, term) for (_, field), cell in self.cells.items() for term in set(cell))
         self.lengths = defaultdict(list)

@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from biograft.runtime.joins import BROADCAST_SETTING, TASK_ROWS_SETTING
 from biograft.runtime.session import session_builder
-from tests.helpers import Tables, settings
+from tests.helpers import AS_IF_LARGE, Tables, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +34,5 @@ def tables(request):
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_strategy(request, spark):
     """Runs a test as small data would, and again as if nothing fitted a broadcast and most keys were hot."""
-    large = {BROADCAST_SETTING: -1, TASK_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, large if request.param == "shuffle" else {}):
+    with settings(spark, AS_IF_LARGE if request.param == "shuffle" else {}):
         yield request.param

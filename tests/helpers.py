@@ -1,14 +1,26 @@
 """Building small inputs and comparing results."""
 
+import bz2
 import math
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from biograft.sources.tables import PERSON_COLUMNS
+from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK
+from biograft.sources.store import Commit
+from biograft.sources.tables import PAGE_EDITS, PEOPLE_CHANGES, PERSON_COLUMNS, SEARCH_REQUESTS
 
+NO_BROADCAST = {BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = NO_BROADCAST | {ROWS_PER_TASK.key: 5}
+
+NOON = datetime(2024, 3, 1, 12)
 PEOPLE = "row_id bigint, " + ", ".join(f"{name} string" for name in PERSON_COLUMNS)
 PAGES = (
     "page_id bigint, title string, ns string, redirect_title string, "
@@ -32,14 +44,53 @@ class Tables:
         return self.database.sql(statement).fetchall()
 
 
+def _numbered(spark, schema, rows, **defaults):
+    """A table from dictionaries. Its first column counts from 1 where a row does not give it."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    filled = [{layout.names[0]: number, **defaults, **row} for number, row in enumerate(rows, 1)]
+    return spark.createDataFrame(pa.Table.from_pylist(filled, layout), schema)
+
+
 def people_of(spark, *rows):
-    """A curated table from dictionaries; rows are numbered from 1."""
-    return spark.createDataFrame([{"row_id": number, **row} for number, row in enumerate(rows, 1)], PEOPLE)
+    return _numbered(spark, PEOPLE, rows)
 
 
 def pages_of(spark, *rows):
-    """Main-namespace pages from dictionaries; pages are numbered from 1."""
-    return spark.createDataFrame([{"page_id": number, "ns": "0", **row} for number, row in enumerate(rows, 1)], PAGES)
+    return _numbered(spark, PAGES, rows, ns="0")
+
+
+def changes_of(spark, *rows):
+    return _numbered(spark, PEOPLE_CHANGES, rows, row_id=1, kind="upsert", changed_at=NOON, received_at=NOON)
+
+
+def edits_of(spark, *rows):
+    page = {"page_id": 1, "title": "A", "ns": "0"}
+    return _numbered(spark, PAGE_EDITS, rows, **page, kind="edit", edited_at=NOON, received_at=NOON)
+
+
+def requests_of(spark, *rows):
+    return _numbered(spark, SEARCH_REQUESTS, rows, requested_at=NOON, received_at=NOON)
+
+
+def queries_of(spark, texts):
+    """A table of queries, numbered from 0."""
+    rows = [{"query_id": number, "query_text": text} for number, text in enumerate(texts)]
+    return _numbered(spark, "query_id bigint, query_text string", rows)
+
+
+def page_xml(number, title=None, text="text", ns="0"):
+    """A made-up dump record."""
+    return (
+        f"<page>\n <title>{title or f'P{number}'}</title><ns>{ns}</ns><id>{number}</id>\n <revision><id>7</id>"
+        "<timestamp>2024-03-10T02:30:00Z</timestamp><contributor><ip>192.0.2.1</ip></contributor><minor/>"
+        f'<text xml:space="preserve">{text}</text></revision>\n</page>'
+    )
+
+
+def write_dump(path, records):
+    """An XML file of records, compressed if its name says so."""
+    content = "\n".join(["<pages>", *records, "</pages>"]).encode()
+    path.write_bytes(bz2.compress(content, 1) if path.suffix == ".bz2" else content)
 
 
 def biography(lead="A person.", **parameters):
@@ -67,6 +118,22 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_after_write(table):
+    """Within the block, a job is interrupted once it has written ``table``, before it can commit."""
+    write = Commit.write
+
+    def write_then_fail(commit, name, *arguments):
+        written = write(commit, name, *arguments)
+        if name == table:
+            raise InterruptedError
+        return written
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Commit, "write", write_then_fail)
+        yield
+
+
 def plan_of(table):
     """The physical plan of a DataFrame, as text."""
     return table._jdf.queryExecution().executedPlan().toString()

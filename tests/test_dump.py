@@ -1,4 +1,5 @@
-import bz2
+"""Reading XML dumps: in splits, past damaged records, and across restarts."""
+
 import random
 import re
 
@@ -7,22 +8,13 @@ import pytest
 from biograft.plans import dump_jobs
 from biograft.queries import storage
 from biograft.sources import dump
-from biograft.sources.store import Commit, Store
+from biograft.sources.store import Store
 from biograft.sources.tables import read_table
 from tests.brute_force import xml_element, xml_page
-from tests.helpers import assert_rows, biography, settings
+from tests.helpers import assert_rows, biography, failing_after_write, page_xml, settings, write_dump
 
 RECORDS = "record_id bigint, file_name string, record string"
 
-
-def page_xml(number, title=None, text="text", ns="0"):
-    return (
-        f"<page>\n <title>{title or f'P{number}'}</title><ns>{ns}</ns><id>{number}</id>\n <revision><id>7</id>"
-        "<timestamp>2024-03-10T02:30:00Z</timestamp><contributor><ip>192.0.2.1</ip></contributor><minor/>"
-        f'<text xml:space="preserve">{text}</text></revision>\n</page>'
-    )
-
-
 # Made-up records, most of them damaged on purpose.
 ODD_RECORDS = [
     "<siteinfo><base>x</base></siteinfo>",
@@ -44,11 +36,6 @@ ODD_RECORDS = [
 ]
 
 
-def write_dump(path, records):
-    content = "\n".join(["<pages>", *records, "</pages>"]).encode()
-    path.write_bytes(bz2.compress(content, 1) if path.suffix == ".bz2" else content)
-
-
 def pages_in(file_name, records):
     return [page for record in records if (page := xml_page(file_name, record))]
 
@@ -110,7 +97,7 @@ def test_sample_records_are_read_as_another_xml_parser_reads_them(spark, tables)
     assert_rows(storage.quarantine_dump_records(spark, tables.folder), faults)
 
 
-def test_extraction_resumes_without_losing_or_redoing_a_file(spark, tmp_path, monkeypatch):
+def test_extraction_resumes_without_losing_or_redoing_a_file(spark, tmp_path):
     folder, table = tmp_path / "dump", str(tmp_path / "table")
     folder.mkdir()
     assert dump_jobs.extract_dump(spark, str(folder), table).count() == 0
@@ -118,12 +105,7 @@ def test_extraction_resumes_without_losing_or_redoing_a_file(spark, tmp_path, mo
         write_dump(folder / f"part [{number}].xml", [page_xml(number, text=biography())] * 2)
     assert dump_jobs.extract_dump(spark, str(folder), table, files_per_batch=1, stop_after=1).count() == 2
 
-    def write_then_fail(*arguments, write=Commit.write):
-        write(*arguments)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Commit, "write", write_then_fail)
+    with failing_after_write("profiles"):
         dump_jobs.extract_dump(spark, str(folder), table)
     assert Store(spark, table).read("profiles").count() == 2
 

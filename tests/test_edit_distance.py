@@ -1,3 +1,5 @@
+"""Matching names and terms that are not exactly equal."""
+
 import random
 from collections import Counter, defaultdict
 
@@ -5,7 +7,8 @@ import pytest
 
 from biograft.functions.text import folded
 from biograft.operators.edit_distance import near_pairs
-from biograft.queries import matching, searching
+from biograft.queries import matching
+from biograft.queries.requests import suggest_spellings
 from biograft.sources.tables import PERSON_COLUMNS
 from tests.brute_force import is_plain, terms, within_two_edits
 from tests.helpers import assert_rows, evaluated, plan_of
@@ -25,10 +28,9 @@ def test_no_pair_is_missed_whichever_way_its_block_takes(spark, crowded_block):
     chance = random.Random(crowded_block)
     targets = ["".join(chance.choices(ALPHABET, k=length)) for length in [*range(14)] * 20 + [40, 300]]
     probes = [mistyped(chance, target) for target in targets * 2]
-    pairs = near_pairs(
-        spark.createDataFrame([*probes, None], "string"), spark.createDataFrame([*targets, None], "string"), crowded_block
-    )
-    expected = [(probe, target, edits) for probe in set(probes) for edits, target in within_two_edits(probe, set(targets))]
+    pairs = near_pairs(*(spark.createDataFrame([*side, None], "string") for side in (probes, targets)), crowded_block)
+    near = {probe: within_two_edits(probe, set(targets)) for probe in probes}
+    expected = [(probe, target, edits) for probe, found in near.items() for edits, target in found]
     assert_rows(pairs, expected)
     assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
 
@@ -58,4 +60,4 @@ def test_spellings_for_the_sample_requests(spark, tables):
         options = [(edits, -known[other], other) for edits, other in within_two_edits(term, known)]
         edits, _, suggestion = min(options, default=(None, None, None))
         expected.append((term, len(requests), suggestion, edits))
-    assert_rows(searching.suggest_spellings(spark, tables.folder), expected)
+    assert_rows(suggest_spellings(spark, tables.folder), expected)

@@ -1,8 +1,11 @@
+"""The graph algorithms, against following every edge."""
+
 import random
 from collections import defaultdict
 
 from biograft.operators import graphs, links, names
 from biograft.queries import matching, matching_sql
+from biograft.runtime.joins import measure
 from tests.helpers import assert_rows, pages_of, people_of
 
 EDGES = "source bigint, target bigint"
@@ -28,11 +31,12 @@ def page_rank(nodes, edges, iterations):
     return values
 
 
-def test_redirects_end_dangle_or_loop(spark):
+def test_redirects_end_dangle_or_loop(spark, join_strategy):
     pointers = [(f"c{n}", f"c{n - 1}") for n in range(1, 71)]
     pointers += [("self", "self"), ("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("lost", "nowhere"), ("c1", "d")]
     pages = [{"title": title, "redirect_title": target} for title, target in pointers]
-    pages += [{"title": "c0"}, {"title": "c5"}, {"title": "nowhere", "ns": "1"}, {"title": None, "redirect_title": "c0"}]
+    pages += [{"title": "c0"}, {"title": "c5"}]
+    pages += [{"title": "nowhere", "ns": "1"}, {"title": None, "redirect_title": "c0"}]
     expected = [(f"c{n}", "resolved", "c0", n) for n in range(1, 71)] + [("lost", "dangling", "nowhere", 1)]
     expected += [(title, "loop", None, None) for title in ("self", "x", "y", "z", "into")]
     assert_rows(links.resolve_redirects(pages_of(spark, *pages)), expected)
@@ -54,7 +58,7 @@ def test_reachability_through_deep_chains_and_cycles(spark):
     edges = [(n, n + 1) for n in range(40)] + [(5, 5), (30, 20)]
     edges += [(chance.randrange(50, 90), chance.randrange(30, 90)) for _ in range(60)]
     expected = [(node, other) for node in range(90) for other in reached_from(node, edges) - {node}]
-    assert_rows(graphs.reachable(spark.createDataFrame(edges, EDGES)), expected)
+    assert_rows(graphs.reachable(spark.createDataFrame(edges, EDGES)).rows, expected)
 
 
 def test_aliases_chain_but_namesakes_stay_apart(spark, join_strategy):
@@ -74,6 +78,13 @@ def test_aliases_chain_but_namesakes_stay_apart(spark, join_strategy):
     assert_rows(names.identity_groups(people), expected)
 
 
+def test_a_hub_is_ranked_in_pieces(spark, join_strategy):
+    edges = {(0, n) for n in range(1, 40)} | {(n, 0) for n in range(1, 30)} | {(n, n + 1) for n in range(10, 45)}
+    nodes = measure(spark.range(50).toDF("node"))
+    ranked = graphs.page_rank(nodes, spark.createDataFrame(sorted(edges), EDGES), iterations=4)
+    assert_rows(ranked, page_rank(range(50), edges, 4).items())
+
+
 def test_link_rank_of_the_sample_pages(spark, tables):
     nodes = {title for (title,) in tables.sql("SELECT title FROM dump_pages WHERE ns = '0' AND title IS NOT NULL")}
     edges = {(a, b) for _, a, b in tables.sql(matching_sql.LINKS) if a in nodes and b in nodes and a != b}

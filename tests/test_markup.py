@@ -1,3 +1,5 @@
+"""Reading descriptions and facts from page markup."""
+
 import random
 import re
 from datetime import date
@@ -16,8 +18,8 @@ def check(spark, expression, cases):
 
 def random_markup(seed, count):
     """Made-up, mostly broken markup."""
-    pieces = ["{{", "}}", "{", "}", "[[", "]]", "[", "]", "|", "<", ">", "\n", " ", "a", "1", ".", "=", "{{Infobox ", "\n}}"]
-    pieces += ["[http://x", "[https://", "[[b]]", "{{c}}"]
+    pieces = ["{{", "}}", "{", "}", "[[", "]]", "[", "]", "|", "<", ">", "\n", " ", "a", "1", ".", "="]
+    pieces += ["{{Infobox ", "\n}}", "[http://x", "[https://", "[[b]]", "{{c}}"]
     chance = random.Random(seed)
     return ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(count)]
 
@@ -40,8 +42,10 @@ def test_infobox_is_the_first_whole_one_in_the_lead(spark):
 
 def test_titles_with_a_qualifier_or_padding_are_not_plain(spark):
     cases = {"A": True, "A (II) Suite": True, "A ()": True, "": True, "A (b)\n": True}
-    check(spark, markup.is_plain_title, cases | {"A (actor)": False, "A(b)": False, " A": False, "A ": False, None: None})
-    check(spark, markup.unqualified_name, {"A (b)": "A", "A (b) (c)": "A (b)", "A(b)": None, "A (b (c))": None, " (b)": ""})
+    cases |= {"A (actor)": False, "A(b)": False, " A": False, "A ": False, None: None}
+    check(spark, markup.is_plain_title, cases)
+    names = {"A (b)": "A", "A (b) (c)": "A (b)", "A(b)": None, "A (b (c))": None, " (b)": ""}
+    check(spark, markup.unqualified_name, names)
 
 
 def test_description_is_the_first_sentence_of_the_plain_lead(spark):
@@ -91,7 +95,8 @@ def test_a_long_page_of_unclosed_openings_is_read_in_one_pass(spark, opening):
 
 def test_only_real_year_first_dates_are_normalised(spark):
     cases = {"1879-3-14": "1879-03-14", "c. [[1879]]/03/4 (age 7)": "1879-03-04", "2000.2.29": "2000-02-29"}
-    cases |= dict.fromkeys(["1900-02-29", "0000-01-01", "14 March 1879", "1985 (age 40)", "{{birth date|1879|3|14}}", ""], "")
+    unread = ["1900-02-29", "0000-01-01", "14 March 1879", "1985 (age 40)", "{{birth date|1879|3|14}}", ""]
+    cases |= dict.fromkeys(unread, "")
     pages = pages_of(spark, *({"title": value, "page_text": biography(birth_date=value)} for value in cases))
     assert_rows(infoboxes.with_facts(pages).select("title", "born"), cases.items())
 
@@ -102,6 +107,27 @@ def test_values_end_at_a_pipe_and_never_take_the_next_line(spark):
     assert_rows(infoboxes.with_facts(pages).select("title", "occupation"), cases.items())
 
 
+def test_whole_lines_give_what_the_basic_rules_cut_off(spark):
+    cases = {
+        "[[Ulm|Old Ulm]],<br />[[Germany]]<ref name=a>a note</ref>": "Ulm, Germany",
+        "{{hlist|[[Poet|poet]]|cook}}{{citation needed|date=May}}": "Poet, cook",
+        "spy | spouse = x": "spy",
+        "<!-- unknown --> |": "",
+    }
+    dates = {"birth_date": "4 March 1879", "death_date": "{{Death date and age|1955|4|18|1879|3|4}}"}
+    texts = {value: biography(preoccupation="x", occupation=value, **dates) for value in cases}
+    pages = pages_of(spark, *({"title": value, "page_text": text} for value, text in texts.items()), {"title": "A"})
+    read = profiles.extract_profiles(pages, facts=infoboxes.WHOLE_LINE_FACTS)
+    expected = [(value, plain, "1879-03-04", "1955-04-18", "") for value, plain in cases.items()]
+    assert_rows(read.select("name", "occupation", "born", "died", "birthplace"), expected)
+
+
+def test_curated_names_pick_the_same_profiles_however_many_they_are(spark, join_strategy):
+    pages = pages_of(spark, *({"title": title, "page_text": biography()} for title in [*"A" * 20, "B", "a", None]))
+    found = profiles.extract_profiles(pages, people_of(spark, {"name": "A"}, {"name": "A"}, {"name": None}))
+    assert_rows(found.select("page_id"), [(number,) for number in range(1, 21)])
+
+
 def test_written_dates_take_the_first_form_that_occurs(spark):
     cases = {
         "{{ Birth Date and age | df=y | 1879 | 3 | 14 }}": ("template", date(1879, 3, 14)),
@@ -154,6 +180,7 @@ def test_profile_changes_cover_only_the_later_dump(spark):
 
 
 def test_extraction_runs_each_pattern_once_and_without_python(spark):
-    plan = plan_of(profiles.extract_profiles(pages_of(spark, {"title": "A"}), people_of(spark, {"name": "A"})))
+    pages = pages_of(spark, {"title": "A", "page_text": biography()})
+    plan = plan_of(profiles.extract_profiles(pages, people_of(spark, {"name": "A"})))
     assert plan.count("(?>.*?(?=") == 1
     assert "LeftSemi" in plan and "Python" not in plan

@@ -1,10 +1,14 @@
+"""The merge policy and the reports on it."""
+
 import itertools
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from biograft.operators import merge
 from biograft.plans.merge_job import ENRICHED, merge_tables
+from biograft.queries import merging
 from biograft.sources.store import Store
 from tests.helpers import assert_rows, biography, pages_of, people_of
 
@@ -39,7 +43,8 @@ def test_policy_truth_table(spark, join_strategy):
 
 def test_reports_count_the_pairs_of_a_name_that_is_hot_on_both_sides(spark, join_strategy):
     held, offered = ["a", "b", None, "A "] * 10, ["a", "c", ""] * 7
-    people = people_of(spark, *({"name": "Hot", "occupation": value} for value in held), {"name": None}, {"name": "hot"})
+    namesakes = [{"name": "Hot", "occupation": value} for value in held]
+    people = people_of(spark, *namesakes, {"name": None}, {"name": "hot"})
     profiles = profiles_of(spark, *({"name": "Hot", "occupation": value} for value in offered))
     differing = [(old, new) for old, new in itertools.product(held, offered) if old and new and old != new]
     assert merge.enrich(people, profiles).count() == 40 * 21 + 2
@@ -69,6 +74,14 @@ def test_unusable_columns_are_refused(spark, columns):
         merge.enrich(spark.createDataFrame([], columns), profiles_of(spark))
 
 
+def test_whole_lines_fill_more_dates_than_the_basic_merge(spark, tables):
+    dated = [F.count_if(F.col(column).rlike(r"\A\d{4}-\d\d-\d\d\z")) for column in ("born", "died")]
+    broken = F.count_if(F.col("occupation").contains("[["))
+    basic = merging.enrich_people(spark, tables.folder).agg(*dated, broken).first()
+    fuller = merging.enrich_from_whole_lines(spark, tables.folder).agg(*dated, broken).first()
+    assert fuller[0] > basic[0] and fuller[1] > basic[1] and fuller[2] == 0 < basic[2]
+
+
 def test_stored_table_replaces_the_earlier_one_and_has_no_helper_column(spark, tmp_path):
     pages = pages_of(spark, {"title": "A", "page_text": biography(occupation="poet")})
     merge_tables(people_of(spark, {"name": "Old"}), pages, str(tmp_path))

@@ -11,6 +11,8 @@ from biograft.queries import (
     matching_sql,
     merging,
     merging_sql,
+    requests,
+    requests_sql,
     searching,
     searching_sql,
     storage,
@@ -73,8 +75,8 @@ CASES = {
     searching.search_facets: searching_sql.FACETS,
     searching.enrichment_search_gain: searching_sql.ENRICHMENT_GAIN,
     searching.evaluate_ranking: searching_sql.RANKING_QUALITY,
-    searching.check_query_syntax: searching_sql.SYNTAX_PROBLEMS,
-    searching.zero_hit_requests: searching_sql.FAILED_SEARCHES,
+    requests.check_query_syntax: requests_sql.SYNTAX_PROBLEMS,
+    requests.zero_hit_requests: requests_sql.FAILED_SEARCHES,
 }
 
 

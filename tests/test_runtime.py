@@ -1,14 +1,15 @@
+"""Joins, ordering and file access, with hot keys and awkward paths."""
+
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from biograft.runtime import files, scratch
-from biograft.runtime.joins import BROADCAST_SETTING, TASK_ROWS_SETTING, balanced_join, measure
+from biograft.runtime.joins import balanced_join, measure
 from biograft.runtime.ordering import rank_all, top_per_group
-from tests.helpers import assert_rows, plan_of, settings
-
-NO_BROADCAST = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK, task_count
+from tests.helpers import NO_BROADCAST, assert_rows, plan_of, settings
 
 
 def skewed(spark, rows):
@@ -25,20 +26,42 @@ def test_balanced_join_equals_a_plain_join(spark, join_strategy, how):
 def test_only_a_measured_small_side_is_broadcast(spark):
     side = spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
     for limit, expected in [(200_000, True), (50_000, False)]:
-        with settings(spark, NO_BROADCAST | {BROADCAST_SETTING: limit}):
+        with settings(spark, NO_BROADCAST | {BROADCAST_BYTES.key: limit}):
             assert measure(side).small is expected
             assert ("Broadcast" in plan_of(balanced_join(skewed(spark, 10), side, "key"))) is expected
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
-    with settings(spark, NO_BROADCAST | {TASK_ROWS_SETTING: 500, "spark.sql.adaptive.enabled": False}):
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: 500, "spark.sql.adaptive.enabled": False}):
         joined = balanced_join(skewed(spark, 30_000), spark.range(-1, 500).toDF("key"), "key")
         sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) < 6_000
 
 
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_exact_copies_are_spread_over_tasks(spark, how):
+    copies = spark.range(30_000, numPartitions=60).select((F.col("id") * 0).alias("key"))
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: 500, "spark.sql.adaptive.enabled": False}):
+        joined = balanced_join(copies, spark.range(5).toDF("key"), "key", how)
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in sizes) < 15_000
+
+
+def test_tasks_grow_with_the_work(spark):
+    cores = spark.sparkContext.defaultParallelism
+    full = ROWS_PER_TASK.of(spark)
+    assert [task_count(spark, rows) for rows in (0, 10, full, 5000 * full)] == [1, 1, min(cores, 100), 5000]
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    before = set(files.child_names(spark, scratch.shared_folder(spark)))
+    stored = scratch.materialize(spark.range(3))
+    assert set(files.child_names(spark, scratch.shared_folder(spark))) - before and stored.count() == 3
+    assert spark.conf.get(scratch.CHECKPOINT_SETTING, "") in scratch.scratch_path(spark, "result")
+
+
 def test_top_rows_are_chosen_before_the_shuffle(spark):
-    assert "Partial" in plan_of(top_per_group(skewed(spark, 10), ["key"], ["id"], 10))
+    assert "Partial" in plan_of(top_per_group(skewed(spark, 1000), ["key"], ["id"], 10))
 
 
 def test_ranks_run_on_across_chunks(spark):

@@ -1,3 +1,5 @@
+"""Every form of query, against scoring each document on its own."""
+
 import fnmatch
 import math
 import random
@@ -7,15 +9,22 @@ import pytest
 
 from biograft.functions import query_forms as forms
 from biograft.queries import searching
+from biograft.runtime.session import JOINED_PAIRS, ROWS_PER_TASK
 from biograft.search import ranking, scoring
 from biograft.search.clauses import clauses_of
 from biograft.search.index import ScannedIndex
 from biograft.search.postings import as_documents
 from tests.brute_force import Collection, edit_distance, least_spread, terms, top_hits, within_two_edits
-from tests.helpers import assert_rows, evaluated, plan_of
+from tests.helpers import NO_BROADCAST, assert_rows, evaluated, plan_of, queries_of, settings
 
 WORDS = ["ant", "art", "arts", "bat", "cat", "cart", "dog", "1901", "1950"]
 FIELDS = ["x", "y", "z"]
+WAYS_TO_SCORE = {
+    "broadcast join": {},
+    "salted join": NO_BROADCAST | {ROWS_PER_TASK.key: 1000},
+    "shards": {JOINED_PAIRS.key: 0},
+    "shards and blocks": NO_BROADCAST | {JOINED_PAIRS.key: 0, ROWS_PER_TASK.key: 2000},
+}
 
 
 def index_of(spark, documents):
@@ -23,10 +32,6 @@ def index_of(spark, documents):
     return ScannedIndex(as_documents(spark.createDataFrame(rows, "id bigint, x string, y string, z string"), "id"))
 
 
-def queries_of(spark, texts):
-    return spark.createDataFrame(list(enumerate(texts)), "query_id bigint, query_text string")
-
-
 def random_documents(chance, count, longest):
     def cell():
         return chance.choice([None, " ", *[", ".join(chance.choices(WORDS, k=chance.randrange(longest)))] * 6])
@@ -73,7 +78,8 @@ def random_query(chance, collection, depth, tied_to=None):
         sign, field = chance.choice(["", "", "", "+", "+", "-"]), chance.choice([None] * 8 + [*FIELDS, "unknown"])
         boost, inner = chance.choice([1, 1, 2, 0.5]), chance.randrange(depth)
         text, judge = random_query(chance, collection, inner, field or tied_to)
-        members.append((f"{sign}{field + ':' if field else ''}{f'({text})' if inner else text}^{boost}", sign, boost, judge))
+        written = f"{sign}{field + ':' if field else ''}{f'({text})' if inner else text}^{boost}"
+        members.append((written, sign, boost, judge))
 
     def judge_group(doc, reading):
         verdicts = [(sign, boost, judge(doc, reading)) for _, sign, boost, judge in members]
@@ -95,7 +101,8 @@ def test_bm25_by_hand(spark):
 
 
 @pytest.mark.parametrize("count", [False, True])
-def test_term_search_agrees_with_scoring_every_document(spark, join_strategy, count):
+@pytest.mark.parametrize("way", WAYS_TO_SCORE)
+def test_term_search_agrees_with_scoring_every_document(spark, way, count):
     chance = random.Random(3)
     words = [f"w{number}" for number in range(300)]
 
@@ -109,7 +116,8 @@ def test_term_search_agrees_with_scoring_every_document(spark, join_strategy, co
     for query_id, query in enumerate(texts):
         scores = collection.scores(terms(query))
         expected += [(*hit, len(scores)) if count else hit for hit in top_hits(query_id, scores, 3)]
-    assert_rows(ranking.search_terms(index_of(spark, documents), queries_of(spark, texts), 3, count), expected)
+    with settings(spark, WAYS_TO_SCORE[way]):
+        assert_rows(ranking.search_terms(index_of(spark, documents), queries_of(spark, texts), 3, count), expected)
 
 
 def test_random_nested_queries_agree_with_judging_every_document(spark):
@@ -136,7 +144,8 @@ def test_groups_nest_to_any_depth(spark):
 def test_phrase_distances_agree_with_trying_every_placement(spark):
     chance = random.Random(2)
     documents = random_documents(chance, 60, 25)
-    phrases = [(chance.choices(WORDS[:4], k=chance.randint(1, 4)), chance.choice([0, 1, 2, 5, 10**12])) for _ in range(60)]
+    slacks = [0, 1, 2, 5, 10**12]
+    phrases = [(chance.choices(WORDS[:4], k=chance.randint(1, 4)), chance.choice(slacks)) for _ in range(60)]
     expected = [
         (query_id, doc, field, spread)
         for query_id, (phrase, slack) in enumerate(phrases)
@@ -184,7 +193,8 @@ def test_spellings_of_the_same_query(written, same):
 
 
 @pytest.mark.parametrize(
-    "text", [None, "", " ", '"a', "(a", "a)(", "()", "a AND", "OR a", "a AND OR b", "f:[a TO", "*a", "f:", "a^", "a +", "/[/"]
+    "text",
+    [None, "", " ", '"a', "(a", "a)(", "()", "a AND", "OR a", "a AND OR b", "f:[a TO", "*a", "f:", "a^", "a +", "/[/"],
 )
 def test_broken_queries_have_no_clauses(text):
     assert clauses_of(text) == []
@@ -200,7 +210,11 @@ def test_requiring_no_word_requires_nothing():
         (forms.is_plain, ["a", " é  1 ", "and or", "ANDY"], ["", " ", "a AND b", "a-b", "a\tb", "a\n"]),
         (forms.is_signed, ["+a b", " -a "], ["a b", "+ a", "a-b", "+AND", "++a"]),
         (forms.is_fielded_or_boosted, ["known_for:a b", "a^0.5"], ["a", "f:", "a^", "f:AND", "+f:a"]),
-        (forms.is_boolean_group, ["a OR b", "((a OR b) AND NOT c) OR (d AND e)"], ["a", "(a OR b)", "a OR b AND c", "(a) OR b"]),
+        (
+            forms.is_boolean_group,
+            ["a OR b", "((a OR b) AND NOT c) OR (d AND e)"],
+            ["a", "(a OR b)", "a OR b AND c", "(a) OR b"],
+        ),
         (forms.is_phrase, ['""', '"a (b"'], ['"a" "b"', '"', '"a"~1']),
         (forms.is_proximity, ['"a b"~12'], ['"a b"~', '"a b"']),
         (forms.is_fuzzy, ["a~", "a~0"], ["a~3", "a b~"]),
@@ -215,8 +229,9 @@ def test_query_forms(spark, form, accepted, refused):
 
 
 def test_syntax_problems(spark):
-    cases = {" ": "blank", '"a': "open_quote", "a)(": "brackets", "[a": "brackets", "(a AND)": "dangling", "f:": "dangling"}
-    cases |= {"(*a)": "leading_wildcard", '"(a"': None, "/(/ a": None, "[a}": None, "NOT a": None, "()": None, "BAND": None}
+    cases = {" ": "blank", '"a': "open_quote", "a)(": "brackets", "[a": "brackets"}
+    cases |= {"(a AND)": "dangling", "f:": "dangling", "(*a)": "leading_wildcard"}
+    cases |= {'"(a"': None, "/(/ a": None, "[a}": None, "NOT a": None, "()": None, "BAND": None}
     assert evaluated(spark, forms.syntax_problem, list(cases)) == list(cases.values())
 
 

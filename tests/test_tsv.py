@@ -1,6 +1,7 @@
+"""Reading, checking and writing tab-separated files."""
+
 import csv
 import logging
-from collections import defaultdict
 
 import pytest
 
@@ -10,14 +11,8 @@ from biograft.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_rows, settings
 
-AWKWARD = ["a\rb", "a\r\nb", "\n", " ", "  a ", "\t", '"', '""', 'a"b', '"a"', "\\", '\\"', "NULL", "\\N", "#x", "𠀑", "", None]
-
-
-def lines_by_file(tables):
-    found = defaultdict(list)
-    for row in sorted(tables.rows("people_files"), key=lambda row: row["line_no"]):
-        found[row["file_name"]].append(row["line"])
-    return found
+AWKWARD = ["a\rb", "a\r\nb", "\n", " ", "  a ", "\t", '"', '""', 'a"b', '"a"', "\\", '\\"']
+AWKWARD += ["NULL", "\\N", "#x", "𠀑", "", None]
 
 
 def test_every_cell_survives_writing_and_reading(spark, tmp_path):
@@ -54,7 +49,8 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, join_strategy):
 
 
 def test_files_are_read_by_their_own_headers(spark, tmp_path, caplog):
-    (tmp_path / "a.tsv").write_text('﻿Born\tName\tName\n1\t"A\t""x"""\tlater\textra\n \t\n\n2\n""\tB"b\\\nBorn\tName\n')
+    header = "\ufeffBorn\tName\tName\n"
+    (tmp_path / "a.tsv").write_text(header + '1\t"A\t""x"""\tlater\textra\n \t\n\n2\n""\tB"b\\\nBorn\tName\n')
     (tmp_path / "b.tsv").write_text("Name\tKnown For\n NULL \t\\N\n")
     (tmp_path / "c.tsv").write_text("name\nrefused\n")
     with caplog.at_level(logging.WARNING):
@@ -76,18 +72,13 @@ def test_a_missing_path_fails(spark, tmp_path):
 
 
 def test_sample_lines_give_the_people_that_a_loop_finds(spark, tables):
-    expected = []
-    for name, (header, *body) in lines_by_file(tables).items():
-        for line in body:
-            cells = dict(reversed(list(zip(brute_force.tab_cells(header), brute_force.tab_cells(line)))))
-            if "Name" in brute_force.tab_cells(header) and line.strip(" \t"):
-                expected.append((name, *(cells.get(column) or None for column in curated.KNOWN_HEADERS)))
+    expected = brute_force.people_in_files(tables.rows("people_files"))
     assert_rows(curated.people_from_lines(read_table(spark, tables.folder, "people_files")).drop("line_id"), expected)
 
 
 def test_sample_files_have_the_faults_that_a_loop_finds(spark, tables):
     wanted, expected = ["Name", "Born", "Occupation", "Birthplace", "Description"], []
-    for name, (first, *body) in lines_by_file(tables).items():
+    for name, (first, *body) in brute_force.lines_by_file(tables.rows("people_files")).items():
         header, data = brute_force.tab_cells(first), [line for line in body if line.strip(" \t")]
         widths = [len(brute_force.tab_cells(line)) - len(header) for line in data]
         absent = ",".join(column for column in wanted[1:] if column not in header)

@@ -14,7 +14,7 @@ DEATH_DATE_KEY = "death[_ ]?date"
 
 # The constructs of the markup.
 _INFOBOX_OPENING = r"\{\{(?i:infobox)\s"
-_INFOBOX_BODY = r"(?s:.*?)\n\}\}"
+_INFOBOX_BODY = r"\s*+(?:(?s:.*?)\n|(?<=\s\n))\}\}"
 _FLAT_TEMPLATE = r"\{\{[^{}]*+\}\}"
 _LINK_TARGET = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
 _CATEGORY = r"\[\[Category:([^\[\]|]++)(?:\|[^\[\]]*+)?\]\]"

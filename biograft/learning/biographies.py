@@ -24,7 +24,7 @@ def classify_biographies(articles: DataFrame) -> DataFrame:
     only the text outside the infobox, so it also works for pages that have none.
     """
     box = F.col("infobox")
-    prose = F.overlay("page_text", F.lit(" "), F.position(box, "page_text"), F.length(box))
+    prose = F.overlay("page_text", F.lit(""), F.position(box, "page_text"), F.length(box))
     labelled = evaluate_once(articles, infobox=markup.infobox("page_text")).select(
         "page_id", F.lower(box).contains("birth").alias("label"), F.coalesce(prose, "page_text").alias("prose")
     )

@@ -40,9 +40,10 @@ def frequent_terms(pages: DataFrame, share: float = 0.002) -> DataFrame:
     partial = words.groupBy(F.spark_partition_id() % task_count(pages.sparkSession)).agg(
         F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"), F.count("*").alias("terms")
     )
-    merged = partial.agg(
+    # Under a key there is no row to combine when there are no terms, which the sketch would not survive.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("terms").alias("total_terms")
-    ).where(F.col("total_terms") > 0)
+    )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")).alias("term", "occurrences")
     return merged.select(leaders, "total_terms").where(F.col("occurrences") >= 0.75 * share * F.col("total_terms"))
 

@@ -9,6 +9,7 @@ from biograft.operators.pages import CATEGORY_NAMESPACE, names_as_titles, titled
 from biograft.operators.profiles import extract_profiles
 from biograft.runtime.joins import balanced_join, flag_members, measure
 from biograft.runtime.scratch import materialize
+from biograft.runtime.session import task_count
 
 CATEGORY_PREFIX = "Category:"
 
@@ -56,13 +57,18 @@ def link_rank(people: DataFrame, pages: DataFrame, iterations: int = 20) -> Data
 
 
 def category_coverage(people: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per category: its direct members, its members at any depth, and how many of those are curated."""
+    """Per category: its direct members, its members at any depth, and how many of those are curated.
+
+    Only categories take part in the search for paths. Members are partitioned by title before
+    they meet those paths, so that the many ways up to a category are counted once on the spot.
+    """
     filed_under = F.explode(markup.categories("page_text"))
     parents = pages.where((F.col("ns") == CATEGORY_NAMESPACE) & F.col("title").startswith(CATEGORY_PREFIX)).select(
         F.substr("title", F.lit(len(CATEGORY_PREFIX) + 1)), filed_under
     )
     members = titled_pages(pages).select("title", filed_under.alias("source")).distinct()
     members = materialize(flag_members(members, names_as_titles(people), "title", "curated"))
+    members = members.repartition(task_count(pages.sparkSession), "title")
     direct = members.withColumns({"target": F.col("source"), "direct": F.lit(True)})
     inherited = balanced_join(members, graphs.reachable(parents), "source").withColumn("direct", F.lit(False))
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from biograft.functions.dates import decade
 from biograft.functions.text import is_empty, loose
 from biograft.operators.profiles import PROFILE_FIELDS
-from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.joins import balanced_join, measure, quoted
 
 
 class Rule(Enum):
@@ -71,7 +71,7 @@ def enrich(
     pairs = balanced_join(people, offers, "name", "inner" if matched_only else "left")
     conflicts = sum((_is_conflict(field).cast("int") for field in overwritable(policy)), F.lit(0))
     columns = [
-        _merged_value(name, policy[name]).alias(name) if name in policy else F.col(f"`{name.replace('`', '``')}`")
+        _merged_value(name, policy[name]).alias(name) if name in policy else F.col(quoted(name))
         for name in people.columns
     ]
     return pairs.select(*columns, conflicts.alias(CONFLICTS))
@@ -89,7 +89,7 @@ def conflicts(people: DataFrame, profiles: DataFrame, policy: Mapping[str, Rule]
         profiles.unpivot(["page_id", "name"], fields, "field", "page_value").where(~is_empty("page_value"))
     )
     disputed = balanced_join(
-        held.where(~is_empty("curated_value")), offered.rows.drop("page_id").distinct(), ["name", "field"]
+        held.where(~is_empty("curated_value")), offered.keys("name", "field", "page_value"), ["name", "field"]
     ).where(F.col("curated_value") != F.col("page_value"))
     return balanced_join(disputed, offered, ["name", "field", "page_value"]).select(
         "row_id",

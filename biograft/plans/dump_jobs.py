@@ -1,8 +1,11 @@
 """Jobs over raw XML dumps: resumable extraction, and setting faulty records aside."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biograft.functions.markup import INFOBOX_MARKERS
 from biograft.operators.profiles import PROFILE_FIELDS, extract_profiles
 from biograft.runtime import files
 from biograft.sources import dump
@@ -28,17 +31,15 @@ def extract_dump(
     """
     files.require(spark, dump_path, "page dump")
     store = Store(spark, table_path)
-    before = store.snapshot()
-    finished = set(before.notes.get(_FINISHED, []))
+    finished = {row.file_name for row in store.read(_FINISHED).collect()} if store.exists() else set()
     pending = [name for name in files.input_names(spark, dump_path) if name not in finished]
-    batches = [pending[start : start + files_per_batch] for start in range(0, len(pending), files_per_batch)]
-    if not batches and before.number == 0:
-        batches = [[]]
+    batches = list(batched(pending, files_per_batch)) if pending or store.exists() else [()]
     for batch in batches[:stop_after]:
-        profiles = extract_profiles(dump.read_dump(spark, dump_path, batch))
+        profiles = extract_profiles(dump.read_dump(spark, dump_path, batch, mentioning=INFOBOX_MARKERS))
+        names = F.explode(F.lit(list(batch)).cast("array<string>")).alias("file_name")
         with store.commit() as commit:
             commit.write(_PROFILES, profiles.select("file_name", "page_id", "name", *PROFILE_FIELDS))
-            commit.notes.setdefault(_FINISHED, []).extend(batch)
+            commit.append(_FINISHED, spark.range(0, 1, numPartitions=1).select(names))
     return store.read(_PROFILES)
 
 

@@ -1,7 +1,10 @@
 """The merge command: enrich a curated table from a page dump and write the result."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from biograft.functions.markup import INFOBOX_MARKERS
 from biograft.operators import merge
 from biograft.operators.profiles import PROFILE_FIELDS, extract_profiles
 from biograft.runtime import files
@@ -9,6 +12,8 @@ from biograft.runtime.scratch import materialize
 from biograft.sources import curated, dump, tsv
 from biograft.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 ENRICHED = "people"
 
 
@@ -26,9 +31,12 @@ def merge_files(spark: SparkSession, curated_path: str, dump_path: str, output_p
         raise ValueError(f"No file at {curated_path} has a {curated.NAME_HEADER} column")
     columns = curated.column_names([*header, curated.NAME_HEADER, *curated.ENRICHED_HEADERS])
     people = materialize(curated.people_from_lines(lines, columns).drop("file_name"))
-    profiles = materialize(extract_profiles(dump.read_dump(spark, dump_path), people).select("name", *PROFILE_FIELDS))
+    pages = dump.read_dump(spark, dump_path, mentioning=INFOBOX_MARKERS)
+    profiles = materialize(extract_profiles(pages, people).select("name", *PROFILE_FIELDS))
     tsv.write_tsv(merge.enrich(people, profiles).select(*columns.values()).toDF(*columns), output_path)
-    return merge.report(people, profiles).first().asDict()
+    report = merge.report(people, profiles).first().asDict()
+    log.info("Merged %s and %s into %s: %s", curated_path, dump_path, output_path, report)
+    return report
 
 
 def merge_tables(people: DataFrame, pages: DataFrame, output_path: str) -> DataFrame:

@@ -35,9 +35,8 @@ class Workflow:
         scores are to be listed.
         """
         source = self.enriched.finished("enriched table")
-        in_order = source.read(ENRICHED).drop(COMMIT).orderBy(
-            "row_id", F.coalesce(null_if_blank("description"), F.lit(NOT_AVAILABLE))
-        )
+        rows = source.read(ENRICHED).drop(COMMIT).withColumn("doc_id", F.monotonically_increasing_id())
+        in_order = rows.orderBy("row_id", F.coalesce(null_if_blank("description"), F.lit(NOT_AVAILABLE)), "doc_id")
         numbered = materialize(in_order.withColumn("doc_id", F.monotonically_increasing_id()))
         build_index(as_documents(numbered, "doc_id", ["row_id"]), self.indexed.path, notes={_SOURCE: source.number})
 

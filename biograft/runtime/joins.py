@@ -49,11 +49,14 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(16 + 8 * len(rows.columns)).cast("long")
-    for place, field in enumerate(rows.schema):
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(rows[place].cast("string")), F.lit(0))
-    return size
+    varying = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    sizes = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    return F.expr(" + ".join([f"{16 + 8 * len(rows.columns)}L", *sizes]))
+
+
+def quoted(column: str) -> str:
+    """A column name in the form in which dots and spaces are taken literally."""
+    return "`" + column.replace("`", "``") + "`"
 
 
 def balanced_join(
@@ -66,26 +69,52 @@ def balanced_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     right = right if isinstance(right, Measured) else measure(right)
+    tests_membership = how in ("semi", "anti")
+    if tests_membership and not right.small and right.rows.columns != keys:
+        right = right.keys(*keys)
     if right.small:
         return left.join(right.side, keys, how)
-    hot = _hot_keys(left, right.rows, keys)
+    if tests_membership:
+        return _salted_join(left, right.rows.distinct(), _hot_keys(left, right.rows.limit(0), keys), keys, how)
+    return _salted_join(left, right.rows, _hot_keys(left, right.rows, keys), keys, how)
+
+
+def _salted_join(left: DataFrame, right: DataFrame, hot: Measured, keys: list[str], how: str) -> DataFrame:
     if hot.count == 0:
-        return left.join(right.side, keys, how)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    split = left.join(hot.side, keys, "left").withColumn("_salt", F.pmod(_row_hash(left), pieces)).drop("_pieces")
-    copied = right.rows.join(hot.side, keys, "left").withColumn("_salt", every_salt).drop("_pieces")
-    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return left.join(right.hint("merge"), keys, how)
+    right_pieces = _in_pieces(right, hot, keys, "_right", "_left").drop("_left", "_right")
+    joined = _in_pieces(left, hot, keys, "_left", "_right").join(
+        right_pieces.withColumn("_matched", F.lit(True)).hint("merge"), [*keys, "_left_piece", "_right_piece"], how
+    )
+    if how == "left":
+        # A key whose right rows were cut has matches, even where one of its pieces came out empty.
+        joined = joined.where(F.col("_matched") | (F.col("_right") == 1))
+    return joined.drop("_left", "_right", "_left_piece", "_right_piece", "_matched")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Measured:
-    """The keys whose output must be cut, each with its number of ``_pieces``."""
-    left_counts = left.groupBy(keys).agg(F.count("*").alias("_left"))
-    right_counts = right.groupBy(keys).agg(F.count("*").alias("_right")).where(F.col("_right") > 1)
-    output_rows = F.col("_left").cast("double") * F.coalesce("_right", F.lit(1))
-    pieces = F.least(F.ceil(output_rows / ROWS_PER_TASK.of(left.sparkSession)), "_left")
-    sized = left_counts.join(right_counts, keys, "left").select(*keys, pieces.alias("_pieces"))
-    return measure(sized.where(F.col("_pieces") > 1))
+    """The keys with too much output for one task, and into how many pieces to cut their ``_left`` and ``_right``."""
+    limit = ROWS_PER_TASK.of(left.sparkSession)
+    left_counts = left.groupBy(keys).agg(F.count("*").alias("left_rows"))
+    right_counts = right.groupBy(keys).agg(F.count("*").alias("right_rows")).where(F.col("right_rows") > 1)
+    right_rows = F.coalesce("right_rows", F.lit(1))
+    sized = left_counts.join(right_counts, keys, "left").select(
+        *keys,
+        F.ceil(F.least(right_rows / limit, F.lit(1.0)) * F.col("left_rows")).alias("_left"),
+        F.ceil(right_rows / limit).alias("_right"),
+    )
+    return measure(sized.where(F.greatest("_left", "_right") > 1))
+
+
+def _in_pieces(rows: DataFrame, hot: Measured, keys: list[str], own: str, other: str) -> DataFrame:
+    """Each row in one piece of its ``own`` side, and once for each piece of the ``other``."""
+    return (
+        rows.withColumn(f"{own}_piece", _row_hash(rows))
+        .join(hot.side, keys, "left")
+        .withColumns({side: F.coalesce(side, F.lit(1)) for side in (own, other)})
+        .withColumn(f"{own}_piece", F.pmod(f"{own}_piece", own))
+        .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    )
 
 
 def _row_hash(rows: DataFrame) -> Column:

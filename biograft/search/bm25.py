@@ -18,3 +18,8 @@ def weight() -> Column:
     """The weight of ``tf`` occurrences of a term of rarity ``idf``, given ``length`` and ``avg_length``."""
     tf = F.col("tf")
     return F.col("idf") * tf / (tf + K1 * (1 - B + B * F.col("length") / F.col("avg_length")))
+
+
+def rounded(score: Column) -> Column:
+    """A score to ``SCORE_DECIMALS``, without the detour through decimals that ``round`` takes for every row."""
+    return F.rint(score * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS

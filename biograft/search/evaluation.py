@@ -34,7 +34,7 @@ def ranking_quality(index: Index, queries: DataFrame, judgments: DataFrame, k: i
     """
     pairs = judged_pairs(index, queries, judgments)
     scores = summed_weights(match(index, bag_of_terms(index, queries)).within(pairs))
-    place = F.struct(-F.round(F.coalesce("score", F.lit(0.0)), bm25.SCORE_DECIMALS), "doc_id").alias("place")
+    place = F.struct(-bm25.rounded(F.coalesce("score", F.lit(0.0))), "doc_id").alias("place")
     placed = materialize(pairs.rows.join(scores, ["query_id", "doc_id"], "left").select("query_id", "gain", place))
     first_relevant = placed.where(F.col("gain") >= RELEVANT_GAIN).groupBy("query_id").agg(F.min("place").alias("first"))
     return (

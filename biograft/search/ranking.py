@@ -26,7 +26,7 @@ def best_hits(scores: DataFrame, k: int = TOP_HITS, count: bool = False) -> Data
 
     A row of ``scores`` counts as one hit, unless it has a column ``hits``.
     """
-    rounded = scores.select("query_id", "doc_id", F.round("score", bm25.SCORE_DECIMALS).alias("score"))
+    rounded = scores.select("query_id", "doc_id", bm25.rounded(F.col("score")).alias("score"))
     ranked = top_per_group(rounded, ["query_id"], [F.desc("score"), "doc_id"], k)
     best = ranked.select("query_id", "rank", "doc_id", "score")
     if not count:

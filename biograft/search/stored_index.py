@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.runtime.joins import Measured, balanced_join, measure
+from biograft.runtime.ordering import greatest_per_key
 from biograft.runtime.scratch import materialize
+from biograft.runtime.session import COMPACT_AFTER
 from biograft.search import postings
 from biograft.search.index import Lookup
 from biograft.search.postings import ANALYZERS, DEFAULT_ANALYZER
@@ -82,17 +84,20 @@ def update_index(changes: DataFrame, path: str, version: Sequence[str]) -> int:
         added = materialize(postings.term_counts(_write_postings(commit, documents)))
         _TERMS.post(commit, added, withdrawn)
         _FIELDS.post(commit, postings.field_totals(added), postings.field_totals(withdrawn))
-    if commit.is_scattered("postings"):
-        _compact(spark, path)
+    if commit.parts("postings") > COMPACT_AFTER.of(spark):
+        _compact(spark, path, version)
     return fresh.count
 
 
-def _compact(spark: SparkSession, path: str) -> None:
-    current = StoredIndex(spark, path).documents()
+def _compact(spark: SparkSession, path: str, version: Sequence[str]) -> None:
+    """Rewrite the current documents and their postings as one part each."""
+    documents = StoredIndex(spark, path).documents()
     with Store(spark, path).commit() as commit:
-        commit.clear("documents")
-        commit.clear("postings")
-        _write_postings(commit, commit.write("documents", current))
+        versions = greatest_per_key(commit.read("versions"), ["doc_id"], version).drop(COMMIT)
+        for table in ("versions", "documents", "postings"):
+            commit.clear(table)
+        commit.write("versions", versions)
+        _write_postings(commit, commit.write("documents", documents))
 
 
 class StoredIndex:

@@ -54,7 +54,7 @@ def keywords(documents: DataFrame, k: int = 5) -> DataFrame:
     counted = materialize(postings.postings(documents).withColumn("positions", F.slice("positions", 1, 1)))
     rarity = term_dictionary(counted).select("field", "term", "idf")
     scored = balanced_join(counted.select("doc_id", "field", "term", "tf"), rarity, ["field", "term"]).select(
-        "doc_id", "field", "term", F.round(F.col("tf") * F.col("idf"), bm25.SCORE_DECIMALS).alias("score")
+        "doc_id", "field", "term", bm25.rounded(F.col("tf") * F.col("idf")).alias("score")
     )
     return top_per_group(scored, ["doc_id", "field"], [F.desc("score"), "term"], k)
 

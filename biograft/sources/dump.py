@@ -6,6 +6,8 @@ damaged record costs no neighbour. This relies on markup inside values being esc
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +52,18 @@ def _page_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_dump(spark: SparkSession, path: str, file_names: Sequence[str] | None = None) -> DataFrame:
+def _may_mention(phrases: Sequence[str]) -> Column:
+    """False only for a ``record`` that cannot hold any of the phrases, not even in numeric entities or CDATA."""
+    return reduce(or_, (F.col("record").contains(sign) for sign in [*phrases, "&#", "<!", "<?"]))
+
+
+def read_dump(
+    spark: SparkSession, path: str, file_names: Sequence[str] | None = None, mentioning: Sequence[str] = ()
+) -> DataFrame:
     """The pages in the plain or compressed XML files at or below ``path``, or in ``file_names`` only.
 
     Damaged records and unreadable files are skipped; a missing path raises ``FileNotFoundError``.
+    A caller who wants only pages ``mentioning`` one of some phrases spares most others the parser.
     """
     files.require(spark, path, "page dump")
     root = files.input_root(spark, path)
@@ -66,6 +76,8 @@ def read_dump(spark: SparkSession, path: str, file_names: Sequence[str] | None =
     records = stretches.select(
         files.input_name_column(spark, path).alias("file_name"), F.explode(pieces).alias("record")
     ).where(F.substring("record", 1, len("<page>")).rlike(_PAGE_START))
+    if mentioning:
+        records = records.where(_may_mention(mentioning))
     return _page_columns(evaluate_once(records, page=_parsed(F.col("record"))).where(_is_sound()))
 
 

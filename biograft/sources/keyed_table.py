@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biograft.runtime.joins import balanced_join
 from biograft.runtime.ordering import greatest_per_key
-from biograft.sources.store import COMMIT, Snapshot, Store
+from biograft.sources.store import COMMIT, Store
 
 REMOVED = "removed"
 
@@ -26,27 +26,12 @@ def newer_than(entries: DataFrame, stored: DataFrame, key: str, version: Sequenc
     return entries.join(known, key, "left").where(is_newer).drop("stored_version")
 
 
-def newest_rows(snapshot: Snapshot, table: str, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """For each key, the rows of the commit with its greatest version, or else of its last commit.
-
-    Only keys and versions are shuffled to find the winners. Rows without a version, such as an
-    initial load, lose to any other and are left out of that shuffle.
-    """
-    rows = snapshot.read(table)
-    if snapshot.parts(table) == 1:
-        return rows.drop(COMMIT)
-    versioned = rows.where(F.col(version[0]).isNotNull()) if version else rows
-    winners = versioned.groupBy(*key).agg(F.max(F.struct(*version, COMMIT))[COMMIT].alias("winner"))
-    kept = balanced_join(rows, winners, key, "left").where(F.coalesce("winner", COMMIT) == F.col(COMMIT))
-    return kept.drop("winner", COMMIT)
-
-
 class KeyedTable:
     """Rows under a key, of which the greatest ``version`` counts.
 
     A merge writes only its own batch, and readers pick the winners. Deletions stay as rows marked
     ``removed``, so an older change that arrives later cannot bring a key back, and merging a batch
-    twice changes nothing. Once many batches have piled up they are folded into one.
+    twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, version: Sequence[str]):
@@ -68,12 +53,22 @@ class KeyedTable:
     def merge(self, batch: DataFrame, notes: Mapping | None = None) -> None:
         """Apply a batch that holds, for each of its keys, the row or rows of one version."""
         with self.store.commit() as commit:
-            commit.write(_ROWS, batch)
+            commit.append(_ROWS, batch, self._winners)
             commit.notes.update(notes or {})
-            if commit.is_scattered(_ROWS):
-                commit.rewrite(_ROWS, newest_rows(commit, _ROWS, [self.key], self.version))
 
     def read(self) -> DataFrame:
         """The current rows, with their version columns."""
-        newest = newest_rows(self.store.finished("table"), _ROWS, [self.key], self.version)
-        return newest.where(~F.col(REMOVED)).drop(REMOVED)
+        snapshot = self.store.finished("table")
+        rows = snapshot.read(_ROWS)
+        current = self._winners(rows) if snapshot.parts(_ROWS) > 1 else rows
+        return current.where(~F.col(REMOVED)).drop(REMOVED, COMMIT)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """For each key, the rows of the last commit that has its greatest version.
+
+        Only keys and versions are shuffled to find them, and not even those of the initial load.
+        """
+        versioned = rows.where(F.isnotnull(self.version[0]))
+        winners = versioned.groupBy(self.key).agg(F.max(F.struct(*self.version, COMMIT))[COMMIT].alias("winner"))
+        marked = balanced_join(rows, winners, self.key, "left")
+        return marked.where(F.coalesce("winner", COMMIT) == F.col(COMMIT)).drop("winner")

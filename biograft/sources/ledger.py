@@ -1,6 +1,8 @@
 """Running totals that are kept by appending signed entries instead of rewriting rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from biograft.sources.store import COMMIT, Commit, Snapshot
 class Ledger:
     """A table of a store whose ``amounts`` add up by all its other columns.
 
-    A key whose first amount comes to zero no longer exists.
+    A key whose amounts all come to zero no longer exists.
     """
 
     def __init__(self, table: str, amounts: Sequence[str]):
@@ -20,21 +22,17 @@ class Ledger:
 
     def _net(self, entries: DataFrame) -> DataFrame:
         keys = [name for name in entries.columns if name not in (*self.amounts, COMMIT)]
-        return entries.groupBy(keys).agg(*(F.sum(amount).alias(amount) for amount in self.amounts))
+        totals = entries.groupBy(keys).agg(*(F.sum(amount).alias(amount) for amount in self.amounts))
+        return totals.where(reduce(or_, (F.col(amount) != 0 for amount in self.amounts)))
 
     def post(self, commit: Commit, added: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Add the amounts of ``added`` and take back those of ``withdrawn``."""
         if withdrawn is not None:
             reversal = withdrawn.withColumns({amount: -F.col(amount) for amount in self.amounts})
-            changes = F.exists(F.array(*self.amounts), lambda amount: amount != 0)
-            added = self._net(added.unionByName(reversal)).where(changes)
-        commit.write(self.table, added)
-        if commit.is_scattered(self.table):
-            commit.rewrite(self.table, self.balance(commit))
+            added = self._net(added.unionByName(reversal))
+        commit.append(self.table, added, self._net)
 
     def balance(self, snapshot: Snapshot) -> DataFrame:
         """The current totals."""
         entries = snapshot.read(self.table)
-        if snapshot.parts(self.table) == 1:
-            return entries.drop(COMMIT)
-        return self._net(entries).where(F.col(self.amounts[0]) != 0)
+        return self._net(entries) if snapshot.parts(self.table) > 1 else entries.drop(COMMIT)

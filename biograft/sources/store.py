@@ -8,7 +8,7 @@ one writer at a time; a second one fails when it publishes.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +84,9 @@ class Snapshot:
         self._tables: dict = manifest["tables"]
 
     def parts(self, table: str) -> int:
-        """How many commits the table's rows are spread over."""
+        """How many folders the table's rows are spread over."""
         return len(self._tables[table]["folders"]) if table in self._tables else 0
 
-    def is_scattered(self, table: str) -> bool:
-        """Whether the table has more parts than ``spark.biograft.compactAfter``, and should be folded into one."""
-        return self.parts(table) > COMPACT_AFTER.of(self._store.spark)
-
     def read(self, table: str) -> DataFrame:
         """The rows of a table, each with the number of the commit that wrote it."""
         if table not in self._tables:
@@ -119,7 +115,18 @@ class Commit(Snapshot):
         """Drop a table from this state. Its files stay for readers of earlier states."""
         self._tables.pop(table, None)
 
-    def rewrite(self, table: str, rows: DataFrame) -> None:
-        """Let ``rows`` take the place of everything that a table holds."""
-        self.clear(table)
-        self.write(table, rows)
+    def append(self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """As ``write``, for a table that grows by many small steps.
+
+        Every ``spark.biograft.compactAfter`` parts of like age are replaced by one, through ``fold``
+        if given. The parts stay few, and a row is rewritten only a logarithmic number of times.
+        """
+        written, entry = self.write(table, rows), self._tables[table]
+        limit = max(COMPACT_AFTER.of(self._store.spark), 2)
+        steps = entry["appends"] = entry.get("appends", 0) + 1
+        while steps % limit == 0:
+            newest = self._scan(table, entry["folders"][-limit:])
+            del entry["folders"][-limit:]
+            self.write(table, (fold(newest) if fold else newest).drop(COMMIT))
+            steps //= limit
+        return written

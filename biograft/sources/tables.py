@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder, and the layouts of the three feeds."""
+"""The Parquet tables of a data folder, and their layouts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +23,32 @@ SEARCH_REQUESTS = (
     "request_id bigint, visitor_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz, query_text string"
 )
 
+# Tables with a fixed layout. Any other, like ``people``, is read with the columns that it has.
+_SCHEMAS = {
+    "people_changes": PEOPLE_CHANGES,
+    "page_edits": PAGE_EDITS,
+    "search_requests": SEARCH_REQUESTS,
+    "people_files": "line_id bigint, file_name string, line_no bigint, line string",
+    "dump_xml": "record_id bigint, file_name string, record string",
+    "dump_pages": (
+        "page_id bigint, title string, ns string, redirect struct<_title string>, revision struct<id bigint, "
+        "timestamp timestamp_ntz, contributor struct<username string, ip string>, text struct<_value string>>"
+    ),
+    "saved_searches": "query_id bigint, query_text string",
+    "search_judgments": "judgment_id bigint, query_id bigint, row_id bigint, grade bigint",
+    "match_labels": "label_id bigint, row_id bigint, page_id bigint, same_person boolean",
+}
+
 _SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, spread: bool = False, schema: str | None = None) -> DataFrame:
     """The Parquet file or folder at ``path``.
 
     Ask for ``spread`` before heavy work on text: a table too small to give every core a row
     group is then dealt out over all cores. Larger tables are never shuffled for this.
     """
-    table = spark.read.parquet(path)
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and files.size(spark, path) < cores * _SPREAD_BYTES_PER_CORE:
         return table.repartition(cores)
@@ -41,7 +57,7 @@ def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFr
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, as ``read_parquet`` gives it."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", spread)
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", spread, _SCHEMAS.get(name))
 
 
 def read_pages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

@@ -61,7 +61,7 @@ class SearchAlerts(FeedJob):
         rows = batch.where(F.col("kind") != "delete").select(*self._CHANGE, *PERSON_COLUMNS)
         with self.store.commit() as commit:
             found = overlaps(unseen(rows, commit, "alerts", "change_id"), self._CHANGE, self.wanted)
-            commit.write("alerts", found.where("holds_all").select("query_id", *self._CHANGE))
+            commit.append("alerts", found.where("holds_all").select("query_id", *self._CHANGE))
 
     def read(self) -> DataFrame:
         return self.store.read("alerts")

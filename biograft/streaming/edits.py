@@ -53,6 +53,10 @@ class TermStatistics(FeedJob):
         documents = postings.as_documents(pages.select("page_id", "page_text"), "page_id")
         return postings.term_counts(postings.postings(documents)).select("term", "df", "occurrences")
 
+    @staticmethod
+    def _newest(pages: DataFrame) -> DataFrame:
+        return greatest_per_key(pages, ["page_id"], EDIT_VERSION)
+
     def apply(self, batch: DataFrame) -> None:
         live_text = F.when(~F.col(REMOVED) & in_main_namespace(), F.col("page_text")).alias("page_text")
         arrived = deciding_entries(batch, ["page_id"], EDIT_VERSION).select("page_id", *EDIT_VERSION, live_text)
@@ -61,11 +65,9 @@ class TermStatistics(FeedJob):
                 self._TERMS.post(commit, self._counts(commit.write("pages", arrived)))
                 return
             known = balanced_join(commit.read("pages"), batch.select("page_id").distinct(), "page_id", "semi")
-            newer = commit.write("pages", newer_than(arrived, known, "page_id", EDIT_VERSION))
-            replaced = greatest_per_key(known, ["page_id"], EDIT_VERSION).join(newer, "page_id", "semi")
+            newer = commit.append("pages", newer_than(arrived, known, "page_id", EDIT_VERSION), self._newest)
+            replaced = self._newest(known).join(newer, "page_id", "semi")
             self._TERMS.post(commit, self._counts(newer), self._counts(replaced))
-            if commit.is_scattered("pages"):
-                commit.rewrite("pages", greatest_per_key(commit.read("pages"), ["page_id"], EDIT_VERSION).drop(COMMIT))
 
     def read(self) -> DataFrame:
         return self._TERMS.balance(self.store.finished("term statistics"))
@@ -94,26 +96,29 @@ class EditActivity(FeedJob):
             (F.col("received_at") > F.col("edited_at") + self.LATE_AFTER).alias("late"),
         )
         with self.store.commit() as commit:
-            fresh = commit.write("edits", unseen(watched, commit, "edits", "edit_id"))
-            by_editor = fresh.groupBy(self._EDITOR_IN_HOUR).agg(
-                F.count("*").alias("edits"),
-                F.count_if("without_infobox").alias("without_infobox"),
-                F.count_if("late").alias("late_edits"),
-            )
-            earliest = fresh.agg(F.min("hour_start")).scalar()
-            earlier = commit.read("edits").where((F.col(COMMIT) < commit.number) & (F.col("hour_start") >= earliest))
-            counted = earlier.select(*self._EDITOR_IN_HOUR, F.lit(True).alias("counted")).distinct()
-            increments = (
-                by_editor.join(counted, self._EDITOR_IN_HOUR, "left")
-                .groupBy("title", "hour_start")
-                .agg(
-                    F.sum("edits").alias("edits"),
-                    F.count_if(F.isnotnull("editor") & F.isnull("counted")).alias("editors"),
-                    F.sum("without_infobox").alias("without_infobox"),
-                    F.sum("late_edits").alias("late_edits"),
-                )
+            earlier = commit.read("edits") if commit.parts("edits") else watched.where(F.lit(False))
+            fresh = commit.append("edits", unseen(watched, commit, "edits", "edit_id"))
+            self._HOURS.post(commit, self._increments(fresh, earlier))
+
+    def _increments(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What the ``fresh`` edits add to each hour. An editor counts unless an ``earlier`` edit has them there."""
+        by_editor = fresh.groupBy(self._EDITOR_IN_HOUR).agg(
+            F.count("*").alias("edits"),
+            F.count_if("without_infobox").alias("without_infobox"),
+            F.count_if("late").alias("late_edits"),
+        )
+        recent = earlier.where(F.col("hour_start") >= fresh.agg(F.min("hour_start")).scalar())
+        counted = recent.select(*self._EDITOR_IN_HOUR, F.lit(True).alias("counted")).distinct()
+        return (
+            by_editor.join(counted, self._EDITOR_IN_HOUR, "left")
+            .groupBy("title", "hour_start")
+            .agg(
+                F.sum("edits").alias("edits"),
+                F.count_if(F.isnotnull("editor") & F.isnull("counted")).alias("editors"),
+                F.sum("without_infobox").alias("without_infobox"),
+                F.sum("late_edits").alias("late_edits"),
             )
-            self._HOURS.post(commit, increments)
+        )
 
     def read(self) -> DataFrame:
         return self._HOURS.balance(self.store.finished("edit activity"))

@@ -40,7 +40,7 @@ class SearchAnswers(FeedJob):
                 F.col("doc_id").alias("row_id"),
                 "score",
             )
-            commit.write("answers", answers)
+            commit.append("answers", answers)
 
     def read(self) -> DataFrame:
         return self.store.read("answers")
@@ -60,7 +60,7 @@ class SearchSessions(FeedJob):
     def apply(self, batch: DataFrame) -> None:
         known = batch.dropna(subset="visitor_id").select("request_id", "visitor_id", "requested_at", "query_text")
         with self.store.commit() as commit:
-            stretch = commit.write("requests", unseen(known, commit, "requests", "request_id"))
+            stretch = commit.append("requests", unseen(known, commit, "requests", "request_id"))
             reopened = None
             if commit.parts(self._SESSIONS.table):
                 arrivals = stretch.select("visitor_id", F.col("requested_at").alias("since"))

@@ -5,14 +5,18 @@ import pytest
 from biograft.runtime.session import session_builder
 from tests.helpers import AS_IF_LARGE, Tables, settings
 
+# The tests run many short jobs, for which the optimizing compiler would come too late.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session whose time zone changes to summer time within the feeds' dates, which must not matter."""
     session = (
         session_builder("biograft-tests")
-        .master("local[*]")
+        .master("local[4]")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")

@@ -74,6 +74,13 @@ def test_one_large_file_is_read_in_splits(spark, tmp_path, name):
         assert_rows(pages, pages_in(name, records))
 
 
+def test_a_phrase_is_found_however_a_record_writes_it(spark, tmp_path):
+    texts = ["{{Infobox", "&#123;{Infobox", "{{Info<!-- -->box", "{<![CDATA[{]]>Infobox", "nothing"]
+    write_dump(tmp_path / "a.xml", [page_xml(number, text=text) for number, text in enumerate(texts)])
+    pages = dump.read_dump(spark, str(tmp_path), mentioning=["{{Infobox"])
+    assert_rows(pages.select("page_text"), [("{{Infobox",)] * 4)
+
+
 def test_a_missing_dump_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         dump.read_dump(spark, str(tmp_path / "absent"))

@@ -54,6 +54,10 @@ def test_frequent_terms_among_far_more_terms_than_the_sketch_holds(spark):
     assert_frequent(frequent_terms(spark.range(500_000).select(term.alias("page_text"))).collect(), counts)
 
 
+def test_texts_without_terms_have_no_frequent_ones(spark):
+    assert frequent_terms(pages_of(spark, {"page_text": "?"}, {})).isEmpty()
+
+
 def test_length_quantiles(spark, tables):
     texts, rows = texts_by_namespace(tables), estimates.approx_page_lengths(spark, tables.folder).collect()
     assert {row.ns for row in rows} == {ns for ns, each in texts.items() if set(each) != {None}}

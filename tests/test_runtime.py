@@ -47,6 +47,13 @@ def test_exact_copies_are_spread_over_tasks(spark, how):
     assert max(row["count"] for row in sizes) < 15_000
 
 
+def test_a_key_that_is_hot_on_the_right_is_spread_over_tasks(spark):
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: 500, "spark.sql.adaptive.enabled": False}):
+        joined = balanced_join(spark.range(-1, 501).toDF("key"), skewed(spark, 30_000), "key", "left")
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in sizes) < 6_000
+
+
 def test_tasks_grow_with_the_work(spark):
     cores = spark.sparkContext.defaultParallelism
     full = ROWS_PER_TASK.of(spark)

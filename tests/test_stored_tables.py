@@ -46,6 +46,7 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 def test_a_ledger_takes_amounts_back_and_folds_its_parts(spark, tmp_path):
     store, ledger = Store(spark, str(tmp_path)), Ledger("totals", ["amount"])
     postings = [([("a", 2), ("b", 1)], []), ([("a", 1)], [("b", 1)]), ([("c", 4)], [("a", 1)])]
+    postings.append(([("b", 5)], [("b", 5)]))
     with settings(spark, {COMPACT_AFTER.key: 2}):
         for posting in postings:
             with store.commit() as commit:

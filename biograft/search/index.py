@@ -29,10 +29,10 @@ class Index(Protocol):
         """``doc_id`` and the stored ``cells``."""
 
     def vocabulary(self) -> DataFrame:
-        """Each ``term`` once."""
+        """Each ``term`` once for each ``field`` that holds it."""
 
     def lookup(self, wanted: Measured, positions: bool) -> Lookup:
-        """All that scoring needs for the ``wanted`` distinct terms, with or without their ``positions``."""
+        """All that scoring needs for the ``wanted`` terms, with or without their ``positions``."""
 
 
 class ScannedIndex:
@@ -46,14 +46,13 @@ class ScannedIndex:
         return self._documents
 
     def vocabulary(self) -> DataFrame:
-        return postings.tokens(self._documents, self.analyze).select("term").distinct()
+        return postings.tokens(self._documents, self.analyze).select("field", "term").distinct()
 
     def lookup(self, wanted: Measured, positions: bool) -> Lookup:
         """The posting that opens a cell is kept even if unwanted, because the field totals are summed from it."""
-        flagged = flag_members(postings.postings(self._documents, self.analyze), wanted, "term", "wanted")
-        kept = flagged.withColumn("opens", postings.opens_cell()).where(F.col("wanted") | F.col("opens"))
-        kept = materialize(kept if positions else kept.drop("positions"))
-        found = kept.where("wanted").drop("wanted", "opens")
+        every = postings.postings(self._documents, self.analyze, positions)
+        kept = materialize(flag_members(every, wanted, "term", "wanted").where(F.col("wanted") | F.col("opens")))
+        found = kept.where("wanted").drop("wanted")
         return Lookup(
             found,
             found.groupBy("field", "term").agg(F.count("*").alias("df")),

@@ -47,11 +47,11 @@ def match(index: Index, query_terms: DataFrame, positions: bool = False) -> Matc
     the field that it asked for is then called ``tied_to``.
     """
     asked = measure(query_terms.withColumnRenamed("field", "tied_to"))
-    postings, frequencies, fields = index.lookup(asked.keys("term"), positions)
+    postings, frequencies, fields = index.lookup(asked.select("term") if asked.small else asked.keys("term"), positions)
     statistics = frequencies.join(fields, "field").select(
         "field", "term", "df", bm25.idf().alias("idf"), (F.col("occurrences") / F.col("cells")).alias("avg_length")
     )
-    resolved = statistics.join(asked.side, "term").where(F.coalesce("tied_to", "field") == F.col("field"))
+    resolved = balanced_join(statistics, asked, "term").where(F.coalesce("tied_to", "field") == F.col("field"))
     return Matches(postings, measure(resolved, pairs=F.sum("df")), fields)
 
 

@@ -1,7 +1,8 @@
 """From rows to documents, and from documents to postings and their statistics.
 
 A document is a ``doc_id`` and ``cells``, a map from field name to text. A posting says
-that a ``term`` occurs ``tf`` times, at ``positions``, in one cell of ``length`` terms.
+that a ``term`` occurs ``tf`` times, at ``positions``, in one cell of ``length`` terms. One posting
+of each cell ``opens`` it, so that cells can be counted from postings.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -69,33 +70,32 @@ def tokens(documents: DataFrame, analyze: Analyzer = terms) -> DataFrame:
     return cell_texts(documents).select("doc_id", "field", F.posexplode(analyze("text")).alias("position", "term"))
 
 
-def postings(documents: DataFrame, analyze: Analyzer = terms) -> DataFrame:
+def _with_sorted_terms(cells: DataFrame, positions: bool) -> DataFrame:
+    """Add ``sorted_terms``, and with ``positions`` the ``places`` that they came from."""
+    if not positions:
+        return evaluate_once(cells, sorted_terms=F.sort_array("terms"))
+    numbered = F.arrays_zip("terms", F.sequence(F.lit(0), F.col("length") - 1).alias("places"))
+    in_order = evaluate_once(cells, by_term=F.sort_array(numbered))
+    return evaluate_once(in_order, sorted_terms=F.col("by_term.terms"), places=F.col("by_term.places"))
+
+
+def postings(documents: DataFrame, analyze: Analyzer = terms, positions: bool = False) -> DataFrame:
     """The postings of all cells, without a shuffle: each cell's terms are sorted and cut into runs of equal ones."""
-    cells = evaluate_once(cell_texts(documents), terms=analyze("text")).where(F.size("terms") > 0)
-    numbered = F.arrays_zip("terms", F.sequence(F.lit(0), F.size("terms") - 1).alias("places"))
-    cells = evaluate_once(cells, by_term=F.sort_array(numbered), length=F.size("terms"))
-    cells = evaluate_once(cells, sorted_terms=F.col("by_term.terms"), places=F.col("by_term.places"))
 
     def is_boundary(place: Column) -> Column:
         return ~F.get("sorted_terms", place).eqNullSafe(F.get("sorted_terms", place - 1))
 
-    cells = cells.withColumn("boundaries", F.filter(F.sequence(F.lit(0), "length"), is_boundary))
-    runs = cells.select("*", F.posexplode(F.slice("boundaries", 2, F.col("length"))).alias("run", "end"))
-    start = F.get("boundaries", F.col("run"))
-    tf = F.col("end") - start
-    return runs.select(
-        "doc_id",
-        "field",
-        "length",
-        F.get("sorted_terms", start).alias("term"),
-        tf.alias("tf"),
-        F.slice("places", start + 1, tf).alias("positions"),
+    cells = evaluate_once(cell_texts(documents), terms=analyze("text")).withColumn("length", F.size("terms"))
+    runs = (
+        _with_sorted_terms(cells.where(F.col("length") > 0), positions)
+        .withColumn("boundaries", F.filter(F.sequence(F.lit(0), "length"), is_boundary))
+        .select("*", F.posexplode(F.slice("boundaries", 2, F.col("length"))).alias("run", "end"))
     )
-
-
-def opens_cell() -> Column:
-    """True for the one posting of each cell whose term comes first in it."""
-    return F.col("positions")[0] == 0
+    start = F.get("boundaries", F.col("run"))
+    posting = {"term": F.get("sorted_terms", start), "tf": F.col("end") - start, "opens": F.col("run") == 0}
+    if positions:
+        posting["positions"] = F.slice("places", start + 1, posting["tf"])
+    return runs.select("doc_id", "field", "length", *(value.alias(name) for name, value in posting.items()))
 
 
 def term_counts(cell_postings: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def term_counts(cell_postings: DataFrame) -> DataFrame:
     return cell_postings.groupBy("field", "term").agg(
         F.count("*").alias("df"),
         F.sum("tf").alias("occurrences"),
-        F.count_if(opens_cell()).alias("cells"),
+        F.count_if("opens").alias("cells"),
     )
 
 

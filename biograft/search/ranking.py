@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biograft.functions.text import null_if_blank
 from biograft.runtime.joins import balanced_join, measure
-from biograft.runtime.ordering import top_per_group
+from biograft.runtime.ordering import top_per_group, top_with_total
 from biograft.runtime.session import JOINED_PAIRS
 from biograft.search import bm25, postings
 from biograft.search.index import Index
@@ -26,13 +26,13 @@ def best_hits(scores: DataFrame, k: int = TOP_HITS, count: bool = False) -> Data
 
     A row of ``scores`` counts as one hit, unless it has a column ``hits``.
     """
-    rounded = scores.select("query_id", "doc_id", bm25.rounded(F.col("score")).alias("score"))
-    ranked = top_per_group(rounded, ["query_id"], [F.desc("score"), "doc_id"], k)
-    best = ranked.select("query_id", "rank", "doc_id", "score")
+    rounded = scores.withColumn("score", bm25.rounded(F.col("score")))
+    order, columns = [F.desc("score"), "doc_id"], ["query_id", "rank", "doc_id", "score"]
     if not count:
-        return best
-    total = F.sum("hits") if "hits" in scores.columns else F.count("score")
-    return best.join(scores.groupBy("query_id").agg(total.alias("total_hits")), "query_id")
+        return top_per_group(rounded, ["query_id"], order, k).select(*columns)
+    hits = F.col("hits") if "hits" in scores.columns else F.lit(1)
+    best = top_with_total(rounded, "query_id", order, k, hits, spread_by="doc_id")
+    return best.select(*columns, F.col("total").alias("total_hits"))
 
 
 def _best_by_terms(matches: Matches, k: int, count: bool = False) -> DataFrame:

@@ -7,14 +7,15 @@ and returns a few hits per query. A document's postings all lie in one shard, so
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.runtime.joins import balanced_join, measure
-from biograft.runtime.scratch import materialize
 from biograft.runtime.session import ROWS_PER_TASK, send_with_tasks, task_count
-from biograft.search import bm25, shard_scoring
+from biograft.search.bm25 import SCORE_DECIMALS, weight
 from biograft.search.matching import Matches
+from biograft.search.shard_scoring import best_in_shard
 
 # A query term costs a task about as much as this many postings.
 _POSTINGS_PER_TERM = 10
@@ -37,15 +38,17 @@ def best_per_shard(matches: Matches, k: int) -> DataFrame:
 
     first_task = F.col("block") * shards
     weighted = balanced_join(matches.postings, entries, ["field", "term"]).select(
-        (first_task + _one_of(shards, "doc_id")).alias("task"), "entry", "doc_id", bm25.weight().alias("weight")
+        (first_task + _one_of(shards, "doc_id")).alias("task"), "entry", "doc_id", weight().alias("weight")
     )
     for_each_shard = balanced_join(terms, entries, _ENTRY).select(
         F.explode(F.sequence(first_task, first_task + shards - 1)).alias("task"), "query_id", "entry", "boost"
     )
-    left, right = (side.repartitionById(blocks * shards, "task").groupBy("task") for side in (weighted, for_each_shard))
+    by_task = [side.repartitionById(blocks * shards, "task").groupBy("task") for side in (weighted, for_each_shard)]
 
-    send_with_tasks(shard_scoring.__name__)
-    best_in_shard, decimals = shard_scoring.best_in_shard, bm25.SCORE_DECIMALS
+    def score_task(postings: pa.Table, query_terms: pa.Table) -> pa.Table:
+        return best_in_shard(postings, query_terms, k, SCORE_DECIMALS)
+
+    send_with_tasks(best_in_shard.__module__)
     types = dict(weighted.dtypes + for_each_shard.dtypes)
     schema = f"query_id {types['query_id']}, doc_id {types['doc_id']}, score double, hits bigint"
-    return materialize(left.cogroup(right).applyInArrow(lambda a, b: best_in_shard(a, b, k, decimals), schema))
+    return by_task[0].cogroup(by_task[1]).applyInArrow(score_task, schema)

@@ -39,8 +39,8 @@ def _bucket(buckets: int) -> Column:
 
 def _write_postings(commit: Commit, documents: DataFrame) -> DataFrame:
     """Rebalancing splits the bucket of a very common term over several tasks and files."""
-    buckets = commit.notes["buckets"]
-    by_term = postings.postings(documents, ANALYZERS[commit.notes["analyzer"]]).hint("rebalance", buckets, "term")
+    buckets, analyze = commit.notes["buckets"], ANALYZERS[commit.notes["analyzer"]]
+    by_term = postings.postings(documents, analyze, positions=True).hint("rebalance", buckets, "term")
     in_order = by_term.withColumn("bucket", _bucket(buckets)).sortWithinPartitions("bucket", "term")
     return commit.write("postings", in_order, "bucket")
 
@@ -136,7 +136,7 @@ class StoredIndex:
         return _FIELDS.balance(self.snapshot)
 
     def vocabulary(self) -> DataFrame:
-        return self.terms().select("term").distinct()
+        return self.terms().select("field", "term")
 
     def lookup(self, wanted: Measured, positions: bool) -> Lookup:
         """Reads only the folders of the wanted terms, and if they are few, only their row groups."""

@@ -51,7 +51,7 @@ def field_overview(documents: DataFrame) -> DataFrame:
 
 def keywords(documents: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` terms of each cell with the highest frequency times rarity, with ``rank`` and ``score``."""
-    counted = materialize(postings.postings(documents).withColumn("positions", F.slice("positions", 1, 1)))
+    counted = materialize(postings.postings(documents).drop("length"))
     rarity = term_dictionary(counted).select("field", "term", "idf")
     scored = balanced_join(counted.select("doc_id", "field", "term", "tf"), rarity, ["field", "term"]).select(
         "doc_id", "field", "term", bm25.rounded(F.col("tf") * F.col("idf")).alias("score")

@@ -13,7 +13,6 @@ from biograft.runtime.ordering import greatest_per_key
 from biograft.search import postings
 from biograft.sources.keyed_table import REMOVED, KeyedTable, deciding_entries, newer_than
 from biograft.sources.ledger import Ledger
-from biograft.sources.store import COMMIT
 from biograft.sources.tables import EDIT_VERSION, PAGE_EDITS
 from biograft.streaming.feeds import FeedJob, unseen
 

@@ -76,6 +76,7 @@ class SearchSessions(FeedJob):
 
 def _since(rows: DataFrame, time: str, times: DataFrame) -> DataFrame:
     """The rows of the visitors in ``times``, from each one's earliest ``since`` on."""
-    earliest = measure(times.groupBy("visitor_id").agg(F.min("since").alias("since")))
-    recent = rows.where(F.col(time) >= earliest.rows.agg(F.min("since")).scalar())
+    per_visitor = times.groupBy("visitor_id").agg(F.min("since").alias("since"))
+    earliest = measure(per_visitor, of_all=F.min("since").cast("string"))
+    recent = rows.where(F.col(time) >= F.lit(earliest.totals["of_all"]).cast("timestamp_ntz"))
     return balanced_join(recent, earliest, "visitor_id").where(F.col(time) >= F.col("since")).drop("since")

@@ -72,10 +72,12 @@ def test_sample_cells_are_cut_where_another_segmenter_cuts_them(spark, tables):
 def test_a_cell_of_a_million_characters_is_indexed_whole_and_without_a_shuffle(spark):
     chance = random.Random(1)
     cell = " ".join(f"w{chance.randrange(40_000)}" for _ in range(150_000))
-    found = postings.postings(postings.as_documents(people_of(spark, {"description": cell}, {"name": " "}), "row_id"))
+    documents = postings.as_documents(people_of(spark, {"description": cell}, {"name": " "}), "row_id")
+    found = postings.postings(documents, positions=True).drop("opens")
     assert "Exchange" not in plan_of(found)
     expected = [(1, "description", 150_000, term, len(at), at) for term, at in positions_by_term(cell).items()]
     assert_rows(found, expected)
+    assert_rows(postings.postings(documents).drop("opens"), [posting[:-1] for posting in expected])
 
 
 def test_sample_files_give_the_postings_that_a_loop_finds(spark, tables):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biograft.runtime import files, scratch
 from biograft.runtime.joins import balanced_join, measure
-from biograft.runtime.ordering import rank_all, top_per_group
+from biograft.runtime.ordering import rank_all, top_per_group, top_with_total
 from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.helpers import NO_BROADCAST, assert_rows, plan_of, settings
 
@@ -71,6 +71,12 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
     assert "Partial" in plan_of(top_per_group(skewed(spark, 1000), ["key"], ["id"], 10))
 
 
+def test_a_total_covers_the_rows_that_are_not_at_the_top(spark):
+    rows = spark.range(1000).withColumn("big", F.col("id") > 0)
+    best = top_with_total(rows, "big", [F.desc("id")], 2, F.lit(2), spread_by="id")
+    assert_rows(best, [(0, False, 1, 2), (999, True, 1, 1998), (998, True, 2, 1998)])
+
+
 def test_ranks_run_on_across_chunks(spark):
     chance = random.Random(1)
     rows = [(chance.choice([1, 1, 1, 2, 3]), chance.randrange(5), number) for number in range(400)]

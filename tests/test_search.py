@@ -8,7 +8,7 @@ import re
 import pytest
 
 from biograft.functions import query_forms as forms
-from biograft.queries import searching
+from biograft.queries import searching, searching_sql
 from biograft.runtime.session import JOINED_PAIRS, ROWS_PER_TASK
 from biograft.search import ranking, scoring
 from biograft.search.clauses import clauses_of
@@ -284,3 +284,28 @@ def test_saved_proximity_phrases(spark, tables):
         if (spread := least_spread(terms(match[1]), cell)) <= int(match[2])
     ]
     assert_rows(searching.search_proximity(spark, tables.folder), expected)
+
+
+def test_a_mixed_batch_gives_each_form_what_its_own_sql_gives(spark, tables):
+    hits = searching.search_full_grammar(spark, tables.folder).select("query_id", "rank", "row_id", "score").collect()
+    for statement in (
+        searching_sql.BEST_PEOPLE,
+        searching_sql.BEST_FOR_SIGNED_WORDS,
+        searching_sql.BEST_FOR_FIELDED_WORDS,
+        searching_sql.BEST_FOR_PHRASES,
+        searching_sql.BEST_FOR_WILDCARDS,
+        searching_sql.BEST_FOR_PATTERNS,
+        searching_sql.BEST_FOR_RANGES,
+    ):
+        expected = sorted(row[:4] for row in tables.sql(statement))
+        answered = {row[0] for row in expected}
+        assert sorted(hit for hit in hits if hit.query_id in answered) == expected
+
+
+def test_word_boundaries_tell_names_with_an_apostrophe_apart(spark, tmp_path):
+    people = people_of(spark, {"name": "O'Brien"}, {"name": "O'Neill", "born": "3.14"}, {"aka": "東京都"}, {})
+    people.write.parquet(str(tmp_path / "people.parquet"))
+    texts = ["o'brien", "3", "3.1?", '"京都"', '"都京"', ""]
+    queries_of(spark, texts).write.parquet(str(tmp_path / "saved_searches.parquet"))
+    hits = searching.search_word_boundaries(spark, str(tmp_path))
+    assert_rows(hits.select("query_id", "row_id"), [(0, 1), (2, 2), (3, 3)])

@@ -15,7 +15,7 @@ from biograft.search.clauses import clauses_of
 from biograft.search.index import ScannedIndex
 from biograft.search.postings import as_documents
 from tests.brute_force import Collection, edit_distance, least_spread, terms, top_hits, within_two_edits
-from tests.helpers import NO_BROADCAST, assert_rows, evaluated, plan_of, queries_of, settings
+from tests.helpers import NO_BROADCAST, assert_rows, evaluated, people_of, plan_of, queries_of, settings
 
 WORDS = ["ant", "art", "arts", "bat", "cat", "cart", "dog", "1901", "1950"]
 FIELDS = ["x", "y", "z"]

@@ -1,13 +1,17 @@
 """The index command: build a stored index from tab-separated data, and keep it up to date."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biograft.functions.text import null_if_blank
 from biograft.runtime import files
+from biograft.runtime.scratch import materialize
 from biograft.search import postings
 from biograft.search.postings import DEFAULT_ANALYZER
+from biograft.search.ranking import NOT_AVAILABLE
 from biograft.search.stored_index import build_index, update_index
 from biograft.sources import tsv
 from biograft.sources.keyed_table import REMOVED, deciding_entries
@@ -50,10 +54,25 @@ def index_data(
 
 
 def index_people(people: DataFrame, index_path: str, analyzer: str = DEFAULT_ANALYZER) -> int:
-    """Index a curated table under its ``row_id``; return the number of documents."""
+    """Index a curated table under its ``row_id``, which must be unique; return the number of documents."""
     return build_index(postings.as_documents(people, "row_id"), index_path, analyzer)
 
 
+def index_enriched(
+    enriched: DataFrame, index_path: str, analyzer: str = DEFAULT_ANALYZER, notes: Mapping | None = None
+) -> int:
+    """Index the result of a merge, in which a ``row_id`` may repeat; return the number of documents.
+
+    Every row becomes a document of its own, with its ``row_id`` stored beside it. Documents are
+    numbered by ``row_id`` and shown description, which is then the order of hits with equal scores.
+    """
+    shown = F.coalesce(null_if_blank("description"), F.lit(NOT_AVAILABLE))
+    # The last sort key lets the many copies of one row fall into different ranges.
+    in_order = enriched.withColumn("doc_id", F.spark_partition_id()).orderBy("row_id", shown, "doc_id")
+    numbered = materialize(in_order.withColumn("doc_id", F.monotonically_increasing_id()))
+    return build_index(postings.as_documents(numbered, "doc_id", ["row_id"]), index_path, analyzer, notes)
+
+
 def apply_changes(changes: DataFrame, index_path: str) -> int:
     """Bring the index of a curated table up to date with a feed of changes; return how many rows changed."""
     deciding = deciding_entries(changes, ["row_id"], CHANGE_VERSION)

@@ -1,15 +1,10 @@
 """Merge, index and search in turn, each stage reading what the one before it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from biograft.functions.text import null_if_blank
+from biograft.plans.index_job import index_enriched
 from biograft.plans.merge_job import ENRICHED, merge_tables
 from biograft.plans.search_job import search_index
-from biograft.runtime.scratch import materialize
-from biograft.search.postings import as_documents
-from biograft.search.ranking import NOT_AVAILABLE
-from biograft.search.stored_index import build_index
 from biograft.sources.store import COMMIT, Store
 
 _SOURCE = "source_commit"
@@ -29,16 +24,9 @@ class Workflow:
         merge_tables(people, pages, self.enriched.path)
 
     def index(self) -> None:
-        """Index the stored enriched table.
-
-        The merge may repeat a ``row_id``, so rows are numbered anew, in the order in which equal
-        scores are to be listed.
-        """
+        """Index the stored enriched table."""
         source = self.enriched.finished("enriched table")
-        rows = source.read(ENRICHED).drop(COMMIT).withColumn("doc_id", F.monotonically_increasing_id())
-        in_order = rows.orderBy("row_id", F.coalesce(null_if_blank("description"), F.lit(NOT_AVAILABLE)), "doc_id")
-        numbered = materialize(in_order.withColumn("doc_id", F.monotonically_increasing_id()))
-        build_index(as_documents(numbered, "doc_id", ["row_id"]), self.indexed.path, notes={_SOURCE: source.number})
+        index_enriched(source.read(ENRICHED).drop(COMMIT), self.indexed.path, notes={_SOURCE: source.number})
 
     def search(self, queries: DataFrame, plain_only: bool = False) -> None:
         """Store the best hits of each query in the stored index."""

@@ -37,6 +37,7 @@ def written_rows(folder):
 
 def test_merge_index_and_search(command, tmp_path):
     curated, dump, output, index = (tmp_path / name for name in ("people.tsv", "dump.xml.bz2", "output", "index"))
+    # Made-up people and pages; the last record is cut short on purpose.
     curated.write_text("Height\tName\tOccupation\n1.80\tAnn O'Hara\tcook\n\tBo O'Neill\t \n")
     text = biography('Ann is a [[poet]] of "Ulm". More.', birth_date="1900-1-2", occupation="[[poet]]")
     write_dump(dump, [page_xml(1, "Ann O'Hara", text), page_xml(2, "Bo O'Neill (spy)", text), page_xml(3)[:50]])

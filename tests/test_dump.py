@@ -55,6 +55,7 @@ def fault(record):
 def test_damaged_records_and_files_cost_no_other_page(spark, tmp_path):
     write_dump(tmp_path / "a.xml", ODD_RECORDS)
     write_dump(tmp_path / "b.xml.bz2", ODD_RECORDS)
+    # Made-up files that cannot be read, on purpose.
     (tmp_path / "c.xml.bz2").write_bytes(b"not compressed at all")
     (tmp_path / "d.xml.gz").write_bytes(b"nor is this")
     (tmp_path / "e.xml").write_bytes(b"")

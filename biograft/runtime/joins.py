@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from biograft.runtime.scratch import materialize_with
+from biograft.runtime.scratch import materialize, materialize_with
 from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK
 
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -60,12 +60,14 @@ def quoted(column: str) -> str:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame | Measured, on: str | Sequence[str], how: str = "inner", rescan: bool = False
 ) -> DataFrame:
     """Join (``inner``, ``left``, ``semi`` or ``anti``) without leaving a hot key to one task.
 
     A small right side is broadcast, so ``left`` is not shuffled at all. Beyond the limit the keys
-    of both sides are counted first, and those with more output than one task should have are salted.
+    of both sides are counted first, and those with more output than one task should have are salted;
+    so are null keys. ``left`` is stored for this, so that it is computed once. Say ``rescan`` where it is
+    a plain scan, whose keys are cheaper to read again.
     """
     keys = [on] if isinstance(on, str) else list(on)
     right = right if isinstance(right, Measured) else measure(right)
@@ -74,9 +76,11 @@ def balanced_join(
         right = right.keys(*keys)
     if right.small:
         return left.join(right.side, keys, how)
+    left = left if rescan else materialize(left)
+    matchable = right.rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     if tests_membership:
-        return _salted_join(left, right.rows.distinct(), _hot_keys(left, right.rows.limit(0), keys), keys, how)
-    return _salted_join(left, right.rows, _hot_keys(left, right.rows, keys), keys, how)
+        return _salted_join(left, matchable.distinct(), _hot_keys(left, matchable.limit(0), keys), keys, how)
+    return _salted_join(left, matchable, _hot_keys(left, matchable, keys), keys, how)
 
 
 def _salted_join(left: DataFrame, right: DataFrame, hot: Measured, keys: list[str], how: str) -> DataFrame:
@@ -108,9 +112,11 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Measured:
 
 def _in_pieces(rows: DataFrame, hot: Measured, keys: list[str], own: str, other: str) -> DataFrame:
     """Each row in one piece of its ``own`` side, and once for each piece of the ``other``."""
+    renamed = {key: f"_hot_{key}" for key in keys}
     return (
         rows.withColumn(f"{own}_piece", _row_hash(rows))
-        .join(hot.side, keys, "left")
+        .join(hot.side.withColumnsRenamed(renamed), [F.equal_null(*pair) for pair in renamed.items()], "left")
+        .drop(*renamed.values())
         .withColumns({side: F.coalesce(side, F.lit(1)) for side in (own, other)})
         .withColumn(f"{own}_piece", F.pmod(f"{own}_piece", own))
         .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))

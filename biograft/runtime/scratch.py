@@ -4,12 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,9 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and cut their lineage with a reliable checkpoint, unless they come from one."""
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        _materialized.add(rows := rows.checkpoint())
+    return rows
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:

@@ -27,6 +27,7 @@ from biograft.runtime.scratch import materialize
 
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "punctuation", "exclamation", "symbol")
 
+_DIGIT = CHARACTER_CLASSES.index("digit")
 _CLASS_OF_CATEGORY = {"Ll": "lower", "Lu": "upper", "L": "uncased", "M": "uncased", "N": "digit", "P": "punctuation"}
 _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE = string.whitespace.encode()
@@ -53,7 +54,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.17
+    max_character_distance: float = 0.16
     max_word_distance: float = 0.3
     noise_allowance: float = 2.0
 
@@ -107,9 +108,11 @@ def fit_references(
         for batch in batches:
             terms, steps = defaultdict(Counter), defaultdict(Counter)
             for language, text in zip(batch["language"].to_pylist(), map(pa.StringScalar.as_py, batch["text"])):
-                if not rules.fails_base(len(split := text.encode().split()), _repeat_words(split)) and text:
+                split = text.encode().split()
+                if split and not rules.fails_base(len(split), _repeat_words(split)):
+                    by_class = _class_counts(text, classes)
+                    steps[language].update(enumerate((by_class * _STEPS // by_class.sum()).tolist()))
                     terms[language].update(_terms(text))
-                    steps[language].update(enumerate((_class_counts(text, classes) * _STEPS // len(text)).tolist()))
             for language, counts in terms.items():
                 none = pa.nulls(len(counts))
                 yield record_batch([[language] * len(counts), list(counts), none, none, list(counts.values())], schema)
@@ -230,8 +233,11 @@ def _repeat_words(words: list[bytes]) -> int:
 
 
 def _class_counts(text: str, classes: np.ndarray) -> np.ndarray:
-    code_points = np.frombuffer(text.encode("utf-32-le"), np.int32)
-    return np.bincount(classes.take(code_points), minlength=len(CHARACTER_CLASSES))
+    """A run of digits counts once, so that a few long numbers or keys do not outweigh the prose around them."""
+    found = classes.take(np.frombuffer(text.encode("utf-32-le"), np.int32))
+    counts, is_digit = np.bincount(found, minlength=len(CHARACTER_CLASSES)), found == _DIGIT
+    counts[_DIGIT] -= np.count_nonzero(is_digit[1:] & is_digit[:-1])
+    return counts
 
 
 @cache

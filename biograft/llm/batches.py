@@ -1,6 +1,6 @@
 """Running Python over Arrow batches of texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_ROW_BYTES = 256
+
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of texts, or of lists, that each hold about ``size`` bytes or items. No value is cut."""
@@ -59,5 +61,18 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(map(_typed, columns, schema)), schema=schema)
 
 
+def in_batches(rows: Iterable[tuple], schema: pa.Schema, bulk: str) -> Iterator[pa.RecordBatch]:
+    """Rows gathered into batches that hold about ``SLICE_BYTES`` in their column ``bulk``."""
+    gathered, size, place = [], 0, schema.get_field_index(bulk)
+    for row in rows:
+        gathered.append(row)
+        size += len(row[place]) + _ROW_BYTES
+        if size >= SLICE_BYTES:
+            yield record_batch(list(zip(*gathered)), schema)
+            gathered, size = [], 0
+    if gathered:
+        yield record_batch(list(zip(*gathered)), schema)
+
+
 def _typed(values: Sequence, field: pa.Field) -> pa.Array:
     return values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biograft.llm import bpe, packing, quality, simhash, substring_dedup, token_counts
+from biograft.llm import bpe, chat, embedding_dedup, licenses, packing, quality, simhash, substring_dedup, token_counts
 from biograft.llm.documents import WORD
+from biograft.llm.license_rules import PHRASE_PRIORITY
 from biograft.llm.tokenizer import tokenizer_file
 from biograft.sources.tables import read_table
 
@@ -24,6 +25,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, data_dir)).withColumn("fingerprint", digits)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, its class, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.pack(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), SEPARATOR_ID)
@@ -43,6 +49,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has one of the bare license phrases, and the labels of these and of all detections."""
+    scanned = licenses.scan_licenses(_documents(spark, data_dir))
+    phrases = scanned.withColumn("base", F.filter("matches", lambda match: match.priority == PHRASE_PRIORITY))
+    return phrases.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").cast("long").alias("first_word"),
+        F.array_max("base.first_word").cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("base.label", "labels")), ",").alias("labels"),
+        "score",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, its divergence from its language, and whether it is kept."""
     return quality.judge(_documents(spark, data_dir).select("doc_id", "text", "lang")).select(
@@ -59,6 +81,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other one continues, in ChatML, with the spans that the assistant wrote."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counted = token_counts.count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))

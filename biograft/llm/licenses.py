@@ -62,7 +62,8 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
 
 def _pattern(rule: Rule) -> str:
     """The signature as a pattern over numbered words."""
-    return f"{_NUMBER}(?:{rule.signature.lower().replace('_', '[^<]++').replace(' ', _NUMBER)})(?![^<])"
+    lowered = rule.signature.encode().lower().decode()
+    return f"{_NUMBER}(?:{lowered.replace('_', '[^<]++').replace(' ', _NUMBER)})(?![^<])"
 
 
 def _sortable_matches(numbered: Column, rule: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, SparkSession
@@ -63,6 +64,31 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer created {path} first")
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The length of a file and the time of its last modification."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+class OwnFiles:
+    """The files and folders that this process made below one root. They are the only ones that the library removes."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def add(self, path: str) -> None:
+        """Note a path that this process has just created, or has given a name that nobody else can have used."""
+        self._made.add(path)
+
+    def keep_only(self, spark: SparkSession, needed: set[str]) -> None:
+        """Remove what is not ``needed``."""
+        for path in self._made - needed:
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+        self._made &= needed
+
+
 def input_root(spark: SparkSession, path: str) -> str:
     """The folder against which input files are named: ``path``, or its parent if it is a file."""
     system, location = _locate(spark, path)

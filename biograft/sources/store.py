@@ -2,12 +2,16 @@
 
 Each commit writes into folders of its own and then publishes a small manifest that lists all
 current folders. Readers follow the newest manifest, so they never see half-written output and a
-failed job leaves the earlier state readable. Nothing is overwritten or deleted. A store takes
-one writer at a time; a second one fails when it publishes.
+failed job leaves the earlier state readable. A store takes one writer at a time; a second one
+fails when it publishes.
+
+A process removes what it wrote itself once that is superseded: at once when the tables are replaced,
+and otherwise one commit later. What earlier runs left behind is only listed, by ``unused_folders``.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +23,8 @@ from biograft.runtime.session import COMPACT_AFTER
 
 COMMIT = "commit_no"
 
+_written: defaultdict[str, files.OwnFiles] = defaultdict(files.OwnFiles)
+
 
 class Store:
     """A folder of named tables, and ``notes`` (JSON values) that are committed along with them."""
@@ -28,10 +34,26 @@ class Store:
         self.path = path.rstrip("/")
 
     def _manifest(self) -> dict:
-        names = [name for name in files.child_names(self.spark, f"{self.path}/_manifests") if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "notes": {}, "tables": {}}
-        return json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{names[-1]}"))
+        newest = next(self._manifests_below(f"{self.path}/_manifests"), None)
+        return json.loads(files.read_text(self.spark, newest)) if newest else {"number": 0, "notes": {}, "tables": {}}
+
+    def _manifests_below(self, folder: str) -> Iterator[str]:
+        """Newest first."""
+        for name in reversed(files.child_names(self.spark, folder)):
+            if name.isdigit():
+                yield from self._manifests_below(f"{folder}/{name}")
+            elif name.endswith(".json"):
+                yield f"{folder}/{name}"
+
+    def _manifest_path(self, number: int) -> str:
+        """Manifests lie in nested folders of a hundred, so finding the newest takes a few short listings."""
+        digits = f"{number:010d}"
+        return f"{self.path}/_manifests/{digits[:4]}/{digits[4:6]}/{digits[6:8]}/{digits}.json"
+
+    def _paths_of(self, manifest: dict) -> set[str]:
+        tables = manifest["tables"].items()
+        folders = (f"{self.path}/{table}/{folder}" for table, entry in tables for folder in entry["folders"])
+        return {self._manifest_path(manifest["number"]), *folders}
 
     def snapshot(self) -> "Snapshot":
         """The state that the newest commit left; empty before the first."""
@@ -53,7 +75,7 @@ class Store:
         return self.finished(f"table '{table}'").read(table).drop(COMMIT)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced states and failed attempts, which can go once no earlier reader is running."""
+        """The folders of superseded states and failed attempts, which can go once no earlier reader is running."""
         manifest, unused = self._manifest(), []
         for table, entry in manifest["tables"].items():
             base = f"{self.path}/{table}"
@@ -67,15 +89,20 @@ class Store:
     def commit(self, replace: bool = False) -> Iterator["Commit"]:
         """Append to the tables, or with ``replace`` start them anew; published if the block succeeds."""
         manifest = self._manifest()
+        still_read = set() if replace else self._paths_of(manifest)
         manifest["number"] += 1
         if replace:
             manifest.update(notes={}, tables={})
         yield Commit(self, manifest)
-        files.publish_text(self.spark, f"{self.path}/_manifests/{manifest['number']:010d}.json", json.dumps(manifest))
+        if self._manifest()["number"] >= manifest["number"]:
+            raise FileExistsError(f"Another writer committed to {self.path} first")
+        files.publish_text(self.spark, published := self._manifest_path(manifest["number"]), json.dumps(manifest))
+        _written[self.path].add(published)
+        _written[self.path].keep_only(self.spark, still_read | self._paths_of(manifest))
 
 
 class Snapshot:
-    """One state of a store. It stays readable, and the same, while later commits are made."""
+    """One state of a store. It stays the same, and stays readable at least through the next commit that appends."""
 
     def __init__(self, store: Store, manifest: dict):
         self.number: int = manifest["number"]
@@ -106,13 +133,15 @@ class Commit(Snapshot):
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Add ``rows`` to a table, and return them as they lie on disk."""
         folder = f"{COMMIT}={self.number}/attempt_id=x{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self._store.path}/{table}/{folder}", partitionBy=list(partition_by))
+        path = f"{self._store.path}/{table}/{folder}"
+        _written[self._store.path].add(path)
+        rows.write.parquet(path, partitionBy=list(partition_by))
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
         entry["folders"].append(folder)
         return self._scan(table, [folder]).drop(COMMIT)
 
     def clear(self, table: str) -> None:
-        """Drop a table from this state. Its files stay for readers of earlier states."""
+        """Drop a table from this state."""
         self._tables.pop(table, None)
 
     def append(self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Stored tables change all at once or not at all, and take their feeds in any order."""
 
+import json
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from biograft.plans import upkeep
+from biograft.runtime import files
 from biograft.runtime.session import COMPACT_AFTER
 from biograft.sources.ledger import Ledger
 from biograft.sources.store import Store
@@ -25,13 +28,35 @@ def test_a_snapshot_stays_as_it_was(spark, tmp_path):
     with failing_after_write("numbers"), store.commit(replace=True) as commit:
         commit.write("numbers", spark.range(9))
     assert_rows(store.read("numbers"), [(0,), (1,)])
-    with store.commit(replace=True) as commit:
+    with store.commit() as commit:
+        commit.clear("numbers")
         commit.write("numbers", spark.range(5, 6))
     assert_rows(store.read("numbers"), [(5,)])
     assert first.read("numbers").count() == 2
-    unused = [Path(folder) for folder in store.unused_folders()]
-    assert [folder.parent.name for folder in unused] == ["commit_no=1", "commit_no=2"]
-    assert not any(folder.name in file for folder in unused for file in store.read("numbers").inputFiles())
+
+
+def test_a_run_removes_what_it_superseded_itself_and_only_lists_the_rest(spark, tmp_path):
+    with Store(spark, str(tmp_path / "earlier")).commit() as commit:
+        commit.write("numbers", spark.range(1))
+    shutil.copytree(tmp_path / "earlier", tmp_path / "store")
+    store = Store(spark, str(tmp_path / "store"))
+    for number in (1, 2):
+        with store.commit(replace=True) as commit:
+            commit.write("numbers", spark.range(number, number + 1))
+    assert_rows(spark.read.parquet(f"{store.path}/numbers").select("id"), [(0,), (2,)])
+    assert [Path(folder).parent.name for folder in store.unused_folders()] == ["commit_no=1"]
+    assert sorted(int(manifest.stem) for manifest in Path(store.path).rglob("*.json")) == [1, 3]
+
+
+def test_the_newest_of_many_manifests_is_found_in_short_listings(spark, tmp_path, monkeypatch):
+    store, listed, child_names = Store(spark, str(tmp_path)), [], files.child_names
+    for number in range(1, 10_100):
+        manifest = Path(store._manifest_path(number))
+        manifest.parent.mkdir(parents=True, exist_ok=True)
+        manifest.write_text(json.dumps({"number": number, "notes": {}, "tables": {}}))
+    Path(store._manifest_path(10_100)).parent.mkdir()
+    monkeypatch.setattr(files, "child_names", lambda *at: listed.extend(names := child_names(*at)) or names)
+    assert store.snapshot().number == 10_099 and len(listed) < 200
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):

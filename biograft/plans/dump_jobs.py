@@ -2,19 +2,26 @@
 
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.functions.markup import INFOBOX_MARKERS
 from biograft.operators.profiles import PROFILE_FIELDS, extract_profiles
 from biograft.runtime import files
+from biograft.runtime.joins import balanced_join
+from biograft.runtime.ordering import greatest_per_key
 from biograft.sources import dump
-from biograft.sources.store import Store
+from biograft.sources.dump_records import survey_files
+from biograft.sources.store import COMMIT, Snapshot, Store
 
 FILES_PER_BATCH = 256
 
 _PROFILES = "profiles"
-_FINISHED = "finished_files"
+_READINGS = "readings"
+_READING = pa.schema(
+    {"file_name": pa.string(), "length": pa.int64(), "modified": pa.int64(), "complete": pa.bool_(), "batch": pa.int32()}
+)
 
 
 def extract_dump(
@@ -28,19 +35,36 @@ def extract_dump(
 
     A batch's profiles and the names of its files are committed together, so a job that is
     stopped, whether by a failure or after ``stop_after`` batches, goes on where it left off.
+    A file is finished once it was read to the end of its root element, and while its length and time
+    of modification stay the same. Any other is read again, after the new files, and its rows are replaced.
     """
     files.require(spark, dump_path, "page dump")
-    store = Store(spark, table_path)
-    finished = {row.file_name for row in store.read(_FINISHED).collect()} if store.exists() else set()
-    pending = [name for name in files.input_names(spark, dump_path) if name not in finished]
+    store, root = Store(spark, table_path), files.input_root(spark, dump_path)
+    stamps = {name: files.stamp(spark, f"{root}/{name}") for name in files.input_names(spark, dump_path)}
+    readings = _last_readings(store.snapshot()).collect() if store.exists() else []
+    seen = {row.file_name: (row.length, row.modified) if row.complete else None for row in readings}
+    pending = sorted((name for name in stamps if seen.get(name) != stamps[name]), key=seen.__contains__)
     batches = list(batched(pending, files_per_batch)) if pending or store.exists() else [()]
     for batch in batches[:stop_after]:
-        profiles = extract_profiles(dump.read_dump(spark, dump_path, batch, mentioning=INFOBOX_MARKERS))
-        names = F.explode(F.lit(list(batch)).cast("array<string>")).alias("file_name")
+        surveyed = survey_files(spark, dump_path, batch)
+        complete = {file.file_name for file in surveyed if file.complete}
+        profiles = extract_profiles(dump.read_dump(spark, dump_path, surveyed, mentioning=INFOBOX_MARKERS))
         with store.commit() as commit:
             commit.write(_PROFILES, profiles.select("file_name", "page_id", "name", *PROFILE_FIELDS))
-            commit.append(_FINISHED, spark.range(0, 1, numPartitions=1).select(names))
-    return store.read(_PROFILES)
+            read = [dict(zip(_READING.names, (name, *stamps[name], name in complete, commit.number))) for name in batch]
+            commit.append(_READINGS, spark.createDataFrame(pa.Table.from_pylist(read, _READING)).coalesce(1))
+    return extracted_profiles(spark, table_path)
+
+
+def extracted_profiles(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that ``extract_dump`` keeps: the profiles from the last reading of each file."""
+    snapshot = Store(spark, table_path).finished("profile table")
+    current = _last_readings(snapshot).select("file_name", F.col("batch").alias(COMMIT))
+    return balanced_join(snapshot.read(_PROFILES), current, ["file_name", COMMIT], "semi", rescan=True).drop(COMMIT)
+
+
+def _last_readings(snapshot: Snapshot) -> DataFrame:
+    return greatest_per_key(snapshot.read(_READINGS), ["file_name"], ["batch"])
 
 
 def quarantine(records: DataFrame, path: str) -> DataFrame:

@@ -1,34 +1,32 @@
-"""XML page dumps, read in parallel splits and parsed record by record.
-
-Spark's XML source reads each file in one task. Here the text source cuts files at ``</page>``
-instead, which also splits bzip2 files, and ``from_xml`` parses each record on its own, so that a
-damaged record costs no neighbour. This relies on markup inside values being escaped as entities.
-"""
+"""XML page dumps as typed rows. Each record is parsed on its own, so a damaged one costs no neighbour."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.functions.text import null_if_blank
-from biograft.runtime import files
 from biograft.runtime.scratch import evaluate_once
+from biograft.sources.dump_records import read_records
 
 _PAGE = """
     id string, title string, ns string, redirect struct<_title string>,
     revision array<struct<id string, timestamp string, contributor struct<username string, ip string>, text string>>,
     _damaged string
 """
-_PAGE_START = r"<page[\s/>]"
-_PAGE_END = "</page>"
 _TIMESTAMP = r"\A\s*(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\s*\z"
 _ELEMENT_NAME = r"\A\s*+<([\p{L}_:][^\s/<>&]*+)"
+_UNPARSED_SECTION = r"!\[CDATA\[.*?(?:\]\]>|\z)|!--.*?(?:-->|\z)"
+_BEFORE_ATTRIBUTE = r"""redirect(?:\s++[a-z]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s++"""
+_FOREIGN_NAME = rf"(?:{_BEFORE_ATTRIBUTE}|/?)(?:[\w.-]++:|[a-z]*+(?=[A-Z]))(\w)"
 
 
 def _parsed(record: Column) -> Column:
-    return F.from_xml(record, _PAGE, {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_damaged"})
+    """``from_xml`` would take ``Title`` or ``dc:title`` for ``title``, so a letter of such names is doubled first."""
+    exact = F.regexp_replace(record, f"(?s)<(?:{_UNPARSED_SECTION}|{_FOREIGN_NAME})", "$0$1")
+    return F.from_xml(exact, _PAGE, {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_damaged"})
 
 
 def _is_sound() -> Column:
@@ -58,24 +56,15 @@ def _may_mention(phrases: Sequence[str]) -> Column:
 
 
 def read_dump(
-    spark: SparkSession, path: str, file_names: Sequence[str] | None = None, mentioning: Sequence[str] = ()
+    spark: SparkSession, path: str, surveyed: Sequence[Row] | None = None, mentioning: Sequence[str] = ()
 ) -> DataFrame:
-    """The pages in the plain or compressed XML files at or below ``path``, or in ``file_names`` only.
+    """The pages in the plain or compressed XML files at or below ``path``, or in the ``surveyed`` ones only.
 
-    Damaged records and unreadable files are skipped; a missing path raises ``FileNotFoundError``.
-    A caller who wants only pages ``mentioning`` one of some phrases spares most others the parser.
+    Unreadable files are skipped, and so are damaged records, which ``diagnose_records`` finds among
+    ``read_records``. A missing path raises ``FileNotFoundError``. A caller who wants only pages
+    ``mentioning`` one of some phrases spares most others the parser.
     """
-    files.require(spark, path, "page dump")
-    root = files.input_root(spark, path)
-    paths = [path] if file_names is None else [f"{root}/{name}" for name in file_names]
-    stretches = spark.read.option("ignoreCorruptFiles", True).text(
-        [files.escape_glob(each) for each in paths], lineSep=_PAGE_END, recursiveFileLookup=True
-    )
-    # A record that was cut short has no end tag, and shares its stretch with the next one.
-    pieces = F.split(F.concat("value", F.lit(_PAGE_END)), f"(?={_PAGE_START})")
-    records = stretches.select(
-        files.input_name_column(spark, path).alias("file_name"), F.explode(pieces).alias("record")
-    ).where(F.substring("record", 1, len("<page>")).rlike(_PAGE_START))
+    records = read_records(spark, path, surveyed)
     if mentioning:
         records = records.where(_may_mention(mentioning))
     return _page_columns(evaluate_once(records, page=_parsed(F.col("record"))).where(_is_sound()))

@@ -1,13 +1,15 @@
 """Reading XML dumps: in splits, past damaged records, and across restarts."""
 
+import os
 import random
 import re
 
 import pytest
 
 from biograft.plans import dump_jobs
-from biograft.queries import storage
+from biograft.queries import extraction, storage
 from biograft.sources import dump
+from biograft.sources.dump_records import read_records, survey_files
 from biograft.sources.store import Store
 from biograft.sources.tables import read_table
 from tests.brute_force import xml_element, xml_page
@@ -31,10 +33,25 @@ ODD_RECORDS = [
     page_xml(11)[:-3],
     "<page/>",
     page_xml(12).replace("</page>", "</page >"),
+    page_xml(14).replace("<ns>", '<Title>Other</Title><redirect Title="B"/><iD>5</iD><ns>'),
+    page_xml(15).replace("<ns>", '<dc:title xmlns:dc="urn:test">Other</dc:title><ns>'),
     page_xml(3),
     page_xml(13)[:60],
 ]
 
+# Made-up records in which page tags do not open and close records.
+TANGLED_RECORDS = [
+    page_xml(20, text="<![CDATA[a <page> b]]>"),
+    page_xml(21, text=f"<![CDATA[</page>\n{page_xml(22)}\n<Title>]]>"),
+    page_xml(23).replace("<ns>", "<!-- <page> --><ns>"),
+    page_xml(24).replace("<ns>", "<?note </page> ?><ns>"),
+    page_xml(25).replace("<ns>", "<extra><page>3</page></extra><ns>"),
+    page_xml(26).replace("</page>", "<page/></page>"),
+    page_xml(27).replace("</page>", "<page>3</page></page>"),
+    f"<logitem>{page_xml(28)}</logitem>",
+    f"<logitem>{page_xml(29)}\n{page_xml(30)}\n{page_xml(31)}</logitem>",
+]
+
 
 def pages_in(file_name, records):
     return [page for record in records if (page := xml_page(file_name, record))]
@@ -75,6 +92,27 @@ def test_one_large_file_is_read_in_splits(spark, tmp_path, name):
         assert_rows(pages, pages_in(name, records))
 
 
+def test_page_tags_within_a_record_do_not_cut_it(spark, tmp_path):
+    layouts = {"mixed.xml.bz2": [*ODD_RECORDS, *TANGLED_RECORDS] * 2, "plain.xml": ODD_RECORDS[:10]}
+    for number, record in enumerate(TANGLED_RECORDS):
+        layouts |= {f"alone{number}.xml": [record], f"between{number}.xml": [page_xml(1), record, page_xml(2)]}
+    layouts["unclosed.xml"] = [page_xml(1, text="<![CDATA[")[:-30], page_xml(2), "<page><!-- cut", page_xml(3)]
+    for name, records in layouts.items():
+        write_dump(tmp_path / name, records)
+    expected = [page for name, records in layouts.items() for page in pages_in(name, records)]
+    assert_rows(dump.read_dump(spark, str(tmp_path)), expected)
+    assert [file.file_name for file in survey_files(spark, str(tmp_path)) if not file.tangled] == ["plain.xml"]
+
+
+def test_a_tangled_file_is_still_read_in_splits_and_its_losses_are_reported(spark, tmp_path):
+    records = random.Random(2).choices([*TANGLED_RECORDS, page_xml(1), page_xml(2)[:-30]], k=2000)
+    write_dump(tmp_path / "a.xml", records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_011}):
+        assert_rows(dump.read_dump(spark, str(tmp_path)), pages_in("a.xml", records))
+    lost = dump.diagnose_records(read_records(spark, str(tmp_path))).where("reason = 'malformed'")
+    assert lost.count() == records.count(page_xml(2)[:-30])
+
+
 def test_a_phrase_is_found_however_a_record_writes_it(spark, tmp_path):
     texts = ["{{Infobox", "&#123;{Infobox", "{{Info<!-- -->box", "{<![CDATA[{]]>Infobox", "nothing"]
     write_dump(tmp_path / "a.xml", [page_xml(number, text=text) for number, text in enumerate(texts)])
@@ -88,7 +126,8 @@ def test_a_missing_dump_fails(spark, tmp_path):
 
 
 def test_each_record_is_stored_in_exactly_one_place(spark, tmp_path):
-    texts = [*ODD_RECORDS, page_xml(1) + "junk", page_xml(1) * 2, "<a/><a></a>", "<a></a><a></a>", "<a />", "", "text"]
+    texts = [*ODD_RECORDS, *TANGLED_RECORDS, page_xml(1) + "junk", page_xml(1) * 2]
+    texts += ["<a/><a></a>", "<a></a><a></a>", "<a />", "", "text"]
     records = spark.createDataFrame([(number, "f", text) for number, text in enumerate(texts)], RECORDS)
     faulty = dump_jobs.quarantine(records, str(tmp_path))
     assert_rows(faulty.select("record", "reason"), [(text, fault(text)) for text in texts if fault(text)])
@@ -117,7 +156,40 @@ def test_extraction_resumes_without_losing_or_redoing_a_file(spark, tmp_path):
         dump_jobs.extract_dump(spark, str(folder), table)
     assert Store(spark, table).read("profiles").count() == 2
 
-    write_dump(folder / "part [0].xml", [page_xml(99, text=biography())])
+    # A change that leaves length and time as they were shows whether the finished file is read again.
+    finished = folder / "part [0].xml"
+    before = finished.stat()
+    write_dump(finished, [page_xml(9, text=biography())] * 2)
+    os.utime(finished, ns=(before.st_atime_ns, before.st_mtime_ns))
     expected = [(f"part [{number}].xml", number) for number in range(3)] * 2
     for _ in range(2):
         assert_rows(dump_jobs.extract_dump(spark, str(folder), table).select("file_name", "page_id"), expected)
+
+
+@pytest.mark.parametrize("name", ["b.xml", "b.xml.bz2"])
+def test_a_half_copied_file_is_read_again_once_it_is_whole(spark, tmp_path, name):
+    folder, table = tmp_path / "dump", str(tmp_path / "table")
+    folder.mkdir()
+    write_dump(folder / "a.xml", [page_xml(0, text=biography())])
+    write_dump(folder / name, [page_xml(number, text=biography()) for number in range(1, 5)])
+    whole = (folder / name).read_bytes()
+    (folder / name).write_bytes(whole[: len(whole) // 2])
+    assert dump_jobs.extract_dump(spark, str(folder), table).count() < 5
+    (folder / name).write_bytes(whole)
+    for _ in range(2):
+        assert_rows(dump_jobs.extract_dump(spark, str(folder), table).select("page_id"), zip(range(5)))
+    assert Store(spark, table).snapshot().number == 2
+
+
+def test_a_later_dump_shows_what_changed(spark, tmp_path):
+    cook, poet = biography(occupation="cook"), biography(occupation="poet")
+    earlier = [(1, title, "0", {"id": 1, "text": {"_value": cook}}) for title in ("Changed", "Lost", "Same", "Absent")]
+    layout = "page_id bigint, title string, ns string, revision struct<id bigint, text struct<_value string>>"
+    spark.createDataFrame(earlier, layout).write.parquet(str(tmp_path / "dump_pages.parquet"))
+    later = {"Changed": poet, "Lost": "blanked", "Same": cook, "New": poet}
+    records = [(number, "f", page_xml(number, *page)) for number, page in enumerate(later.items())]
+    spark.createDataFrame(records, RECORDS).write.parquet(str(tmp_path / "dump_xml.parquet"))
+    changes = extraction.dump_profile_diff(spark, str(tmp_path))
+    expected = [("Changed", "cook", "poet", "changed"), ("Lost", "cook", None, "lost"), ("New", None, "poet", "gained")]
+    assert_rows(changes.where("field = 'occupation'").drop("field"), expected)
+    assert changes.count() == 9

@@ -17,6 +17,7 @@ from biograft.queries import catalog
 from biograft.runtime.session import session_builder
 from biograft.search.postings import ANALYZERS
 from biograft.search.ranking import TOP_HITS
+from biograft.sources.store import Store
 from biograft.streaming.feeds import read_feed
 
 
@@ -25,12 +26,15 @@ def _session() -> SparkSession:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    for name, value in merge_files(_session(), options.curated, options.dump, options.output).items():
+    report = merge_files(_session(), options.curated, options.dump, options.output, options.allow_case_clashes)
+    for name, value in report.items():
         print(f"{name}: {value}")
 
 
 def _index(options: argparse.Namespace) -> None:
     print(f"documents: {index_data(_session(), options.data, options.index, options.layout, options.analyzer)}")
+    for folder in Store(_session(), options.index).unused_folders():
+        print(f"no longer used: {folder}")
 
 
 def _search(options: argparse.Namespace) -> None:
@@ -71,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("curated", help="tab-separated file or folder with a Name column")
     merge.add_argument("dump", help="XML file or folder, plain or compressed")
     merge.add_argument("output", help="folder for the enriched tab-separated files")
+    merge.add_argument("--allow-case-clashes", action="store_true", help="accept headers like 'born' beside 'Born'")
     merge.set_defaults(command=_merge)
 
     index = commands.add_parser("index", help="build a search index from tab-separated data")

@@ -21,7 +21,18 @@ log = logging.getLogger(__name__)
 
 
 def _from_files(spark: SparkSession, path: str) -> DataFrame:
-    return postings.documents_from_lines(tsv.read_lines(spark, path))
+    if tsv.is_own_output(spark, path):
+        return _from_multiline_files(spark, path)
+    lines = tsv.read_lines(spark, path)
+    [broken] = lines.where(tsv.ends_inside_quotes(F.col("line"))).agg(F.min(F.struct("file_name", "line_no"))).first()
+    if not broken:
+        return postings.documents_from_lines(lines)
+    if tsv.headers(lines).select("header").distinct().count() > 1:
+        raise ValueError(
+            f"A quoted cell runs past line {broken.line_no} of {broken.file_name}; "
+            "files with line breaks in cells must all have the same header"
+        )
+    return _from_multiline_files(spark, path)
 
 
 def _from_multiline_files(spark: SparkSession, path: str) -> DataFrame:
@@ -43,8 +54,8 @@ def index_data(
 ) -> int:
     """Index every column as a field of its own, replacing any earlier index; return the number of documents.
 
-    The ``layout`` is ``tsv`` for files with a row per line and any headers, ``multiline-tsv`` for
-    files with one common header whose cells may hold line breaks, or ``line-table`` for raw
+    The ``layout`` is ``tsv`` for files with any headers, or with one common header if quoted cells hold
+    line breaks; ``multiline-tsv``, which spares the search for such cells; or ``line-table`` for raw
     lines kept in Parquet (``line_id``, ``file_name``, ``line_no``, ``line``).
     """
     files.require(spark, data_path, "data to index")

@@ -17,24 +17,30 @@ log = logging.getLogger(__name__)
 ENRICHED = "people"
 
 
-def merge_files(spark: SparkSession, curated_path: str, dump_path: str, output_path: str) -> dict:
+def merge_files(
+    spark: SparkSession, curated_path: str, dump_path: str, output_path: str, allow_case_clashes: bool = False
+) -> dict:
     """Enrich tab-separated lists from an XML dump into a folder of tab-separated files; return the run report.
 
     The output has every column of the lists, under its own header name, and the enriched columns
-    that they lack. The dump is read once. Nothing is written if an input is missing.
+    that they lack. Nothing is written if an input is missing. A header like ``occupation`` would
+    stand beside the enriched ``Occupation`` and hide it from an index, so it is refused too; with
+    ``allow_case_clashes`` it is only reported.
     """
     files.require(spark, curated_path, "curated table")
     files.require(spark, dump_path, "page dump")
-    lines = curated.read_curated_lines(spark, curated_path)
-    header = curated.combined_header(lines)
-    if not header and not lines.isEmpty():
+    lists = curated.read_curated(spark, curated_path)
+    if lists.refused and not lists.header:
         raise ValueError(f"No file at {curated_path} has a {curated.NAME_HEADER} column")
-    columns = curated.column_names([*header, curated.NAME_HEADER, *curated.ENRICHED_HEADERS])
-    people = materialize(curated.people_from_lines(lines, columns).drop("file_name"))
+    if lists.case_clashes and not allow_case_clashes:
+        raise ValueError(f"The headers {lists.case_clashes} differ only in case from columns of the merge")
+    columns = curated.column_names([*lists.header, curated.NAME_HEADER, *curated.ENRICHED_HEADERS])
+    people = lists.people(columns).drop("file_name")
     pages = dump.read_dump(spark, dump_path, mentioning=INFOBOX_MARKERS)
     profiles = materialize(extract_profiles(pages, people).select("name", *PROFILE_FIELDS))
     tsv.write_tsv(merge.enrich(people, profiles).select(*columns.values()).toDF(*columns), output_path)
     report = merge.report(people, profiles).first().asDict()
+    report |= {"refused_files": len(lists.refused), "case_clashes": lists.case_clashes}
     log.info("Merged %s and %s into %s: %s", curated_path, dump_path, output_path, report)
     return report
 

@@ -1,6 +1,7 @@
 """Merge, index and search in turn, each stage reading what the one before it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biograft.plans.index_job import index_enriched
 from biograft.plans.merge_job import ENRICHED, merge_tables
@@ -8,6 +9,7 @@ from biograft.plans.search_job import search_index
 from biograft.sources.store import COMMIT, Store
 
 _SOURCE = "source_commit"
+_QUESTION = "question"
 _HITS = "hits"
 
 
@@ -34,18 +36,25 @@ class Workflow:
         hits = search_index(queries, self.indexed.path, plain_only=plain_only)
         with self.results.commit(replace=True) as commit:
             commit.write(_HITS, hits.select("query_id", "rank", "row_id", "score", "name", "description", "total_hits"))
-            commit.notes[_SOURCE] = source.number
+            commit.notes.update({_SOURCE: source.number, _QUESTION: _fingerprint(queries, plain_only)})
 
     def run(self, people: DataFrame, pages: DataFrame, queries: DataFrame, plain_only: bool = False) -> DataFrame:
-        """Run the stages that are unfinished or older than their input, and return the stored hits."""
+        """Run the stages that are unfinished, older than their input or asked other queries; return the hits."""
         if not self.enriched.exists():
             self.merge(people, pages)
         if not _is_built_from(self.indexed, self.enriched):
             self.index()
-        if not _is_built_from(self.results, self.indexed):
+        answered = self.results.snapshot().notes.get(_QUESTION)
+        if not _is_built_from(self.results, self.indexed) or answered != _fingerprint(queries, plain_only):
             self.search(queries, plain_only)
         return self.results.read(_HITS)
 
 
 def _is_built_from(output: Store, source: Store) -> bool:
     return output.snapshot().notes.get(_SOURCE) == source.snapshot().number
+
+
+def _fingerprint(queries: DataFrame, plain_only: bool) -> str:
+    """The same for the same queries in any order."""
+    [total] = queries.agg(F.sum(F.xxhash64("query_id", "query_text").cast("decimal(20, 0)"))).first()
+    return f"{total}, plain only: {plain_only}"

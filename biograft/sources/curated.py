@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.functions.text import null_if_blank
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.sources import tsv
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,28 @@ NAME_HEADER = "Name"
 ENRICHED_HEADERS = ("Born", "Occupation", "Birthplace", "Description")
 
 
-def _accepted_headers(lines: DataFrame) -> DataFrame:
-    return tsv.headers(lines).where(F.array_contains("header", NAME_HEADER))
+@dataclass(frozen=True)
+class CuratedFiles:
+    """The ``lines`` and ``headers`` of curated files, and what the headers say.
+
+    ``header`` has every name in the accepted files, in order of first appearance. ``refused`` names
+    all files that give no people because they lack a Name column.
+    """
+
+    lines: DataFrame
+    headers: Measured
+    header: list[str]
+    refused: list[str]
+
+    @property
+    def case_clashes(self) -> list[str]:
+        """The header names that differ only in case from one that a merge reads or writes."""
+        merged = (NAME_HEADER, *ENRICHED_HEADERS)
+        return [name for name in self.header if name not in merged and name.lower() in map(str.lower, merged)]
+
+    def people(self, columns: Mapping[str, str] = KNOWN_HEADERS) -> DataFrame:
+        """The rows that ``people_from_lines`` gives."""
+        return _people(self.lines, self.headers, columns)
 
 
 def column_names(header: Iterable[str]) -> dict[str, str]:
@@ -37,41 +58,37 @@ def column_names(header: Iterable[str]) -> dict[str, str]:
     return {name: KNOWN_HEADERS.get(name, f"extra_{place}") for place, name in enumerate(dict.fromkeys(header))}
 
 
-def combined_header(lines: DataFrame) -> list[str]:
-    """Every header name of the accepted files, in order of first appearance."""
-    cells = _accepted_headers(lines).select("file_name", F.posexplode("header").alias("place", "name"))
-    first_seen = cells.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("seen"))
-    return [row.name for row in sorted(first_seen.collect(), key=lambda row: row.seen)]
-
-
 def people_from_lines(lines: DataFrame, columns: Mapping[str, str] = KNOWN_HEADERS) -> DataFrame:
     """One row per data line of each file with a Name column: ``file_name``, ``line_id``, ``columns``.
 
     Values stay text and are not trimmed. Absent columns and empty cells are null.
     """
-    places = [(F.array_position("header", name) - 1).cast("int").alias(column) for name, column in columns.items()]
-    rows = balanced_join(tsv.data_cells(lines), _accepted_headers(lines).select("file_name", *places), "file_name")
-    values = [null_if_blank(F.get("cells", F.col(column))).alias(column) for column in columns.values()]
-    return rows.select("file_name", "line_id", *values)
+    return _people(lines, measure(tsv.headers(lines)), columns)
 
 
-def refused_files(lines: DataFrame) -> DataFrame:
-    """The ``file_name`` of each file that gives no people because it lacks a Name column."""
-    return lines.select("file_name").distinct().join(_accepted_headers(lines), "file_name", "anti")
+def _people(lines: DataFrame, headers: Measured, columns: Mapping[str, str]) -> DataFrame:
+    places = [(F.array_position("header", name) - 1).cast("int").alias(column) for name, column in columns.items()]
+    layouts = headers.where(F.array_contains("header", NAME_HEADER)).select("file_name", *places)
+    values = [null_if_blank(F.get("cells", F.col(column))).alias(column) for column in columns.values()]
+    return balanced_join(tsv.data_cells(lines), layouts, "file_name").select("file_name", "line_id", *values)
 
 
-def read_curated_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the curated files at ``path``; a warning is logged if any file is refused."""
+def read_curated(spark: SparkSession, path: str) -> CuratedFiles:
+    """The curated files at or below ``path``. A warning is logged for each one that is refused."""
     lines = tsv.read_lines(spark, path)
-    count, first = refused_files(lines).agg(F.count("*"), F.min("file_name")).first()
-    if count:
-        log.warning("Refused %d file(s) under %s for lacking a %s column, first %s", count, path, NAME_HEADER, first)
-    return lines
+    headers, header, refused = measure(tsv.headers(lines)), {}, []
+    for file_name, names in sorted(headers.rows.collect()):
+        if NAME_HEADER in names:
+            header |= dict.fromkeys(names)
+        else:
+            refused.append(file_name)
+            log.warning("Refused %s for lacking a %s column", file_name, NAME_HEADER)
+    return CuratedFiles(lines, headers, list(header), refused)
 
 
 def read_people(spark: SparkSession, path: str) -> DataFrame:
     """The people in the curated files at ``path``, as ``people_from_lines`` gives them."""
-    return people_from_lines(read_curated_lines(spark, path))
+    return read_curated(spark, path).people()
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

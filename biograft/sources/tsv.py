@@ -2,13 +2,12 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biograft.runtime import files
-from biograft.runtime.joins import balanced_join
-from biograft.runtime.scratch import materialize
+from biograft.sources.lines import numbered, scan_lines
 
 # Quotes are doubled, nothing is trimmed, and line breaks inside quotes are left as they are.
 _DIALECT = {
@@ -18,6 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left to itself the reader takes NUL for an escape character, and drops it before a quote.
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "recursiveFileLookup": True}
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _OWN_OUTPUT = re.compile(r"part-\d+-[-0-9a-f]{36}-c\d+\.tsv|_SUCCESS|_temporary")
 
@@ -33,10 +34,16 @@ def write_tsv(table: DataFrame, path: str) -> None:
     table.write.options(**_DIALECT, header=True, emptyValue="", extension="tsv").mode("overwrite").csv(path)
 
 
+def is_own_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds what ``write_tsv`` writes, and nothing else."""
+    names = files.child_names(spark, path)
+    return bool(names) and all(map(_OWN_OUTPUT.fullmatch, names))
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of files that share one header."""
     files.require(spark, path, "tab-separated data")
-    return [name or "" for name in spark.read.options(**_DIALECT, multiLine=True).csv(path).first() or ()]
+    return [(name or "").rstrip("\r") for name in spark.read.options(**_READING).csv(path).first() or ()]
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -45,30 +52,18 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     Cells may hold line breaks, so files are not split; the writer's tasks have bounded their size.
     """
     files.require(spark, path, "tab-separated data")
-    return spark.read.options(**_DIALECT, header=True, multiLine=True).schema(schema).csv(path)
+    return spark.read.options(**_READING, header=True).schema(schema).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files at or below ``path``: ``line_id``, ``file_name``, ``line_no``, ``line``.
-
-    Large files are read in splits. Lines are numbered within their split and shifted by the
-    sizes of the splits before it, so no task sees a whole file.
-    """
+    """The lines of all files at or below ``path``: ``line_id``, ``file_name``, ``line_no``, ``line``."""
     files.require(spark, path, "tab-separated data")
-    lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            files.input_name_column(spark, path).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-    splits = lines.groupBy("file_name", "split").agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
-    last_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_no - F.col("last_id")).alias("shift"))
-    return balanced_join(lines, shifts, ["file_name", "split"]).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line"
-    )
+    return numbered(scan_lines(spark, path, "\n").withColumn("line", F.regexp_replace("line", r"\r\z", "")))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """True if the last cell of a line opens with a double quote that the line does not close."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED_CELL}|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+\z')
 
 
 def split_cells(line: Column) -> Column:

@@ -44,7 +44,7 @@ def test_merge_index_and_search(command, tmp_path):
     for _ in range(2):
         report = dict(line.split(": ") for line in command("merge", curated, dump, output))
     counts = {"curated_rows": "2", "distinct_names": "2", "profiles": "1", "matched_rows": "1", "output_rows": "2"}
-    assert report == counts | {"fields_updated": "1", "match_pct": "50.0"}
+    assert report == counts | {"fields_updated": "1", "match_pct": "50.0", "refused_files": "0", "case_clashes": "[]"}
     header = ["Height", "Name", "Occupation", "Born", "Birthplace", "Description"]
     ann = ["1.80", "Ann O'Hara", "poet", "1900-01-02", "", 'Ann is a poet of "Ulm".']
     expected = [list(zip(header, row)) for row in (["", "Bo O'Neill", "", "", "", ""], ann)]
@@ -65,12 +65,24 @@ def test_unusable_input_fails_before_anything_is_written(command, tmp_path):
     write_dump(dump, [])
     assert "No curated table" in command("merge", tmp_path / "absent", dump, output, status=1)
     assert "Name column" in command("merge", curated, dump, output, status=1)
+    curated.write_text("Name\toccupation\nA\tcook\n")
+    assert "['occupation'] differ only in case" in command("merge", curated, dump, output, status=1)
     assert "No data to index" in command("index", tmp_path / "absent", output, status=1)
     assert "No finished search index" in command("search", output, "a", status=1)
     assert "PATH_NOT_FOUND" in command("run", "merge_report", tmp_path, output, status=1)
     assert not output.exists()
 
 
+def test_a_merge_reports_refused_files_and_allowed_clashes(command, tmp_path):
+    curated, dump = tmp_path / "lists", tmp_path / "dump.xml"
+    curated.mkdir()
+    for name, header in {"a": "Name\tborn", "b": "name", "c": "Title"}.items():
+        (curated / f"{name}.tsv").write_text(f"{header}\nA\n")
+    write_dump(dump, [])
+    report = command("merge", curated, dump, tmp_path / "output", "--allow-case-clashes")
+    assert report[-2:] == ["refused_files: 2", "case_clashes: ['born']"]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, command, tmp_path):
     listed = [line.split()[0] for line in command("jobs") if line.startswith(" ")]
     assert listed[: len(catalog.all_jobs())] == list(catalog.all_jobs()) and "search_sessions" in listed
@@ -96,3 +108,8 @@ def test_a_workflow_keeps_its_finished_stages(spark, tmp_path):
     assert_rows(hits.drop("score", "name"), [(0, 1, 1, "B.", 2), (0, 2, 1, "Z.", 2)])
     workflow.merge(people, pages_of(spark))
     assert_rows(workflow.run(people, pages, queries).select("query_id", "description"), [(1, "N/A")])
+    answered = workflow.results.snapshot().number
+    workflow.run(people, pages, queries)
+    assert workflow.results.snapshot().number == answered
+    assert_rows(workflow.run(people, pages, queries_of(spark, ["coo*", "poet"])).select("query_id"), [(0,)])
+    assert workflow.run(people, pages, queries_of(spark, ["coo*", "poet"]), plain_only=True).isEmpty()

@@ -95,12 +95,25 @@ def test_an_index_takes_its_fields_from_the_headers_and_replaces_the_earlier_one
     with pytest.raises(FileNotFoundError):
         index_job.index_data(spark, str(data), index)
     tsv.write_tsv(spark.createDataFrame([("Old\nname",)], "Name string"), str(tmp_path / "earlier"))
-    assert index_job.index_data(spark, str(tmp_path / "earlier"), index, layout="multiline-tsv") == 1
+    assert index_job.index_data(spark, str(tmp_path / "earlier"), index) == 1
     data.mkdir()
     (data / "a.tsv").write_text("Known For\tknown_for\nRadium radium\tignored\tsurplus\n\t \n?\n")
     (data / "b.tsv").write_text("Height\n180\n180\n")
     assert index_job.index_data(spark, str(data), index) == 4
     assert_rows(StoredIndex(spark, index).terms(), [("known_for", "radium", 1, 2), ("height", "180", 2, 2)])
+    assert_rows(spark.read.parquet(f"{index}/postings").select("term").distinct(), [("radium",), ("180",)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_whole_or_refused(spark, tmp_path, line_end):
+    data, index = tmp_path / "data", str(tmp_path / "index")
+    data.mkdir()
+    (data / "a.tsv").write_text(line_end.join(["Name\tNote", 'A\t"one\ntwo"', '5" tall\t"x"', ""]))
+    assert index_job.index_data(spark, str(data), index) == 2
+    assert_rows(StoredIndex(spark, index).fields(), [("name", 2, 3), ("note", 2, 3)])
+    (data / "b.tsv").write_text("Height\n180\n")
+    with pytest.raises(ValueError, match="line 2 of a.tsv"):
+        index_job.index_data(spark, str(data), index)
 
 
 def test_a_missing_index_fails_and_an_empty_one_finds_nothing(spark, tmp_path):

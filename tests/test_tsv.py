@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import random
 
 import pytest
 
@@ -28,6 +29,14 @@ def test_every_cell_survives_writing_and_reading(spark, tmp_path):
     assert {int(row["id"]): row["last"] for row in by_other_reader} == {n: value or "" for _, n, value in rows}
 
 
+def test_random_mixtures_of_special_characters_survive(spark, tmp_path):
+    chance = random.Random(1)
+    cells = ["".join(chance.choices('a"\0\\\t\n\r #é', k=chance.randrange(1, 7))) for _ in range(6000)]
+    table = spark.createDataFrame(list(zip(range(3000), cells[::2], cells[1::2])), "id bigint, a string, b string")
+    tsv.write_tsv(table, str(tmp_path))
+    assert_rows(tsv.read_tsv(spark, str(tmp_path), table.schema), table.collect())
+
+
 def test_an_empty_table_still_has_a_header(spark, tmp_path):
     tsv.write_tsv(spark.createDataFrame([], "a string, b string"), str(tmp_path))
     assert [part.read_text() for part in tmp_path.glob("part-*")] == ["a\tb\n"]
@@ -53,9 +62,10 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path, caplog):
     (tmp_path / "a.tsv").write_text(header + '1\t"A\t""x"""\tlater\textra\n \t\n\n2\n""\tB"b\\\nBorn\tName\n')
     (tmp_path / "b.tsv").write_text("Name\tKnown For\n NULL \t\\N\n")
     (tmp_path / "c.tsv").write_text("name\nrefused\n")
+    (tmp_path / "d.tsv").write_text("Title\nrefused too\n")
     with caplog.at_level(logging.WARNING):
         people = curated.read_people(spark, str(tmp_path))
-    assert "c.tsv" in caplog.text
+    assert "c.tsv" in caplog.text and "d.tsv" in caplog.text
     expected = [
         ("a.tsv", 'A\t"x"', "1", None),
         ("a.tsv", None, "2", None),

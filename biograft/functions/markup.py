@@ -153,8 +153,8 @@ def categories(text: Column | str) -> Column:
 def without_templates(text: Column) -> Column:
     """A struct of ``clean_text``, with templates of any depth removed, and the ``passes`` it took.
 
-    Each pass removes the innermost templates and so at least two opening braces, which bounds
-    the loop; after a pass that finds nothing, the remaining steps do no work.
+    Each pass removes the innermost templates and so at least four bytes, which bounds the loop.
+    Passes run in blocks that double in length, and once one finds nothing, the later blocks are skipped.
     """
 
     def state(clean_text: Column, passes: Column, settled: bool) -> Column:
@@ -168,5 +168,9 @@ def without_templates(text: Column) -> Column:
             .otherwise(state(before.clean_text, before.passes, True))
         )
 
-    most_passes = F.shiftright(F.regexp_count(text, F.lit(r"\{")), 1)
-    return F.aggregate(F.array_repeat(F.lit(0), most_passes), state(text, F.lit(0), False), one_pass)
+    def one_block(before: Column, doublings: Column) -> Column:
+        passes = F.array_repeat(F.lit(0), F.pow(2, doublings).cast("int"))
+        return F.when(before.settled, before).otherwise(F.aggregate(passes, before, one_pass))
+
+    blocks = F.sequence(F.lit(0), F.floor(F.log2(F.octet_length(text) / 4 + 1)))
+    return F.aggregate(blocks, state(text, F.lit(0), False), one_block)

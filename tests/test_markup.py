@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from datetime import date
 
 import pytest
@@ -86,6 +87,13 @@ def test_templates_are_stripped_to_any_depth(spark):
     assert_rows(profiles.strip_templates(pages).select("page_id", "clean_text", "passes"), expected)
 
 
+def test_a_long_page_of_flat_templates_costs_about_one_pass(spark):
+    started = time.monotonic()
+    cleaned = evaluated(spark, markup.without_templates, ["{{a}}bcdef" * 500_000, "{{" * 500 + "}}" * 500, "{{}}"])
+    assert [row[:2] for row in cleaned] == [("bcdef" * 500_000, 1), ("", 500), ("", 1)]
+    assert time.monotonic() - started < 15
+
+
 @pytest.mark.parametrize("opening", ["<", "[[", "[[a|", "[http://a ", "{{", "{{Infobox "])
 def test_a_long_page_of_unclosed_openings_is_read_in_one_pass(spark, opening):
     text = opening * (1_000_000 // len(opening))

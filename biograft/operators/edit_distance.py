@@ -5,7 +5,7 @@ nearly in place, in any string that close (after Li et al., "Pass-Join", VLDB 20
 come from an equi-join on the hash of those untouched segments. Where many strings share them, as
 after a long common beginning, that block is matched through deletion neighbourhoods instead
 (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), which only strings that are
-nearly equal share. Neither way can miss a pair.
+nearly equal share. Neither way can miss a pair, and keys that are hot even so are salted.
 """
 
 from itertools import combinations, product
@@ -19,10 +19,6 @@ from biograft.runtime.session import task_count
 
 MAX_EDITS = 2
 SEGMENTS = 5
-CROWDED_BLOCK = 256
-
-# A neighbourhood grows with the square of the length, so longer strings stay with their segments.
-_LONGEST_NEIGHBOURHOOD = 256
 
 
 def _edit_layouts() -> list[tuple[int, int, int, int]]:
@@ -72,16 +68,12 @@ def _deletion_keys(strings: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _sharing_a_key(probe_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
-    """Size estimates overlook how ``explode`` multiplies rows, so a broadcast is ruled out here."""
-    return probe_keys.join(target_keys.hint("merge"), "key").drop("key")
-
-
-def near_pairs(probes: DataFrame, targets: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def near_pairs(probes: DataFrame, targets: DataFrame, crowding: float = 1.0) -> DataFrame:
     """Each ``probe`` and ``target`` within two edits of each other, once, with their ``distance``.
 
     Both inputs have one string column; nulls and repeats are ignored. An edit inserts, deletes
-    or substitutes one code point.
+    or substitutes one code point. A block counts as crowded if its pairs outnumber the keys of its
+    neighbourhoods, on both sides together, by the factor ``crowding``.
     """
     tasks = task_count(probes.sparkSession)
 
@@ -92,17 +84,21 @@ def near_pairs(probes: DataFrame, targets: DataFrame, crowded_block: int = CROWD
     unedited = [layout for layout in layouts if layout[2:] == (0, 0)]
     probe_keys = _segment_keys(materialize(distinct(probes, "probe")), "probe", layouts)
     target_keys = _segment_keys(materialize(distinct(targets, "target")), "target", unedited)
-    blocks = target_keys.where(F.length("target") <= _LONGEST_NEIGHBOURHOOD).groupBy("key").count()
-    crowded = measure(blocks.where(F.col("count") > crowded_block).select("key"))
-
-    def neighbourhoods(keys: DataFrame, column: str) -> DataFrame:
-        return _deletion_keys(distinct(balanced_join(keys, crowded, "key", "semi").select(column), column), column)
-
-    if crowded.count == 0:
-        candidates = _sharing_a_key(probe_keys, target_keys)
-    else:
-        sparse = (balanced_join(keys, crowded, "key", "anti") for keys in (probe_keys, target_keys))
-        dense = (neighbourhoods(probe_keys, "probe"), neighbourhoods(target_keys, "target"))
-        candidates = _sharing_a_key(*sparse).unionByName(_sharing_a_key(*dense))
-    measured = candidates.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS))
+    crowded = measure(_crowded_keys(probe_keys, target_keys, crowding))
+
+    def refined(keys: DataFrame, column: str) -> DataFrame:
+        if crowded.count == 0:
+            return keys
+        dense, sparse = (balanced_join(keys, crowded, "key", how, rescan=True) for how in ("semi", "anti"))
+        return sparse.unionByName(_deletion_keys(distinct(dense.select(column), column), column))
+
+    candidates = balanced_join(refined(target_keys, "target"), refined(probe_keys, "probe"), "key")
+    measured = candidates.select("probe", "target", F.levenshtein("probe", "target", MAX_EDITS).alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
+
+
+def _crowded_keys(probe_keys: DataFrame, target_keys: DataFrame, crowding: float) -> DataFrame:
+    neighbours = 1 + F.pow(F.length(F.coalesce("probe", "target")), 2) / 2
+    blocks = probe_keys.unionByName(target_keys, allowMissingColumns=True).groupBy("key")
+    sized = blocks.agg((F.count("probe").cast("double") * F.count("target") / F.sum(neighbours)).alias("crowding"))
+    return sized.where(F.col("crowding") > crowding).select("key")

@@ -9,9 +9,10 @@ from biograft.functions.text import folded
 from biograft.operators.edit_distance import near_pairs
 from biograft.queries import matching
 from biograft.queries.requests import suggest_spellings
+from biograft.runtime.session import ROWS_PER_TASK
 from biograft.sources.tables import PERSON_COLUMNS
 from tests.brute_force import is_plain, terms, within_two_edits
-from tests.helpers import assert_rows, evaluated, plan_of
+from tests.helpers import NO_BROADCAST, assert_rows, evaluated, plan_of, settings
 
 ALPHABET = "ab c𠀑"
 
@@ -23,18 +24,26 @@ def mistyped(chance, text):
     return text
 
 
-@pytest.mark.parametrize("crowded_block", [1000, 3, 0])
-def test_no_pair_is_missed_whichever_way_its_block_takes(spark, crowded_block):
-    chance = random.Random(crowded_block)
+@pytest.mark.parametrize("crowding", [1000, 0.1, 0])
+def test_no_pair_is_missed_whichever_way_its_block_takes(spark, crowding):
+    chance = random.Random(crowding)
     targets = ["".join(chance.choices(ALPHABET, k=length)) for length in [*range(14)] * 20 + [40, 300]]
     probes = [mistyped(chance, target) for target in targets * 2]
-    pairs = near_pairs(*(spark.createDataFrame([*side, None], "string") for side in (probes, targets)), crowded_block)
+    pairs = near_pairs(*(spark.createDataFrame([*side, None], "string") for side in (probes, targets)), crowding)
     near = {probe: within_two_edits(probe, set(targets)) for probe in probes}
     expected = [(probe, target, edits) for probe, found in near.items() for edits, target in found]
     assert_rows(pairs, expected)
     assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
 
 
+def test_hot_keys_of_very_short_and_very_long_strings_are_salted(spark):
+    strings = [start + chr(0x4E00 + number) for number in range(60) for start in ("", "x" * 300)]
+    table = spark.createDataFrame(strings, "string")
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: 500}):
+        pairs = near_pairs(table, table)
+        assert "_left_piece" in plan_of(pairs) and pairs.count() == 2 * 60 * 60
+
+
 def test_folding_drops_case_accents_and_punctuation(spark):
     texts = [" Grüštax  O'Néill-X. ", "GRÜŠTAX_o néill x", "Ø", "?!", None]
     assert evaluated(spark, folded, texts) == ["grustax o neill x", "grustax o neill x", "ø", "", None]

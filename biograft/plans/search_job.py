@@ -17,5 +17,5 @@ def search_index(queries: DataFrame, index_path: str, k: int = ranking.TOP_HITS,
     asked, search = queries.select("query_id", "query_text"), ranking.search
     if plain_only:
         asked, search = asked.where(is_plain("query_text")), ranking.search_terms
-    hits = ranking.once_per_text(asked, lambda texts: search(index, texts, k, count=True))
-    return ranking.present(hits.drop("query_text"), index)
+    hits = ranking.once_per_text(asked, lambda texts: search(index, texts, k, count=True), k)
+    return ranking.present(hits, index)

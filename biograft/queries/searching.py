@@ -1,5 +1,7 @@
 """The saved searches run against the curated table and the articles, and reports on their hits."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from biograft.queries.extraction import build_profiles
 from biograft.queries.inputs import Form, article_documents, judgments, people_documents, people_index, saved_searches
 from biograft.runtime.scratch import scratch_path
 from biograft.search import evaluation, hits, ranking, scoring
+from biograft.search.clauses import clause_table, single_clauses
 from biograft.search.index import ScannedIndex
 from biograft.search.postings import DEFAULT_ANALYZER, as_documents
 from biograft.search.stored_index import build_index
@@ -18,9 +21,11 @@ from biograft.sources.tables import read_pages, read_table
 LIKENESS_FIELDS = ("occupation", "description", "known_for")
 
 
-def _rank_in_place(spark: SparkSession, data_dir: str, form: Form, count: bool = False) -> DataFrame:
-    best = ranking.search(people_index(spark, data_dir), saved_searches(spark, data_dir, form), count=count)
-    return best.withColumnRenamed("doc_id", "row_id")
+def _rank_in_place(
+    spark: SparkSession, data_dir: str, form: Form, read: Callable = clause_table, count: bool = False
+) -> DataFrame:
+    scores = scoring.score_queries(people_index(spark, data_dir), saved_searches(spark, data_dir, form), read)
+    return ranking.best_hits(scores, count=count).withColumnRenamed("doc_id", "row_id")
 
 
 def _store_and_search(
@@ -72,17 +77,17 @@ def search_fielded_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best people for exact phrases, each weighed like one term."""
-    return _rank_in_place(spark, data_dir, forms.is_phrase)
+    return _rank_in_place(spark, data_dir, forms.is_phrase, single_clauses)
 
 
 def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best people for misspelt words, by all terms within the edit limit."""
-    return _rank_in_place(spark, data_dir, forms.is_fuzzy)
+    return _rank_in_place(spark, data_dir, forms.is_fuzzy, single_clauses)
 
 
 def search_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten people who fit a prefix or wildcard pattern in most fields, and the number of all hits."""
-    return _rank_in_place(spark, data_dir, forms.is_wildcard, count=True)
+    return _rank_in_place(spark, data_dir, forms.is_wildcard, single_clauses, count=True)
 
 
 def search_regex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +97,7 @@ def search_regex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten people with a term between two bounds in most fields, and the number of all hits."""
-    return _rank_in_place(spark, data_dir, forms.is_range, count=True)
+    return _rank_in_place(spark, data_dir, forms.is_range, single_clauses, count=True)
 
 
 def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def search_documents_by_passage(spark: SparkSession, data_dir: str) -> DataFrame
     """The ten best documents for each passage of a table, taken as one long query."""
     documents = as_documents(read_table(spark, data_dir, "documents", spread=True).select("doc_id", "text"), "doc_id")
     passages = read_table(spark, data_dir, "benchmark").select("item_id", "text").toDF("query_id", "query_text")
-    return ranking.search_terms(ScannedIndex(documents), passages).withColumnRenamed("query_id", "item_id")
+    return ranking.search_passages(ScannedIndex(documents), passages).withColumnRenamed("query_id", "item_id")
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:

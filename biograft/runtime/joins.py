@@ -48,10 +48,22 @@ def measure(rows: DataFrame, **totals: Column) -> Measured:
     return Measured(stored, seen.pop("_count"), small, seen)
 
 
+def bounded(rows: DataFrame, at_most: int) -> Measured:
+    """``rows`` as a join side, given a bound on their number. If that proves them small, they need no measuring."""
+    fixed_width = not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in rows.schema)
+    if fixed_width and at_most * _fixed_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession):
+        return Measured(rows, at_most, True, {})
+    return measure(rows)
+
+
+def _fixed_bytes(rows: DataFrame) -> int:
+    return 16 + 8 * len(rows.columns)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     varying = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
     sizes = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
-    return F.expr(" + ".join([f"{16 + 8 * len(rows.columns)}L", *sizes]))
+    return F.expr(" + ".join([f"{_fixed_bytes(rows)}L", *sizes]))
 
 
 def quoted(column: str) -> str:

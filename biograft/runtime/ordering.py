@@ -20,22 +20,13 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def top_with_total(
-    rows: DataFrame, group: str, order: Sequence[Column | str], k: int, amount: Column, spread_by: str
-) -> DataFrame:
-    """As ``top_per_group``, with the ``total`` of ``amount`` over the whole group, from one pass over the rows.
+def top_with_total(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+    """As ``top_per_group``, with the ``total`` number of rows in the group.
 
-    Groups are cut into slices by a hash of ``spread_by``, and only each slice's best rows meet.
+    Each task passes on only its best rows and one count per group, and both meet in the same partitions.
     """
-
-    def narrowed(sliced: DataFrame, *keys: str) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = sliced.withColumns({"rank": F.row_number().over(in_order), "total": F.sum("amount").over(whole)})
-        return ranked.where(F.col("rank") <= k).withColumn("amount", F.when(F.col("rank") == 1, F.col("total")))
-
-    slices = {"slice": F.pmod(F.hash(spread_by), F.lit(task_count(rows.sparkSession))), "amount": amount}
-    return narrowed(narrowed(rows.withColumns(slices), group, "slice"), group).drop(*slices)
+    totals = rows.groupBy(group).agg(F.count("*").alias("total"))
+    return top_per_group(rows, [group], order, k).join(totals.hint("merge"), group)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -32,7 +32,6 @@ class Limit:
 
 BROADCAST_BYTES = Limit("spark.biograft.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.biograft.rowsPerTask", 2_000_000)
-JOINED_PAIRS = Limit("spark.biograft.joinedPairs", 4_000_000)
 COMPACT_AFTER = Limit("spark.biograft.compactAfter", 32)
 
 # A step is spread over idle cores only while each task gets this share of a full task's rows.

@@ -29,7 +29,7 @@ class Index(Protocol):
         """``doc_id`` and the stored ``cells``."""
 
     def vocabulary(self) -> DataFrame:
-        """Each ``term`` once for each ``field`` that holds it."""
+        """Each ``term`` once for each ``field`` that holds it; cheap to read several times."""
 
     def lookup(self, wanted: Measured, positions: bool) -> Lookup:
         """All that scoring needs for the ``wanted`` terms, with or without their ``positions``."""
@@ -46,7 +46,7 @@ class ScannedIndex:
         return self._documents
 
     def vocabulary(self) -> DataFrame:
-        return postings.tokens(self._documents, self.analyze).select("field", "term").distinct()
+        return materialize(postings.tokens(self._documents, self.analyze).select("field", "term").distinct())
 
     def lookup(self, wanted: Measured, positions: bool) -> Lookup:
         """The posting that opens a cell is kept even if unwanted, because the field totals are summed from it."""

@@ -1,0 +1,45 @@
+"""Exact top hits for long queries, without scoring the many documents that hold only their common terms.
+
+A term adds less than its boost times its rarity to any score. Once some ``k`` documents are known to
+reach a threshold, the commonest terms, whose bounds add up to less than that, cannot lift a document
+into the top on their own (Turtle and Flood, "Query Evaluation: Strategies and Optimizations", 1995).
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from biograft.runtime.joins import measure
+from biograft.runtime.ordering import top_per_group
+from biograft.search import bm25
+from biograft.search.matching import Matches, summed_weights
+
+# The share of a query's postings, rarest first, that sets its threshold, and the share of that threshold which the
+# skipped terms may make up. Both affect the speed only.
+_SCOUTED_SHARE = 0.1
+_SKIPPED_SHARE = 0.5
+
+
+def contending_scores(matches: Matches, k: int) -> DataFrame:
+    """``query_id``, ``doc_id`` and the full ``score`` of some documents, among them each query's ``k`` best."""
+    so_far = Window.partitionBy("query_id").orderBy("df", "field", "term").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bound = F.col("boost") * F.col("idf")
+    ranked = matches.terms.select(
+        "*",
+        (F.sum("df").over(so_far) - F.col("df") <= _SCOUTED_SHARE * F.sum("df").over(whole)).alias("scouts"),
+        (F.sum(bound).over(whole) - F.sum(bound).over(so_far) + bound).alias("with_commoner"),
+    )
+    scouted = summed_weights(replace(matches, terms=ranked.where(F.col("scouts"))).everywhere())
+    kth = top_per_group(scouted, ["query_id"], [F.desc("score")], k).where(F.col("rank") == k)
+    # Scores are ranked after rounding, so one that is slightly lower may still tie.
+    thresholds = kth.select("query_id", (F.col("score") - 2 * 10**-bm25.SCORE_DECIMALS).alias("threshold"))
+
+    skipped = F.col("with_commoner") < _SKIPPED_SHARE * F.col("threshold")
+    needed = F.col("threshold") - F.max(F.when(skipped, F.col("with_commoner")).otherwise(0.0)).over(whole)
+    judged = ranked.rows.join(thresholds.hint("merge"), "query_id", "left").fillna(0.0, "threshold")
+    essential = measure(judged.withColumn("needed", needed).where(~skipped), pairs=F.sum("df"))
+    partial = replace(matches, terms=essential).everywhere().groupBy("query_id", "doc_id", "needed")
+    reaching = partial.agg(F.sum(F.col("boost") * bm25.weight()).alias("score")).where("score >= needed")
+    return summed_weights(matches.within(reaching.select("query_id", "doc_id")))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions.text import null_if_blank
-from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.joins import Measured, balanced_join, bounded, measure
 from biograft.runtime.ordering import top_per_group, top_with_total
-from biograft.runtime.session import JOINED_PAIRS
 from biograft.search import bm25, postings
 from biograft.search.index import Index
-from biograft.search.matching import Matches, bag_of_terms, match, summed_weights
+from biograft.search.matching import bag_of_terms, match, summed_weights
+from biograft.search.pruning import contending_scores
 from biograft.search.scoring import score_queries
-from biograft.search.sharding import best_per_shard
 
 # The length of a result list, the fields that it shows, and what stands for an empty one.
 TOP_HITS = 10
@@ -22,24 +21,12 @@ NOT_AVAILABLE = "N/A"
 
 
 def best_hits(scores: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
-    """The ``k`` best of each query by rounded score, then ``doc_id``; with ``count``, also the exact ``total_hits``.
-
-    A row of ``scores`` counts as one hit, unless it has a column ``hits``.
-    """
+    """The ``k`` best of each query by rounded score, then ``doc_id``; with ``count``, also ``total_hits``."""
     rounded = scores.withColumn("score", bm25.rounded(F.col("score")))
     order, columns = [F.desc("score"), "doc_id"], ["query_id", "rank", "doc_id", "score"]
     if not count:
         return top_per_group(rounded, ["query_id"], order, k).select(*columns)
-    hits = F.col("hits") if "hits" in scores.columns else F.lit(1)
-    best = top_with_total(rounded, "query_id", order, k, hits, spread_by="doc_id")
-    return best.select(*columns, F.col("total").alias("total_hits"))
-
-
-def _best_by_terms(matches: Matches, k: int, count: bool = False) -> DataFrame:
-    """Scores come from a join while it has few enough rows, and from arrays in shards beyond that."""
-    if matches.pairs > JOINED_PAIRS.of(matches.postings.sparkSession):
-        return best_hits(best_per_shard(matches, k), k, count)
-    return best_hits(summed_weights(matches.everywhere()), k, count)
+    return top_with_total(rounded, "query_id", order, k).select(*columns, F.col("total").alias("total_hits"))
 
 
 def search(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
@@ -49,27 +36,35 @@ def search(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = Fa
 
 def search_terms(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
     """As ``search``, but each text is read as its terms only: no character is an operator."""
-    return _best_by_terms(match(index, bag_of_terms(index, queries)), k, count)
+    return best_hits(summed_weights(match(index, bag_of_terms(index, queries)).everywhere()), k, count)
+
+
+def search_passages(index: Index, passages: DataFrame, k: int = TOP_HITS) -> DataFrame:
+    """The same hits as ``search_terms``, for long texts: documents that cannot reach the top are not scored."""
+    return best_hits(contending_scores(match(index, bag_of_terms(index, passages)), k), k)
 
 
-def once_per_text(queries: DataFrame, answer: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
-    """Answer each different text once, and join its hits to every query that has it."""
-    texts = measure(queries.groupBy("query_text").agg(F.min("query_id").alias("query_id")))
-    hits = answer(texts.rows).join(texts.side, "query_id").drop("query_id")
-    return balanced_join(queries, hits, "query_text", how)
+def once_per_text(queries: DataFrame, answer: Callable[[DataFrame], DataFrame], k: int) -> Measured:
+    """Answer each different text once, with at most ``k`` hits, and give those to every ``query_id`` that has it."""
+    different = queries.groupBy("query_text").agg(F.min("query_id").alias("text_id"), F.count("*").alias("queries"))
+    texts = measure(different, queries=F.sum("queries"))
+    hits = answer(texts.rows.select(F.col("text_id").alias("query_id"), "query_text"))
+    asked = balanced_join(queries, texts, "query_text").select("query_id", "text_id")
+    shared = balanced_join(asked, bounded(hits.withColumnRenamed("query_id", "text_id"), k * texts.count), "text_id")
+    return bounded(shared.drop("text_id"), k * (texts.totals["queries"] or 0))
 
 
-def present(hits: DataFrame, index: Index, fields: Sequence[str] = SHOWN_FIELDS) -> DataFrame:
+def present(hits: DataFrame | Measured, index: Index, fields: Sequence[str] = SHOWN_FIELDS) -> DataFrame:
     """Add the stored ``fields`` of each hit, ``N/A`` where empty, and the columns stored beside the cells."""
     shown = {field: F.coalesce(null_if_blank(F.col("cells")[field]), F.lit(NOT_AVAILABLE)) for field in fields}
-    return balanced_join(index.documents(), hits, "doc_id").withColumns(shown).drop("cells")
+    return balanced_join(index.documents().withColumns(shown).drop("cells"), hits, "doc_id", rescan=True)
 
 
 def explain_terms(index: Index, queries: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """For each hit of ``search_terms``, what every field and term adds to its score, and from which counts."""
     matches = match(index, bag_of_terms(index, queries))
     contribution = F.col("boost") * bm25.weight()
-    return matches.within(_best_by_terms(matches, k)).select(
+    return matches.within(best_hits(summed_weights(matches.everywhere()), k)).select(
         "query_id", "doc_id", "field", "term", "tf", "df", "length", contribution.alias("contribution")
     )
 
@@ -83,5 +78,5 @@ def more_like_these(index: Index, seeds: DataFrame, fields: Sequence[str], k: in
         .where(F.col("field").isin(*fields))
         .select(F.col("doc_id").alias("query_id"), "field", "term", F.lit(1.0).alias("boost"))
     )
-    others = _best_by_terms(match(index, seed_terms), k + 1).where(F.col("doc_id") != F.col("query_id"))
+    others = summed_weights(match(index, seed_terms).everywhere()).where(F.col("doc_id") != F.col("query_id"))
     return balanced_join(best_hits(others, k).withColumnRenamed("query_id", "seed_id"), seeds, "seed_id")

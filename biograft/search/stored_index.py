@@ -76,7 +76,7 @@ def update_index(changes: DataFrame, path: str, version: Sequence[str]) -> int:
     fresh = measure(changes)
     if fresh.count == 0:
         return 0
-    replaced = balanced_join(index.documents(), fresh, "doc_id", "semi")
+    replaced = balanced_join(index.documents(), fresh, "doc_id", "semi", rescan=True)
     withdrawn = materialize(postings.term_counts(postings.postings(replaced, index.analyze)))
     with Store(spark, path).commit() as commit:
         commit.write("versions", fresh.rows.select("doc_id", *version))
@@ -116,7 +116,7 @@ class StoredIndex:
     def _current(self, rows: DataFrame) -> DataFrame:
         """Leave out what a later update replaced."""
         if self.snapshot.parts("documents") > 1:
-            rows = balanced_join(rows, self._last_changes, "doc_id", "left")
+            rows = balanced_join(rows, self._last_changes, "doc_id", "left", rescan=True)
             rows = rows.where(F.coalesce("last_change", COMMIT) <= F.col(COMMIT)).drop("last_change")
         return rows.drop(COMMIT, "bucket")
 
@@ -148,6 +148,7 @@ class StoredIndex:
             found, frequencies = found.where(is_wanted), frequencies.where(is_wanted)
         else:
             places = wanted.rows.select(bucket).distinct().collect()
-            found, frequencies = (balanced_join(table, wanted, "term", "semi") for table in (found, frequencies))
+            found = balanced_join(found, wanted, "term", "semi", rescan=True)
+            frequencies = balanced_join(frequencies, wanted, "term", "semi", rescan=True)
         found = self._current(found.where(F.col("bucket").isin({place.bucket for place in places})))
         return Lookup(found if positions else found.drop("positions"), frequencies, self.fields())

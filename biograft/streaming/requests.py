@@ -32,8 +32,8 @@ class SearchAnswers(FeedJob):
         with self.store.commit() as commit:
             fresh = unseen(batch.select("request_id", "query_text"), commit, "answers", "request_id")
             asked = materialize(fresh.withColumnRenamed("request_id", "query_id"))
-            best = once_per_text(asked, lambda texts: search_terms(index, texts.where(plain), k=1, count=True), "left")
-            answers = best.select(
+            best = once_per_text(asked, lambda texts: search_terms(index, texts.where(plain), k=1, count=True), k=1)
+            answers = balanced_join(asked, best, "query_id", "left").select(
                 F.col("query_id").alias("request_id"),
                 F.when(~plain, "unsupported").when(F.isnull("doc_id"), "no_results").otherwise("ok").alias("status"),
                 F.when(plain, F.coalesce("total_hits", F.lit(0))).alias("total_hits"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from biograft.runtime import files, scratch
-from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.joins import balanced_join, bounded, measure
 from biograft.runtime.ordering import rank_all, top_per_group, top_with_total
 from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.helpers import NO_BROADCAST, assert_rows, plan_of, settings
@@ -47,6 +47,28 @@ def test_exact_copies_are_spread_over_tasks(spark, how):
     assert max(row["count"] for row in sizes) < 15_000
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_null_keys_are_spread_over_tasks(spark, how):
+    keyless = spark.range(30_000).withColumn("key", F.when(F.col("id") < 0, F.col("id")))
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: 500, "spark.sql.adaptive.enabled": False}):
+        joined = balanced_join(keyless, skewed(spark, 50).select("key"), "key", how)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 10_000
+
+
+def test_a_costly_left_side_is_computed_once(spark, join_strategy):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: calls.add(1) or key, "long")
+    left = spark.range(100).select(counted("id").alias("key"))
+    assert len(balanced_join(left, spark.range(50).toDF("key"), "key", "left").collect()) == calls.value == 100
+
+
+def test_a_proven_bound_spares_the_measuring(spark):
+    numbers, texts = spark.range(3), spark.range(3).selectExpr("string(id)")
+    assert bounded(numbers, 10).rows is numbers
+    assert bounded(numbers, 10**9).count == bounded(texts, 10).count == 3
+
+
 def test_a_key_that_is_hot_on_the_right_is_spread_over_tasks(spark):
     with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: 500, "spark.sql.adaptive.enabled": False}):
         joined = balanced_join(spark.range(-1, 501).toDF("key"), skewed(spark, 30_000), "key", "left")
@@ -73,8 +95,8 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
 
 def test_a_total_covers_the_rows_that_are_not_at_the_top(spark):
     rows = spark.range(1000).withColumn("big", F.col("id") > 0)
-    best = top_with_total(rows, "big", [F.desc("id")], 2, F.lit(2), spread_by="id")
-    assert_rows(best, [(0, False, 1, 2), (999, True, 1, 1998), (998, True, 2, 1998)])
+    best = top_with_total(rows, "big", [F.desc("id")], 2)
+    assert_rows(best, [(False, 0, 1, 1), (True, 999, 1, 999), (True, 998, 2, 999)])
 
 
 def test_ranks_run_on_across_chunks(spark):

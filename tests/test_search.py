@@ -9,22 +9,19 @@ import pytest
 
 from biograft.functions import query_forms as forms
 from biograft.queries import searching, searching_sql
-from biograft.runtime.session import JOINED_PAIRS, ROWS_PER_TASK
+from biograft.runtime.session import ROWS_PER_TASK
 from biograft.search import ranking, scoring
-from biograft.search.clauses import clauses_of
+from biograft.search.clauses import clause_table, clauses_of, single_clauses
 from biograft.search.index import ScannedIndex
+from biograft.search.matching import bag_of_terms, match
 from biograft.search.postings import as_documents
+from biograft.search.pruning import contending_scores
 from tests.brute_force import Collection, edit_distance, least_spread, terms, top_hits, within_two_edits
 from tests.helpers import NO_BROADCAST, assert_rows, evaluated, people_of, plan_of, queries_of, settings
 
 WORDS = ["ant", "art", "arts", "bat", "cat", "cart", "dog", "1901", "1950"]
 FIELDS = ["x", "y", "z"]
-WAYS_TO_SCORE = {
-    "broadcast join": {},
-    "salted join": NO_BROADCAST | {ROWS_PER_TASK.key: 1000},
-    "shards": {JOINED_PAIRS.key: 0},
-    "shards and blocks": NO_BROADCAST | {JOINED_PAIRS.key: 0, ROWS_PER_TASK.key: 2000},
-}
+WAYS_TO_JOIN = {"broadcast": {}, "salted": NO_BROADCAST | {ROWS_PER_TASK.key: 1000}}
 
 
 def index_of(spark, documents):
@@ -101,7 +98,7 @@ def test_bm25_by_hand(spark):
 
 
 @pytest.mark.parametrize("count", [False, True])
-@pytest.mark.parametrize("way", WAYS_TO_SCORE)
+@pytest.mark.parametrize("way", WAYS_TO_JOIN)
 def test_term_search_agrees_with_scoring_every_document(spark, way, count):
     chance = random.Random(3)
     words = [f"w{number}" for number in range(300)]
@@ -116,8 +113,36 @@ def test_term_search_agrees_with_scoring_every_document(spark, way, count):
     for query_id, query in enumerate(texts):
         scores = collection.scores(terms(query))
         expected += [(*hit, len(scores)) if count else hit for hit in top_hits(query_id, scores, 3)]
-    with settings(spark, WAYS_TO_SCORE[way]):
-        assert_rows(ranking.search_terms(index_of(spark, documents), queries_of(spark, texts), 3, count), expected)
+    index, queries = index_of(spark, documents), queries_of(spark, texts)
+    with settings(spark, WAYS_TO_JOIN[way]):
+        assert_rows(ranking.search_terms(index, queries, 3, count), expected)
+        if not count:
+            assert_rows(ranking.search_passages(index, queries, 3), expected)
+
+
+def test_documents_with_only_common_terms_are_not_scored(spark):
+    documents = {doc_id: {"x": "the of rare" if doc_id < 5 else "the of"} for doc_id in range(200)}
+    index = index_of(spark, documents)
+    matches = match(index, bag_of_terms(index, queries_of(spark, ["the rare of"])))
+    assert_rows(contending_scores(matches, 3).select("doc_id"), zip(range(5)))
+
+
+def test_all_forms_share_one_shuffle_of_postings_and_only_the_best_hits_move_on(spark):
+    index = index_of(spark, random_documents(random.Random(4), 20, 5))
+    queries = queries_of(spark, ["ant", "+ant -(bat cat)", '"ant bat"', '"ant bat"~2 a*', "[a TO b] art~1"])
+    with settings(spark, {ROWS_PER_TASK.key: 100}):
+        scores = scoring.score_queries(index, queries)
+    assert plan_of(scores).count("Exchange hashpartitioning") == 1
+    plan = plan_of(ranking.best_hits(scores, count=True))
+    moved = re.findall(r"Exchange hashpartitioning\(query_id.*\n\W*(.*)", plan)
+    assert len(moved) == 2 and all(re.search("WindowGroupLimit.*Partial|partial_count", step) for step in moved)
+
+
+def test_single_forms_are_read_alike_without_python(spark):
+    texts = ['"a b"', '"A"~3', '"a"~99999999999', "Ab~", "ab~1", "A?c*", "f:[Ab TO ac}", "{* TO b]", "{a TO *]"]
+    queries = queries_of(spark, texts)
+    parsed = clause_table(queries).fillna(0, "slack")
+    assert_rows(single_clauses(queries).select(parsed.columns), parsed.collect())
 
 
 def test_random_nested_queries_agree_with_judging_every_document(spark):
@@ -182,6 +207,8 @@ def test_a_hostile_pattern_cannot_stall_a_search(spark):
         ("  a   b ", "a b"),
         ("ANDROID ORE NOTE", "(ANDROID) (ORE) (NOTE)"),
         ("a~", "A~7"),
+        ("a^2~1", "a~1^2"),
+        ('a ^2 "b c" ~2', 'a^2 "b c"~2'),
         ("abcde~0.7", "abcde~1"),
         ('["a" TO "B"]', "[a TO b]"),
         ("*:*", "[* TO *]"),

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import Measured, balanced_join
+from biograft.runtime.session import BROADCAST_BYTES
 from biograft.sources.store import COMMIT, Store
 
 NAMES_PER_WORD = 4
@@ -18,6 +19,7 @@ BITS_PER_NAME = 6
 LEAST_WORDS = 16
 
 _SUMMARY = "summary"
+_WORD_ROW_BYTES = 32
 
 
 def _word(name: str, words: int) -> Column:
@@ -32,19 +34,41 @@ def _bits(name: str) -> Column:
     return reduce(lambda mask, other: mask.bitwiseOR(other), masks)
 
 
+def _summary(names: DataFrame, column: str, words: int) -> DataFrame:
+    return names.groupBy(_word(column, words).alias("word")).agg(F.bit_or(_bits(column)).alias("bits"))
+
+
+def _title_passes() -> Column:
+    return F.col("bits").bitwiseAND(_bits("title")) == _bits("title")
+
+
+def flag_candidates(pages: DataFrame, titles: Measured) -> DataFrame:
+    """Add ``candidate``: true for every page with one of the distinct ``titles``, and for few others.
+
+    The pages are never shuffled. Titles that are too many to broadcast are represented by a filter
+    with as many words as the broadcast limit allows.
+    """
+    if titles.small:
+        marks = titles.select("title", F.lit(True).alias("candidate"))
+        return pages.join(marks.side, "title", "left").withColumn("candidate", F.isnotnull("candidate"))
+    affordable = BROADCAST_BYTES.of(pages.sparkSession) // _WORD_ROW_BYTES
+    words = max(min(titles.count // NAMES_PER_WORD, affordable), LEAST_WORDS)
+    summary = F.broadcast(_summary(titles.rows, "title", words))
+    probed = pages.withColumn("word", _word("title", words)).join(summary, "word", "left")
+    return probed.select(*pages.columns, F.coalesce(_title_passes(), F.lit(False)).alias("candidate"))
+
+
 def store_summary(people: DataFrame, path: str) -> None:
     """Store the filter, as rows of ``word`` and ``bits``, in place of any earlier one at ``path``."""
     names = people.select("name").dropna()
     words = max(names.count() // NAMES_PER_WORD, LEAST_WORDS)
-    summary = names.groupBy(_word("name", words).alias("word")).agg(F.bit_or(_bits("name")).alias("bits"))
     with Store(people.sparkSession, path).commit(replace=True) as commit:
-        commit.write(_SUMMARY, summary)
+        commit.write(_SUMMARY, _summary(names, "name", words))
         commit.notes["words"] = words
 
 
 def likely_curated(pages: DataFrame, path: str) -> DataFrame:
     """The pages whose title the filter stored at ``path`` lets through; no curated name is ever held back."""
     stored = Store(pages.sparkSession, path).finished("name filter")
-    probes = pages.withColumns({"word": _word("title", stored.notes["words"]), "wanted": _bits("title")})
-    passes = F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
-    return balanced_join(probes, stored.read(_SUMMARY).drop(COMMIT), "word").where(passes).select(pages.columns)
+    probes = pages.withColumn("word", _word("title", stored.notes["words"]))
+    return balanced_join(probes, stored.read(_SUMMARY).drop(COMMIT), "word").where(_title_passes()).select(pages.columns)

@@ -8,6 +8,7 @@ from biograft.functions.text import folded, is_empty, loose
 from biograft.operators import infoboxes
 from biograft.operators.edit_distance import near_pairs
 from biograft.operators.graphs import connected_components
+from biograft.operators.name_filter import flag_candidates
 from biograft.operators.pages import in_main_namespace, select_articles, titled_pages, titles
 from biograft.operators.profiles import extract_profiles
 from biograft.runtime.joins import balanced_join, measure
@@ -73,10 +74,10 @@ def choose_among_namesakes(people: DataFrame, pages: DataFrame) -> DataFrame:
     qualified = known.select(markup.unqualified_name("title").alias("name"), "title").dropna()
     bare = known.join(qualified.select(F.col("name").alias("title")).distinct(), "title", "semi")
     candidates = measure(qualified.unionByName(bare.withColumn("name", F.col("title"))))
-    births = infoboxes.with_infobox(balanced_join(titled_pages(pages), candidates, "title"))
+    boxed = infoboxes.with_infobox(flag_candidates(titled_pages(pages), candidates.keys("title")).where("candidate"))
+    births = evaluate_once(boxed, born=infoboxes.fact_values()["born"]).select("title", "born")
     agreeing = (
-        evaluate_once(births, born=infoboxes.fact_values()["born"])
-        .where(F.col("born") != "")
+        balanced_join(births.where(F.col("born") != ""), candidates, "title")
         .groupBy("name", "born")
         .agg(F.count_distinct("title").cast("int").alias("agreeing"), F.min("title").alias("title"))
     )
@@ -93,8 +94,8 @@ def choose_among_namesakes(people: DataFrame, pages: DataFrame) -> DataFrame:
 def uncurated_people(people: DataFrame, pages: DataFrame) -> DataFrame:
     """The titles of biographies that are no curated name or alias, with the number of ``linking_pages``."""
     curated = people.select(F.explode(F.array("name", "aka")).alias("title")).dropna().distinct()
-    others = infoboxes.with_facts(balanced_join(select_articles(pages), curated, "title", "anti"))
-    missing = measure(others.where((F.col("born") != "") | (F.col("birthplace") != "")).select("title").distinct())
+    persons = infoboxes.with_facts(select_articles(pages)).where((F.col("born") != "") | (F.col("birthplace") != ""))
+    missing = measure(balanced_join(persons.select("title").distinct(), curated, "title", "anti"))
     links = pages.where(in_main_namespace()).select(
         "page_id", F.explode(markup.link_targets("page_text")).alias("title")
     )

@@ -43,7 +43,7 @@ def names_as_titles(people: DataFrame) -> DataFrame:
 
 def match_titles(pages: DataFrame, people: DataFrame) -> DataFrame:
     """The pages whose title is exactly a curated name. Repeated names add no rows."""
-    return balanced_join(pages, names_as_titles(people), "title", "semi")
+    return balanced_join(pages, names_as_titles(people), "title", "semi", rescan=True)
 
 
 def current_articles(pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from biograft.functions import markup
 from biograft.operators.infoboxes import BASIC_FACTS, Fact, fact_values
+from biograft.operators.name_filter import flag_candidates
 from biograft.operators.pages import (
     in_main_namespace,
     is_worth_extracting,
@@ -16,7 +17,7 @@ from biograft.operators.pages import (
     titled_pages,
 )
 from biograft.runtime.joins import balanced_join, flag_members, measure
-from biograft.runtime.scratch import evaluate_once, materialize
+from biograft.runtime.scratch import evaluate_once
 
 PROFILE_FIELDS = ("description", *BASIC_FACTS)
 
@@ -51,20 +52,18 @@ def extract_profiles(
     """One row per article that has a profile: the page's columns, ``name``, ``description`` and the ``facts``.
 
     With ``people``, only articles titled with a curated name count. Page texts are never shuffled
-    for this: names that fit a broadcast pick the articles to read, and more names than that pick
-    among the much smaller profiles.
+    for this: a filter of the names picks the articles to read, and only their profiles are joined.
     """
 
     def profiles_of(articles: DataFrame) -> DataFrame:
         return with_profile(articles, F.lit(True), facts).where("has_profile").drop("has_profile", "page_text")
 
-    articles = select_articles(pages)
     if people is None:
-        found = profiles_of(articles)
-    elif (names := measure(names_as_titles(people))).small:
-        found = profiles_of(balanced_join(articles, names, "title", "semi"))
+        found = profiles_of(select_articles(pages))
     else:
-        found = balanced_join(materialize(profiles_of(articles)), names, "title", "semi")
+        names = measure(names_as_titles(people))
+        candidates = flag_candidates(select_articles(pages), names).where("candidate").drop("candidate")
+        found = balanced_join(profiles_of(candidates), names, "title", "semi")
     return found.withColumnRenamed("title", "name")
 
 
@@ -75,11 +74,11 @@ def extraction_funnel(pages: DataFrame, people: DataFrame) -> DataFrame:
         "text": F.col("page_text").isNotNull(),
         "marker": markup.has_infobox_marker("page_text"),
         "title": markup.is_plain_title("title"),
-        "curated": F.col("curated"),
+        "curated": F.col("candidate"),
         "infobox": F.col("has_profile") | markup.infobox("page_text").isNotNull(),
         "values": F.col("has_profile"),
     }
-    flagged = flag_members(pages, names_as_titles(people), "title", "curated")
+    names = measure(names_as_titles(people))
     passed = F.lit(len(tests))
     for done, test in reversed(list(enumerate(tests.values()))):
         passed = F.when(test, passed).otherwise(done)
@@ -92,8 +91,11 @@ def extraction_funnel(pages: DataFrame, people: DataFrame) -> DataFrame:
         )
         for step, stage in enumerate(tests, start=1)
     ]
-    judged = evaluate_once(with_profile(flagged, F.col("curated") & is_worth_extracting()), passed=passed)
-    return judged.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    read = with_profile(flag_candidates(pages, names), F.col("candidate") & is_worth_extracting())
+    judged = flag_members(evaluate_once(read, passed=passed).select("title", "passed"), names, "title", "curated")
+    at_most = F.when(~F.col("curated"), list(tests).index("curated"))
+    confirmed = judged.withColumn("passed", F.least("passed", at_most))
+    return confirmed.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def profile_changes(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def profile_changes(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("field"), old_value, new_value)
 
     new = measure(values(titled_pages(new_pages), "new"))
-    old = values(balanced_join(titled_pages(old_pages), new.keys("title"), "title", "semi"), "old")
+    old = values(flag_candidates(titled_pages(old_pages), new.select("title")).where("candidate"), "old")
     before, after = F.col("old_value"), F.col("new_value")
     return (
         new.rows.join(old, "title", "left")

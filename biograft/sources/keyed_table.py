@@ -70,5 +70,5 @@ class KeyedTable:
         """
         versioned = rows.where(F.isnotnull(self.version[0]))
         winners = versioned.groupBy(self.key).agg(F.max(F.struct(*self.version, COMMIT))[COMMIT].alias("winner"))
-        marked = balanced_join(rows, winners, self.key, "left")
+        marked = balanced_join(rows, winners, self.key, "left", rescan=True)
         return marked.where(F.coalesce("winner", COMMIT) == F.col(COMMIT)).drop("winner")

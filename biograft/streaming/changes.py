@@ -34,8 +34,8 @@ class EnrichedPeople(FeedJob):
             self.table.load(self._enriched(people.select("row_id", *PERSON_COLUMNS)))
 
     def _enriched(self, rows: DataFrame) -> DataFrame:
-        needed = balanced_join(self.profiles.read("profiles"), rows.select("name").distinct(), "name", "semi")
-        return merge.enrich(rows, needed)
+        names = rows.select("name").distinct()
+        return merge.enrich(rows, balanced_join(self.profiles.read("profiles"), names, "name", "semi", rescan=True))
 
     def apply(self, batch: DataFrame) -> None:
         deciding = deciding_entries(batch, ["row_id"], CHANGE_VERSION)

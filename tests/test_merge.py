@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from biograft.operators import merge
 from biograft.plans.merge_job import ENRICHED, merge_tables
-from biograft.queries import merging
+from biograft.queries import extraction, extraction_sql, matching, matching_sql, merging
+from biograft.runtime import joins
 from biograft.sources.store import Store
-from tests.helpers import assert_rows, biography, pages_of, people_of
+from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, biography, pages_of, people_of, settings
 
 PROFILES = "page_id bigint, name string, description string, born string, occupation string, birthplace string"
 UNMATCHED = "unmatched"
@@ -90,3 +91,22 @@ def test_stored_table_replaces_the_earlier_one_and_has_no_helper_column(spark, t
     stored = Store(spark, str(tmp_path)).read(ENRICHED)
     assert stored.columns == people.columns
     assert_rows(stored.select("name", "occupation"), [("A", "poet")])
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (extraction.build_profiles, extraction_sql.PROFILES),
+        (extraction.extraction_funnel, extraction_sql.FUNNEL),
+        (matching.missing_people, matching_sql.UNCURATED_PEOPLE),
+        (matching.disambiguate_namesakes, matching_sql.NAMESAKE_CHOICES),
+    ],
+    ids=["profiles", "funnel", "missing", "namesakes"],
+)
+@pytest.mark.parametrize("tables", ["sf0.01"], indirect=True)
+def test_page_texts_stay_out_of_joins_that_cannot_broadcast(spark, tables, monkeypatch, query, statement):
+    shuffled, join = [], joins._salted_join
+    monkeypatch.setattr(joins, "_salted_join", lambda left, *rest: shuffled.extend(left.columns) or join(left, *rest))
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(query(spark, tables.folder), tables, statement)
+    assert shuffled and "page_text" not in shuffled

@@ -1,11 +1,16 @@
 """Graph algorithms as iterated joins. Every iteration ends in a reliable checkpoint, and hubs are split."""
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.runtime.scratch import materialize, materialize_with
-from biograft.runtime.session import ROWS_PER_TASK, task_count
+from biograft.runtime.session import ROWS_PER_TASK, send_with_tasks, task_count
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -62,6 +67,62 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 
+def collapse_cycles(edges: DataFrame) -> tuple[Measured, DataFrame]:
+    """Merge nodes that lie on a common cycle of two-column ``edges``, since they all reach the same nodes.
+
+    Returns each merged ``node`` with the ``component`` that stands for it, and the edges between components.
+    A task merges the cycles within a bounded range of the edges, and this repeats on the smaller graph until
+    none is found. A cycle that is spread over several tasks even then stays, which makes no result wrong.
+    """
+    spark = edges.sparkSession
+    send_with_tasks(__name__)
+    graph = measure(edges.toDF("source", "target").where("source != target").distinct())
+    merged = measure(graph.rows.toDF("node", "component").where(F.lit(False)))
+    while True:
+        tasks = max(math.ceil(graph.count / ROWS_PER_TASK.of(spark)), 1)
+        ranges = graph.rows.repartitionByRange(tasks, "source", "target")
+        found = measure(ranges.mapInArrow(_cycles, merged.rows.schema.toNullable()))
+        if found.count == 0:
+            return merged, graph.rows
+        merged = measure(renamed(merged.rows, "component", found).unionByName(found.rows))
+        between = renamed(renamed(graph.rows, "source", found), "target", found)
+        graph = measure(between.where("source != target").distinct())
+
+
+def renamed(rows: DataFrame, column: str, merged: Measured) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by the component that it was merged into."""
+    names = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+    joined = balanced_join(rows, names, column, "left")
+    return joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
+
+
+def _cycles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kosaraju's algorithm on one task's edges: each node of a strong component but the least, with that least."""
+    forward, backward, node_type = defaultdict(list), defaultdict(list), None
+    for batch in batches:
+        node_type = batch["source"].type
+        for source, target in zip(*batch.to_pydict().values()):
+            forward[source].append(target)
+            backward[target].append(source)
+
+    def finished_from(start: object, neighbours: dict, seen: set) -> Iterator:
+        path = [] if start in seen else [start]
+        seen.add(start)
+        while path:
+            if not neighbours[path[-1]]:
+                yield path.pop()
+            elif (node := neighbours[path[-1]].pop()) not in seen:
+                seen.add(node)
+                path.append(node)
+
+    visited, assigned, leaders = set(), set(), {}
+    for start in reversed([node for root in list(forward) for node in finished_from(root, forward, visited)]):
+        least, *others = sorted(finished_from(start, backward, assigned)) or [None]
+        leaders |= dict.fromkeys(others, least)
+    if leaders:
+        yield pa.record_batch([pa.array(side, node_type) for side in zip(*leaders.items())], ["node", "component"])
+
+
 def reachable(edges: DataFrame) -> Measured:
     """Each ``source`` with every other node, ``target``, that a path of two-column ``edges`` leads to.
 

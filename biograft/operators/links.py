@@ -59,26 +59,33 @@ def link_rank(people: DataFrame, pages: DataFrame, iterations: int = 20) -> Data
 def category_coverage(people: DataFrame, pages: DataFrame) -> DataFrame:
     """Per category: its direct members, its members at any depth, and how many of those are curated.
 
-    Only categories take part in the search for paths. Members are partitioned by title before
-    they meet those paths, so that the many ways up to a category are counted once on the spot.
+    Categories on a common cycle have the same members, so they are merged before paths are sought.
+    Titles that are filed alike are counted together, and partitioned before they meet those paths,
+    so that the many ways up to a category are counted once on the spot.
     """
     filed_under = F.explode(markup.categories("page_text"))
     parents = pages.where((F.col("ns") == CATEGORY_NAMESPACE) & F.col("title").startswith(CATEGORY_PREFIX)).select(
         F.substr("title", F.lit(len(CATEGORY_PREFIX) + 1)), filed_under
     )
-    members = titled_pages(pages).select("title", filed_under.alias("source")).distinct()
-    members = materialize(flag_members(members, names_as_titles(people), "title", "curated"))
-    members = members.repartition(task_count(pages.sparkSession), "title")
-    direct = members.withColumns({"target": F.col("source"), "direct": F.lit(True)})
-    inherited = balanced_join(members, graphs.reachable(parents), "source").withColumn("direct", F.lit(False))
-    return (
-        direct.unionByName(inherited)
-        .groupBy(F.col("target").alias("category"), "title", "curated")
-        .agg(F.bool_or("direct").alias("direct"))
-        .groupBy("category")
-        .agg(
-            F.count_if("direct").alias("direct_titles"),
-            F.count("*").alias("all_titles"),
-            F.count_if("curated").alias("curated_titles"),
-        )
+    members = materialize(titled_pages(pages).select("title", filed_under.alias("category")).distinct())
+    merged, between = graphs.collapse_cycles(parents)
+    by_title = graphs.renamed(members, "category", merged).groupBy("title")
+    filings = by_title.agg(F.sort_array(F.collect_set("category")).alias("filing"))
+    alike = flag_members(filings, names_as_titles(people), "title", "curated").groupBy("filing")
+    groups = alike.agg(F.min("title").alias("group"), F.count("*").alias("titles"), F.count_if("curated").alias("curated"))
+    starts = groups.repartition(task_count(pages.sparkSession), "group").select(
+        "group", "titles", "curated", F.explode("filing").alias("source")
+    )
+    totals = materialize(
+        balanced_join(starts, graphs.reachable(between), "source", "left")
+        .select("group", "titles", "curated", F.explode(F.array("source", "target")).alias("component"))
+        .dropna()
+        .distinct()
+        .groupBy("component")
+        .agg(F.sum("titles").alias("all_titles"), F.sum("curated").alias("curated_titles"))
+    )
+    on_cycles = balanced_join(merged.rows, totals, "component").drop("component").withColumnRenamed("node", "category")
+    every = totals.withColumnRenamed("component", "category").unionByName(on_cycles)
+    return every.join(members.groupBy("category").count(), "category", "left").select(
+        "category", F.coalesce("count", F.lit(0)).alias("direct_titles"), "all_titles", "curated_titles"
     )

@@ -61,6 +61,27 @@ def test_reachability_through_deep_chains_and_cycles(spark):
     assert_rows(graphs.reachable(spark.createDataFrame(edges, EDGES)).rows, expected)
 
 
+def test_cycles_collapse_to_their_least_node(spark):
+    chance = random.Random(3)
+    edges = [(chance.randrange(70), chance.randrange(70)) for _ in range(95)]
+    reach = {node: reached_from(node, edges) for node in range(70)}
+    least = {node: min(other for other in reach[node] if node in reach[other]) for node in reach}
+    merged, between = graphs.collapse_cycles(spark.createDataFrame(edges, EDGES))
+    assert_rows(merged.rows, [(node, first) for node, first in least.items() if node != first])
+    assert_rows(between, {(least[a], least[b]) for a, b in edges if least[a] != least[b]})
+
+
+def test_a_cycle_of_thousands_of_categories_needs_few_paths(spark, monkeypatch):
+    size, paths, reachable = 4000, [], graphs.reachable
+    monkeypatch.setattr(graphs, "reachable", lambda edges: paths.append(found := reachable(edges)) or found)
+    filed = [f"[[Category:c{(n + 1) % size}]][[Category:top]]" for n in range(size)]
+    pages = [{"title": f"Category:c{n}", "ns": "14", "page_text": text} for n, text in enumerate(filed)]
+    pages += [{"title": f"P{n}", "page_text": f"[[Category:c{n}]]"} for n in range(size)]
+    coverage = links.category_coverage(people_of(spark, {"name": "P7"}), pages_of(spark, *pages))
+    assert_rows(coverage, [("top", 0, size, 1), *((f"c{n}", 1, size, 1) for n in range(size))])
+    assert paths[0].count == 1
+
+
 def test_aliases_chain_but_namesakes_stay_apart(spark, join_strategy):
     people = people_of(
         spark,

@@ -1,20 +1,37 @@
-"""Recognising biographies by their prose, to find the persons whose pages lack a usable infobox."""
+"""Recognising biographies by their prose, to find the persons whose pages lack a usable infobox.
 
-from pyspark.ml.feature import HashingTF
+The model is a table with a weight for each term of the training articles, so it grows with the vocabulary and
+never lies in one place. A logistic regression turns an article's two sums of weights into a probability.
+"""
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions import markup
 from biograft.functions.text import terms
-from biograft.learning.common import HASHED_TERMS, classify, is_held_out
-from biograft.runtime.scratch import evaluate_once, materialize
+from biograft.learning.common import classify, is_held_out
+from biograft.runtime.joins import balanced_join
+from biograft.runtime.scratch import evaluate_once, materialize, materialize_with
+
+_TERM = ("zone", "term")
+
 
+def _with_terms(pages: DataFrame) -> DataFrame:
+    """The different terms of the opening sentence and of all the ``prose``, as two ``zones``."""
+    zones = [markup.first_sentence(markup.lead_text("prose")), F.col("prose")]
+    texts = evaluate_once(pages, texts=F.array(*zones))
+    return texts.select("page_id", "label", F.transform("texts", lambda text: F.array_distinct(terms(text))).alias("zones"))
 
-def _with_features(pages: DataFrame) -> DataFrame:
-    """Which hashed terms the ``prose`` holds. Those of its opening sentence count a second time, apart."""
-    worded = evaluate_once(pages, opening=terms(markup.first_sentence(markup.lead_text("prose"))), body=terms("prose"))
-    bags = worded.withColumn("bag", F.concat("body", F.transform("opening", lambda term: F.concat(F.lit("^"), term))))
-    return HashingTF(inputCol="bag", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(bags)
+
+def _term_weights(held: DataFrame, positives: int, negatives: int) -> DataFrame:
+    """The squared correlation of each term with the label, signed, so that the few telling terms outweigh the rest."""
+    counts = held.groupBy(*_TERM).agg(
+        (F.count_if("label") / max(positives, 1)).alias("among_true"),
+        (F.count_if(~F.col("label")) / max(negatives, 1)).alias("among_false"),
+    )
+    gap, joint = F.col("among_true") - F.col("among_false"), F.col("among_true") + F.col("among_false")
+    return counts.where(gap != 0).select(*_TERM, (gap * F.abs(gap) / (joint * (2 - joint))).alias("weight"))
 
 
 def classify_biographies(articles: DataFrame) -> DataFrame:
@@ -28,6 +45,13 @@ def classify_biographies(articles: DataFrame) -> DataFrame:
     labelled = evaluate_once(articles, infobox=markup.infobox("page_text")).select(
         "page_id", F.lower(box).contains("birth").alias("label"), F.coalesce(prose, "page_text").alias("prose")
     )
-    rows = materialize(_with_features(labelled).select("page_id", "label", "features"))
-    trains = F.isnotnull("label") & ~is_held_out("page_id")
-    return classify(rows.where(trains), rows.where(~trains), balanced=True)
+    trains, label = F.isnotnull("label") & ~is_held_out("page_id"), F.col("label")
+    rows, seen = materialize_with(_with_terms(labelled), true=F.count_if(trains & label), false=F.count_if(trains & ~label))
+    zones = rows.select("page_id", "label", F.posexplode("zones").alias("zone", "terms"))
+    held = zones.select("page_id", "label", "zone", F.explode_outer("terms").alias("term"))
+    weights = _term_weights(held.where(trains).dropna(), seen["true"], seen["false"])
+    # Rounding removes the noise of summation order, so that equal texts get equal probabilities.
+    sums = [F.round(F.sum(F.when(F.col("zone") == zone, F.zeroifnull("weight"))), 9) for zone in (0, 1)]
+    articles = balanced_join(held, weights, _TERM, "left", rescan=True).groupBy("page_id", "label")
+    summed = materialize(articles.agg(array_to_vector(F.array(*sums)).alias("features")))
+    return classify(summed.where(trains), summed.where(~trains), balanced=True)

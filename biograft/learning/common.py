@@ -10,9 +10,6 @@ from biograft.runtime.scratch import scratch_path
 
 HELD_OUT_ONE_IN = 5
 
-# Terms are hashed to this many features, which bounds a model's size whatever the vocabulary.
-HASHED_TERMS = 2**16
-
 
 def is_held_out(id_column: str) -> Column:
     """True for the fifth of all ids whose labels are kept from training, to judge a model by."""
@@ -33,7 +30,7 @@ def train(learner: Estimator, examples: DataFrame) -> Model:
 def classify(training: DataFrame, rows: DataFrame, balanced: bool = False) -> DataFrame:
     """Add ``probability`` and ``predicted`` to ``rows``, learned from ``features`` and a boolean ``label``.
 
-    The model is a lasso logistic regression, which keeps only the telling features. With
+    The model is a logistic regression with a standard normal prior, so it has no setting to tune. With
     ``balanced``, both labels weigh the same in total. If the training rows lack one label there is
     nothing to fit, and every row gets their smoothed base rate.
     """
@@ -42,7 +39,7 @@ def classify(training: DataFrame, rows: DataFrame, balanced: bool = False) -> Da
         share = F.when(F.col("label"), positives / total).otherwise(1 - positives / total)
         weight = 0.5 / share if balanced else F.lit(1.0)
         examples = training.select("features", weight.alias("weight"), F.col("label").cast("double"))
-        learner = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=1.0, maxIter=15, tol=1e-3)
+        learner = LogisticRegression(weightCol="weight", regParam=1 / total, tol=1e-3)
         scored = train(learner, examples).transform(rows)
         judged = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
     else:

@@ -72,7 +72,7 @@ def judge_labelled_pairs(labels: DataFrame, people: DataFrame, pages: DataFrame)
 
     Labels whose row or page is unknown are left out.
     """
-    labelled_pages = balanced_join(pages, labels.select("page_id").distinct(), "page_id", "semi")
+    labelled_pages = balanced_join(pages, labels.select("page_id").distinct(), "page_id", "semi", rescan=True)
     known_pages = measure(labelled_pages.select("page_id").distinct())
     pairs = balanced_join(labels.select("row_id", "page_id").distinct(), known_pages, "page_id", "semi")
     rows = materialize(labels.join(materialize(_features(pairs, people, labelled_pages)), ["row_id", "page_id"]))

@@ -1,56 +1,73 @@
-"""Grouping people into themes by what is written about them."""
+"""Grouping people into themes by what is written about them.
+
+This is spherical k-means on the terms themselves. The centres are a table with a row per term, so they
+grow with the vocabulary and never have to lie in one place.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biograft.functions.text import terms
-from biograft.learning.common import HASHED_TERMS, train
-from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.joins import Measured, balanced_join, measure
 from biograft.runtime.scratch import evaluate_once, materialize, materialize_with
 
 THEME_COLUMNS = ("occupation", "description", "known_for")
 
-
-def _assign(rows: DataFrame, count: int, themes: int, seed: int) -> DataFrame:
-    """Spherical k-means on hashed vectors, which keep the centres small whatever the vocabulary."""
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS).transform(rows)
-    holders = np.maximum(counted.agg(Summarizer.numNonZeros(F.col("counts"))).first()[0].toArray(), 1)
-    weigh = ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=np.log1p(count / holders))
-    vectors = weigh.transform(counted).select("row_id", "terms", "features")
-    learner = KMeans(k=themes, distanceMeasure="cosine", seed=seed, predictionCol="cluster")
-    return train(learner, vectors).transform(vectors).drop("features")
+# Iterations end once one raises the mean similarity by less than this share.
+_LEAST_GAIN = 0.005
 
 
-def _unit_vectors(rows: DataFrame, count: int) -> DataFrame:
-    """Each row's exact weights, one row per term, scaled to length 1."""
-    occurrences = rows.select("row_id", "cluster", F.explode("terms").alias("term"))
-    counts = materialize(occurrences.groupBy("row_id", "cluster", "term").count())
-    rarity = counts.groupBy("term").agg(F.log(1 + count / F.count("*")).alias("rarity"))
+def _unit_vectors(people: DataFrame) -> DataFrame:
+    """Each row's weights, one row per term, scaled to length 1."""
+    worded = evaluate_once(people, terms=terms(F.concat_ws(" ", *THEME_COLUMNS)))
+    occurrences = worded.select("row_id", F.posexplode("terms").alias("place", "term"))
+    counted = occurrences.groupBy("row_id", "term").agg(F.count("*").alias("count"), F.min("place").alias("place"))
+    counts, seen = materialize_with(counted, people=F.count_if(F.col("place") == 0))
+    rarity = counts.groupBy("term").agg(F.log(1 + seen["people"] / F.count("*")).alias("rarity"))
     weighted = balanced_join(counts, rarity, "term").withColumn("weight", F.col("count") * F.col("rarity"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("row_id")))
-    return weighted.select("row_id", "cluster", "term", (F.col("weight") / length).alias("weight"))
+    return materialize(weighted.select("row_id", "term", (F.col("weight") / length).alias("weight")))
+
+
+def _centres(assigned: DataFrame, themes: int) -> Measured:
+    """Per term, its summed weight in each cluster as ``sums``. The totals are the lengths of the clusters' sums."""
+    sums = [F.sum(F.when(F.col("cluster") == theme, F.col("weight")).otherwise(0.0)) for theme in range(themes)]
+    lengths = {str(theme): F.sqrt(F.sum(F.col("sums")[theme] ** 2)) for theme in range(themes)}
+    return measure(assigned.groupBy("term").agg(F.array(*sums).alias("sums")), **lengths)
+
+
+def _with_cosines(vectors: DataFrame, centres: Measured) -> DataFrame:
+    """Add each row's ``cosines`` with all centres to each of its terms."""
+    products = [
+        F.sum(F.col("weight") * F.zeroifnull(F.col("sums")[theme])).over(Window.partitionBy("row_id"))
+        / (centres.totals[str(theme)] or 1.0)
+        for theme in range(len(centres.totals))
+    ]
+    return balanced_join(vectors, centres, "term", "left").withColumn("cosines", F.array(*products)).drop("sums")
+
+
+def _assigned(vectors: DataFrame, centres: Measured) -> DataFrame:
+    """Rounding removes the noise of summation order, so that equal vectors choose the same ``cluster``."""
+    rounded = F.transform("cosines", lambda cosine: F.rint(cosine * 1e9))
+    judged = evaluate_once(_with_cosines(vectors, centres), rounded=rounded).withColumn("best", F.array_max("rounded"))
+    cluster = (F.array_position("rounded", F.col("best")) - 1).cast("int")
+    return judged.select(*vectors.columns, "best", cluster.alias("cluster"))
 
 
-def cluster_people(people: DataFrame, themes: int = 8, seed: int = 1) -> DataFrame:
+def cluster_people(people: DataFrame, themes: int = 8) -> DataFrame:
     """``row_id``, ``cluster`` and the cosine ``similarity`` to its cluster's mean, for each row with a term.
 
-    A term weighs ``tf * ln(1 + N / df)``. The similarity is computed on the terms themselves, not on hashes.
+    A term weighs ``tf * ln(1 + N / df)``. The clusters grow from the terms that dominate most rows.
     """
-    worded = evaluate_once(people, terms=terms(F.concat_ws(" ", *THEME_COLUMNS))).where(F.size("terms") > 0)
-    rows, totals = materialize_with(worded.select("row_id", "terms"), count=F.count("*"))
-    if totals["count"] == 0:
-        return rows.select("row_id", F.lit(0).alias("cluster"), F.lit(1.0).alias("similarity"))
-    vectors = materialize(_unit_vectors(_assign(rows, totals["count"], themes, seed), totals["count"]))
-    sums = measure(vectors.groupBy("cluster", "term").agg(F.sum("weight").alias("summed")))
-    lengths = sums.rows.groupBy("cluster").agg(F.sqrt(F.sum(F.col("summed") ** 2)).alias("length"))
-    products = (
-        balanced_join(vectors, sums, ["cluster", "term"])
-        .groupBy("row_id", "cluster")
-        .agg(F.sum(F.col("weight") * F.col("summed")).alias("product"))
-    )
-    similarity = F.least(F.col("product") / F.col("length"), F.lit(1.0))
-    return balanced_join(products, lengths, "cluster").select("row_id", "cluster", similarity.alias("similarity"))
+    vectors = _unit_vectors(people)
+    masses = vectors.groupBy("term").agg(F.round(F.sum(F.col("weight") ** 2), 9).alias("mass"))
+    seeds = masses.orderBy(F.desc("mass"), "term").limit(themes).agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    centres = _centres(seeds.select(F.posexplode("terms").alias("cluster", "term"), F.lit(1.0).alias("weight")), themes)
+    before, summed_similarity = -1.0, 0.0
+    while summed_similarity > before * (1 + _LEAST_GAIN):
+        centres = _centres(_assigned(vectors, centres).where(F.col("best") > 0), themes)
+        before, summed_similarity = summed_similarity, sum(length or 0.0 for length in centres.totals.values())
+    members = materialize(_assigned(vectors, centres))
+    similarity = F.least(F.col("cosines")[F.col("cluster")], F.lit(1.0))
+    rows = _with_cosines(members, _centres(members, themes)).groupBy("row_id", "cluster")
+    return rows.agg(F.max(similarity).alias("similarity"))

@@ -14,7 +14,7 @@ from biograft.queries import learning
 from biograft.search.index import ScannedIndex
 from biograft.search.postings import as_documents
 from biograft.sources.tables import read_pages, read_table
-from tests.brute_force import Collection, terms
+from tests.brute_force import Collection, is_plain, terms, top_hits
 from tests.helpers import assert_rows, biography, pages_of, people_of, queries_of
 
 
@@ -94,6 +94,23 @@ def test_stored_weights_put_the_telling_field_first(spark, tmp_path):
     assert_rows(hits.select("rank", "doc_id"), [(1, 5), (2, 6), (3, 2), (4, 4)])
 
 
+def test_learned_weights_find_hits_that_raters_like_better(spark, tables):
+    people = Collection.of_people(tables.rows("people"))
+    texts = {search["query_id"]: search["query_text"] for search in tables.rows("saved_searches")}
+    scores = {query_id: people.scores(terms(text)) for query_id, text in texts.items() if is_plain(text)}
+    plain = [hit for query_id in scores for hit in top_hits(query_id, scores[query_id])]
+    learned = learning.search_with_learned_weights(spark, tables.folder).collect()
+    assert sorted(hit[:2] for hit in learned) == sorted(hit[:2] for hit in plain)
+    assert all(hit.row_id in scores[hit.query_id] for hit in learned)
+    graded = tables.sql("SELECT query_id, row_id, avg(grade) FROM search_judgments GROUP BY ALL")
+    grades = {(query_id, row_id): grade for query_id, row_id, grade in graded}
+
+    def gain(hits):
+        return sum(grades.get((query_id, row_id), 0) / rank for query_id, rank, row_id, _ in hits)
+
+    assert gain(learned) > gain(plain)
+
+
 def unit(vector):
     length = math.hypot(*vector.values())
     return {term: weight / length for term, weight in vector.items()}

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.functions.word_boundaries import bounded_terms
-from biograft.plans import index_job
+from biograft.plans import index_job, upkeep
 from biograft.queries.inputs import article_documents, people_documents
 from biograft.runtime.joins import balanced_join
 from biograft.runtime.scratch import scratch_path
 from biograft.search import postings, vocabulary
 from biograft.search.stored_index import StoredIndex, build_index
+from biograft.sources import tsv
 from biograft.sources.tables import read_table
 
 
@@ -69,3 +70,19 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_join(index.postings(), index.terms(), ["field", "term"]).select(
         F.col("doc_id").alias("row_id"), "field", "term", "tf", "df"
     )
+
+
+def reindex_exported_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of an index that was rebuilt in place from a fresh export, each with its number of indexed terms."""
+    people, changes = read_table(spark, data_dir, "people"), read_table(spark, data_dir, "people_changes")
+    changed = upkeep.upsert_people(people, changes, scratch_path(spark, "people")).drop("last_change_id")
+    export_path, index_path = scratch_path(spark, "people-tsv"), scratch_path(spark, "index")
+    for table in (people, changed):
+        tsv.write_tsv(table, export_path)
+        index_job.index_data(spark, export_path, index_path)
+    index = StoredIndex(spark, index_path)
+    row_id = F.col("cells")["row_id"].cast("bigint").alias("row_id")
+    cells = index.documents().select("doc_id", row_id, F.explode("cells").alias("field", "value")).where("value != ''")
+    counts = index.postings().groupBy("doc_id", "field").agg(F.sum("tf").cast("int").alias("terms"))
+    counted = cells.join(counts, ["doc_id", "field"], "left").fillna(0, "terms")
+    return counted.select("row_id", "field", "value", "terms")

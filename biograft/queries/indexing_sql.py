@@ -67,3 +67,9 @@ ARTICLE_POSTINGS = f"WITH {ARTICLE_INDEX} SELECT term, doc_id AS page_id, tf, po
 
 UPDATED_POSTINGS = f"""
     WITH {index_of(person_cells(f"({CHANGED_PEOPLE})"))} SELECT doc_id AS row_id, field, term, tf, df FROM postings"""
+
+REINDEXED_CELLS = f"""
+    SELECT doc_id AS row_id, field, text AS value, len({terms("text")})::INT AS terms
+    FROM (FROM {person_cells(f"({CHANGED_PEOPLE})")}
+          UNION ALL SELECT row_id, 'row_id', row_id::VARCHAR FROM ({CHANGED_PEOPLE}))
+    WHERE text <> ''"""

@@ -59,6 +59,7 @@ CASES = {
     indexing.article_keywords: indexing_sql.KEYWORDS,
     indexing.index_article_text: indexing_sql.ARTICLE_POSTINGS,
     indexing.update_search_index: indexing_sql.UPDATED_POSTINGS,
+    indexing.reindex_exported_people: indexing_sql.REINDEXED_CELLS,
     searching.search_stored_index: searching_sql.BEST_PEOPLE,
     searching.enrich_index_search: searching_sql.BEST_ENRICHED_PEOPLE,
     searching.search_required_excluded: searching_sql.BEST_FOR_SIGNED_WORDS,

@@ -4,7 +4,7 @@ A curated row meets every profile of its name. The reports count those pairs fro
 equal values on each side, so they never form the pairs of a name that is common on both.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -58,23 +58,27 @@ def _is_conflict(field: str) -> Column:
 
 
 def enrich(
-    people: DataFrame, profiles: DataFrame, policy: Mapping[str, Rule] = POLICY, matched_only: bool = False
+    people: DataFrame,
+    profiles: DataFrame,
+    policy: Mapping[str, Rule] = POLICY,
+    matched_only: bool = False,
+    provenance: Sequence[str] = (),
 ) -> DataFrame:
     """Every curated row once per profile of its name, with merged values.
 
     A row without profile appears once, unless ``matched_only``. Empty curated values always take
     the profile's. ``conflicts`` counts the values that were overwritten with a different one.
-    Other columns pass through.
+    Other columns pass through, and the profile's ``provenance`` columns are added.
     """
     people = with_merged_columns(people, policy)
-    offers = profiles.select("name", F.struct(*policy).alias(_PAGE))
+    offers = profiles.select("name", *provenance, F.struct(*policy).alias(_PAGE))
     pairs = balanced_join(people, offers, "name", "inner" if matched_only else "left")
     conflicts = sum((_is_conflict(field).cast("int") for field in overwritable(policy)), F.lit(0))
     columns = [
         _merged_value(name, policy[name]).alias(name) if name in policy else F.col(quoted(name))
         for name in people.columns
     ]
-    return pairs.select(*columns, conflicts.alias(CONFLICTS))
+    return pairs.select(*columns, *provenance, conflicts.alias(CONFLICTS))
 
 
 def conflicts(people: DataFrame, profiles: DataFrame, policy: Mapping[str, Rule] = POLICY) -> DataFrame:

@@ -7,6 +7,7 @@ from biograft.sources.store import Store
 from biograft.sources.tables import read_pages, read_table
 from biograft.streaming.changes import EnrichedPeople, SearchAlerts
 from biograft.streaming.edits import EditActivity, PageProfiles, TermStatistics
+from biograft.streaming.enriched_index import EnrichedIndex
 from biograft.streaming.feeds import FeedJob
 from biograft.streaming.requests import SearchAnswers, SearchSessions
 
@@ -31,6 +32,11 @@ def enriched_people(spark: SparkSession, data_dir: str, path: str) -> FeedJob:
     return EnrichedPeople(read_table(spark, data_dir, "people"), read_pages(spark, data_dir, spread=True), path)
 
 
+def enriched_index(spark: SparkSession, data_dir: str, path: str) -> EnrichedIndex:
+    """From page edits and curators' changes together: the enriched table and its search index."""
+    return EnrichedIndex(read_table(spark, data_dir, "people"), read_pages(spark, data_dir), path)
+
+
 def search_alerts(spark: SparkSession, data_dir: str, path: str) -> FeedJob:
     """From curators' changes: an alert whenever a new or changed row satisfies a saved search."""
     return SearchAlerts(read_table(spark, data_dir, "saved_searches"), path)
@@ -54,6 +60,7 @@ STREAM_JOBS = {
     "term_statistics": term_statistics,
     "edit_activity": edit_activity,
     "enriched_people": enriched_people,
+    "enriched_index": enriched_index,
     "search_alerts": search_alerts,
     "search_answers": search_answers,
     "search_sessions": search_sessions,

@@ -11,6 +11,11 @@ from biograft.sources.tables import CHANGE_VERSION, EDIT_VERSION, PERSON_COLUMNS
 PAGE_COLUMNS = ("page_id", "title", "ns", "page_text")
 
 
+def dumped_pages(pages: DataFrame) -> DataFrame:
+    """The state that edits start from: the greatest revision of each page in a dump."""
+    return greatest_per_key(pages, ["page_id"], ["revision_id", "title", "ns", "page_text"]).select(*PAGE_COLUMNS)
+
+
 def _daily_batches(edits: DataFrame) -> DataFrame:
     """Each page's deciding edit per ``day`` of arrival, in a folder per day, from one pass over the feed."""
     spark = edits.sparkSession
@@ -30,8 +35,7 @@ def apply_page_edits(pages: DataFrame, edits: DataFrame, path: str, stop_after:
     """
     table = KeyedTable(pages.sparkSession, path, "page_id", EDIT_VERSION)
     if not table.exists():
-        dumped = greatest_per_key(pages, ["page_id"], ["revision_id", "title", "ns", "page_text"])
-        table.load(dumped.select(*PAGE_COLUMNS))
+        table.load(dumped_pages(pages))
     batches = _daily_batches(edits)
     merged = table.store.snapshot().notes
     days = sorted(batches.groupBy("day").agg(F.bit_xor(F.xxhash64("edit_id"))).collect())

@@ -56,11 +56,17 @@ _PRESENTED = f"""
 
 BEST_PEOPLE = f"WITH {PEOPLE_INDEX} SELECT {_PRESENTED} FROM {_BEST_FOR_PLAIN} JOIN people ON row_id = doc_id"
 
-BEST_ENRICHED_PEOPLE = f"""
-    WITH merged AS MATERIALIZED (
-        SELECT *, row_number() OVER (ORDER BY row_id, {_shown("description")}) AS copy_id FROM ({ENRICHED_PEOPLE})),
-    {index_of(person_cells("merged", "copy_id"))}
-    SELECT {_PRESENTED} FROM {_BEST_FOR_PLAIN} JOIN merged ON copy_id = doc_id"""
+
+def best_among(enriched: str) -> str:
+    """The best rows of an enriched table for each plain saved search."""
+    return f"""
+        WITH merged AS MATERIALIZED (
+            SELECT *, row_number() OVER (ORDER BY row_id, {_shown("description")}) AS copy_id FROM ({enriched})),
+        {index_of(person_cells("merged", "copy_id"))}
+        SELECT {_PRESENTED} FROM {_BEST_FOR_PLAIN} JOIN merged ON copy_id = doc_id"""
+
+
+BEST_ENRICHED_PEOPLE = best_among(ENRICHED_PEOPLE)
 
 BEST_ARTICLES = f"WITH {ARTICLE_INDEX} SELECT query_id, rank, doc_id AS page_id, score FROM {_BEST_FOR_PLAIN}"
 

@@ -17,6 +17,13 @@ from biograft.sources.tables import EDIT_VERSION, PAGE_EDITS
 from biograft.streaming.feeds import FeedJob, unseen
 
 
+def profile_updates(edits: DataFrame) -> DataFrame:
+    """The profile that the newest of ``edits`` leaves each page with; it is ``removed`` if that leaves none."""
+    read = with_profile(deciding_entries(edits, ["page_id"], EDIT_VERSION), ~F.col(REMOVED) & is_worth_extracting())
+    name, removed = F.col("title").alias("name"), (~F.col("has_profile")).alias(REMOVED)
+    return read.select("page_id", *EDIT_VERSION, name, *PROFILE_FIELDS, removed)
+
+
 class PageProfiles(FeedJob):
     """The profile of every page as of its newest edit. An edit that leaves none removes the earlier one."""
 
@@ -27,10 +34,7 @@ class PageProfiles(FeedJob):
         self.table = KeyedTable(spark, path, "page_id", EDIT_VERSION)
 
     def apply(self, batch: DataFrame) -> None:
-        deciding = deciding_entries(batch, ["page_id"], EDIT_VERSION)
-        read = with_profile(deciding, ~F.col(REMOVED) & is_worth_extracting())
-        name, removed = F.col("title").alias("name"), (~F.col("has_profile")).alias(REMOVED)
-        self.table.merge(read.select("page_id", *EDIT_VERSION, name, *PROFILE_FIELDS, removed))
+        self.table.merge(profile_updates(batch))
 
     def read(self) -> DataFrame:
         return self.table.read().select("page_id", "edit_id", "name", *PROFILE_FIELDS)
@@ -63,7 +67,8 @@ class TermStatistics(FeedJob):
             if not commit.parts("pages"):
                 self._TERMS.post(commit, self._counts(commit.write("pages", arrived)))
                 return
-            known = balanced_join(commit.read("pages"), batch.select("page_id").distinct(), "page_id", "semi")
+            edited = batch.select("page_id").distinct()
+            known = balanced_join(commit.read("pages"), edited, "page_id", "semi", rescan=True)
             newer = commit.append("pages", newer_than(arrived, known, "page_id", EDIT_VERSION), self._newest)
             replaced = self._newest(known).join(newer, "page_id", "semi")
             self._TERMS.post(commit, self._counts(newer), self._counts(replaced))
@@ -86,7 +91,7 @@ class EditActivity(FeedJob):
         self.curated = measure(names_as_titles(people))
 
     def apply(self, batch: DataFrame) -> None:
-        watched = balanced_join(batch.where(in_main_namespace()), self.curated, "title", "semi").select(
+        edits = batch.where(in_main_namespace()).select(
             "edit_id",
             "title",
             F.window("edited_at", "1 hour").start.alias("hour_start"),
@@ -94,6 +99,7 @@ class EditActivity(FeedJob):
             (~has_infobox_marker("page_text")).alias("without_infobox"),
             (F.col("received_at") > F.col("edited_at") + self.LATE_AFTER).alias("late"),
         )
+        watched = balanced_join(edits, self.curated, "title", "semi")
         with self.store.commit() as commit:
             earlier = commit.read("edits") if commit.parts("edits") else watched.where(F.lit(False))
             fresh = commit.append("edits", unseen(watched, commit, "edits", "edit_id"))

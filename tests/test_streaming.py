@@ -11,6 +11,7 @@ from biograft.plans.index_job import index_people
 from biograft.runtime.session import COMPACT_AFTER
 from biograft.streaming.changes import EnrichedPeople, SearchAlerts
 from biograft.streaming.edits import EditActivity, PageProfiles, TermStatistics
+from biograft.streaming.enriched_index import EnrichedIndex
 from biograft.streaming.feeds import read_feed
 from biograft.streaming.requests import SearchAnswers, SearchSessions
 from tests.brute_force import Collection
@@ -19,6 +20,7 @@ from tests.helpers import (
     biography,
     changes_of,
     edits_of,
+    failing_after_write,
     pages_of,
     people_of,
     queries_of,
@@ -62,6 +64,26 @@ def test_profiles_follow_the_newest_edit(spark, streamed):
     assert_rows(result.select("page_id", "edit_id", "occupation"), [(1, 1, "job 1"), (2, 12, "job 12")])
 
 
+def test_the_enriched_index_follows_both_feeds_past_a_stop_within_a_batch(spark, tmp_path):
+    people = people_of(spark, *({"name": name, "occupation": "cook"} for name in "ABCDE"))
+    pages = pages_of(spark, *({"title": title, "page_text": biography(occupation="poet")} for title in "ABEZ"))
+    moved = {"page_id": 2, "kind": "move", "title": "E", "page_text": biography("Also.", occupation="spy")}
+    edits = edits_of(spark, {"page_id": 1, "kind": "delete"}, moved)
+    changes = changes_of(spark, {"row_id": 3, "name": "Z"}, {"row_id": 4, "kind": "delete"})
+    batch = edits.unionByName(changes, allowMissingColumns=True)
+    job = EnrichedIndex(people, pages, str(tmp_path))
+    with failing_after_write("postings"):
+        job.apply(batch)
+    assert job.read().count() == 5
+
+    job = EnrichedIndex(people_of(spark), pages_of(spark), str(tmp_path))
+    job.apply(batch)
+    expected = [(1, "cook"), (2, "cook"), (3, "poet"), (5, "poet"), (5, "spy")]
+    assert_rows(job.read().select("row_id", "occupation"), expected)
+    hits = job.search(queries_of(spark, ["cook"]), plain_only=True)
+    assert_rows(hits.select("rank", "row_id", "total_hits"), [(1, 1, 2), (2, 2, 2)])
+
+
 def test_term_counts_of_replaced_texts_are_taken_back(spark, streamed):
     def edit(edit_id, page_id, minutes, text, **others):
         return {"edit_id": edit_id, "page_id": page_id, "edited_at": at(minutes), "page_text": text, **others}

@@ -19,9 +19,9 @@ _TERM = ("zone", "term")
 
 def _with_terms(pages: DataFrame) -> DataFrame:
     """The different terms of the opening sentence and of all the ``prose``, as two ``zones``."""
-    zones = [markup.first_sentence(markup.lead_text("prose")), F.col("prose")]
-    texts = evaluate_once(pages, texts=F.array(*zones))
-    return texts.select("page_id", "label", F.transform("texts", lambda text: F.array_distinct(terms(text))).alias("zones"))
+    texts = evaluate_once(pages, texts=F.array(markup.first_sentence(markup.lead_text("prose")), "prose"))
+    zones = F.transform("texts", lambda text: F.array_distinct(terms(text)))
+    return texts.select("page_id", "label", zones.alias("zones"))
 
 
 def _term_weights(held: DataFrame, positives: int, negatives: int) -> DataFrame:
@@ -46,7 +46,8 @@ def classify_biographies(articles: DataFrame) -> DataFrame:
         "page_id", F.lower(box).contains("birth").alias("label"), F.coalesce(prose, "page_text").alias("prose")
     )
     trains, label = F.isnotnull("label") & ~is_held_out("page_id"), F.col("label")
-    rows, seen = materialize_with(_with_terms(labelled), true=F.count_if(trains & label), false=F.count_if(trains & ~label))
+    examples = {"true": F.count_if(trains & label), "false": F.count_if(trains & ~label)}
+    rows, seen = materialize_with(_with_terms(labelled), **examples)
     zones = rows.select("page_id", "label", F.posexplode("zones").alias("zone", "terms"))
     held = zones.select("page_id", "label", "zone", F.explode_outer("terms").alias("term"))
     weights = _term_weights(held.where(trains).dropna(), seen["true"], seen["false"])

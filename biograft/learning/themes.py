@@ -61,7 +61,8 @@ def cluster_people(people: DataFrame, themes: int = 8) -> DataFrame:
     """
     vectors = _unit_vectors(people)
     masses = vectors.groupBy("term").agg(F.round(F.sum(F.col("weight") ** 2), 9).alias("mass"))
-    seeds = masses.orderBy(F.desc("mass"), "term").limit(themes).agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    heaviest = masses.orderBy(F.desc("mass"), "term").limit(themes)
+    seeds = heaviest.agg(F.sort_array(F.collect_list("term")).alias("terms"))
     centres = _centres(seeds.select(F.posexplode("terms").alias("cluster", "term"), F.lit(1.0).alias("weight")), themes)
     before, summed_similarity = -1.0, 0.0
     while summed_similarity > before * (1 + _LEAST_GAIN):

@@ -72,7 +72,9 @@ def category_coverage(people: DataFrame, pages: DataFrame) -> DataFrame:
     by_title = graphs.renamed(members, "category", merged).groupBy("title")
     filings = by_title.agg(F.sort_array(F.collect_set("category")).alias("filing"))
     alike = flag_members(filings, names_as_titles(people), "title", "curated").groupBy("filing")
-    groups = alike.agg(F.min("title").alias("group"), F.count("*").alias("titles"), F.count_if("curated").alias("curated"))
+    groups = alike.agg(
+        F.min("title").alias("group"), F.count("*").alias("titles"), F.count_if("curated").alias("curated")
+    )
     starts = groups.repartition(task_count(pages.sparkSession), "group").select(
         "group", "titles", "curated", F.explode("filing").alias("source")
     )

@@ -71,4 +71,5 @@ def likely_curated(pages: DataFrame, path: str) -> DataFrame:
     """The pages whose title the filter stored at ``path`` lets through; no curated name is ever held back."""
     stored = Store(pages.sparkSession, path).finished("name filter")
     probes = pages.withColumn("word", _word("title", stored.notes["words"]))
-    return balanced_join(probes, stored.read(_SUMMARY).drop(COMMIT), "word").where(_title_passes()).select(pages.columns)
+    probed = balanced_join(probes, stored.read(_SUMMARY).drop(COMMIT), "word")
+    return probed.where(_title_passes()).select(pages.columns)

@@ -1,8 +1,8 @@
 """Jobs over raw XML dumps: resumable extraction, and setting faulty records aside."""
 
+import json
 from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +13,13 @@ from biograft.runtime.joins import balanced_join
 from biograft.runtime.ordering import greatest_per_key
 from biograft.sources import dump
 from biograft.sources.dump_records import survey_files
-from biograft.sources.store import COMMIT, Snapshot, Store
+from biograft.sources.store import COMMIT, Commit, Snapshot, Store
 
 FILES_PER_BATCH = 256
 
 _PROFILES = "profiles"
 _READINGS = "readings"
-_READING = pa.schema(
-    {"file_name": pa.string(), "length": pa.int64(), "modified": pa.int64(), "complete": pa.bool_(), "batch": pa.int32()}
-)
+_READING = "file_name string, length bigint, modified bigint, complete boolean, batch int"
 
 
 def extract_dump(
@@ -51,8 +49,8 @@ def extract_dump(
         profiles = extract_profiles(dump.read_dump(spark, dump_path, surveyed, mentioning=INFOBOX_MARKERS))
         with store.commit() as commit:
             commit.write(_PROFILES, profiles.select("file_name", "page_id", "name", *PROFILE_FIELDS))
-            read = [dict(zip(_READING.names, (name, *stamps[name], name in complete, commit.number))) for name in batch]
-            commit.append(_READINGS, spark.createDataFrame(pa.Table.from_pylist(read, _READING)).coalesce(1))
+            read = [(name, *stamps[name], name in complete) for name in batch]
+            commit.append(_READINGS, _readings(spark, read, commit))
     return extracted_profiles(spark, table_path)
 
 
@@ -63,6 +61,12 @@ def extracted_profiles(spark: SparkSession, table_path: str) -> DataFrame:
     return balanced_join(snapshot.read(_PROFILES), current, ["file_name", COMMIT], "semi", rescan=True).drop(COMMIT)
 
 
+def _readings(spark: SparkSession, read: list[tuple[str, int, int, bool]], commit: Commit) -> DataFrame:
+    listed = [dict(zip(("file_name", "length", "modified", "complete"), file), batch=commit.number) for file in read]
+    rows = F.inline(F.from_json(F.lit(json.dumps(listed)), f"array<struct<{_READING}>>"))
+    return spark.range(0, 1, numPartitions=1).select(rows)
+
+
 def _last_readings(snapshot: Snapshot) -> DataFrame:
     return greatest_per_key(snapshot.read(_READINGS), ["file_name"], ["batch"])
 

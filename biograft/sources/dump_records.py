@@ -67,7 +67,7 @@ def survey_files(spark: SparkSession, path: str, file_names: Sequence[str] | Non
 
 
 def read_records(spark: SparkSession, path: str, surveyed: Sequence[Row] | None = None) -> DataFrame:
-    """``file_name`` and ``record`` for all that starts as a page record, sound or damaged, in the ``surveyed`` files."""
+    """``file_name`` and ``record`` for each page record, sound or damaged, in the ``surveyed`` files."""
     surveyed = survey_files(spark, path) if surveyed is None else surveyed
     plain, tangled = ([file.file_name for file in surveyed if file.tangled == kind] for kind in (False, True))
     # A record that was cut short has no end tag, and shares its stretch with the next one.
@@ -109,7 +109,7 @@ def _outermost(data: bytes, starts_file: bool) -> Iterator[tuple[int, int]]:
 
 
 def _element_end(data: bytes, start: int, damaged: set[int]) -> int | None:
-    """Where the element at ``start`` ends. If it is not well-formed, all elements left open are noted as ``damaged``."""
+    """Where the element at ``start`` ends. If it is malformed, all elements left open are noted as ``damaged``."""
     parser, opened = expat.ParserCreate(), []
 
     def close(_: str) -> None:

@@ -1,10 +1,11 @@
 """BPE encoding and decoding with a compiled tokenization automaton. Neither shuffles anything."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from biograft.llm.batches import annotate
 from biograft.llm.documents import whole_text
-from biograft.llm.tokenizer import load_tokenizer
+from biograft.llm.tokenizer import load_tokenizer, spell
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -25,5 +26,16 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     become U+FFFD. A token that closes a word, where the vocabulary marks those, ends in a space.
     Other columns are kept, except an earlier ``decoded``.
     """
+    labels = load_tokenizer(tokenizer_path).labels
+    return annotate(rows, lambda ids: [spell(labels, ids)], ["ids"], "decoded string")
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, where the two in a row would take two."""
     tokenizer = load_tokenizer(tokenizer_path)
-    return annotate(rows, lambda ids: [tokenizer.decode(ids)], ["ids"], "decoded string")
+
+    def both_ways(texts: pa.Array) -> tuple[pa.Array, list[str]]:
+        ids = tokenizer.encode(texts.to_pylist())
+        return ids, spell(tokenizer.labels, ids)
+
+    return annotate(documents, both_ways, [whole_text()], "ids array<int>, decoded string")

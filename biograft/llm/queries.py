@@ -39,9 +39,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    path = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode(_documents(spark, data_dir), path)
-    return bpe.decode(encoded, path).select(
+    return bpe.round_trip(_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -78,7 +78,7 @@ class _Traced:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Encodes, counts and decodes batches as the ``tokenizers`` library does when no special tokens are added.
+    """Encodes and counts batches as the ``tokenizers`` library does when no special tokens are added.
 
     The string of a special token within a text is that token. ``byte_tokens`` has each byte's
     token within a word and at its end, and ``labels`` the bytes that each token stands for.
@@ -109,14 +109,6 @@ class Tokenizer:
         tokens_after = emitter.totals_before(lengths[::-1], len(lengths) - offsets)
         return np.diff(traced.text_offsets(tokens_after[0] - tokens_after))
 
-    def decode(self, ids: pa.ListArray | pa.LargeListArray) -> list[str]:
-        """The labels along each path of ids, joined. Null lists are empty; null and unknown ids have no label."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        labels = self.labels.take(np.where((flat >= 0) & (flat < len(self.labels)), flat, self.automaton.boundary))
-        paths = pa.LargeListArray.from_arrays(offsets_of(ids.value_lengths().fill_null(0).to_numpy()), labels)
-        joined = pc.binary_join(paths, pa.scalar(b"", pa.large_binary()))
-        return [data.decode(errors="replace") for data in joined.to_pylist()]
-
     def _trace(self, texts: list[str]) -> _Traced:
         stretches, specials = self._cut_at_specials(texts)
         words, stretch_offsets = self.splitter.split(list(map(_folded, stretches)) if self.folds_case else stretches)
@@ -139,6 +131,15 @@ class Tokenizer:
         return stretches, np.array(specials, np.int32)
 
 
+def spell(labels: pa.LargeBinaryArray, ids: pa.ListArray | pa.LargeListArray) -> list[str]:
+    """The labels along each path of ids, joined. Null lists are empty; null and unknown ids spell nothing."""
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    emitted = labels.take(np.where((flat >= 0) & (flat < len(labels)), flat, len(labels) - 1))
+    paths = pa.LargeListArray.from_arrays(offsets_of(ids.value_lengths().fill_null(0).to_numpy()), emitted)
+    joined = pc.binary_join(paths, pa.scalar(b"", pa.large_binary()))
+    return [data.decode(errors="replace") for data in joined.to_pylist()]
+
+
 def _folded(text: str) -> str:
     if _UNSETTLED_CHARACTER.search(text):
         return normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)

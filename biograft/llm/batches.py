@@ -19,9 +19,13 @@ _ROW_BYTES = 256
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of texts, or of lists, that each hold about ``size`` bytes or items. No value is cut."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-    sizes = (pc.list_value_length(values) if is_list else pc.binary_length(values)).fill_null(0).to_numpy()
-    part = (np.cumsum(sizes) - sizes) // size
-    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(values)]
+    sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
+    return cut_by_size(sizes.fill_null(0).to_numpy(), size)
+
+
+def cut_by_size(sizes: Sequence[int] | np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of ``sizes`` that each add up to about ``size``."""
+    cuts = [*np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size, prepend=-1)).tolist(), len(sizes)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 

@@ -9,13 +9,14 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import normalizers
 
-from biograft.llm.batches import offsets_of
+from biograft.llm.batches import cut_by_size, offsets_of
 from biograft.llm.merge_automaton import MergeAutomaton, compile_merges, token_emitter
 from biograft.llm.word_splitter import WordSplitter, compile_splitter
 
@@ -50,31 +51,48 @@ _UNSUPPORTED_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 # version, so Python may fold them.
 _UNSETTLED_CHARACTER = re.compile(r"[^\u0000-\u02ff\u0400-\u045f\u2010-\u2027\u4e00-\u9fff\uac00-\ud7a3]")
 
+# A long text is cut about this often, at places where a word ends whatever stands around them.
+_STRETCH_CHARACTERS = 250_000
+_WORD_END = re.compile(r"\S(?=[ \t\r\n])")
+
+
+@dataclass(frozen=True)
+class _Stretches:
+    """Texts cut at special tokens, and long ones also between words.
+
+    ``specials`` has the id that follows each stretch, or -1, and ``text_offsets`` the first stretch of each text.
+    """
+
+    stretches: list[str]
+    specials: np.ndarray
+    text_offsets: list[int]
+
+    def portions(self) -> list[list[str]]:
+        """The stretches in groups that are small enough to be worked on at once."""
+        return [self.stretches[part] for part in cut_by_size(list(map(len, self.stretches)))] or [[]]
+
+    def tokens_before_texts(self, counts: np.ndarray) -> np.ndarray:
+        """From the ordinary tokens in each stretch to all tokens before each text."""
+        return offsets_of(counts + (self.specials >= 0))[self.text_offsets]
+
 
 @dataclass(frozen=True)
 class _Traced:
-    """A batch of texts after the merge automaton has read each distinct word once.
+    """Stretches of text after the merge automaton has read each distinct word once.
 
-    Special tokens cut the texts into stretches. ``words`` numbers the words of all stretches by their
-    place on the ``tape``; ``specials`` holds the id that follows each stretch, or -1 at the end of a text.
+    ``words`` numbers the words of all stretches by their place between the ``boundaries`` on the ``tape``.
     """
 
     tape: np.ndarray
     boundaries: np.ndarray
     words: pa.Array
     stretch_offsets: np.ndarray
-    specials: np.ndarray
 
     def spread(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values given per distinct word, laid out in the order of the texts, and where each stretch begins."""
+        """Values given per distinct word, laid out in the order of the text, and where each stretch begins."""
         in_order = pa.LargeListArray.from_arrays(offsets, values).take(self.words)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[self.stretch_offsets]
 
-    def text_offsets(self, tokens_before: np.ndarray) -> np.ndarray:
-        """From the ordinary tokens before each stretch to all tokens before each text."""
-        ends_text = self.specials < 0
-        return (tokens_before + offsets_of(~ends_text))[np.append(True, ends_text)]
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -93,24 +111,30 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> pa.LargeListArray:
         """The token ids of each text."""
-        traced = self._trace(texts)
+        cut = self._cut(texts)
+        ids, counts = map(np.concatenate, zip(*map(self._encode_stretches, cut.portions())))
+        special = cut.specials >= 0
+        ids = np.insert(ids, np.cumsum(counts)[special], cut.specials[special])
+        return pa.LargeListArray.from_arrays(cut.tokens_before_texts(counts), ids)
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each text, from the emitted counts of chunks; no id list is built."""
+        cut = self._cut(texts)
+        return np.diff(cut.tokens_before_texts(np.concatenate(list(map(self._count_stretches, cut.portions())))))
+
+    def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        traced = self._trace(stretches)
         lengths = self.automaton.lengths.take(traced.tape)
         token_ends = np.flatnonzero(token_emitter(lengths.max()).run(lengths[::-1])[::-1] != 0)
         ids, offsets = traced.spread(traced.tape[token_ends], np.searchsorted(token_ends, traced.boundaries))
-        special = traced.specials >= 0
-        ids = np.insert(ids, offsets[1:][special], traced.specials[special])
-        return pa.LargeListArray.from_arrays(traced.text_offsets(offsets), ids)
+        return ids, np.diff(offsets)
 
-    def count(self, texts: list[str]) -> np.ndarray:
-        """The number of tokens of each text, from the emitted counts of chunks; no id list is built."""
-        traced = self._trace(texts)
+    def _count_stretches(self, stretches: list[str]) -> np.ndarray:
+        traced = self._trace(stretches)
         lengths, offsets = traced.spread(self.automaton.lengths.take(traced.tape), traced.boundaries)
-        emitter = token_emitter(lengths.max(initial=0))
-        tokens_after = emitter.totals_before(lengths[::-1], len(lengths) - offsets)
-        return np.diff(traced.text_offsets(tokens_after[0] - tokens_after))
+        return -np.diff(token_emitter(lengths.max(initial=0)).totals_before(lengths[::-1], len(lengths) - offsets))
 
-    def _trace(self, texts: list[str]) -> _Traced:
-        stretches, specials = self._cut_at_specials(texts)
+    def _trace(self, stretches: list[str]) -> _Traced:
         words, stretch_offsets = self.splitter.split(list(map(_folded, stretches)) if self.folds_case else stretches)
         numbered = words.dictionary_encode()
         offsets = offsets_of(pc.binary_length(numbered.dictionary).to_numpy())
@@ -119,16 +143,21 @@ class Tokenizer:
         tokens[offsets[1:] - 1] = self.byte_tokens[1].take(data[offsets[1:] - 1])
         tape = np.insert(tokens, offsets, self.automaton.boundary)
         self.automaton.trace(tape)
-        return _Traced(tape, offsets + np.arange(len(offsets)), numbered.indices, stretch_offsets, specials)
+        return _Traced(tape, offsets + np.arange(len(offsets)), numbered.indices, stretch_offsets)
 
-    def _cut_at_specials(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    def _cut(self, texts: list[str]) -> _Stretches:
         choices = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True)))
-        cut = re.compile(f"({choices or '(?!)'})").split
-        stretches, specials = [], []
-        for parts in map(cut, texts):
-            stretches += parts[::2]
-            specials += [*map(self.specials.get, parts[1::2]), -1]
-        return stretches, np.array(specials, np.int32)
+        stretches, specials, text_offsets = [], [], [0]
+        for parts in map(re.compile(f"({choices or '(?!)'})").split, texts):
+            for ordinary, special in zip_longest(parts[::2], parts[1::2]):
+                start = 0
+                while word_end := _WORD_END.search(ordinary, start + _STRETCH_CHARACTERS):
+                    stretches.append(ordinary[start : (start := word_end.end())])
+                    specials.append(-1)
+                stretches.append(ordinary[start:])
+                specials.append(self.specials.get(special, -1))
+            text_offsets.append(len(stretches))
+        return _Stretches(stretches, np.array(specials, np.int32), text_offsets)
 
 
 def spell(labels: pa.LargeBinaryArray, ids: pa.ListArray | pa.LargeListArray) -> list[str]:

@@ -46,6 +46,13 @@ def test_any_unicode(name, texts):
     assert load_tokenizer(tokenizer_file(name)).encode(texts).to_pylist() == token_ids(name, texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_cutting_long_texts_into_stretches_changes_no_token(name, monkeypatch):
+    monkeypatch.setattr("biograft.llm.tokenizer._STRETCH_CHARACTERS", 1)
+    texts = ["".join(mixed_texts(3000)), "", "a  b"]
+    assert load_tokenizer(tokenizer_file(name)).encode(texts).to_pylist() == token_ids(name, texts)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_automaton_of_random_merges_applies_them_in_order(seed):
     dice, lengths, merges = random.Random(seed), [1, 1], []
@@ -90,7 +97,8 @@ def test_what_cannot_be_matched_exactly_is_refused(tmp_path):
 
 
 def test_round_trip_and_counts_of_odd_rows(spark):
-    rows, path = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "same id"), (3, "same id")], tokenizer_file(BYTE_TOKENIZER)
+    path = tokenizer_file(BYTE_TOKENIZER)
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "same id"), (3, "same id")]
     documents = with_clashing(documents_of(spark, rows), "ids", "decoded", "N_TOKENS", "n_bytes", "over_limit", "a.b")
     result = count_tokens(bpe.decode(bpe.encode(documents, path), path), path, limit=1)
     assert result.columns == ["doc_id", "text", "a.b", "ids", "decoded", "n_bytes", "n_tokens", "over_limit"]

@@ -60,7 +60,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def build_derivatives(spark: SparkSession, source: str, target: str) -> None:
-    """Read the WARC files at ``source``, and write their derivatives as gzip WARC files to the new folder ``target``."""
+    """Write the derivatives of the WARC files at ``source`` as gzip WARC files to the new folder ``target``."""
     warc.write_warc(derive_records(warc.read_warc(spark, source)), target)
 
 
@@ -100,7 +100,8 @@ def _describe(fields: Fields, source: dict[str, str], block: bytes) -> tuple[dic
         response = web_pages.parse_response(block)
         payload, stated = web_pages.entity_body(response), source.get("warc-payload-digest")
         # Crawlers differ on whether a payload digest covers the chunk sizes.
-        digests["payload_matches"] = warc.digest_matches(stated, payload) or warc.digest_matches(stated, response.payload)
+        matches = warc.digest_matches(stated, payload) or warc.digest_matches(stated, response.payload)
+        digests["payload_matches"] = matches
         description["http"] = {"status": response.status, "headers": response.fields, "payload_length": len(payload)}
         if page := web_pages.read_page(response):
             description["page"] = {name: value for name, value in vars(page).items() if name != "text"}

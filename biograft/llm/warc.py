@@ -7,6 +7,7 @@ import base64
 import hashlib
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -20,6 +21,9 @@ Fields = list[tuple[str, str]]
 
 RECORD = "headers array<struct<name string, value string>>, block binary"
 
+# How far the reader looks ahead for the end of a record whose block holds what looks like further records.
+MAX_REJOINED_BYTES = 256 * 1024 * 1024
+
 _BLANK_LINE = b"\r\n\r\n"
 _SEAM = _BLANK_LINE + b"WARC/1."
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -82,16 +86,30 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return text.select(split, F.col("value").cast("binary").alias("data")).mapInArrow(records, columns)
 
 
-def _rejoined(parts: Iterator[bytes]) -> Iterable[tuple[Fields, bytes, bool]]:
-    for part in parts:
+def _rejoined(parts: Iterator[bytes]) -> Iterator[tuple[Fields, bytes, bool]]:
+    """A length is trusted only if it leads to the end of a record, so a wrong one swallows no neighbour."""
+    ahead, ahead_bytes = deque(), 0
+    while (part := ahead.popleft() if (was_ahead := bool(ahead)) else next(parts, None)) is not None:
+        ahead_bytes -= was_ahead * (len(_SEAM) + len(part))
         head = part.partition(_BLANK_LINE)[0]
         fields, start = parse_fields(head), len(head) + len(_BLANK_LINE)
         length = re.fullmatch(r"[0-9]{1,18}", first_value(fields, "Content-Length") or "")
-        end, held, pieces = start + int(length[0]) if length else len(part), len(part), [part]
-        while held < end and (more := next(parts, None)) is not None:
-            pieces.append(more)
-            held += len(_SEAM) + len(more)
-        yield fields, _SEAM.join(pieces)[start:end], held < end or not length
+        end = start + int(length[0]) if length else len(part)
+        while ahead_bytes < end - len(part) <= MAX_REJOINED_BYTES and (more := next(parts, None)) is not None:
+            ahead.append(more)
+            ahead_bytes += len(_SEAM) + len(more)
+        joined = _SEAM.join([part, *(ahead.popleft() for _ in range(_parts_to_end(ahead, end - len(part))))])
+        ahead_bytes -= len(joined) - len(part)
+        yield fields, joined[start:end], len(joined) < end or not length
+
+
+def _parts_to_end(ahead: Iterable[bytes], missing: int) -> int:
+    """How many parts supply exactly the ``missing`` bytes; 0 if no record ends there."""
+    for count, part in enumerate(ahead if missing > 0 else (), 1):
+        missing -= len(_SEAM) + len(part)
+        if missing <= 0:
+            return count if missing == 0 or part[missing:] == _BLANK_LINE else 0
+    return 0
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:

@@ -14,7 +14,8 @@ from tests.llm.samples import table_of, with_clashing
 
 PAGE = """<!DOCTYPE html><html lang=fr><head><title> Café &amp; co </title><meta name="robots" content='a>b'>
 <script>var end = "</p>";</script><style>p {}</style></head><body><!-- <p>hidden</p> --><h1>Menu</h1>
-<p>Th<b>é</b>   1 &lt; 2,\n3 < 4<br><a HREF="/a?x=1&amp;y=2">suite</a></p><table><tr><td>a</td><td>b</td></tr></table>"""
+<p>Th<b>é</b>   1 &lt; 2,\n3 < 4<br><a HREF="/a?x=1&amp;y=2">suite</a></p>
+<table><tr><td>a</td><td>b</td></tr></table>"""
 PAGE_TEXT = "Menu\nThé 1 < 2, 3 < 4\nsuite\na b"
 
 
@@ -52,7 +53,16 @@ def test_plain_files_are_read_in_splits_and_a_cut_record_is_marked(spark, tmp_pa
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
         records = warc.read_warc(spark, str(tmp_path))
         assert records.rdd.getNumPartitions() > 4
-        assert sorted((len(row.block), row.truncated) for row in records.collect()) == [(404, True)] + [(500, False)] * 199
+        found = sorted((len(row.block), row.truncated) for row in records.collect())
+    assert found == [(404, True)] + [(500, False)] * 199
+
+
+def test_a_wrong_length_costs_no_neighbour(spark, tmp_path):
+    sound = serialized(*response("sound", b"12345"))
+    damaged = [sound.replace(b"Length: 5", b"Length: %s" % wrong) for wrong in (b"400", b"99999", b"9" * 15, b"?")]
+    (tmp_path / "a.warc").write_bytes(b"".join(record + sound * 3 for record in damaged))
+    found = warc.read_warc(spark, str(tmp_path)).select("block", "truncated").collect()
+    assert found == [(b"12345", True), *[(b"12345", False)] * 3] * 4
 
 
 def test_derivatives_from_files_to_files(spark, tmp_path):

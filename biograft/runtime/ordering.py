@@ -20,13 +20,21 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def top_with_total(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
-    """As ``top_per_group``, with the ``total`` number of rows in the group.
+def top_with_total(rows: DataFrame, group: str, order: Sequence[Column | str], k: int, within: str) -> DataFrame:
+    """As ``top_per_group``, with the ``total`` number of rows in the group, from one pass over the rows.
 
-    Each task passes on only its best rows and one count per group, and both meet in the same partitions.
+    Rows are first ranked and counted ``within`` each value of a column. If they are partitioned by that
+    column, this needs no shuffle, and only the best rows of each value, with its count, move on.
     """
-    totals = rows.groupBy(group).agg(F.count("*").alias("total"))
-    return top_per_group(rows, [group], order, k).join(totals.hint("merge"), group)
+
+    def narrowed(counted: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = counted.withColumns({"rank": F.row_number().over(in_order), "total": F.sum("total").over(whole)})
+        return ranked.where(F.col("rank") <= k)
+
+    best = narrowed(rows.withColumn("total", F.lit(1)), group, within)
+    return narrowed(best.withColumn("total", F.when(F.col("rank") == 1, F.col("total"))), group)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -11,6 +11,11 @@ from biograft.runtime.session import task_count
 from biograft.search import bm25
 from biograft.search.index import Index
 
+SHARD = "shard"
+
+# Shards are hashed to tasks, which get about equal work only if each has several.
+_SHARDS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -28,11 +33,13 @@ class Matches:
     def everywhere(self) -> DataFrame:
         """Every query term beside each of its postings.
 
-        Postings are partitioned by document, which spreads the commonest term evenly. While the
-        terms are broadcast, scores add up within those partitions and the far more numerous
+        Postings are partitioned by the ``shard`` of their document, which spreads the commonest term evenly.
+        While the terms are broadcast, scores add up within those shards and the far more numerous
         pairs of query and document are never shuffled.
         """
-        by_document = self.postings.repartition(task_count(self.postings.sparkSession, self.pairs), "doc_id")
+        tasks = task_count(self.postings.sparkSession, self.pairs)
+        shard = F.pmod(F.xxhash64("doc_id"), F.lit(tasks * _SHARDS_PER_TASK))
+        by_document = self.postings.withColumn(SHARD, shard).repartition(tasks, SHARD)
         return balanced_join(by_document, self.terms, ["field", "term"])
 
     def within(self, pairs: DataFrame | Measured) -> DataFrame:
@@ -68,4 +75,5 @@ def bag_of_terms(index: Index, queries: DataFrame) -> DataFrame:
 
 def summed_weights(matched: DataFrame) -> DataFrame:
     """``score`` per query and document: the sum of the boosted weights of its matched terms."""
-    return matched.groupBy("query_id", "doc_id").agg(F.sum(F.col("boost") * bm25.weight()).alias("score"))
+    pair = [name for name in ("query_id", "doc_id", SHARD) if name in matched.columns]
+    return matched.groupBy(pair).agg(F.sum(F.col("boost") * bm25.weight()).alias("score"))

@@ -10,8 +10,7 @@ from biograft.runtime.joins import Measured, balanced_join, bounded, measure
 from biograft.runtime.ordering import top_per_group, top_with_total
 from biograft.search import bm25, postings
 from biograft.search.index import Index
-from biograft.search.matching import bag_of_terms, match, summed_weights
-from biograft.search.pruning import contending_scores
+from biograft.search.matching import SHARD, bag_of_terms, match, summed_weights
 from biograft.search.scoring import score_queries
 
 # The length of a result list, the fields that it shows, and what stands for an empty one.
@@ -26,7 +25,8 @@ def best_hits(scores: DataFrame, k: int = TOP_HITS, count: bool = False) -> Data
     order, columns = [F.desc("score"), "doc_id"], ["query_id", "rank", "doc_id", "score"]
     if not count:
         return top_per_group(rounded, ["query_id"], order, k).select(*columns)
-    return top_with_total(rounded, "query_id", order, k).select(*columns, F.col("total").alias("total_hits"))
+    best = top_with_total(rounded, "query_id", order, k, within=SHARD)
+    return best.select(*columns, F.col("total").alias("total_hits"))
 
 
 def search(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
@@ -39,11 +39,6 @@ def search_terms(index: Index, queries: DataFrame, k: int = TOP_HITS, count: boo
     return best_hits(summed_weights(match(index, bag_of_terms(index, queries)).everywhere()), k, count)
 
 
-def search_passages(index: Index, passages: DataFrame, k: int = TOP_HITS) -> DataFrame:
-    """The same hits as ``search_terms``, for long texts: documents that cannot reach the top are not scored."""
-    return best_hits(contending_scores(match(index, bag_of_terms(index, passages)), k), k)
-
-
 def once_per_text(queries: DataFrame, answer: Callable[[DataFrame], DataFrame], k: int) -> Measured:
     """Answer each different text once, with at most ``k`` hits, and give those to every ``query_id`` that has it."""
     different = queries.groupBy("query_text").agg(F.min("query_id").alias("text_id"), F.count("*").alias("queries"))

@@ -94,9 +94,9 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
 
 
 def test_a_total_covers_the_rows_that_are_not_at_the_top(spark):
-    rows = spark.range(1000).withColumn("big", F.col("id") > 0)
-    best = top_with_total(rows, "big", [F.desc("id")], 2)
-    assert_rows(best, [(False, 0, 1, 1), (True, 999, 1, 999), (True, 998, 2, 999)])
+    rows = spark.range(1000).withColumns({"big": F.col("id") > 0, "part": F.col("id") % 7})
+    best = top_with_total(rows, "big", [F.desc("id")], 2, within="part").drop("part")
+    assert_rows(best, [(0, False, 1, 1), (999, True, 1, 999), (998, True, 2, 999)])
 
 
 def test_ranks_run_on_across_chunks(spark):

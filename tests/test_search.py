@@ -13,9 +13,7 @@ from biograft.runtime.session import ROWS_PER_TASK
 from biograft.search import ranking, scoring
 from biograft.search.clauses import clause_table, clauses_of, single_clauses
 from biograft.search.index import ScannedIndex
-from biograft.search.matching import bag_of_terms, match
 from biograft.search.postings import as_documents
-from biograft.search.pruning import contending_scores
 from tests.brute_force import Collection, edit_distance, least_spread, terms, top_hits, within_two_edits
 from tests.helpers import NO_BROADCAST, assert_rows, evaluated, people_of, plan_of, queries_of, settings
 
@@ -116,15 +114,6 @@ def test_term_search_agrees_with_scoring_every_document(spark, way, count):
     index, queries = index_of(spark, documents), queries_of(spark, texts)
     with settings(spark, WAYS_TO_JOIN[way]):
         assert_rows(ranking.search_terms(index, queries, 3, count), expected)
-        if not count:
-            assert_rows(ranking.search_passages(index, queries, 3), expected)
-
-
-def test_documents_with_only_common_terms_are_not_scored(spark):
-    documents = {doc_id: {"x": "the of rare" if doc_id < 5 else "the of"} for doc_id in range(200)}
-    index = index_of(spark, documents)
-    matches = match(index, bag_of_terms(index, queries_of(spark, ["the rare of"])))
-    assert_rows(contending_scores(matches, 3).select("doc_id"), zip(range(5)))
 
 
 def test_all_forms_share_one_shuffle_of_postings_and_only_the_best_hits_move_on(spark):
@@ -132,10 +121,11 @@ def test_all_forms_share_one_shuffle_of_postings_and_only_the_best_hits_move_on(
     queries = queries_of(spark, ["ant", "+ant -(bat cat)", '"ant bat"', '"ant bat"~2 a*', "[a TO b] art~1"])
     with settings(spark, {ROWS_PER_TASK.key: 100}):
         scores = scoring.score_queries(index, queries)
-    assert plan_of(scores).count("Exchange hashpartitioning") == 1
-    plan = plan_of(ranking.best_hits(scores, count=True))
-    moved = re.findall(r"Exchange hashpartitioning\(query_id.*\n\W*(.*)", plan)
-    assert len(moved) == 2 and all(re.search("WindowGroupLimit.*Partial|partial_count", step) for step in moved)
+    (hits := ranking.best_hits(scores, count=True)).collect()
+    plan = plan_of(hits).partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(shard", plan)) == 1
+    before_the_shuffle = plan.partition("Exchange hashpartitioning(query_id")[2]
+    assert plan.count("Exchange hashpartitioning(query_id") == 1 and "Filter (rank#" in before_the_shuffle
 
 
 def test_single_forms_are_read_alike_without_python(spark):
@@ -156,7 +146,7 @@ def test_random_nested_queries_agree_with_judging_every_document(spark):
             if true := [score for reading in FIELDS if (score := judge(doc, reading))]:
                 expected.append((query_id, doc, float(sum(free for free, _ in true) + max(tied for _, tied in true))))
     scores = scoring.score_queries(index_of(spark, documents), queries_of(spark, [text for text, _ in queries]))
-    assert_rows(scores, expected)
+    assert_rows(scores.drop("shard"), expected)
     assert "Cartesian" not in plan_of(scores) and "NestedLoop" not in plan_of(scores)
 
 

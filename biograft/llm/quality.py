@@ -12,13 +12,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from biograft.llm.batches import annotate, arrow_schema, record_batch
 from biograft.llm.documents import whole_text
@@ -33,11 +33,15 @@ _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE = string.whitespace.encode()
 _NO_LETTERS = (string.punctuation + string.digits).encode()
 _BLANKED = bytes.maketrans(_NO_LETTERS, b" " * len(_NO_LETTERS))
+_MULTIPLIER = 0x61C8864680B583EB
 
 # Shares of character classes are tallied in so many steps, from which their medians are read.
 _STEPS = 1000
 
-_TALLIES = "language string, word binary, class int, step int, amount long"
+# A group of copies with more than this share of its language's documents would bend the reference towards itself.
+_DOMINANT_SHARE = 0.02
+
+_TALLIES = "language string, word binary, share struct<class int, step int>, signature long, amount long"
 _VERDICTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
     "reference_language string, character_distance double, word_distance double, kept boolean"
@@ -98,41 +102,55 @@ def fit_references(
 ) -> dict[str, Reference]:
     """A reference for each value of ``lang``, from all of its documents that pass the basic rules.
 
-    Class shares are medians over documents, so a minority of junk does not move them. Null counts as
-    the language ``""``. A language needs ``min_documents``, and only the ``max_languages`` largest
-    get a reference, which bounds the result; ``judge`` says how the others are treated.
+    Class shares are medians over documents, so a minority of junk does not move them. Where copies or near
+    copies of one text dominate a language, the fit is repeated without them. Null counts as the language
+    ``""``. A language needs ``min_documents``, and only the ``max_languages`` largest get a reference,
+    which bounds the result; ``judge`` says how the others are treated.
     """
+
+    def largest(totals: DataFrame) -> DataFrame:
+        languages = totals.groupBy("language").agg(
+            F.sum(F.when(F.isnotnull("signature"), F.col("amount"))).alias("documents"),
+            F.sum(F.when(F.isnotnull("word"), F.col("amount")).otherwise(0)).alias("terms"),
+            F.collect_list(F.when(F.isnotnull("share"), F.struct("share.*", "amount"))).alias("steps"),
+        )
+        medians = languages.where(F.col("documents") >= min_documents).withColumn("steps", _median_steps())
+        return materialize(medians.orderBy(F.desc("documents"), "language").limit(max_languages))
+
+    languages = largest(totals := _tallied(documents, rules, set()))
+    groups = totals.where(F.isnotnull("signature") & (F.col("amount") > min_documents))
+    dominant = groups.join(F.broadcast(languages), "language").where(f"amount > {_DOMINANT_SHARE} * documents")
+    if left_out := set(map(tuple, dominant.select("language", "signature").collect())):
+        languages = largest(totals := _tallied(documents, rules, left_out))
+
+    common = top_per_group(totals.where(F.isnotnull("word")), ["language"], [F.desc("amount"), "word"], words)
+    listed = common.groupBy("language").agg(F.collect_list(F.struct("word", "amount")).alias("words"))
+    fitted = languages.join(listed, "language", "left").collect()
+    return {row.language: _reference(row.steps, dict(sorted(row.words or [])), row.terms) for row in sorted(fitted)}
+
+
+def _tallied(documents: DataFrame, rules: Rules, left_out: set[tuple[str, int]]) -> DataFrame:
+    """Per language, the ``amount`` of each ``word``, and of documents with each class ``share`` and ``signature``."""
     schema, classes = arrow_schema(_TALLIES), _class_table()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, steps = defaultdict(Counter), defaultdict(Counter)
+            tallies = defaultdict(Counter)
             for language, text in zip(batch["language"].to_pylist(), map(pa.StringScalar.as_py, batch["text"])):
-                split = text.encode().split()
-                if split and not rules.fails_base(len(split), _repeat_words(split)):
-                    by_class = _class_counts(text, classes)
-                    steps[language].update(enumerate((by_class * _STEPS // by_class.sum()).tolist()))
-                    terms[language].update(_terms(text))
-            for language, counts in terms.items():
-                none = pa.nulls(len(counts))
-                yield record_batch([[language] * len(counts), list(counts), none, none, list(counts.values())], schema)
-            for language, counts in steps.items():
-                none = pa.nulls(len(counts))
-                yield record_batch([[language] * len(counts), none, *zip(*counts), list(counts.values())], schema)
-
-    tallies = documents.select(_language(documents), whole_text().alias("text")).mapInArrow(tally, _TALLIES)
-    totals = materialize(tallies.groupBy("language", "word", "class", "step").agg(F.sum("amount").alias("amount")))
-    is_word = F.isnotnull("word")
-    common = top_per_group(totals.where(is_word), ["language"], [F.desc("amount"), "word"], words)
-    listed = common.groupBy("language").agg(F.collect_list(F.struct("word", "amount")).alias("words"))
-    languages = totals.groupBy("language").agg(
-        F.sum(F.when(F.col("class") == 0, F.col("amount"))).alias("documents"),
-        F.sum(F.when(is_word, F.col("amount")).otherwise(0)).alias("terms"),
-        F.collect_list(F.when(~is_word, F.struct("class", "step", "amount"))).alias("steps"),
-    )
-    medians = languages.where(F.col("documents") >= min_documents).withColumn("steps", _median_steps())
-    largest = medians.join(listed, "language", "left").orderBy(F.desc("documents"), "language").limit(max_languages)
-    return {row.language: _reference(row.steps, dict(sorted(row.words or [])), row.terms) for row in largest.collect()}
+                windows = _window_hashes(split := text.encode().split())
+                failed, signature = rules.fails_base(len(split), _repeat_words(windows)), _signature(windows)
+                if failed or not split or (language, signature) in left_out:
+                    continue
+                by_class = _class_counts(text, classes)
+                tallies[language, "share"].update(enumerate((by_class * _STEPS // by_class.sum()).tolist()))
+                tallies[language, "word"].update(_terms(text))
+                tallies[language, "signature"][signature] += 1
+            for (language, kind), counts in tallies.items():
+                filled = {"language": [language] * len(counts), kind: list(counts), "amount": list(counts.values())}
+                yield record_batch([filled.get(name, pa.nulls(len(counts))) for name in schema.names], schema)
+
+    tallied = documents.select(_language(documents), whole_text().alias("text")).mapInArrow(tally, _TALLIES)
+    return materialize(tallied.groupBy(schema.names[:-1]).agg(F.sum("amount").alias("amount")))
 
 
 def _median_steps() -> Column:
@@ -172,7 +190,7 @@ def judge(documents: DataFrame, references: Mapping[str, Reference] | None = Non
     def verdict(text: str, language: str) -> tuple:
         data = text.encode()
         words, lines = data.split(), [line for line in data.split(b"\n") if line.strip()]
-        n_repeat_words = _repeat_words(words)
+        n_repeat_words = _repeat_words(_window_hashes(words))
         word_chars = len(text) - len(data) + len(data.translate(None, _WHITE_SPACE))
         n_symbols = len(data) - len(data.translate(None, _SYMBOLS))
         base = (len(words), word_chars, n_symbols, len(lines) - len(set(lines)), n_repeat_words)
@@ -224,12 +242,22 @@ def _terms(text: str) -> list[bytes]:
     return text.lower().encode().translate(_BLANKED).split()
 
 
-def _repeat_words(words: list[bytes]) -> int:
-    numbers = np.fromiter(map({}.setdefault, words, count()), np.int64, len(words))
-    _, pairs = np.unique(numbers[:-2] * len(words) + numbers[1:-1], return_inverse=True)
-    _, windows, times = np.unique(pairs * len(words) + numbers[2:], return_inverse=True, return_counts=True)
-    starts = np.flatnonzero(times[windows] > 1)
-    return int(np.minimum(np.diff(starts, append=len(words)), 3).sum())
+def _window_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every three consecutive words."""
+    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, words)), np.int64)
+    return (hashes[:-2] * _MULTIPLIER ^ hashes[1:-1]) * _MULTIPLIER + hashes[2:]
+
+
+def _repeat_words(windows: np.ndarray) -> int:
+    order = np.argsort(windows)
+    twins = np.flatnonzero(np.diff(windows[order]) == 0)
+    starts = np.sort(np.concatenate([order[twins], order[twins + 1], [len(windows) + 2]]))
+    return int(np.minimum(np.diff(starts), 3).sum())
+
+
+def _signature(windows: np.ndarray) -> int:
+    """From the two least hashes, which most near copies of a text share."""
+    return int(np.sort(windows)[:2].sum())
 
 
 def _class_counts(text: str, classes: np.ndarray) -> np.ndarray:

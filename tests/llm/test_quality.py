@@ -38,6 +38,12 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
     assert_rows(kept.select("doc_id", "kept"), [(doc_id, "extra") for doc_id in range(len(good))])
 
 
+def test_junk_that_outnumbers_its_language_does_not_become_the_reference(spark):
+    menu = prose(200, 99).replace(" ", " | ")
+    texts = [prose(200, seed) for seed in range(20)] + [menu] * 30 + [f"{menu} page {number}" for number in range(30)]
+    assert_rows(drop_low_quality(documents_of(spark, texts)).select("doc_id"), zip(range(20)))
+
+
 def test_references_are_bounded_and_can_judge_another_table(spark):
     rows = [(seed, prose(100, seed), "en" if seed < 5 else f"x{seed}") for seed in range(9)]
     references = fit_references(table_of(spark, LABELLED, rows), words=4, min_documents=1, max_languages=2)
@@ -50,8 +56,8 @@ def test_basic_counts_of_odd_rows(spark):
     texts = [None, "", " \n \n", "a b", "a a a a", "é\xa0è <b>\r\nx\n\n\nx\nx \n#", "a b c x a b c", prose(80_000, 1)]
     rows = [*enumerate(texts), (None, "no id"), (3, "a b")]
     verdicts = judge(with_clashing(documents_of(spark, rows), "n_words", "kept"))
-    expected = [(doc_id, *counts, not counts[-1]) for doc_id, text in rows for counts in [brute_force.base_counts(text)]]
-    assert_rows(verdicts.select(*BASE, "kept"), expected)
+    expected = [(doc_id, *brute_force.base_counts(text)) for doc_id, text in rows]
+    assert_rows(verdicts.select(*BASE, "kept"), [(*row, not row[-1]) for row in expected])
 
 
 def test_an_empty_table(spark):

@@ -28,7 +28,7 @@ from biograft.llm.batches import annotate, arrow_schema, record_batch, slices
 from biograft.llm.documents import WORD, identity, keyed, text_bytes
 from biograft.runtime.joins import balanced_join
 
-_ANCHORS = "anchor long, doc_id long, position int, shared boolean"
+_ANCHORS = "anchor long, holder long, position int, shared boolean"
 _WINDOWS = "high long, low long, doc_id long, text_hash long, start int, windows int, repeated boolean"
 _CUT = "n_words long, n_removed long, removed array<struct<start int, stop int>>, kept_text binary"
 _EXTENDED_BYTES = 4 * 1024 * 1024
@@ -88,8 +88,8 @@ def _with_cuts(documents: DataFrame, window: int, cover: DifferenceCover) -> Dat
     if window < cover.period:
         raise ValueError(f"A window must have at least the {cover.period} words of the cover's period")
     named = documents.where(F.isnotnull("doc_id")).select(identity().alias("identity"), text_bytes().alias("data"))
-    texts = named.select("identity.*", "data")
-    anchored = balanced_join(texts, _shared_anchors(texts, window, cover), "doc_id", rescan=True)
+    texts = named.select("identity.*", F.xxhash64("identity").alias("holder"), "data")
+    anchored = balanced_join(texts, _shared_anchors(texts, window, cover), "holder", rescan=True)
     marked = balanced_join(keyed(documents), _repeated_spans(anchored, window), "identity", "left", rescan=True)
 
     def cut(data: pa.Array, spans: pa.Array) -> list[tuple]:
@@ -100,26 +100,26 @@ def _with_cuts(documents: DataFrame, window: int, cover: DifferenceCover) -> Dat
 
 
 def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
-    """Per ``doc_id``, the ``spans`` of window starts from which a window holds an anchor of another document."""
+    """Per ``holder``, the ``spans`` of window starts from which a window holds an anchor of another document."""
     anchor_words, schema = window - cover.period + 1, arrow_schema(_ANCHORS)
 
     def hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_without_repeats, batches):
             rows, positions, digests = _hashed(
                 batch["data"], lambda _, stop: cover.positions(stop), anchor_words, xxh3_64_digest
             )
-            doc_ids = batch["doc_id"].to_numpy()[rows]
-            least, greatest = _holders(digests, doc_ids)
-            # A later copy is settled, and may go anywhere but to the hot key of its anchor.
-            keys = np.where(doc_ids > least, doc_ids, digests[:, 0])
-            yield record_batch([keys, doc_ids, positions, least < greatest], schema)
+            holders = batch["holder"].to_numpy()[rows]
+            least, greatest = _id_ranges(digests, holders)
+            # A further copy is settled, and may go anywhere but to the hot key of its anchor.
+            keys = np.where(holders > least, holders, digests[:, 0])
+            yield record_batch([keys, holders, positions, least < greatest], schema)
 
     same_anchor = Window.partitionBy("anchor")
-    in_two_documents = F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)
-    anchors = texts.select("doc_id", "data").mapInArrow(hash_anchors, _ANCHORS)
+    in_two_documents = F.min("holder").over(same_anchor) < F.max("holder").over(same_anchor)
+    anchors = texts.select("holder", "data").mapInArrow(hash_anchors, _ANCHORS)
     shared = anchors.withColumn("shared", F.col("shared") | in_two_documents).where("shared")
     reach = {"start": F.greatest(F.col("position") - cover.period + 1, F.lit(0)), "stop": F.col("position") + 1}
-    return _merged_spans(shared.withColumns(reach), "doc_id")
+    return _merged_spans(shared.withColumns(reach), "holder")
 
 
 def _repeated_spans(anchored: DataFrame, window: int) -> DataFrame:
@@ -127,21 +127,22 @@ def _repeated_spans(anchored: DataFrame, window: int) -> DataFrame:
     schema = arrow_schema(_WINDOWS)
 
     def extend_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in batches for part in slices(whole["data"], _EXTENDED_BYTES)):
+        distinct = map(_without_repeats, batches)
+        for batch in (whole[part] for whole in distinct for part in slices(whole["data"], _EXTENDED_BYTES)):
             spans = batch["spans"].to_pylist()
             rows, starts, digests = _hashed(
                 batch["data"], lambda row, stop: _positions_in(spans[row], stop), window, xxh3_128_digest
             )
             doc_ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
-            first = doc_ids[rows] == _holders(digests, doc_ids[rows])[0]
-            open_rows, ones = rows[first], np.ones(first.sum(), np.int32)
-            yield record_batch(
-                [*digests[first].T, doc_ids[open_rows], text_hashes[open_rows], starts[first], ones, ones == 0], schema
-            )
-            rows, starts, lengths = _runs(rows[~first], starts[~first])
-            yield record_batch(
-                [doc_ids[rows], starts, doc_ids[rows], text_hashes[rows], starts, lengths, lengths > 0], schema
-            )
+            first = doc_ids[rows] == _id_ranges(digests, doc_ids[rows])[0]
+            # The first holder's windows meet those of other batches. The others are repeats, and travel in runs.
+            settled_rows, settled_starts, run_lengths = _runs(rows[~first], starts[~first])
+            for keys, own, start, count, is_settled in (
+                (digests[first].T, rows[first], starts[first], np.ones(first.sum(), np.int32), False),
+                ((doc_ids[settled_rows], text_hashes[settled_rows]), settled_rows, settled_starts, run_lengths, True),
+            ):
+                flags = np.full(len(own), is_settled)
+                yield record_batch([*keys, doc_ids[own], text_hashes[own], start, count, flags], schema)
 
     held_earlier = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("high", "low"))
     windows = anchored.mapInArrow(extend_anchors, _WINDOWS)
@@ -177,9 +178,13 @@ def _hashed(
     return rows, np.concatenate(picked), np.frombuffer(b"".join(digests), np.int64).reshape(-1, len(digest(b"")) // 8)
 
 
-def _holders(digests: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.take(np.unique(batch["holder"].to_numpy(), return_index=True)[1])
+
+
+def _id_ranges(digests: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each digest, the least and the greatest of the ids that it occurs with."""
-    same_digest = pd.Series(doc_ids).groupby(list(digests.T), sort=False)
+    same_digest = pd.Series(ids).groupby(list(digests.T), sort=False)
     return same_digest.transform("min").to_numpy(), same_digest.transform("max").to_numpy()
 
 

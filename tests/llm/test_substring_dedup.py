@@ -16,7 +16,7 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
 
 def assert_cut_as_by_brute_force(result, rows, window):
     found = [(row.doc_id, row.n_words, row.n_removed, brute_force.words_of(row.kept_text)) for row in result.collect()]
-    expected = [(own, len(all), len(all) - len(kept), kept) for own, all, kept in brute_force.kept_words(rows, window)]
+    expected = [(own, len(had), len(had) - len(kept), kept) for own, had, kept in brute_force.kept_words(rows, window)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
@@ -25,7 +25,8 @@ def test_passages_of_exactly_one_window_are_found_at_every_alignment(spark):
     for length in (49, 50):
         for first in range(31):
             passage = words(length, f"{length}/{first}")
-            texts += [" ".join(words(lead, f"{len(texts)}/{at}") + passage) for at, lead in enumerate([first, *range(31)])]
+            for lead in [first, *range(31)]:
+                texts.append(" ".join(words(lead, len(texts)) + passage))
     result = cut_repeats(documents_of(spark, texts).repartition(5))
     assert_cut_as_by_brute_force(result, list(enumerate(texts)), 50)
 
@@ -40,7 +41,8 @@ def test_tangled_repeats_over_two_words(spark, join_strategy):
 
 def test_odd_rows(spark):
     long = " ".join(words(100_000, "long"))
-    rows = [(1, None), (2, ""), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "a b c d e"), (None, "a b c d")]
+    rows = [(1, None), (2, ""), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "a b c d e")]
+    rows += [(None, "a b c d")]
     rows += [(5, "x a b c d"), (5, "y y y y y"), (6, "p q r s p q r s"), (7, long), (8, f"é {long} ü"), (-3, "y y y y")]
     documents = with_clashing(documents_of(spark, rows), "n_words", "kept_text", "spans", "identity", "document")
     result = cut_repeats(documents, 4, SMALL_COVER)

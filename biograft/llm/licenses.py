@@ -19,8 +19,9 @@ from biograft.runtime.scratch import evaluate_once
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NUMBER = r"(?:<\d++>)"
-_RULES_BY_KEYWORD = "map<string, array<struct<rule int, label string, priority int, confidence double, pattern string>>>"
-_MATCHES = "array<struct<first_word int, last_word int, rule int, label string, priority int, confidence double>>"
+_RULE = "rule int, label string, priority int, confidence double"
+_RULES_BY_KEYWORD = f"map<string, array<struct<{_RULE}, pattern string>>>"
+_MATCHES = f"array<struct<first_word int, last_word int, {_RULE}>>"
 
 
 def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -25,7 +25,9 @@ from biograft.llm.documents import whole_text
 from biograft.llm.tokenizer import Tokenizer, load_tokenizer
 
 _ID = np.dtype("<u4")
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+)
 _SEQUENCES_PER_PARTITION = 2**32
 
 _Document = tuple[int | None, np.ndarray]
@@ -104,9 +106,7 @@ def assemble(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens")).cast("int")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, _ID).tobytes().hex()), missing))
-    return held.select(
-        "sequence_id", "n_tokens", "cost", F.col("pieces.length").alias("lengths"), F.concat(joined, padding).alias("ids")
-    )
+    return held.withColumns({"lengths": F.col("pieces.length"), "ids": F.concat(joined, padding)}).drop("pieces")
 
 
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> list[Piece]:

@@ -113,8 +113,7 @@ def phrase_places(text):
 def maximal_chats(rows):
     """The turns of each conversation that is no prefix of another one, by the smallest id that has them."""
     logged = defaultdict(list)
-    filled = {(conv_id, turn, role or "unknown", text or "") for conv_id, turn, role, text in rows if conv_id is not None}
-    for conv_id, _, role, text in sorted(filled):
+    for conv_id, _, role, text in sorted(rows):
         logged[conv_id].append((role, text))
     return {
         conv_id: turns

@@ -1,5 +1,6 @@
 """Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -61,9 +62,14 @@ def _fixed_bytes(rows: DataFrame) -> int:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    varying = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    sizes = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
-    return F.expr(" + ".join([f"{_fixed_bytes(rows)}L", *sizes]))
+    """A value's text stands for its content, and every item of an array or map adds its slots."""
+    sizes = [f"{_fixed_bytes(rows)}L"]
+    for field in (field for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)):
+        sizes.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType)):
+            slots = 3 + field.dataType.simpleString().count(",")
+            sizes.append(f"{8 * slots}L * greatest(size({quoted(field.name)}), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def quoted(column: str) -> str:
@@ -137,7 +143,7 @@ def _in_pieces(rows: DataFrame, hot: Measured, keys: list[str], own: str, other:
 
 def _row_hash(rows: DataFrame) -> Column:
     """The same when a task is run again, but different for exact copies of a row in different partitions."""
-    hashable = [rows[place] for place, field in enumerate(rows.schema) if not isinstance(field.dataType, T.MapType)]
+    hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not re.search("map<|variant", kind)]
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biograft.functions import markup
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import balanced_join, measure
 from biograft.runtime.ordering import greatest_per_key
 
 MAIN_NAMESPACE = "0"
@@ -47,9 +47,15 @@ def match_titles(pages: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def current_articles(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``page_text`` of each article's greatest revision; redirects are left out."""
-    articles = pages.where(in_main_namespace() & F.col("redirect_title").isNull() & F.col("page_text").isNotNull())
-    return greatest_per_key(articles, ["page_id"], ["revision_id", "page_text"]).select("page_id", "page_text")
+    """``page_id`` and ``page_text`` of each article's greatest revision; redirects are left out.
+
+    Only the texts of the few ids that repeat are shuffled to choose among them.
+    """
+    articles = pages.where(in_main_namespace() & F.col("redirect_title").isNull())
+    repeated = measure(articles.groupBy("page_id").count().where(F.col("count") > 1).select("page_id"))
+    texts = articles.select("page_id", "revision_id", "page_text").dropna(subset="page_text")
+    single, rivals = (balanced_join(texts, repeated, "page_id", how, rescan=True) for how in ("anti", "semi"))
+    return single.unionByName(greatest_per_key(rivals, ["page_id"], ["revision_id", "page_text"])).drop("revision_id")
 
 
 def latest_per_title(pages: DataFrame) -> DataFrame:

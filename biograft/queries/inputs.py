@@ -24,7 +24,7 @@ def people_index(spark: SparkSession, data_dir: str) -> ScannedIndex:
 
 def article_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current revision of each article as a document with one field, its whole text."""
-    return as_documents(current_articles(read_pages(spark, data_dir)), "page_id")
+    return as_documents(current_articles(read_pages(spark, data_dir, spread=True)), "page_id")
 
 
 def saved_searches(spark: SparkSession, data_dir: str, form: Form | None = None) -> DataFrame:

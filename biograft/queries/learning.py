@@ -17,7 +17,7 @@ def predict_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_biographies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an article is a biography, for the articles that lack an infobox or were held out."""
-    return biographies.classify_biographies(current_articles(read_pages(spark, data_dir)))
+    return biographies.classify_biographies(current_articles(read_pages(spark, data_dir, spread=True)))
 
 
 def learn_page_matcher(spark: SparkSession, data_dir: str) -> DataFrame:

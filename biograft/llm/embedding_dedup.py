@@ -5,12 +5,14 @@
 3. Every shard queries every shard. What is found is verified in double precision.
 4. Links are counted and reduced to a spanning forest within each task, and the forests are united.
 
-A group of near copies has quadratically many links, but they are never written out as pairs.
+A group of near copies has quadratically many links, but they are never written out as pairs. The work
+grows with the number of vectors times the number of shards; memory and each shuffle do not.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,7 @@ from biograft.llm.components import duplicate_classes
 from biograft.runtime.joins import balanced_join
 from biograft.runtime.scratch import materialize, materialize_with
 
-_INDEX = (
-    "width int, shard int, node binary, first long, copies long, vector array<double>, "
-    "links array<array<int>>, beam int, recall double"
-)
+_GRAPH = "links array<array<int>>, beam int, recall double"
 _LINKED = "node binary, n_links long, root binary"
 _BLOCK_CELLS = 1 << 21
 _ROUNDING = 1e-4
@@ -38,11 +37,13 @@ class IndexSettings:
     """How shards are cut, built and audited.
 
     A shard holds about ``shard_values`` vector components, and a task two shards. There are at least
-    ``min_shards``, whose pairs keep some cores busy. An audit uses ``audit_queries`` per shard.
+    ``min_shards``, whose pairs keep some cores busy. One job takes each shard to ``meetings_per_job``
+    others, and so shuffles that many copies of the index. An audit uses ``audit_queries`` per shard.
     """
 
     shard_values: int = 4_000_000
     min_shards: int = 3
+    meetings_per_job: int = 3
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 8
@@ -71,7 +72,10 @@ def near_duplicates(
     """
     rows = _with_nodes(embeddings)
     index, shards = _build_index(rows, threshold, settings)
-    linked = materialize(_query_all_shards(index, shards, threshold))
+    linked = embeddings.sparkSession.createDataFrame(arrow_schema(_LINKED).empty_table())
+    for turns in batched(range(shards), settings.meetings_per_job):
+        so_far = linked.unionByName(_query_shards(index, shards, turns, threshold))
+        linked = materialize(so_far.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))
     partners = linked.groupBy("node").agg(F.sum("n_links").alias("partners"))
     classes = duplicate_classes(index.select("node", "first", "copies"), linked.select("node", "root"))
     found = classes.join(partners, "node", "left").select(
@@ -94,7 +98,7 @@ def audit_report(embeddings: DataFrame, threshold: float = 0.9, settings: IndexS
 
 def _with_nodes(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` and ``node``, a digest of the vector that is null if it has no direction."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda value: F.isnotnull(value) & (F.abs(value) < math.inf))
     usable = finite & F.exists("vector", lambda value: value != 0)
     return rows.withColumn("node", F.when(usable, F.unhex(F.md5(F.col("vector").cast("string")))))
@@ -109,7 +113,9 @@ def _build_index(rows: DataFrame, threshold: float, settings: IndexSettings) ->
         values=F.sum(F.size("vector")),
     )
     shards = max(math.ceil((seen["values"] or 0) / settings.shard_values), settings.min_shards)
-    schema = arrow_schema(_INDEX)
+    dealt = distinct.withColumns({"width": F.size("vector"), "shard": F.pmod(F.hash("node"), F.lit(shards))})
+    columns = f"{dealt.schema.toNullable().toDDL()}, {_GRAPH}"
+    schema = arrow_schema(columns)
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("node").combine_chunks().to_batches()[0]
@@ -119,8 +125,8 @@ def _build_index(rows: DataFrame, threshold: float, settings: IndexSettings) ->
         added = {"links": _link_lists(graph), "beam": [beam] * len(vectors), "recall": [recall] * len(vectors)}
         return pa.table(record_batch([added.get(name) or members[name] for name in schema.names], schema))
 
-    dealt = distinct.withColumns({"width": F.size("vector"), "shard": F.pmod(F.hash("node"), F.lit(shards))})
-    return materialize(dealt.groupBy("width", "shard").applyInArrow(build, _INDEX)), shards
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("width", "shard")
+    return materialize(by_shard.applyInArrow(build, columns)), shards
 
 
 def _audit(graph: hnsw.Graph, threshold: float, settings: IndexSettings) -> tuple[int, float]:
@@ -149,12 +155,16 @@ def _audit(graph: hnsw.Graph, threshold: float, settings: IndexSettings) -> tupl
     return len(vectors), 1.0
 
 
-def _query_all_shards(index: DataFrame, shards: int, threshold: float) -> DataFrame:
-    """For each pair of shards, the nodes with links there: how many, and the ``root`` that they lead to."""
+def _query_shards(index: DataFrame, shards: int, turns: Sequence[int], threshold: float) -> DataFrame:
+    """The nodes with links in some ``turns`` of a round robin: how many, and a ``root`` that they lead to.
+
+    Two shards meet in the turn that is their sum modulo the number of shards. Each meeting is a task.
+    """
     schema = arrow_schema(_LINKED)
 
-    def meet(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        parts = [members.filter(pc.field("shard") == shard) for shard in sorted({key[1].as_py(), key[2].as_py()})]
+    def meet(members: pa.Table) -> pa.Table:
+        pair = sorted({members["shard"][0].as_py(), members["partner"][0].as_py()})
+        parts = [members.filter(pc.equal(members["shard"], shard)) for shard in pair]
         if not all(map(len, parts)):
             return schema.empty_table()
         sides = list(map(_read_shard, parts))
@@ -162,14 +172,20 @@ def _query_all_shards(index: DataFrame, shards: int, threshold: float) -> DataFr
         nodes, linked = pa.concat_arrays([side.nodes for side in sides]), np.flatnonzero(n_links)
         return pa.table(record_batch([nodes.take(linked), n_links[linked], nodes.take(roots[linked])], schema))
 
-    partner = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    paired = index.drop("first", "recall").withColumn("partner", partner)
-    ends = {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
-    return paired.withColumns(ends).groupBy("width", *ends).applyInArrow(meet, _LINKED)
+    seats, turn = shards // 2 + 1, F.col("turn")
+    partner = F.pmod(turn - F.col("shard"), F.lit(shards))
+    seat = F.least(*(F.pmod(side - F.ceil(turn / 2), F.lit(shards)) for side in (F.col("shard"), partner)))
+    meeting = ((turn - turns[0]) * seats + seat).cast("int")
+    seated = index.drop("first", "recall").withColumn("turn", F.explode(F.lit(list(turns))))
+    tasks = seated.withColumns({"partner": partner, "meeting": meeting}).repartitionById(len(turns) * seats, "meeting")
+    return tasks.groupBy("width", "meeting").applyInArrow(meet, _LINKED)
 
 
 def _count_and_unite(one: _Shard, other: _Shard, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For the nodes of ``one`` and then those of ``other``: linked rows on the far side, and the least node reached."""
+    """For the nodes of ``one`` and then those of ``other``: the linked rows on the far side, and a node reached.
+
+    Most nodes point at the least one reached in their own shard, which is the same in most of its meetings.
+    """
     shift = 0 if one is other else len(one.vectors)
     size = shift + len(other.vectors)
     n_links, roots = np.zeros(size, np.int64), np.arange(size)
@@ -179,6 +195,9 @@ def _count_and_unite(one: _Shard, other: _Shard, threshold: float) -> tuple[np.n
         np.add.at(n_links, here, other.copies[there])
         np.add.at(n_links, there + shift, one.copies[here])
         _unite(roots, here, there + shift)
+    trees, firsts, tree = np.unique(roots[shift:], return_index=True, return_inverse=True)
+    roots[shift:] = shift + firsts[tree]
+    roots[shift + firsts] = trees
     return n_links, roots
 
 
@@ -236,8 +255,8 @@ def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
 
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Scaled by the largest component first, so that squares neither overflow nor vanish."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    """In double precision, and scaled by the largest component first, so that squares neither overflow nor vanish."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 

@@ -42,6 +42,14 @@ def test_recall_near_the_threshold_and_in_a_large_group(spark):
         assert np.mean([tuple(row) == exact for row, exact in zip(found, expected) if exact[1] in sizes]) > 0.98
 
 
+@pytest.mark.parametrize("shards", [1, 4, 7])
+def test_every_two_shards_meet_exactly_once(spark, shards):
+    vectors = np.random.default_rng(3).standard_normal((150, 6))
+    exhaustive = IndexSettings(shard_values=vectors.size // shards + 1, min_shards=1, first_beam=150)
+    found = near_duplicates(table_of(spark, EMBEDDINGS, enumerate(vectors.tolist())), settings=exhaustive)
+    assert_rows(found, brute_force.embedding_rows(range(150), vectors))
+
+
 def test_a_failed_audit_widens_the_beam(spark):
     vectors = np.random.default_rng(2).standard_normal((1500, 48))
     poor = IndexSettings(min_shards=2, degree=4, build_beam=8, first_beam=2, min_recall=0.95)

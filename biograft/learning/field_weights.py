@@ -17,7 +17,7 @@ from biograft.runtime.scratch import materialize, materialize_with
 from biograft.search import bm25
 from biograft.search.evaluation import judged_pairs
 from biograft.search.index import Index
-from biograft.search.matching import Matches, bag_of_terms, match
+from biograft.search.matching import Matches, bag_of_terms, match, per_hit
 from biograft.search.ranking import TOP_HITS, best_hits
 from biograft.sources.store import Store
 
@@ -62,7 +62,7 @@ def _stored(weights: DataFrame, path: str) -> DataFrame:
 def _weighted_scores(matched: DataFrame, weights: DataFrame) -> DataFrame:
     """Rounding removes the noise of summation order, so that equal documents tie."""
     score = F.sum(sum(F.col(name) * value for name, value in _signals().items()))
-    return balanced_join(matched, weights, "field").groupBy(_PAIR).agg(F.round(score, 9).alias("score"))
+    return per_hit(balanced_join(matched, weights, "field")).agg(F.round(score, 9).alias("score"))
 
 
 def learn_field_weights(index: Index, queries: DataFrame, judgments: DataFrame, path: str) -> None:

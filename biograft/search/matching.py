@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from biograft.runtime.joins import Measured, balanced_join, measure
@@ -73,7 +73,11 @@ def bag_of_terms(index: Index, queries: DataFrame) -> DataFrame:
     return counted.withColumn("field", F.lit(None).cast("string"))
 
 
+def per_hit(matched: DataFrame) -> GroupedData:
+    """Matched terms grouped by query and document. Where they lie in shards, this needs no shuffle."""
+    return matched.groupBy([name for name in ("query_id", "doc_id", SHARD) if name in matched.columns])
+
+
 def summed_weights(matched: DataFrame) -> DataFrame:
     """``score`` per query and document: the sum of the boosted weights of its matched terms."""
-    pair = [name for name in ("query_id", "doc_id", SHARD) if name in matched.columns]
-    return matched.groupBy(pair).agg(F.sum(F.col("boost") * bm25.weight()).alias("score"))
+    return per_hit(matched).agg(F.sum(F.col("boost") * bm25.weight()).alias("score"))

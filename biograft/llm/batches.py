@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 * 1024 * 1024
+# Spark hands rows to Python in batches, and the steps that need much memory per byte take a slice of one at a time.
+BATCH_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 
 
@@ -39,6 +42,16 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, once their session limits Arrow batches to ``BATCH_BYTES``. A limit that it names already stays.
+
+    Spark's default is eight times that, and a task holds several copies of a batch outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def annotate(
     rows: DataFrame, compute: Callable[..., Sequence], inputs: Sequence[Column | str], outputs: str
 ) -> DataFrame:
@@ -57,7 +70,8 @@ def annotate(
                 results = compute(*(column[part] for column in columns))
                 yield pa.StructArray.from_arrays(list(map(_typed, results, fields)), fields=fields)
 
-    return rows.drop(*(field.name for field in fields)).select("*", F.inline(F.array(annotated(F.struct(*inputs)))))
+    others = in_small_batches(rows).drop(*(field.name for field in fields))
+    return others.select("*", F.inline(F.array(annotated(F.struct(*inputs)))))
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:

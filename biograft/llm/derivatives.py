@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biograft.llm import warc, web_pages
-from biograft.llm.batches import arrow_schema, in_batches, slices
+from biograft.llm.batches import arrow_schema, in_batches, in_small_batches, slices
 from biograft.llm.warc import Fields
 
 _DERIVED = (
@@ -56,7 +56,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     responses = records.where(warc.header("WARC-Type") == "response").select(
         complete["name"].alias("names"), complete["value"].alias("values"), F.nvl("block", F.lit(b"")).alias("block")
     )
-    return responses.mapInArrow(derive, _DERIVED)
+    return in_small_batches(responses).mapInArrow(derive, _DERIVED)
 
 
 def build_derivatives(spark: SparkSession, source: str, target: str) -> None:

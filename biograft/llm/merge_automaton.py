@@ -12,6 +12,7 @@ Nearly all arcs stay open and lead to the state of their own label, so only the
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from biograft.llm.transducer import Transducer
 _TOKEN_BITS = 21
 _TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 _GOLDEN_RATIO = 0x61C8864680B583EB
-_SLOTS_PER_ARC = 4
+_SLOTS_PER_ARC = 2
 _OPEN = -1
 
 # With fewer unfinished words than this, stepping them one at a time is faster than stepping them as arrays.
@@ -30,15 +31,25 @@ _FEW_WORDS = 24
 
 @dataclass(frozen=True)
 class MergeAutomaton:
-    """The redirected arcs as a hash table of (state, label, merged token), and the ``lengths`` of tokens in bytes.
+    """The redirected arcs as ``entries`` of (state, label, merged token), and the ``lengths`` of tokens in bytes.
 
     One id beyond the vocabulary, of length 0, stands between words and is the start state.
     """
 
-    table: np.ndarray
+    entries: np.ndarray
     slot_bits: int
     lengths: np.ndarray
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The entries, which come in order of their home slots, laid out as a hash table with linear probing."""
+        ranks = np.arange(len(self.entries), dtype=np.int32)
+        homes = _home_slot(self.entries >> _TOKEN_BITS, self.slot_bits).astype(np.int32)
+        slots = np.maximum.accumulate(homes - ranks) + ranks
+        table = np.full(slots.max(initial=1 << self.slot_bits) + 2, _OPEN, np.int64)
+        table[slots] = self.entries
+        return table
+
     @property
     def boundary(self) -> int:
         """The id that stands between words."""
@@ -107,12 +118,8 @@ def compile_merges(merges: Iterable[tuple[int, int, int]], lengths: list[int]) -
     entries = arcs << _TOKEN_BITS | np.fromiter(chain.from_iterable(map(dict.values, rows)), np.int64)
 
     slot_bits = (_SLOTS_PER_ARC * len(arcs) + 1).bit_length()
-    homes = _home_slot(arcs, slot_bits)
-    order, ranks = np.argsort(homes, kind="stable"), np.arange(len(arcs))
-    slots = np.maximum.accumulate(homes[order] - ranks) + ranks
-    table = np.full(slots.max(initial=1 << slot_bits) + 2, _OPEN, np.int64)
-    table[slots] = entries[order]
-    return MergeAutomaton(table, slot_bits, np.array([*lengths, 0], np.int16))
+    by_home = np.argsort(_home_slot(arcs, slot_bits), kind="stable")
+    return MergeAutomaton(entries[by_home], slot_bits, np.array([*lengths, 0], np.int16))
 
 
 def _home_slot(arcs: np.ndarray | int, slot_bits: int) -> np.ndarray | int:

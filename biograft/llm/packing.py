@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograft.llm.batches import arrow_schema, record_batch, slices
+from biograft.llm.batches import arrow_schema, in_small_batches, record_batch, slices
 from biograft.llm.documents import whole_text
 from biograft.llm.tokenizer import Tokenizer, load_tokenizer
 
@@ -61,7 +61,7 @@ def pack(
     separator_id: int,
     capacity: int = 2048,
     cost: AttentionCost = AttentionCost(),
-    pool_tokens: int = 4_000_000,
+    pool_tokens: int = 2_000_000,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
@@ -90,7 +90,8 @@ def pack(
             first_sequence += max(piece.sequence for piece in pieces) + 1
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return texts.sortWithinPartitions(F.xxhash64("doc_id", "text"), "doc_id").mapInArrow(pack_partition, _PIECES)
+    in_order = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"), "doc_id")
+    return in_small_batches(in_order).mapInArrow(pack_partition, _PIECES)
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

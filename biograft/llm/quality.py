@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from biograft.llm.batches import annotate, arrow_schema, record_batch
+from biograft.llm.batches import annotate, arrow_schema, in_small_batches, record_batch
 from biograft.llm.documents import whole_text
 from biograft.runtime.ordering import top_per_group
 from biograft.runtime.scratch import materialize
@@ -149,7 +149,8 @@ def _tallied(documents: DataFrame, rules: Rules, left_out: set[tuple[str, int]])
                 filled = {"language": [language] * len(counts), kind: list(counts), "amount": list(counts.values())}
                 yield record_batch([filled.get(name, pa.nulls(len(counts))) for name in schema.names], schema)
 
-    tallied = documents.select(_language(documents), whole_text().alias("text")).mapInArrow(tally, _TALLIES)
+    texts = documents.select(_language(documents), whole_text().alias("text"))
+    tallied = in_small_batches(texts).mapInArrow(tally, _TALLIES)
     return materialize(tallied.groupBy(schema.names[:-1]).agg(F.sum("amount").alias("amount")))
 
 

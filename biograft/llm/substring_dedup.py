@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from biograft.llm.batches import annotate, arrow_schema, record_batch, slices
+from biograft.llm.batches import annotate, arrow_schema, in_small_batches, record_batch, slices
 from biograft.llm.documents import WORD, identity, keyed, text_bytes
 from biograft.runtime.joins import balanced_join
 
 _ANCHORS = "anchor long, holder long, position int, shared boolean"
 _WINDOWS = "high long, low long, doc_id long, text_hash long, start int, windows int, repeated boolean"
 _CUT = "n_words long, n_removed long, removed array<struct<start int, stop int>>, kept_text binary"
-_EXTENDED_BYTES = 4 * 1024 * 1024
+_EXTENDED_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> Da
 
     same_anchor = Window.partitionBy("anchor")
     in_two_documents = F.min("holder").over(same_anchor) < F.max("holder").over(same_anchor)
-    anchors = texts.select("holder", "data").mapInArrow(hash_anchors, _ANCHORS)
+    anchors = in_small_batches(texts.select("holder", "data")).mapInArrow(hash_anchors, _ANCHORS)
     shared = anchors.withColumn("shared", F.col("shared") | in_two_documents).where("shared")
     reach = {"start": F.greatest(F.col("position") - cover.period + 1, F.lit(0)), "stop": F.col("position") + 1}
     return _merged_spans(shared.withColumns(reach), "holder")
@@ -145,7 +145,7 @@ def _repeated_spans(anchored: DataFrame, window: int) -> DataFrame:
                 yield record_batch([*keys, doc_ids[own], text_hashes[own], start, count, flags], schema)
 
     held_earlier = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("high", "low"))
-    windows = anchored.mapInArrow(extend_anchors, _WINDOWS)
+    windows = in_small_batches(anchored).mapInArrow(extend_anchors, _WINDOWS)
     repeated = windows.withColumn("repeated", F.col("repeated") | held_earlier).where("repeated")
     covered = {"identity": F.struct("doc_id", "text_hash"), "stop": F.col("start") + F.col("windows") + window - 1}
     return _merged_spans(repeated.withColumns(covered), "identity")

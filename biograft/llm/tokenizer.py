@@ -1,7 +1,7 @@
 """A byte-level BPE tokenizer file, compiled into the finite-state tables that tasks run.
 
 The file is read once where the job is planned. The tables travel to the executors with the tasks;
-their size is fixed by the vocabulary, about 35 MB for 50,000 merges.
+their size is fixed by the vocabulary, about 10 MB for 50,000 merges.
 """
 
 import json

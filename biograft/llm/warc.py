@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biograft.llm.batches import arrow_schema, in_batches
+from biograft.llm.batches import arrow_schema, in_batches, in_small_batches
 
 Fields = list[tuple[str, str]]
 
@@ -83,7 +83,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     text = spark.read.text(path, lineSep=_SEAM.decode(), recursiveFileLookup=True)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    return text.select(split, F.col("value").cast("binary").alias("data")).mapInArrow(records, columns)
+    return in_small_batches(text).select(split, F.col("value").cast("binary").alias("data")).mapInArrow(records, columns)
 
 
 def _rejoined(parts: Iterator[bytes]) -> Iterator[tuple[Fields, bytes, bool]]:

@@ -129,20 +129,7 @@ def _repeated_spans(anchored: DataFrame, window: int) -> DataFrame:
     def extend_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = map(_without_repeats, batches)
         for batch in (whole[part] for whole in distinct for part in slices(whole["data"], _EXTENDED_BYTES)):
-            spans = batch["spans"].to_pylist()
-            rows, starts, digests = _hashed(
-                batch["data"], lambda row, stop: _positions_in(spans[row], stop), window, xxh3_128_digest
-            )
-            doc_ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
-            first = doc_ids[rows] == _id_ranges(digests, doc_ids[rows])[0]
-            # The first holder's windows meet those of other batches. The others are repeats, and travel in runs.
-            settled_rows, settled_starts, run_lengths = _runs(rows[~first], starts[~first])
-            for keys, own, start, count, is_settled in (
-                (digests[first].T, rows[first], starts[first], np.ones(first.sum(), np.int32), False),
-                ((doc_ids[settled_rows], text_hashes[settled_rows]), settled_rows, settled_starts, run_lengths, True),
-            ):
-                flags = np.full(len(own), is_settled)
-                yield record_batch([*keys, doc_ids[own], text_hashes[own], start, count, flags], schema)
+            yield from (record_batch(columns, schema) for columns in _extensions(batch, window))
 
     held_earlier = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("high", "low"))
     windows = in_small_batches(anchored).mapInArrow(extend_anchors, _WINDOWS)
@@ -151,6 +138,25 @@ def _repeated_spans(anchored: DataFrame, window: int) -> DataFrame:
     return _merged_spans(repeated.withColumns(covered), "identity")
 
 
+def _extensions(batch: pa.RecordBatch, window: int) -> Iterator[list[np.ndarray]]:
+    """The columns of ``_WINDOWS`` for the windows around a batch's shared anchors.
+
+    Those that the batch's smallest holder has go by their digests, to meet other batches. The others
+    are known to be repeats; they go in runs, under their own document in place of a digest.
+    """
+    spans, doc_ids, text_hashes = batch["spans"].to_pylist(), batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
+    rows, starts, digests = _hashed(
+        batch["data"], lambda row, stop: _positions_in(spans[row], stop), window, xxh3_128_digest
+    )
+    first = doc_ids[rows] == _id_ranges(digests, doc_ids[rows])[0]
+    holders, singly = [doc_ids[rows[first]], text_hashes[rows[first]]], np.ones(first.sum(), np.int32)
+    yield [*digests[first].T, *holders, starts[first], singly, np.full(len(singly), False)]
+
+    rows, starts, lengths = _runs(rows[~first], starts[~first])
+    holders = [doc_ids[rows], text_hashes[rows]]
+    yield [*holders, *holders, starts, lengths, np.full(len(rows), True)]
+
+
 def _merged_spans(ranges: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the union of the ranges from ``start`` to ``stop`` as ascending, disjoint ``spans``."""
     in_order = Window.partitionBy(key).orderBy("start", "stop")

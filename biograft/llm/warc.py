@@ -83,29 +83,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     text = spark.read.text(path, lineSep=_SEAM.decode(), recursiveFileLookup=True)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    return in_small_batches(text).select(split, F.col("value").cast("binary").alias("data")).mapInArrow(records, columns)
+    pieces = text.select(split, F.col("value").cast("binary").alias("data"))
+    return in_small_batches(pieces).mapInArrow(records, columns)
 
 
 def _rejoined(parts: Iterator[bytes]) -> Iterator[tuple[Fields, bytes, bool]]:
     """A length is trusted only if it leads to the end of a record, so a wrong one swallows no neighbour."""
-    ahead, ahead_bytes = deque(), 0
-    while (part := ahead.popleft() if (was_ahead := bool(ahead)) else next(parts, None)) is not None:
-        ahead_bytes -= was_ahead * (len(_SEAM) + len(part))
+    ahead = deque()
+
+    def following() -> Iterator[bytes]:
+        yield from ahead
+        for more in parts:
+            ahead.append(more)
+            yield more
+
+    while (part := ahead.popleft() if ahead else next(parts, None)) is not None:
         head = part.partition(_BLANK_LINE)[0]
         fields, start = parse_fields(head), len(head) + len(_BLANK_LINE)
         length = re.fullmatch(r"[0-9]{1,18}", first_value(fields, "Content-Length") or "")
         end = start + int(length[0]) if length else len(part)
-        while ahead_bytes < end - len(part) <= MAX_REJOINED_BYTES and (more := next(parts, None)) is not None:
-            ahead.append(more)
-            ahead_bytes += len(_SEAM) + len(more)
-        joined = _SEAM.join([part, *(ahead.popleft() for _ in range(_parts_to_end(ahead, end - len(part))))])
-        ahead_bytes -= len(joined) - len(part)
-        yield fields, joined[start:end], len(joined) < end or not length
+        if 0 < end - len(part) <= MAX_REJOINED_BYTES:
+            part = _SEAM.join([part, *(ahead.popleft() for _ in range(_parts_to_end(following(), end - len(part))))])
+        yield fields, part[start:end], len(part) < end or not length
 
 
-def _parts_to_end(ahead: Iterable[bytes], missing: int) -> int:
+def _parts_to_end(parts: Iterable[bytes], missing: int) -> int:
     """How many parts supply exactly the ``missing`` bytes; 0 if no record ends there."""
-    for count, part in enumerate(ahead if missing > 0 else (), 1):
+    for count, part in enumerate(parts, 1):
         missing -= len(_SEAM) + len(part)
         if missing <= 0:
             return count if missing == 0 or part[missing:] == _BLANK_LINE else 0

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterable
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, SparkSession
@@ -77,6 +76,9 @@ class OwnFiles:
     def __init__(self) -> None:
         self._made: set[str] = set()
 
+    def __contains__(self, path: str) -> bool:
+        return path in self._made
+
     def add(self, path: str) -> None:
         """Note a path that this process has just created, or has given a name that nobody else can have used."""
         self._made.add(path)

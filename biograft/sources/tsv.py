@@ -1,6 +1,7 @@
 """Tab-separated files: whole tables, and raw lines for files whose headers differ."""
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +21,31 @@ _DIALECT = {
 # Left to itself the reader takes NUL for an escape character, and drops it before a quote.
 _READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True, "recursiveFileLookup": True}
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
-_OWN_OUTPUT = re.compile(r"part-\d+-[-0-9a-f]{36}-c\d+\.tsv|_SUCCESS|_temporary")
+_PART = re.compile(r"part-\d+-[-0-9a-f]{36}-c\d+\.tsv")
+
+_written: defaultdict[str, files.OwnFiles] = defaultdict(files.OwnFiles)
 
 
 def write_tsv(table: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 files, each with a header, in place of the output of an earlier run.
+    """Write a folder of UTF-8 files, each with a header, in place of what this process wrote there before.
 
-    Null and ``''`` both become an empty cell. A path holding anything but earlier output is refused.
+    Null and ``''`` both become an empty cell. A path holding any other file is refused, also one of an earlier run.
     """
-    foreign = [name for name in files.child_names(table.sparkSession, path) if not _OWN_OUTPUT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output; choose another folder")
-    table.write.options(**_DIALECT, header=True, emptyValue="", extension="tsv").mode("overwrite").csv(path)
+    spark, own = table.sparkSession, _written[path := path.rstrip("/")]
+    before = set(files.child_names(spark, path)) - {"_SUCCESS"}
+    if foreign := sorted(name for name in before if f"{path}/{name}" not in own):
+        raise FileExistsError(f"{path} holds {foreign[0]}, which this run did not write; clear it or choose another")
+    table.write.options(**_DIALECT, header=True, emptyValue="", extension="tsv").mode("append").csv(path)
+    parts = {f"{path}/{name}" for name in set(files.child_names(spark, path)) - before if _PART.fullmatch(name)}
+    for part in parts:
+        own.add(part)
+    own.keep_only(spark, parts)
 
 
 def is_own_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds what ``write_tsv`` writes, and nothing else."""
-    names = files.child_names(spark, path)
-    return bool(names) and all(map(_OWN_OUTPUT.fullmatch, names))
+    names = set(files.child_names(spark, path)) - {"_SUCCESS"}
+    return bool(names) and all(map(_PART.fullmatch, names))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

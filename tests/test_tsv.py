@@ -3,6 +3,7 @@
 import csv
 import logging
 import random
+import shutil
 
 import pytest
 
@@ -50,6 +51,14 @@ def test_other_files_are_never_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_the_output_of_another_run_is_refused_and_stays(spark, tmp_path):
+    tsv.write_tsv(spark.range(3), str(tmp_path / "own"))
+    earlier = shutil.copytree(tmp_path / "own", tmp_path / "earlier")
+    with pytest.raises(FileExistsError, match="this run did not write"):
+        tsv.write_tsv(spark.range(1), str(earlier))
+    assert tsv.read_tsv(spark, str(earlier), "id bigint").count() == 3
+
+
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path, join_strategy):
     (tmp_path / "big.tsv").write_text("".join(f"line {number}\r\n" for number in range(1, 3001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}):

@@ -30,11 +30,11 @@ def top_with_total(rows: DataFrame, group: str, order: Sequence[Column | str], k
     def narrowed(counted: DataFrame, *keys: str) -> DataFrame:
         in_order = Window.partitionBy(*keys).orderBy(*order)
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = counted.withColumns({"rank": F.row_number().over(in_order), "total": F.sum("total").over(whole)})
+        ranked = counted.withColumns({"rank": F.row_number().over(in_order), "total": F.sum("amount").over(whole)})
         return ranked.where(F.col("rank") <= k)
 
-    best = narrowed(rows.withColumn("total", F.lit(1)), group, within)
-    return narrowed(best.withColumn("total", F.when(F.col("rank") == 1, F.col("total"))), group)
+    best = narrowed(rows.withColumn("amount", F.lit(1)), group, within)
+    return narrowed(best.withColumn("amount", F.when(F.col("rank") == 1, F.col("total"))), group).drop("amount")
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

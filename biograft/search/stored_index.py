@@ -37,6 +37,12 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.hash("term"), F.lit(buckets))
 
 
+def _is_one_of(terms: set[str]) -> Column:
+    """As ``isin``, but in one call to the JVM instead of several for each term."""
+    literals = ", ".join(f"string(x'{term.encode().hex()}')" for term in sorted(terms))
+    return F.expr(f"term IN ({literals or 'NULL'})")
+
+
 def _write_postings(commit: Commit, documents: DataFrame) -> DataFrame:
     """Rebalancing splits the bucket of a very common term over several tasks and files."""
     buckets, analyze = commit.notes["buckets"], ANALYZERS[commit.notes["analyzer"]]
@@ -144,7 +150,7 @@ class StoredIndex:
         found, frequencies = self.snapshot.read("postings"), self.terms().drop("occurrences")
         if wanted.count <= _PUSHED_TERMS:
             places = wanted.rows.select("term", bucket).collect()
-            is_wanted = F.col("term").isin([place.term for place in places])
+            is_wanted = _is_one_of({place.term for place in places})
             found, frequencies = found.where(is_wanted), frequencies.where(is_wanted)
         else:
             places = wanted.rows.select(bucket).distinct().collect()

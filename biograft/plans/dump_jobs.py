@@ -12,7 +12,7 @@ from biograft.runtime import files
 from biograft.runtime.joins import balanced_join
 from biograft.runtime.ordering import greatest_per_key
 from biograft.sources import dump
-from biograft.sources.dump_records import survey_files
+from biograft.sources.dump_records import inspect_files
 from biograft.sources.store import COMMIT, Commit, Snapshot, Store
 
 FILES_PER_BATCH = 256
@@ -44,9 +44,9 @@ def extract_dump(
     pending = sorted((name for name in stamps if seen.get(name) != stamps[name]), key=seen.__contains__)
     batches = list(batched(pending, files_per_batch)) if pending or store.exists() else [()]
     for batch in batches[:stop_after]:
-        surveyed = survey_files(spark, dump_path, batch)
-        complete = {file.file_name for file in surveyed if file.complete}
-        profiles = extract_profiles(dump.read_dump(spark, dump_path, surveyed, mentioning=INFOBOX_MARKERS))
+        inspected = inspect_files(spark, dump_path, batch)
+        complete = {file.file_name for file in inspected if file.complete}
+        profiles = extract_profiles(dump.read_dump(spark, dump_path, inspected, mentioning=INFOBOX_MARKERS))
         with store.commit() as commit:
             commit.write(_PROFILES, profiles.select("file_name", "page_id", "name", *PROFILE_FIELDS))
             read = [(name, *stamps[name], name in complete) for name in batch]

@@ -56,15 +56,15 @@ def _may_mention(phrases: Sequence[str]) -> Column:
 
 
 def read_dump(
-    spark: SparkSession, path: str, surveyed: Sequence[Row] | None = None, mentioning: Sequence[str] = ()
+    spark: SparkSession, path: str, inspected: Sequence[Row] | None = None, mentioning: Sequence[str] = ()
 ) -> DataFrame:
-    """The pages in the plain or compressed XML files at or below ``path``, or in the ``surveyed`` ones only.
+    """The pages in the plain or compressed XML files at or below ``path``, or in the ``inspected`` ones only.
 
     Unreadable files are skipped, and so are damaged records, which ``diagnose_records`` finds among
     ``read_records``. A missing path raises ``FileNotFoundError``. A caller who wants only pages
     ``mentioning`` one of some phrases spares most others the parser.
     """
-    records = read_records(spark, path, surveyed)
+    records = read_records(spark, path, inspected)
     if mentioning:
         records = records.where(_may_mention(mentioning))
     return _page_columns(evaluate_once(records, page=_parsed(F.col("record"))).where(_is_sound()))

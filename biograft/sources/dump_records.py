@@ -2,7 +2,7 @@
 
 Spark's XML source reads each file in one task. Here the text source cuts files into stretches at
 ``</page>`` instead, which also splits bzip2 files. That is right as long as page tags only ever open and
-close records. A quick survey finds the files where they may not: those are ``tangled``, by a page tag in
+close records. A quick first pass finds the files where they may not: those are ``tangled``, by a page tag in
 a comment or CDATA section or by a page within another element, and their stretches are joined up again.
 """
 
@@ -32,7 +32,7 @@ _FED_BYTES = 8192
 _START_TAG = re.compile(rb"<([^\s<>/!?]+)")
 
 
-def survey_files(spark: SparkSession, path: str, file_names: Sequence[str] | None = None) -> list[Row]:
+def inspect_files(spark: SparkSession, path: str, file_names: Sequence[str] | None = None) -> list[Row]:
     """Each readable ``file_name``, whether it is ``tangled``, and whether it is ``complete`` up to its root's end."""
     files.require(spark, path, "page dump")
     line, gap, place = F.col("line"), F.col("gap"), F.struct("split", "line_id")
@@ -66,10 +66,10 @@ def survey_files(spark: SparkSession, path: str, file_names: Sequence[str] | Non
     ).collect()
 
 
-def read_records(spark: SparkSession, path: str, surveyed: Sequence[Row] | None = None) -> DataFrame:
-    """``file_name`` and ``record`` for each page record, sound or damaged, in the ``surveyed`` files."""
-    surveyed = survey_files(spark, path) if surveyed is None else surveyed
-    plain, tangled = ([file.file_name for file in surveyed if file.tangled == kind] for kind in (False, True))
+def read_records(spark: SparkSession, path: str, inspected: Sequence[Row] | None = None) -> DataFrame:
+    """``file_name`` and ``record`` for each page record, sound or damaged, in the ``inspected`` files."""
+    inspected = inspect_files(spark, path) if inspected is None else inspected
+    plain, tangled = ([file.file_name for file in inspected if file.tangled == kind] for kind in (False, True))
     # A record that was cut short has no end tag, and shares its stretch with the next one.
     pieces = F.explode(F.split(F.concat("line", F.lit(_PAGE_END)), f"(?={_PAGE_START})")).alias("record")
     records = scan_lines(spark, path, _PAGE_END, plain, tolerant=True).select("file_name", pieces)

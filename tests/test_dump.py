@@ -9,7 +9,7 @@ import pytest
 from biograft.plans import dump_jobs
 from biograft.queries import extraction, storage
 from biograft.sources import dump
-from biograft.sources.dump_records import read_records, survey_files
+from biograft.sources.dump_records import inspect_files, read_records
 from biograft.sources.store import Store
 from biograft.sources.tables import read_table
 from tests.brute_force import xml_element, xml_page
@@ -101,7 +101,7 @@ def test_page_tags_within_a_record_do_not_cut_it(spark, tmp_path):
         write_dump(tmp_path / name, records)
     expected = [page for name, records in layouts.items() for page in pages_in(name, records)]
     assert_rows(dump.read_dump(spark, str(tmp_path)), expected)
-    assert [file.file_name for file in survey_files(spark, str(tmp_path)) if not file.tangled] == ["plain.xml"]
+    assert [file.file_name for file in inspect_files(spark, str(tmp_path)) if not file.tangled] == ["plain.xml"]
 
 
 def test_a_tangled_file_is_still_read_in_splits_and_its_losses_are_reported(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from biograft.runtime.scratch import materialize, materialize_with
 from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK
 
+# Up to this many keys are named in a scan itself, where Parquet can skip row groups and pages by them.
+PUSHED_KEYS = 1000
+
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
@@ -152,3 +155,17 @@ def flag_members(rows: DataFrame, members: DataFrame | Measured, on: str, flag:
     keys = members.keys(on) if isinstance(members, Measured) else measure(members.select(on).distinct())
     marks = keys.select(on, F.lit(True).alias(flag))
     return balanced_join(rows, marks, on, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def look_up(stored: DataFrame, keys: DataFrame | Measured, column: str) -> DataFrame:
+    """The rows of a stored table whose ``column`` is among ``keys``. If it is sorted so, few keys read little of it."""
+    keys = keys if isinstance(keys, Measured) else measure(keys.select(column).distinct())
+    if keys.small and keys.count <= PUSHED_KEYS:
+        return stored.where(is_one_of(column, {key for [key] in keys.rows.select(column).dropna().collect()}))
+    return balanced_join(stored, keys, column, "semi", rescan=True).select(stored.columns)
+
+
+def is_one_of(column: str, keys: Collection[str | int]) -> Column:
+    """As ``isin``, but in one call to the JVM instead of several for each key."""
+    literals = [f"string(x'{key.encode().hex()}')" if isinstance(key, str) else f"{key:d}L" for key in sorted(keys)]
+    return F.expr(f"{quoted(column)} IN ({', '.join(literals) or 'NULL'})")

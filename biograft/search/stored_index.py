@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from biograft.runtime.joins import Measured, balanced_join, measure
+from biograft.runtime.joins import PUSHED_KEYS, Measured, balanced_join, is_one_of, measure
 from biograft.runtime.ordering import greatest_per_key
 from biograft.runtime.scratch import materialize
 from biograft.runtime.session import COMPACT_AFTER
@@ -25,9 +25,6 @@ from biograft.sources.store import COMMIT, Commit, Store
 TEXT_BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
-# Up to this many terms are named in the scan itself, where Parquet can skip row groups by them.
-_PUSHED_TERMS = 1000
-
 _TERMS = Ledger("terms", ["df", "occurrences", "cells"])
 _FIELDS = Ledger("fields", ["cells", "occurrences"])
 
@@ -37,12 +34,6 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.hash("term"), F.lit(buckets))
 
 
-def _is_one_of(terms: set[str]) -> Column:
-    """As ``isin``, but in one call to the JVM instead of several for each term."""
-    literals = ", ".join(f"string(x'{term.encode().hex()}')" for term in sorted(terms))
-    return F.expr(f"term IN ({literals or 'NULL'})")
-
-
 def _write_postings(commit: Commit, documents: DataFrame) -> DataFrame:
     """Rebalancing splits the bucket of a very common term over several tasks and files."""
     buckets, analyze = commit.notes["buckets"], ANALYZERS[commit.notes["analyzer"]]
@@ -148,9 +139,9 @@ class StoredIndex:
         """Reads only the folders of the wanted terms, and if they are few, only their row groups."""
         bucket = _bucket(self.snapshot.notes["buckets"]).alias("bucket")
         found, frequencies = self.snapshot.read("postings"), self.terms().drop("occurrences")
-        if wanted.count <= _PUSHED_TERMS:
+        if wanted.count <= PUSHED_KEYS:
             places = wanted.rows.select("term", bucket).collect()
-            is_wanted = _is_one_of({place.term for place in places})
+            is_wanted = is_one_of("term", {place.term for place in places})
             found, frequencies = found.where(is_wanted), frequencies.where(is_wanted)
         else:
             places = wanted.rows.select(bucket).distinct().collect()

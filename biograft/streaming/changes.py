@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from biograft.operators import merge
 from biograft.operators.profiles import PROFILE_FIELDS, extract_profiles
-from biograft.runtime.joins import balanced_join
+from biograft.runtime.joins import look_up
 from biograft.runtime.scratch import materialize
 from biograft.search.hits import overlaps, wanted_terms
 from biograft.sources.keyed_table import REMOVED, KeyedTable, deciding_entries
@@ -29,13 +29,13 @@ class EnrichedPeople(FeedJob):
         self.table = KeyedTable(spark, path, "row_id", CHANGE_VERSION)
         self.profiles = Store(spark, f"{path}/dump")
         if not self.table.exists():
+            profiles = extract_profiles(pages).select("name", *PROFILE_FIELDS)
             with self.profiles.commit(replace=True) as commit:
-                commit.write("profiles", extract_profiles(pages).select("name", *PROFILE_FIELDS))
+                commit.write("profiles", profiles.sortWithinPartitions("name"))
             self.table.load(self._enriched(people.select("row_id", *PERSON_COLUMNS)))
 
     def _enriched(self, rows: DataFrame) -> DataFrame:
-        names = rows.select("name").distinct()
-        return merge.enrich(rows, balanced_join(self.profiles.read("profiles"), names, "name", "semi", rescan=True))
+        return merge.enrich(rows, look_up(self.profiles.read("profiles"), rows, "name"))
 
     def apply(self, batch: DataFrame) -> None:
         deciding = deciding_entries(batch, ["row_id"], CHANGE_VERSION)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from biograft.functions.markup import has_infobox_marker
 from biograft.operators.pages import in_main_namespace, is_worth_extracting, names_as_titles
 from biograft.operators.profiles import PROFILE_FIELDS, with_profile
-from biograft.runtime.joins import balanced_join, measure
+from biograft.runtime.joins import balanced_join, look_up, measure
 from biograft.runtime.ordering import greatest_per_key
 from biograft.search import postings
 from biograft.sources.keyed_table import REMOVED, KeyedTable, deciding_entries, newer_than
@@ -67,9 +67,9 @@ class TermStatistics(FeedJob):
             if not commit.parts("pages"):
                 self._TERMS.post(commit, self._counts(commit.write("pages", arrived)))
                 return
-            edited = batch.select("page_id").distinct()
-            known = balanced_join(commit.read("pages"), edited, "page_id", "semi", rescan=True)
-            newer = commit.append("pages", newer_than(arrived, known, "page_id", EDIT_VERSION), self._newest)
+            known = look_up(commit.read("pages"), batch, "page_id")
+            winning = newer_than(arrived, known, "page_id", EDIT_VERSION).sortWithinPartitions("page_id")
+            newer = commit.append("pages", winning, self._newest)
             replaced = self._newest(known).join(newer, "page_id", "semi")
             self._TERMS.post(commit, self._counts(newer), self._counts(replaced))
 

@@ -9,7 +9,7 @@ from biograft.operators.pages import is_worth_extracting
 from biograft.operators.profiles import PROFILE_FIELDS, with_profile
 from biograft.plans.search_job import search_index
 from biograft.plans.upkeep import dumped_pages
-from biograft.runtime.joins import Measured, balanced_join, measure
+from biograft.runtime.joins import look_up, measure
 from biograft.runtime.ordering import rank_all
 from biograft.runtime.scratch import materialize
 from biograft.search.postings import as_documents
@@ -53,12 +53,12 @@ class EnrichedIndex(FeedJob):
 
         curated, profiles, indexed = self.curated.read(), self.profiles.read(), self._index().documents()
         edited = measure(edits.select("page_id"))
-        losing = _among(indexed, edited, "page_id")
-        gaining = _among(curated, _among(profiles, edited, "page_id").select("name"), "name")
+        losing = look_up(indexed, edited, "page_id")
+        gaining = look_up(curated, look_up(profiles, edited, "page_id"), "name")
         affected = measure(changes.select("row_id").union(losing.select("row_id")).union(gaining.select("row_id")))
-        rows = materialize(_among(curated, affected, "row_id"))
-        fresh = _documents(rows, _among(profiles, rows.select("name"), "name"))
-        replaced = fresh.join(_among(indexed, affected, "row_id").select("doc_id"), "doc_id", "full")
+        rows = materialize(look_up(curated, affected, "row_id"))
+        fresh = _documents(rows, look_up(profiles, rows, "name"))
+        replaced = fresh.join(look_up(indexed, affected, "row_id").select("doc_id"), "doc_id", "full")
         state = {REMOVED: F.isnull("cells"), "batch": F.lit(self.store.snapshot().number)}
         update_index(replaced.withColumns(state), self.store.path, ["batch"])
 
@@ -76,10 +76,6 @@ class EnrichedIndex(FeedJob):
         return StoredIndex(self.store.spark, self.store.path)
 
 
-def _among(stored: DataFrame, keys: DataFrame | Measured, column: str) -> DataFrame:
-    return balanced_join(stored, keys, column, "semi", rescan=True)
-
-
 def _documents(curated: DataFrame, profiles: DataFrame) -> DataFrame:
     """A document per enriched row, with the ``page_id`` that enriched it.
 

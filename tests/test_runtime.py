@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from biograft.runtime import files, scratch
-from biograft.runtime.joins import balanced_join, bounded, measure
+from biograft.runtime.joins import balanced_join, bounded, look_up, measure
 from biograft.runtime.ordering import rank_all, top_per_group, top_with_total
 from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.helpers import NO_BROADCAST, assert_rows, plan_of, settings
@@ -63,6 +63,15 @@ def test_a_costly_left_side_is_computed_once(spark, join_strategy):
     assert len(balanced_join(left, spark.range(50).toDF("key"), "key", "left").collect()) == calls.value == 100
 
 
+def test_few_keys_are_looked_up_in_the_scan_itself(spark, tmp_path):
+    spark.range(3000).selectExpr("id", "concat('é\\'', id) AS name").write.parquet(str(tmp_path / "table"))
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    for column, count in [("id", 3), ("name", 3), ("name", 0), ("name", 2000)]:
+        found = look_up(stored, wanted := stored.where(f"id < {count}"), column)
+        assert_rows(found, wanted.collect())
+        assert (f"PushedFilters: [In({column}" in plan_of(found)) == (count == 3)
+
+
 def test_a_proven_bound_spares_the_measuring(spark):
     numbers, texts = spark.range(3), spark.range(3).selectExpr("string(id)")
     assert bounded(numbers, 10).rows is numbers

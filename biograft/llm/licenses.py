@@ -8,11 +8,12 @@
 import json
 import string
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biograft.llm.arrays import let, running
 from biograft.llm.documents import whole_text
 from biograft.llm.license_rules import RULES, Rule
 from biograft.runtime.scratch import evaluate_once
@@ -30,13 +31,14 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     Words end at ASCII characters other than letters and digits, and A-Z count as a-z. A match has
     ``first_word`` and ``last_word``, from 0, the number of its ``rule``, and that rule's ``label``,
     ``priority`` and ``confidence``. ``labels`` are distinct and sorted; ``score`` is the highest confidence.
+    Two matches of equal priority that only overlap both stay; of two on the same words, the earlier rule's does.
 
     A null or empty text has no words, empty lists and score 0. Every row is scanned on its own, so repeated
     rows stay. Other columns are kept, except those of the same names.
     """
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     others = documents.drop("n_words", "matches", "detections", "labels", "score")
-    found = _let(
+    found = let(
         F.regexp_extract_all(lowered, F.lit(_WORD), 0),
         lambda words: F.struct(F.size(words).cast("long").alias("n_words"), _matches(words, rules).alias("matches")),
     )
@@ -55,10 +57,10 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
     numbered = F.array_join(F.transform(words, lambda word, place: F.concat(F.lit("<"), place, F.lit(">"), word)), "")
 
     def tried(chosen: Column) -> Column:
-        every = _let(numbered, lambda text: F.flatten(F.transform(chosen, lambda rule: _sortable_matches(text, rule))))
+        every = let(numbered, lambda text: F.flatten(F.transform(chosen, lambda rule: _sortable_matches(text, rule))))
         return F.when(F.size(chosen) > 0, F.sort_array(every)["match"]).otherwise(F.array().cast(_MATCHES))
 
-    return _let(gated, tried)
+    return let(gated, tried)
 
 
 def _pattern(rule: Rule) -> str:
@@ -78,32 +80,25 @@ def _sortable_matches(numbered: Column, rule: Column) -> Column:
 
 
 def _resolved(matches: Column) -> Column:
-    """Without the matches that an earlier one contains, and then without those that overlap a stronger neighbour."""
+    """Without the matches that an earlier one contains, and then without those that overlap a stronger one.
+
+    Once none contains another, no two share a first or a last word. So all that overlap a match lie
+    fewer places away from it than it has words.
+    """
 
     def uncontained(reach: Column) -> Column:
         return F.filter(matches, lambda match, place: match.last_word > F.nvl(F.get(reach, place - 1), F.lit(-1)))
 
     def undefeated(outer: Column) -> Column:
-        def loses(match: Column, rival: Column) -> Column:
-            overlap = (rival.first_word <= match.last_word) & (match.first_word <= rival.last_word)
-            return F.nvl(overlap & (rival.priority > match.priority), F.lit(False))
-
-        return F.filter(outer, lambda own, at: ~loses(own, F.get(outer, at - 1)) & ~loses(own, F.get(outer, at + 1)))
-
-    return _let(_let(_running_max(matches.last_word), uncontained), undefeated)
-
-
-def _running_max(values: Column) -> Column:
-    """By doubling the distance looked back, so that a text with very many matches takes no quadratic time."""
-    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)).cast("int"))
+        def stays(match: Column, place: Column) -> Column:
+            width = match.last_word - match.first_word
+            return ~F.exists(F.sequence(place - width, place + width), lambda near: _beats(F.get(outer, near), match))
 
-    def doubled(maxima: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(maxima, lambda value, place: F.greatest(value, F.get(maxima, place - distance)))
+        return F.filter(outer, stays)
 
-    return F.aggregate(doublings, values, doubled)
+    return let(let(running(matches.last_word, F.greatest), uncontained), undefeated)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a ``value`` that is computed once, however often the body's lambdas use it."""
-    return F.transform(F.array(value), body)[0]
+def _beats(rival: Column, match: Column) -> Column:
+    overlap = (rival.first_word <= match.last_word) & (match.first_word <= rival.last_word)
+    return F.nvl((rival.priority > match.priority) & overlap, F.lit(False))

@@ -123,3 +123,15 @@ def maximal_chats(rows):
             for other, longer in logged.items()
         )
     }
+
+
+def surviving_matches(matches):
+    """Those that no other contains, and of these, those that overlap none of a higher priority."""
+    held = {match: set(range(match.first_word, match.last_word + 1)) for match in matches}
+
+    def covers(one, other):
+        stronger = (one.priority, -one.rule) > (other.priority, -other.rule)
+        return held[one] > held[other] or (held[one] == held[other] and stronger)
+
+    outer = [own for own in matches if not any(covers(rival, own) for rival in matches)]
+    return [own for own in outer if all(rival.priority <= own.priority for rival in outer if held[rival] & held[own])]

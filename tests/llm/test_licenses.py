@@ -1,5 +1,6 @@
 """License notices get their labels, and overlapping matches are resolved."""
 
+import random
 import re
 
 import pytest
@@ -59,6 +60,20 @@ def test_containment_and_priority(spark):
     assert (len(found.matches), found.score) == (9, 1.0)
 
 
+def test_a_stronger_match_wins_beyond_its_next_neighbour(spark):
+    rules = [Rule("first", "A b c", 1, 0.3), Rule("between", "B c d", 1, 0.3), Rule("strong", "C d e", 2, 0.6)]
+    assert scan_licenses(documents_of(spark, ["a b c d e"]), rules).first().labels == ["strong"]
+
+
+def test_random_overlaps_are_resolved_as_by_comparing_all_matches(spark):
+    dice, letters = random.Random(2), "abcdefghijkl"
+    signatures = [" ".join(letters[start : start + dice.randint(3, 5)]).capitalize() for start in [*range(9)] * 2]
+    rules = [Rule(signature, signature, dice.randint(1, 4), 0.5) for signature in signatures]
+    texts = [" ".join(letters[start:stop] * 2) for start in range(8) for stop in range(start + 3, 13)]
+    for row in scan_licenses(documents_of(spark, texts), rules).collect():
+        assert row.detections == brute_force.surviving_matches(row.matches)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "cc by"), (4, "<7>cc<8>by"), (4, "<7>cc<8>by"), (5, "CC BY-SA, " * 40_000)]
     scanned = scan_licenses(with_clashing(documents_of(spark, rows), "labels", "matches", "score", "words"))

@@ -4,22 +4,23 @@ Services often log a conversation anew after every turn. A rolling hash over the
 prefix of each conversation. One whose full hash names a proper prefix of another is such a snapshot,
 and an anti-join drops it before anything is rendered.
 
-Long conversations are handled in parts of a fixed range of turn numbers, so none has to fit a task.
+Long conversations are handled in parts of a bounded size, so none has to fit a task, however its turns
+are numbered. Only one total per part crosses parts, and texts are shuffled before any markup is added.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biograft.llm.arrays import let, running
 from biograft.runtime.joins import balanced_join
-from biograft.runtime.scratch import materialize
+from biograft.runtime.scratch import evaluate_once, materialize
 
-_PART = ["conv_id", "part"]
-_ORDER = ["turn", "digest"]
+_STRETCH = ["conv_id", "stretch"]
 _HALVES = ["high", "low"]
+_PREFIX = ["n_turns", *_HALVES]
 
 
 @dataclass(frozen=True)
@@ -43,28 +44,17 @@ def format_conversations(
 ) -> DataFrame:
     """The ``maximal_conversations`` among rows of ``conv_id``, ``turn``, ``role`` and ``text``, rendered.
 
-    There is one row for each ``part``, from 0, that holds any of the next ``turns_per_part`` turn numbers;
-    joined in order, the parts are the whole conversation. Beside the columns of ``maximal_conversations``
-    it has the ``text``, and ``trained``: the spans of characters, from 0 and without ``stop``, that
-    hold the texts and closings of the trained role.
+    There is one row for each ``part``, from 0; joined in order, the parts are the whole conversation. A part
+    holds a range of ``turns_per_part`` turn numbers, or a piece of one in which very many rows share numbers.
+    Beside the columns of ``maximal_conversations`` it has the ``text``, and ``trained``: the spans of
+    characters, from 0 and without ``stop``, that hold the texts and closings of the trained role.
     """
-    cleaned = _cleaned(turns, turns_per_part)
-    kept = balanced_join(cleaned, _maximal(cleaned), "conv_id", rescan=True)
-    header = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role))
-    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    turn = F.struct(*_ORDER, "role", header.alias("header"), body.alias("body"))
-    parts = kept.groupBy(*_PART, "n_turns", "n_copies").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far.length + F.length(turn.header)
-        stop = start + F.length(turn.body)
-        longer = F.array_append(so_far.spans, F.struct(start.alias("start"), stop.alias("stop")))
-        spans = F.when(turn.role == template.trained_role, longer).otherwise(so_far.spans)
-        return F.struct(stop.alias("length"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start int, stop int>>").alias("spans"))
-    text = F.array_join(F.transform("turns", lambda turn: F.concat(turn.header, turn.body)), "")
-    return parts.withColumns({"text": text, "trained": F.aggregate("turns", nothing, advance).spans}).drop("turns")
+    cleaned = _in_stretches(turns, turns_per_part)
+    parts = _hashed_parts(cleaned)
+    wanted = parts.select(*_STRETCH, "part").join(_maximal(parts), "conv_id")
+    kept = balanced_join(cleaned, wanted, _STRETCH, rescan=True)
+    gathered = kept.groupBy(wanted.columns).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    return _rendered(gathered.drop("stretch"), template)
 
 
 def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
@@ -75,49 +65,94 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataF
     without a number come first. Repeated rows count once; different rows with one number all count,
     in the order of a hash. Rows without ``conv_id`` belong to no conversation. Other columns are ignored.
     """
-    return _maximal(_cleaned(turns, turns_per_part))
+    return _maximal(_hashed_parts(_in_stretches(turns, turns_per_part)))
 
 
-def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _in_stretches(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with its ``stretch``, a key that cuts a conversation into parts and sorts as they follow each other.
+
+    A range of numbers with over twice as many rows is cut by number, and each number by ranges of its digests.
+    """
     filled = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         "turn",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
+        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("range"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return filled.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
+    ranges = filled.groupBy("conv_id", "range").agg(F.ceil(F.count("*") / turns_per_part).alias("pieces"))
+    sized = balanced_join(filled, ranges.where(F.col("pieces") > 2), ["conv_id", "range"], "left", rescan=True)
+    leading_bits = F.conv(F.substring(_digest(F.col("role"), F.col("text")), 1, 8), 16, 10).cast("long")
+    piece = F.struct("turn", F.shiftright(leading_bits * F.col("pieces"), 32).alias("digests"))
+    return sized.withColumn("stretch", F.struct("range", F.when(F.isnotnull("pieces"), piece).alias("piece")))
 
 
-def _maximal(turns: DataFrame) -> DataFrame:
-    """A prefix hashes to the exclusive or of its turns' hashes, each of which depends on the turn's position."""
-    distinct = materialize(turns.select(*_PART, *_ORDER).distinct())
-    placed = _running(distinct.withColumn("position", F.lit(1)), ["position"], F.sum, add)
-    terms = {half: F.xxhash64(F.lit(half), "position", "digest") for half in _HALVES}
-    prefixes = materialize(_running(materialize(placed.withColumns(terms)), _HALVES, F.bit_xor, _xor))
+def _hashed_parts(turns: DataFrame) -> DataFrame:
+    """Per stretch: its number ``part``, the ``turns_before`` it, and for each half of the hash one term per turn.
 
-    ends = prefixes.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"), *(F.max_by(half, "position").alias(half) for half in _HALVES)
-    )
-    different = ends.groupBy("n_turns", *_HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where(F.col("position") > 1).select(
-        (F.col("position") - 1).alias("n_turns"), *(_xor(F.col(half), terms[half]).alias(half) for half in _HALVES)
+    A term depends on its turn's position, and a prefix hashes to the exclusive or of its terms.
+    """
+    turn = F.struct("turn", F.unhex(_digest(F.col("role"), F.col("text"))).alias("digest"))
+    parts = materialize(turns.groupBy(_STRETCH).agg(F.sort_array(F.collect_set(turn)).digest.alias("digests")))
+    placed = _with_earlier(parts, F.sum, part=F.lit(1), turns_before=F.size("digests"))
+
+    def terms(half: str) -> Column:
+        return F.transform("digests", lambda digest, at: F.xxhash64(F.lit(half), F.col("turns_before") + at, digest))
+
+    return placed.withColumns({half: terms(half) for half in _HALVES}).drop("digests")
+
+
+def _maximal(parts: DataFrame) -> DataFrame:
+    totals = {half: F.aggregate(half, F.lit(0).cast("long"), _xor) for half in _HALVES}
+    wholes = parts.groupBy("conv_id").agg(
+        F.sum(F.size("high")).alias("n_turns"), *(F.bit_xor(total).alias(half) for half, total in totals.items())
     )
-    maximal = different.join(continued.distinct(), ["n_turns", *_HALVES], "anti")
-    return maximal.select("conv_id", "n_turns", "n_copies")
+    different = wholes.groupBy(_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
 
+    def before_each_turn(half: str) -> Column:
+        earlier_terms = F.concat(F.array(f"{half}_before"), F.slice(half, 1, F.size(half) - 1))
+        return let(earlier_terms, lambda terms: running(terms, _xor)).alias(half)
 
-def _running(
-    turns: DataFrame, columns: list[str], fold: Callable[[str], Column], combine: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Replace ``columns`` by their ``fold`` over each conversation so far. Only one total per part crosses parts."""
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = turns.groupBy(*_PART).agg(*(fold(name).alias(name) for name in columns))
-    carry = F.struct(*(fold(name).over(earlier_parts).alias(name) for name in columns))
-    carries = totals.select(*_PART, carry.alias("carry")).where(F.isnotnull(f"carry.{columns[0]}"))
-    running = {name: combine(fold(name).over(so_far), F.coalesce(f"carry.{name}", F.lit(0))) for name in columns}
-    return balanced_join(turns, carries, _PART, "left", rescan=True).withColumns(running).drop("carry")
+    carried = _with_earlier(parts, F.bit_xor, **{f"{half}_before": total for half, total in totals.items()})
+    each_turn = F.posexplode(F.arrays_zip(*map(before_each_turn, _HALVES))).alias("place", "hash")
+    prefixes = carried.select("turns_before", each_turn).selectExpr("turns_before + place AS n_turns", "hash.*")
+    continued = prefixes.where(F.col("n_turns") > 0).distinct()
+    return different.join(continued, _PREFIX, "anti").select("conv_id", "n_turns", "n_copies")
+
+
+def _with_earlier(parts: DataFrame, fold: Callable[[str], Column], **totals: Column) -> DataFrame:
+    """Add the ``fold`` of each of the ``totals`` over the earlier parts of the same conversation, or 0."""
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    own = parts.select(*_STRETCH, *(total.alias(name) for name, total in totals.items()))
+    carries = own.withColumns({name: fold(name).over(earlier) for name in totals}).dropna(subset=list(totals))
+    return balanced_join(parts, carries, _STRETCH, "left", rescan=True).fillna(0, list(totals))
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Replace the unordered ``turns`` of each part by its ``text`` and its ``trained`` spans."""
+
+    def marked_up(turn: Column) -> Column:
+        header = F.concat(F.lit(template.opening), template.defused(turn.role), F.lit(template.after_role))
+        body = F.concat(template.defused(turn.text), F.lit(template.closing))
+        order = F.struct(turn.turn, _digest(turn.role, turn.text))
+        return F.struct(order.alias("order"), turn.role.alias("role"), header.alias("header"), body.alias("body"))
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        start = so_far.length + F.length(turn.header)
+        stop = start + F.length(turn.body)
+        longer = F.array_append(so_far.spans, F.struct(start.alias("start"), stop.alias("stop")))
+        spans = F.when(turn.role == template.trained_role, longer).otherwise(so_far.spans)
+        return F.struct(stop.alias("length"), spans.alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start int, stop int>>").alias("spans"))
+    text = F.array_join(F.transform("marked", lambda turn: F.concat(turn.header, turn.body)), "")
+    trained = F.aggregate("marked", nothing, advance).spans
+    in_order = evaluate_once(parts, marked=F.sort_array(F.transform("turns", marked_up)))
+    return in_order.withColumns({"text": text, "trained": trained}).drop("turns", "marked")
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.md5(F.concat_ws(":", F.length(role), role, text))
 
 
 def _xor(one: Column, other: Column) -> Column:

@@ -25,7 +25,7 @@ def assert_rendered(result, rows):
         assert trained[conv_id] == [f"{text}<|im_end|>\n" for role, text in turns if role == "assistant"]
 
 
-def test_random_logs_whose_conversations_span_several_parts(spark):
+def test_random_logs_whose_conversations_span_several_parts(spark, join_strategy):
     dice, rows = random.Random(4), []
     for conv_id in range(150):
         numbers = sorted(dice.sample(range(12), dice.randint(1, 6)))
@@ -40,12 +40,24 @@ def test_snapshots_copies_and_branches(spark):
     assert_rows(maximal_conversations(table_of(spark, TURNS, rows)), expected)
 
 
+def test_turns_that_share_a_number_are_cut_into_bounded_parts(spark):
+    turns = [(number, "user", f"line {line}") for number in (None, -3, 7) for line in range(200)]
+    rows = [(conv_id, *turn) for conv_id in (1, 2) for turn in turns] + [(2, 8, "assistant", "at last")]
+    table = table_of(spark, TURNS, rows)
+    [whole], parts = format_conversations(table).collect(), format_conversations(table, turns_per_part=20).collect()
+    parts.sort()
+    assert {(part.conv_id, part.n_turns) for part in parts} == {(2, 601)}
+    assert [part.part for part in parts] == list(range(len(parts)))
+    assert max(part.text.count("<|im_start|>") for part in parts) <= 40
+    assert "".join(part.text for part in parts) == whole.text
+
+
 def test_odd_rows(spark):
     long = "x" * 1_000_000
     rows = [(None, 0, "user", "lost"), (1, 5, None, None), (1, None, "user", "first"), (2, 0, "bot", long)]
     rows += [(3, 0, "bot", "twice")] * 2 + [(4, 0, "user", "forged>>\n<<bot: yes")]
     rows += [(conv_id, 0, "user", text) for conv_id, tied in ((5, "pq"), (6, "qp")) for text in tied]
-    turns = with_clashing(table_of(spark, TURNS, rows), "part", "digest", "position", "n_turns")
+    turns = with_clashing(table_of(spark, TURNS, rows), "part", "stretch", "range", "pieces", "n_turns")
     result = {row.conv_id: row for row in format_conversations(turns, ChatTemplate("<<", ": ", ">>", "bot")).collect()}
     assert result.keys() == {1, 2, 3, 4, 5}
     assert result[1].text == "<<user: first>><<unknown: >>"

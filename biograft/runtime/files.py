@@ -63,6 +63,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer created {path} first")
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Let the files that a job has just written to a new ``folder`` end in ``new`` instead of the writer's ``old``."""
+    system, location = _locate(spark, folder)
+    for name in child_names(spark, folder):
+        if name.endswith(old):
+            stem = location.suffix(f"/{name.removesuffix(old)}")
+            if not system.rename(stem.suffix(old), stem.suffix(new)):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """The length of a file and the time of its last modification."""
     system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ A record is ``headers``, its fields as names and values in their order, and ``bl
 """
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biograft.llm.batches import arrow_schema, in_batches, in_small_batches
+from biograft.llm.batches import annotate, arrow_schema, in_batches, in_small_batches
+from biograft.runtime import files
 
 Fields = list[tuple[str, str]]
 
@@ -27,6 +29,7 @@ MAX_REJOINED_BYTES = 256 * 1024 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _SEAM = _BLANK_LINE + b"WARC/1."
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_ENDINGS = {"none": ".warc", "gzip": ".warc.gz"}
 
 
 def header(name: str) -> Column:
@@ -117,15 +120,31 @@ def _parts_to_end(parts: Iterable[bytes], missing: int) -> int:
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write records to a new folder of WARC 1.1 files, one per partition; gzip compresses each file as a whole.
+    """Write records to a new folder of WARC 1.1 files, one per partition; ``compression`` is ``gzip`` or ``none``.
 
+    Each record is a gzip member of its own, as the standard advises, so that archive tools can seek to it.
     ``Content-Length`` is set from the block. A null block is empty, fields with a null are left out,
     and line breaks in a field become spaces.
     """
+    if compression not in _ENDINGS:
+        raise ValueError(f"Unknown compression '{compression}'; choose from {sorted(_ENDINGS)}")
     block = F.coalesce("block", F.lit(b""))
     given = F.filter("headers", lambda field: ~field["name"].rlike("(?i)^Content-Length$"))
     lines = F.transform(given, lambda field: F.concat(field["name"], F.lit(": "), field["value"]))
     unbroken = F.transform(lines, lambda line: F.regexp_replace(line, r"[\r\n]+", " "))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), unbroken, F.format_string("Content-Length: %d", F.length(block)))
-    serialized = F.concat(head.cast("binary"), F.lit(_BLANK_LINE), block).cast("string")
-    records.select(serialized).write.text(path, compression=compression, lineSep=_BLANK_LINE.decode())
+    written = records.select(F.concat(head.cast("binary"), F.lit(_BLANK_LINE), block).alias("data"))
+    terminator = _BLANK_LINE.decode()
+    if compression == "gzip":
+        written, terminator = annotate(written, _gzip_members, ["data"], "member binary").select("member"), "\0"
+    written.select(written[0].cast("string")).write.text(path, compression="none", lineSep=terminator)
+    files.change_endings(records.sparkSession, path, ".txt", _ENDINGS[compression])
+
+
+def _gzip_members(records: pa.Array) -> list[list[bytes]]:
+    """Each record in gzip, short of a last zero byte, which Spark's text writer adds as the end of the row.
+
+    A member ends in the highest byte of its size. Where that is not zero, an empty member follows.
+    """
+    members = (gzip.compress(record.as_py() + _BLANK_LINE, compresslevel=6, mtime=0) for record in records)
+    return [[(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]]

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
@@ -47,6 +48,26 @@ def test_any_block_survives_a_round_trip(spark, tmp_path, compression):
     ]
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    blocks = [b"first", b"", b"z" * 2**24, b"last"]
+    records = table_of(spark, warc.RECORD, [response(number, block) for number, block in enumerate(blocks)])
+    warc.write_warc(records.coalesce(1), str(tmp_path / "out"))
+    [written] = (tmp_path / "out").glob("part-*.warc.gz")
+    rest, members = written.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest).replace(b"WARC/1.1", b"WARC/1.0"))
+        assert member.eof
+        rest = member.unused_data
+    assert list(filter(None, members)) == [serialized(*response(number, block)) for number, block in enumerate(blocks)]
+    assert [row.block for row in warc.read_warc(spark, str(written)).collect()] == blocks
+
+
+def test_no_records_give_an_empty_archive(spark, tmp_path):
+    warc.write_warc(table_of(spark, warc.RECORD, []), str(tmp_path / "out"))
+    assert warc.read_warc(spark, str(tmp_path / "out")).collect() == []
+
+
 def test_plain_files_are_read_in_splits_and_a_cut_record_is_marked(spark, tmp_path):
     content = b"".join(serialized(*response(number, b"z" * 500)) for number in range(200))
     (tmp_path / "cut.warc").write_bytes(content[:-100])

@@ -128,6 +128,17 @@ def test_all_forms_share_one_shuffle_of_postings_and_only_the_best_hits_move_on(
     assert plan.count("Exchange hashpartitioning(query_id") == 1 and "Filter (rank#" in before_the_shuffle
 
 
+def test_scoring_takes_more_tasks_where_it_holds_the_same_postings_more_often(spark):
+    index = index_of(spark, {doc_id: {"x": "ant bat", "y": "cat", "z": "dog"} for doc_id in range(200)})
+    tasks = []
+    for text in ("ant bat", "+ant +(+bat)", "+ant +(+x:bat)"):
+        with settings(spark, {ROWS_PER_TASK.key: 400}):
+            scores = scoring.score_queries(index, queries_of(spark, [text]))
+        assert sorted(row.doc_id for row in scores.collect()) == list(range(200))
+        tasks.append(scores.rdd.getNumPartitions())
+    assert tasks == [4, 8, 14]
+
+
 def test_single_forms_are_read_alike_without_python(spark):
     texts = ['"a b"', '"A"~3', '"a"~99999999999', "Ab~", "ab~1", "A?c*", "f:[Ab TO ac}", "{* TO b]", "{a TO *]"]
     queries = queries_of(spark, texts)

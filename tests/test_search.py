@@ -337,3 +337,12 @@ def test_word_boundaries_tell_names_with_an_apostrophe_apart(spark, tmp_path):
     queries_of(spark, texts).write.parquet(str(tmp_path / "saved_searches.parquet"))
     hits = searching.search_word_boundaries(spark, str(tmp_path))
     assert_rows(hits.select("query_id", "row_id"), [(0, 1), (2, 2), (3, 3)])
+
+
+def test_nested_searches_over_word_boundaries_are_scored_in_small_tasks(spark, tmp_path):
+    people_of(spark, *[{"name": "Ann O'Brien"}] * 200).write.parquet(str(tmp_path / "people.parquet"))
+    queries_of(spark, ["+ann +(O'Brien -O'Neill)"]).write.parquet(str(tmp_path / "saved_searches.parquet"))
+    with settings(spark, {ROWS_PER_TASK.key: 400}):
+        hits = searching.search_word_boundaries(spark, str(tmp_path))
+    assert re.findall(r"Exchange hashpartitioning\(shard#\w+, (\d+)\)", plan_of(hits)) == ["8"]
+    assert_rows(hits.select("rank", "row_id", "total_hits"), [(rank, rank, 200) for rank in range(1, 11)])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biograft.runtime.ordering import greatest_per_key
+from biograft.runtime.ordering import greatest_per_key, split_repeated
 from biograft.runtime.scratch import scratch_path
 from biograft.sources.keyed_table import REMOVED, KeyedTable, deciding_entries
 from biograft.sources.tables import CHANGE_VERSION, EDIT_VERSION, PERSON_COLUMNS
@@ -13,7 +13,9 @@ PAGE_COLUMNS = ("page_id", "title", "ns", "page_text")
 
 def dumped_pages(pages: DataFrame) -> DataFrame:
     """The state that edits start from: the greatest revision of each page in a dump."""
-    return greatest_per_key(pages, ["page_id"], ["revision_id", "title", "ns", "page_text"]).select(*PAGE_COLUMNS)
+    single, rivals = split_repeated(pages, "page_id")
+    greatest = greatest_per_key(rivals, ["page_id"], ["revision_id", "title", "ns", "page_text"])
+    return single.unionByName(greatest).select(*PAGE_COLUMNS)
 
 
 def _daily_batches(edits: DataFrame) -> DataFrame:

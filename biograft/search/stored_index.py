@@ -70,20 +70,21 @@ def update_index(changes: DataFrame, path: str, version: Sequence[str]) -> int:
     index = StoredIndex(spark, path)
     if index.snapshot.parts("versions"):
         changes = newer_than(changes, index.snapshot.read("versions"), "doc_id", version)
-    fresh = measure(changes)
-    if fresh.count == 0:
+    fresh = materialize(changes)
+    changed = measure(fresh.select("doc_id"))
+    if changed.count == 0:
         return 0
-    replaced = balanced_join(index.documents(), fresh, "doc_id", "semi", rescan=True)
+    replaced = balanced_join(index.documents(), changed, "doc_id", "semi", rescan=True)
     withdrawn = materialize(postings.term_counts(postings.postings(replaced, index.analyze)))
     with Store(spark, path).commit() as commit:
-        commit.write("versions", fresh.rows.select("doc_id", *version))
-        documents = commit.write("documents", fresh.rows.where(~F.col(REMOVED)).select(replaced.columns))
+        commit.write("versions", fresh.select("doc_id", *version))
+        documents = commit.write("documents", fresh.where(~F.col(REMOVED)).select(replaced.columns))
         added = materialize(postings.term_counts(_write_postings(commit, documents)))
         _TERMS.post(commit, added, withdrawn)
         _FIELDS.post(commit, postings.field_totals(added), postings.field_totals(withdrawn))
     if commit.parts("postings") > COMPACT_AFTER.of(spark):
         _compact(spark, path, version)
-    return fresh.count
+    return changed.count
 
 
 def _compact(spark: SparkSession, path: str, version: Sequence[str]) -> None:

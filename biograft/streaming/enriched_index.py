@@ -10,7 +10,7 @@ from biograft.operators.profiles import PROFILE_FIELDS, with_profile
 from biograft.plans.search_job import search_index
 from biograft.plans.upkeep import dumped_pages
 from biograft.runtime.joins import look_up, measure
-from biograft.runtime.ordering import rank_all
+from biograft.runtime.ordering import rank_all, split_repeated
 from biograft.runtime.scratch import materialize
 from biograft.search.postings import as_documents
 from biograft.search.ranking import NOT_AVAILABLE
@@ -27,8 +27,8 @@ class EnrichedIndex(FeedJob):
     """An index whose documents are the enriched rows, so that table, postings and statistics change in one commit.
 
     The feed is the union of both feeds. A batch first updates the stored profiles and curated rows, and then
-    enriches and indexes again the rows that it affects. Which those are follows from the batch and the stored
-    state alone, so a batch that is replayed after a stop at any point has the same outcome.
+    enriches the rows that it affects and indexes again those that come out different. Which those are follows from
+    the batch and the stored state alone, so a batch that is replayed after a stop at any point has the same outcome.
     """
 
     FEED_SCHEMA = ", ".join(dict.fromkeys(f"{PAGE_EDITS}, {PEOPLE_CHANGES}".split(", ")))
@@ -52,13 +52,12 @@ class EnrichedIndex(FeedJob):
         self.curated.merge(changes)
 
         curated, profiles, indexed = self.curated.read(), self.profiles.read(), self._index().documents()
-        edited = measure(edits.select("page_id"))
-        losing = look_up(indexed, edited, "page_id")
-        gaining = look_up(curated, look_up(profiles, edited, "page_id"), "name")
-        affected = measure(changes.select("row_id").union(losing.select("row_id")).union(gaining.select("row_id")))
+        losing = look_up(indexed, measure(edits.select("page_id")), "page_id").select("row_id")
+        gaining = look_up(curated, edits.where(~F.col(REMOVED)), "name").select("row_id")
+        affected = measure(changes.select("row_id").union(losing).union(gaining).distinct())
         rows = materialize(look_up(curated, affected, "row_id"))
         fresh = _documents(rows, look_up(profiles, rows, "name"))
-        replaced = fresh.join(look_up(indexed, affected, "row_id").select("doc_id"), "doc_id", "full")
+        replaced = _differences(fresh, look_up(indexed, affected, "row_id"))
         state = {REMOVED: F.isnull("cells"), "batch": F.lit(self.store.snapshot().number)}
         update_index(replaced.withColumns(state), self.store.path, ["batch"])
 
@@ -76,12 +75,24 @@ class EnrichedIndex(FeedJob):
         return StoredIndex(self.store.spark, self.store.path)
 
 
+def _differences(fresh: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The ``fresh`` documents that are not ``indexed`` as they are, and without cells the ids that are gone.
+
+    Many edits change nothing that a row takes from its page, and their documents keep their postings.
+    """
+    content = F.struct("page_id", F.map_values("cells").alias("texts"))
+    paired = fresh.join(indexed.select("doc_id", content.alias("indexed")), "doc_id", "full")
+    return paired.where(~content.eqNullSafe(F.col("indexed"))).drop("indexed")
+
+
 def _documents(curated: DataFrame, profiles: DataFrame) -> DataFrame:
     """A document per enriched row, with the ``page_id`` that enriched it.
 
     Its id is its row and its place among that row's copies by shown description, which is the order of tied hits.
+    Only the rows that have several copies are shuffled to number them.
     """
-    enriched = merge.enrich(curated.select(*_CURATED), profiles, provenance=["page_id"])
+    enriched = materialize(merge.enrich(curated.select(*_CURATED), profiles, provenance=["page_id"]))
+    single, copies = split_repeated(enriched, "row_id")
     shown = F.coalesce(null_if_blank("description"), F.lit(NOT_AVAILABLE))
-    numbered = rank_all(materialize(enriched), "row_id", [shown, "page_id"])
+    numbered = single.withColumn("rank", F.lit(1)).unionByName(rank_all(copies, "row_id", [shown, "page_id"]))
     return as_documents(numbered.withColumn("doc_id", F.struct("row_id", "rank")), "doc_id", ["row_id", "page_id"])

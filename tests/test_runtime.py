@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biograft.runtime import files, scratch
 from biograft.runtime.joins import balanced_join, bounded, look_up, measure
-from biograft.runtime.ordering import rank_all, top_per_group, top_with_total
+from biograft.runtime.ordering import rank_all, split_repeated, top_per_group, top_with_total
 from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.helpers import NO_BROADCAST, assert_rows, plan_of, settings
 
@@ -117,6 +117,13 @@ def test_ranks_run_on_across_chunks(spark):
     assert_rows(ranked, [(*row, rank) for group in groups for rank, row in enumerate(group, 1)])
 
 
+def test_only_repeated_and_null_keys_are_set_aside_for_ordering(spark, join_strategy):
+    single, others = [("a", 1), ("b", 2)], [("c", 3), ("d", 3), ("e", None), ("f", None), *[("g", 4)] * 12]
+    alone, repeated = split_repeated(spark.createDataFrame(single + others, "text string, key int"), "key")
+    assert_rows(alone, single)
+    assert_rows(repeated, others)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

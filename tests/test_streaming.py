@@ -9,6 +9,7 @@ import pytest
 from biograft.operators import history
 from biograft.plans.index_job import index_people
 from biograft.runtime.session import COMPACT_AFTER
+from biograft.sources.store import COMMIT
 from biograft.streaming.changes import EnrichedPeople, SearchAlerts
 from biograft.streaming.edits import EditActivity, PageProfiles, TermStatistics
 from biograft.streaming.enriched_index import EnrichedIndex
@@ -84,6 +85,25 @@ def test_the_enriched_index_follows_both_feeds_past_a_stop_within_a_batch(spark,
     assert_rows(hits.select("rank", "row_id", "total_hits"), [(1, 1, 2), (2, 2, 2)])
 
 
+def test_the_enriched_index_keeps_the_postings_of_documents_that_come_out_the_same(spark, tmp_path):
+    poet = biography(occupation="poet")
+    people = people_of(spark, *({"name": name} for name in "ABCD"), {"name": "E", "aka": "cook"})
+    job = EnrichedIndex(people, pages_of(spark, *({"title": t, "page_text": poet} for t in "ABC")), str(tmp_path))
+    longer = {"page_id": 1, "title": "A", "page_text": f"{poet} And more."}
+    other_job = {"page_id": 2, "title": "B", "page_text": biography(occupation="spy")}
+    recreated = [{"page_id": 3, "kind": "delete"}, {"page_id": 9, "title": "C", "page_text": poet}]
+    changes = changes_of(spark, {"row_id": 4, "name": "D"}, {"row_id": 5, "name": "E", "known_for": "cook"})
+    job.apply(edits_of(spark, longer, other_job, *recreated).unionByName(changes, allowMissingColumns=True))
+    rewritten = job.store.snapshot().read("postings").where(f"{COMMIT} > 1")
+    assert_rows(rewritten.select("doc_id.row_id").distinct(), [(2,), (3,), (5,)])
+
+    too_old = {"edit_id": 0, "page_id": 1, "title": "D", "page_text": poet}
+    edits = edits_of(spark, too_old, {"edit_id": 5, "page_id": 9, "kind": "delete"})
+    job.apply(edits.unionByName(changes, allowMissingColumns=True))
+    assert_rows(job.read().select("row_id", "occupation"), [(1, "poet"), (2, "spy"), (3, None), (4, None), (5, None)])
+    assert_rows(job.search(queries_of(spark, ["poet"]), plain_only=True).select("row_id", "total_hits"), [(1, 1)])
+
+
 def test_term_counts_of_replaced_texts_are_taken_back(spark, streamed):
     def edit(edit_id, page_id, minutes, text, **others):
         return {"edit_id": edit_id, "page_id": page_id, "edited_at": at(minutes), "page_text": text, **others}

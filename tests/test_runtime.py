@@ -38,6 +38,15 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(row["count"] for row in sizes) < 6_000
 
 
+@pytest.mark.parametrize("rows_per_task", [50, 50_000], ids=["salted", "plain"])
+def test_a_shuffled_join_runs_in_the_given_number_of_tasks(spark, rows_per_task):
+    left, right = skewed(spark, 300), skewed(spark, 40).withColumnRenamed("id", "other")
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK.key: rows_per_task}):
+        tasks = balanced_join(left, right, "key", tasks=13).rdd.glom().collect()
+    assert len(tasks) == 13
+    assert_rows(left.join(right, "key"), [row for task in tasks for row in task])
+
+
 @pytest.mark.parametrize("how", ["left", "semi"])
 def test_exact_copies_are_spread_over_tasks(spark, how):
     copies = spark.range(30_000, numPartitions=60).select((F.col("id") * 0).alias("key"))

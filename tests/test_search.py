@@ -8,8 +8,9 @@ import re
 import pytest
 
 from biograft.functions import query_forms as forms
+from biograft.functions.word_boundaries import bounded_terms
 from biograft.queries import searching, searching_sql
-from biograft.runtime.session import ROWS_PER_TASK
+from biograft.runtime.session import BROADCAST_BYTES, ROWS_PER_TASK
 from biograft.search import ranking, scoring
 from biograft.search.clauses import clause_table, clauses_of, single_clauses
 from biograft.search.index import ScannedIndex
@@ -346,3 +347,16 @@ def test_nested_searches_over_word_boundaries_are_scored_in_small_tasks(spark, t
         hits = searching.search_word_boundaries(spark, str(tmp_path))
     assert re.findall(r"Exchange hashpartitioning\(shard#\w+, (\d+)\)", plan_of(hits)) == ["8"]
     assert_rows(hits.select("rank", "row_id", "total_hits"), [(rank, rank, 200) for rank in range(1, 11)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2000, -1], ids=["many_terms", "many_clauses"])
+def test_searches_too_large_to_broadcast_are_still_scored_in_small_tasks(spark, broadcast_bytes):
+    people = people_of(spark, *({"name": f"Ann O'Brien{number}"} for number in range(200)))
+    index = ScannedIndex(as_documents(people, "row_id"), bounded_terms)
+    with settings(spark, NO_BROADCAST | {BROADCAST_BYTES.key: broadcast_bytes, ROWS_PER_TASK.key: 200}):
+        scores = scoring.score_queries(index, queries_of(spark, ["+ann +(O'B* -O'Neill)"]))
+        tasks = scores.rdd.glom().collect()
+    assert len(tasks) == 16 and max(map(len, tasks)) < 40
+    score = 1 + math.log(1 + 0.5 / 200.5) / (1 + 1.2)
+    hits = sorted((hit.doc_id, hit.score) for task in tasks for hit in task)
+    assert hits == [(doc_id, pytest.approx(score)) for doc_id in range(1, 201)]

@@ -59,12 +59,15 @@ def build_index(documents: DataFrame, path: str, analyzer: str = DEFAULT_ANALYZE
     return seen.get["documents"]
 
 
-def update_index(changes: DataFrame, path: str, version: Sequence[str]) -> int:
+def update_index(changes: DataFrame, path: str, version: Sequence[str], indexed: DataFrame | None = None) -> int:
     """Replace, add or remove documents, and return how many changes were new.
 
     ``changes`` holds one document per ``doc_id``, with ``removed`` and the ``version`` columns.
     A change that does not outrank the last one applied to its document is ignored, so an update
     can be repeated. Once many updates have piled up, the index is rebuilt in one piece.
+
+    A caller that has already read the current documents of all changed ids can give them as ``indexed``,
+    which spares a scan of all documents.
     """
     spark = changes.sparkSession
     index = StoredIndex(spark, path)
@@ -74,7 +77,7 @@ def update_index(changes: DataFrame, path: str, version: Sequence[str]) -> int:
     changed = measure(fresh.select("doc_id"))
     if changed.count == 0:
         return 0
-    replaced = balanced_join(index.documents(), changed, "doc_id", "semi", rescan=True)
+    replaced = balanced_join(index.documents() if indexed is None else indexed, changed, "doc_id", "semi", rescan=True)
     withdrawn = materialize(postings.term_counts(postings.postings(replaced, index.analyze)))
     with Store(spark, path).commit() as commit:
         commit.write("versions", fresh.select("doc_id", *version))

@@ -12,6 +12,7 @@ from biograft.sources.store import COMMIT, Store
 REMOVED = "removed"
 
 _ROWS = "rows"
+_LOADED_IN = "loaded_in"
 
 
 def deciding_entries(feed: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -49,6 +50,7 @@ class KeyedTable:
         unversioned = {changed_at: F.lit(None).cast("timestamp_ntz"), change_id: F.lit(None).cast("bigint")}
         with self.store.commit(replace=True) as commit:
             commit.write(_ROWS, rows.withColumns({**unversioned, REMOVED: F.lit(False)}))
+            commit.notes[_LOADED_IN] = commit.number
 
     def merge(self, batch: DataFrame, notes: Mapping | None = None) -> None:
         """Apply a batch that holds, for each of its keys, the row or rows of one version."""
@@ -66,9 +68,10 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         """For each key, the rows of the last commit that has its greatest version.
 
-        Only keys and versions are shuffled to find them, and not even those of the initial load.
+        Only keys and versions are shuffled to find them, and the files of the initial load are not opened for that.
         """
-        versioned = rows.where(F.isnotnull(self.version[0]))
+        merged = F.col(COMMIT) > self.store.snapshot().notes.get(_LOADED_IN, 0)
+        versioned = rows.where(merged & F.isnotnull(self.version[0]))
         winners = versioned.groupBy(self.key).agg(F.max(F.struct(*self.version, COMMIT))[COMMIT].alias("winner"))
         marked = balanced_join(rows, winners, self.key, "left", rescan=True)
         return marked.where(F.coalesce("winner", COMMIT) == F.col(COMMIT)).drop("winner")

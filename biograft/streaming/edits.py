@@ -1,5 +1,6 @@
 """Jobs on the feed of page edits."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,16 @@ from biograft.sources.tables import EDIT_VERSION, PAGE_EDITS
 from biograft.streaming.feeds import FeedJob, unseen
 
 
-def profile_updates(edits: DataFrame) -> DataFrame:
-    """The profile that the newest of ``edits`` leaves each page with; it is ``removed`` if that leaves none."""
-    read = with_profile(deciding_entries(edits, ["page_id"], EDIT_VERSION), ~F.col(REMOVED) & is_worth_extracting())
+def profile_updates(
+    edits: DataFrame, key: Sequence[str] = ("page_id",), version: Sequence[str] = EDIT_VERSION, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The profile that the newest of ``edits`` leaves each page with; it is ``removed`` if that leaves none.
+
+    A feed that also carries other entries gives the ``key`` and ``version`` of them all, and the columns to ``keep``.
+    """
+    read = with_profile(deciding_entries(edits, key, version), ~F.col(REMOVED) & is_worth_extracting())
     name, removed = F.col("title").alias("name"), (~F.col("has_profile")).alias(REMOVED)
-    return read.select("page_id", *EDIT_VERSION, name, *PROFILE_FIELDS, removed)
+    return read.select("page_id", *EDIT_VERSION, name, *PROFILE_FIELDS, removed, *keep)
 
 
 class PageProfiles(FeedJob):

@@ -9,7 +9,7 @@ from biograft.operators.pages import is_worth_extracting
 from biograft.operators.profiles import PROFILE_FIELDS, with_profile
 from biograft.plans.search_job import search_index
 from biograft.plans.upkeep import dumped_pages
-from biograft.runtime.joins import look_up, measure
+from biograft.runtime.joins import flag_members, look_up, measure
 from biograft.runtime.ordering import rank_all, split_repeated
 from biograft.runtime.scratch import materialize
 from biograft.search.postings import as_documents
@@ -45,21 +45,17 @@ class EnrichedIndex(FeedJob):
             build_index(_documents(self.curated.read(), self.profiles.read()), path)
 
     def apply(self, batch: DataFrame) -> None:
-        edits = materialize(profile_updates(batch.where(F.isnotnull("edit_id")).drop(*_CURATED)))
-        changes = deciding_entries(batch.where(F.isnotnull("change_id")), ["row_id"], CHANGE_VERSION)
-        changes = materialize(changes.select(*_CURATED, *CHANGE_VERSION, REMOVED))
+        edits, changes = _updates(batch)
         self.profiles.merge(edits)
         self.curated.merge(changes)
 
-        curated, profiles, indexed = self.curated.read(), self.profiles.read(), self._index().documents()
-        losing = look_up(indexed, measure(edits.select("page_id")), "page_id").select("row_id")
-        gaining = look_up(curated, edits.where(~F.col(REMOVED)), "name").select("row_id")
-        affected = measure(changes.select("row_id").union(losing).union(gaining).distinct())
-        rows = materialize(look_up(curated, affected, "row_id"))
-        fresh = _documents(rows, look_up(profiles, rows, "name"))
-        replaced = _differences(fresh, look_up(indexed, affected, "row_id"))
+        documents = self._index().documents()
+        affected = measure(changes.select("row_id").union(_edited_rows(documents, edits)).distinct())
+        rows = materialize(look_up(self.curated.read(), affected, "row_id"))
+        fresh = _documents(rows, look_up(self.profiles.read(), rows, "name"))
+        indexed = materialize(look_up(documents, affected, "row_id"))
         state = {REMOVED: F.isnull("cells"), "batch": F.lit(self.store.snapshot().number)}
-        update_index(replaced.withColumns(state), self.store.path, ["batch"])
+        update_index(_differences(fresh, indexed).withColumns(state), self.store.path, ["batch"], indexed)
 
     def read(self) -> DataFrame:
         """The enriched table."""
@@ -75,6 +71,28 @@ class EnrichedIndex(FeedJob):
         return StoredIndex(self.store.spark, self.store.path)
 
 
+def _updates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The profile updates and the deciding changes of a batch.
+
+    Both come from one pass, because filters do not reach the files of a micro-batch: each pass reads all page texts.
+    """
+    is_edit, is_change = F.isnotnull("edit_id"), F.isnotnull("change_id")
+    change = F.when(is_change, F.struct(*_CURATED, *CHANGE_VERSION, (F.col("kind") == "delete").alias(REMOVED)))
+    entries = batch.where(is_edit | is_change).withColumns({"is_edit": is_edit, "change": change}).drop(*PERSON_COLUMNS)
+    key, version = ["page_id", "row_id", "is_edit"], [*EDIT_VERSION, *CHANGE_VERSION]
+    updates = materialize(profile_updates(entries, key, version, keep=["change"]))
+    return updates.where(is_edit).drop("change"), updates.where(~is_edit).select("change.*")
+
+
+def _edited_rows(documents: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ``row_id`` of each document that an edited page has enriched, or whose name is now the title of one."""
+    # An index that was built without the column ``title`` has the names only among its cells.
+    name = F.col("title") if "title" in documents.columns else F.col("cells")["name"]
+    keys = flag_members(documents.select("row_id", "page_id", name.alias("name")), edits, "page_id", "losing")
+    keys = flag_members(keys, edits.where(~F.col(REMOVED)), "name", "gaining")
+    return keys.where(F.col("losing") | F.col("gaining")).select("row_id")
+
+
 def _differences(fresh: DataFrame, indexed: DataFrame) -> DataFrame:
     """The ``fresh`` documents that are not ``indexed`` as they are, and without cells the ids that are gone.
 
@@ -86,7 +104,7 @@ def _differences(fresh: DataFrame, indexed: DataFrame) -> DataFrame:
 
 
 def _documents(curated: DataFrame, profiles: DataFrame) -> DataFrame:
-    """A document per enriched row, with the ``page_id`` that enriched it.
+    """A document per enriched row, with the ``page_id`` that enriched it and the ``title`` that its pages must have.
 
     Its id is its row and its place among that row's copies by shown description, which is the order of tied hits.
     Only the rows that have several copies are shuffled to number them.
@@ -95,4 +113,5 @@ def _documents(curated: DataFrame, profiles: DataFrame) -> DataFrame:
     single, copies = split_repeated(enriched, "row_id")
     shown = F.coalesce(null_if_blank("description"), F.lit(NOT_AVAILABLE))
     numbered = single.withColumn("rank", F.lit(1)).unionByName(rank_all(copies, "row_id", [shown, "page_id"]))
-    return as_documents(numbered.withColumn("doc_id", F.struct("row_id", "rank")), "doc_id", ["row_id", "page_id"])
+    keyed = numbered.withColumns({"doc_id": F.struct("row_id", "rank"), "title": F.col("name")})
+    return as_documents(keyed, "doc_id", ["row_id", "page_id", "title"])

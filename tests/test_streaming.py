@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from biograft.operators import history
 from biograft.plans.index_job import index_people
 from biograft.runtime.session import COMPACT_AFTER
+from biograft.search.stored_index import StoredIndex, build_index
 from biograft.sources.store import COMMIT
 from biograft.streaming.changes import EnrichedPeople, SearchAlerts
 from biograft.streaming.edits import EditActivity, PageProfiles, TermStatistics
@@ -26,6 +28,7 @@ from tests.helpers import (
     people_of,
     queries_of,
     requests_of,
+    rows_read_by,
     settings,
 )
 
@@ -104,6 +107,43 @@ def test_the_enriched_index_keeps_the_postings_of_documents_that_come_out_the_sa
     assert_rows(job.search(queries_of(spark, ["poet"]), plain_only=True).select("row_id", "total_hits"), [(1, 1)])
 
 
+def test_the_enriched_index_reads_a_batch_and_the_loaded_tables_once(spark, tmp_path):
+    size = 2000
+    names = [f"P{number}" for number in range(size)]
+    people = people_of(spark, *({"name": name} for name in names))
+    pages = pages_of(spark, *({"title": name, "page_text": biography()} for name in names))
+    job = EnrichedIndex(people, pages, str(tmp_path))
+    edits = edits_of(spark, *({"page_id": n + 1, "title": names[n], "page_text": biography()} for n in range(size)))
+    entries = edits.unionByName(changes_of(spark, {"name": "New"}), allowMissingColumns=True)
+    delivered = spark.sparkContext.accumulator(0)
+    batch = entries.rdd.map(lambda row: delivered.add(1) or row).toDF(entries.schema)
+    scans = {"curated rows": 1, "loaded profiles": 1, "edited profiles": 2, "documents": 2}
+    assert rows_read_by(spark, lambda: job.apply(batch)) // size == sum(scans.values())
+    assert delivered.value == size + 1
+
+
+def test_the_enriched_index_tells_the_feeds_apart_despite_null_and_repeated_keys(spark, tmp_path, join_strategy):
+    people = people_of(spark, {"name": "A"}, {"row_id": 1, "name": "B"}, {"name": None}, {"row_id": None, "name": "A"})
+    job = EnrichedIndex(people, pages_of(spark), str(tmp_path))
+    poet = {"page_id": None, "page_text": biography(occupation="poet")}
+    edits = edits_of(spark, poet, poet | {"edit_id": None, "page_id": 7, "title": "B"}, {"page_id": 5, "title": None})
+    changes = changes_of(
+        spark, {"row_id": None, "name": "C"}, {"row_id": 5, "name": "A"}, {"change_id": None, "kind": "delete"}
+    )
+    job.apply(edits.union(edits).unionByName(changes, allowMissingColumns=True))
+    expected = [(1, "A", "poet"), (1, "B", None), (3, None, None), (5, "A", "poet")]
+    assert_rows(job.read().select("row_id", "name", "occupation"), expected)
+    assert_rows(job.curated.read().where(F.isnull("row_id")).select("name"), [("A",), ("C",)])
+
+
+def test_an_enriched_index_that_was_stored_without_titles_still_follows_edits(spark, tmp_path):
+    job = EnrichedIndex(people_of(spark, {"name": "A"}), pages_of(spark), str(tmp_path))
+    build_index(StoredIndex(spark, str(tmp_path)).documents().drop("title"), str(tmp_path))
+    edits = edits_of(spark, {"page_text": biography(occupation="poet")})
+    job.apply(edits.unionByName(changes_of(spark), allowMissingColumns=True))
+    assert_rows(job.read().select("row_id", "occupation"), [(1, "poet")])
+
+
 def test_term_counts_of_replaced_texts_are_taken_back(spark, streamed):
     def edit(edit_id, page_id, minutes, text, **others):
         return {"edit_id": edit_id, "page_id": page_id, "edited_at": at(minutes), "page_text": text, **others}

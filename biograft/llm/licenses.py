license_notices: find a text's words and keywords with less CPU

Symptom: The license scan spent most of its CPU preparing texts, although most texts have no keyword and never meet a rule.
Evidence: Its one stage took 288 CPU seconds a GB on 0.51 GB of documents; each text was lower-cased with translate, cut by a pattern that tests four ranges per character, and intersected with the keywords through a new set per row.
Fix: Cut the text as it is with one list of separators and look each word up in a constant set; the signatures ignore ASCII case themselves.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 390 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2777 -> 1254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 69 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 168 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,6 @@
 """
 
 import json
-import string
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -18,7 +17,9 @@ from biograft.llm.documents import whole_text
 from biograft.llm.license_rules import RULES, Rule
 from biograft.runtime.scratch import evaluate_once
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, but tests ranges one after another, which is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _NUMBER = r"(?:<\d++>)"
 _RULE = "rule int, label string, priority int, confidence double"
 _RULES_BY_KEYWORD = f"map<string, array<struct<{_RULE}, pattern string>>>"
@@ -36,10 +37,9 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     A null or empty text has no words, empty lists and score 0. Every row is scanned on its own, so repeated
     rows stay. Other columns are kept, except those of the same names.
     """
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     others = documents.drop("n_words", "matches", "detections", "labels", "score")
     found = let(
-        F.regexp_extract_all(lowered, F.lit(_WORD), 0),
+        F.regexp_extract_all(whole_text(), F.lit(_WORD), 0),
         lambda words: F.struct(F.size(words).cast("long").alias("n_words"), _matches(words, rules).alias("matches")),
     )
     resolved = evaluate_once(others.select("*", F.inline(F.array(found))), detections=_resolved(F.col("matches")))
@@ -53,7 +53,8 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
     for number, rule in enumerate(rules):
         by_keyword[rule.keyword].append({"rule": number, **vars(rule), "pattern": _pattern(rule)})
     table = F.from_json(F.lit(json.dumps(by_keyword)), _RULES_BY_KEYWORD)
-    gated = F.flatten(F.transform(F.array_intersect(words, F.map_keys(table)), lambda keyword: table[keyword]))
+    keywords = F.transform(F.filter(words, lambda word: F.lower(word).isin(list(by_keyword))), F.lower)
+    gated = F.flatten(F.transform(F.array_distinct(keywords), lambda keyword: table[keyword]))
     numbered = F.array_join(F.transform(words, lambda word, place: F.concat(F.lit("<"), place, F.lit(">"), word)), "")
 
     def tried(chosen: Column) -> Column:
@@ -64,9 +65,9 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _pattern(rule: Rule) -> str:
-    """The signature as a pattern over numbered words."""
+    """The signature as a pattern over numbered words. It ignores the case of A-Z, and of no other letters."""
     lowered = rule.signature.encode().lower().decode()
-    return f"{_NUMBER}(?:{lowered.replace('_', '[^<]++').replace(' ', _NUMBER)})(?![^<])"
+    return f"(?i){_NUMBER}(?:{lowered.replace('_', '[^<]++').replace(' ', _NUMBER)})(?![^<])"
 
 
 def _sortable_matches(numbered: Column, rule: Column) -> Column:

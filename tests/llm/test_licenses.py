@@ -44,6 +44,33 @@ def test_notices_get_their_most_telling_label_without_python_or_a_shuffle(spark)
     assert not re.search("Python|Arrow|Exchange", plan_of(scanned))
 
 
+def test_texts_are_not_rewritten_and_keywords_are_looked_up_in_a_set(spark):
+    plan = plan_of(scan_licenses(documents_of(spark, NOTICES)))
+    assert "INSET" in plan and not re.search("translate|array_intersect", plan)
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_end_a_word(spark):
+    characters = [*map(chr, range(256)), "\u2028", "\U0001f600"]
+    scanned = scan_licenses(documents_of(spark, [f"cc{character}by" for character in characters]))
+    expected = [(f"cc{c}by", 2, 1) if c.isascii() and not c.isalnum() else (f"cc{c}by", 1, 0) for c in characters]
+    assert_rows(scanned.selectExpr("text", "n_words", "size(matches)"), expected)
+
+
+def test_case_is_ignored_for_ascii_letters_only(spark):
+    # Made-up notices; the Kelvin sign and the long s are look-alikes that Unicode folds to k and s.
+    matches = {
+        "cc by, CC BY, Cc bY": 3,
+        "blue OAK model license": 1,
+        "blue OA\u212a model license": 0,
+        "oak, blue OA\u212a model license": 0,
+        "all right\u017f reserved": 0,
+        "LICENCIA PúBLICA GENERAL GNU": 1,
+        "LICENCIA PÚBLICA GENERAL GNU": 0,
+    }
+    assert_rows(scan_licenses(documents_of(spark, matches)).selectExpr("text", "size(matches)"), matches.items())
+    assert scan_licenses(documents_of(spark, ["CC BY"]), rules=[]).first().matches == []
+
+
 def test_containment_and_priority(spark):
     rules = [
         Rule("inner", "B c", 9, 1.0),

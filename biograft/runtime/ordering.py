stream_search_requests: find the best hit without ranking all hits

Symptom: Answering requests spent most of its CPU in the scoring stage, although each request keeps only one hit and a count.
Evidence: With 100,000 people and 120,000 requests, scoring took 25 of 39 JVM CPU seconds; it sorted every hit by query, shard, score and id and passed them all through a window.
Fix: Where only the best hit and the count are wanted, take a minimum and a count in one aggregate. That needs no shards, so these postings are partitioned by document.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 650 s, shuffle 1.13 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 806 -> 504 MB; at 6 GB of input CPU 3413 -> 2287 s, shuffle 7.21 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 977 -> 508 MB; with hot keys, at 1 GB of input CPU 782 -> 636 s, shuffle 1.11 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 806 -> 504 MB.

@@ -25,7 +25,14 @@ def top_with_total(rows: DataFrame, group: str, order: Sequence[Column | str], k
 
     Rows are first ranked and counted ``within`` each value of a column. If they are partitioned by that
     column, this needs no shuffle, and only the best rows of each value, with its count, move on.
+
+    The one first row in an ``order`` of column names is a minimum. That takes a plain aggregate, which is
+    cheaper than ranking and does not use ``within``: each task passes on one row per group.
     """
+    if k == 1 and all(isinstance(name, str) for name in order):
+        compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name != group]
+        least = rows.groupBy(group).agg(F.min(F.struct(*compared)).alias("least"), F.count("*").alias("total"))
+        return least.select(group, "least.*", "total").select(*rows.columns, F.lit(1).alias("rank"), "total")
 
     def narrowed(counted: DataFrame, *keys: str) -> DataFrame:
         in_order = Window.partitionBy(*keys).orderBy(*order)

@@ -30,18 +30,23 @@ class Matches:
         """The number of rows that ``everywhere`` gives."""
         return self.terms.totals["pairs"] or 0
 
-    def everywhere(self, tasks: int | None = None) -> DataFrame:
+    def everywhere(self, tasks: int | None = None, sharded: bool = True) -> DataFrame:
         """Every query term beside each of its postings.
 
         Postings are partitioned by the ``shard`` of their document, which spreads the commonest term evenly.
         While the terms are broadcast, scores add up within those shards and the far more numerous
         pairs of query and document are never shuffled. Terms too many for that meet their postings first, and the
         pairs then go to the same shards. Unless given, the number of ``tasks`` suits one such sum.
+
+        Rows that will not be ranked within shards need not be ``sharded``. They are then partitioned by the document
+        itself, which fills the tasks more evenly and keeps the sums' keys shorter.
         """
         pair_tasks = task_count(self.postings.sparkSession, self.pairs)
         tasks = tasks or pair_tasks
 
         def by_document(rows: DataFrame) -> DataFrame:
+            if not sharded:
+                return rows.repartition(tasks, "doc_id")
             shard = F.pmod(F.xxhash64("doc_id"), F.lit(tasks * _SHARDS_PER_TASK))
             return rows.withColumn(SHARD, shard).repartition(tasks, SHARD)
 

@@ -25,7 +25,12 @@ def best_hits(scores: DataFrame, k: int = TOP_HITS, count: bool = False) -> Data
     order, columns = [F.desc("score"), "doc_id"], ["query_id", "rank", "doc_id", "score"]
     if not count:
         return top_per_group(rounded, ["query_id"], order, k).select(*columns)
-    best = top_with_total(rounded, "query_id", order, k, within=SHARD)
+    if k == 1:
+        # With its score negated, the best hit is the least row, which is found without ranking the others.
+        negated = rounded.select("query_id", (-F.col("score")).alias("score"), "doc_id")
+        best = top_with_total(negated, "query_id", ["score", "doc_id"], k, SHARD).withColumn("score", -F.col("score"))
+    else:
+        best = top_with_total(rounded, "query_id", order, k, within=SHARD)
     return best.select(*columns, F.col("total").alias("total_hits"))
 
 
@@ -36,7 +41,8 @@ def search(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = Fa
 
 def search_terms(index: Index, queries: DataFrame, k: int = TOP_HITS, count: bool = False) -> DataFrame:
     """As ``search``, but each text is read as its terms only: no character is an operator."""
-    return best_hits(summed_weights(match(index, bag_of_terms(index, queries)).everywhere()), k, count)
+    matched = match(index, bag_of_terms(index, queries)).everywhere(sharded=not (count and k == 1))
+    return best_hits(summed_weights(matched), k, count)
 
 
 def once_per_text(queries: DataFrame, answer: Callable[[DataFrame], DataFrame], k: int) -> Measured:

@@ -117,6 +117,15 @@ def test_a_total_covers_the_rows_that_are_not_at_the_top(spark):
     assert_rows(best, [(0, False, 1, 1), (999, True, 1, 999), (998, True, 2, 999)])
 
 
+def test_the_first_row_and_its_total_are_the_same_with_and_without_ranking(spark):
+    values = [(2, 1, 5, 0), (1, 1, 7, 1), (1, 1, None, 2), (3, None, 1, 0), (3, None, 1, 0), (None, 2, 9, 1)]
+    rows = spark.createDataFrame([*values, (0, 2, 1, 0)], "cost int, grp int, id int, part int")
+    expected = [(1, 1, None, 2, 1, 3), (3, None, 1, 0, 1, 2), (None, 2, 9, 1, 1, 2)]
+    for order in (["cost", "id"], [F.asc("cost"), "id"]):
+        assert_rows(top_with_total(rows, "grp", order, 1, within="part"), expected)
+        assert top_with_total(rows.limit(0), "grp", order, 1, within="part").isEmpty()
+
+
 def test_ranks_run_on_across_chunks(spark):
     chance = random.Random(1)
     rows = [(chance.choice([1, 1, 1, 2, 3]), chance.randrange(5), number) for number in range(400)]

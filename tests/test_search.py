@@ -117,6 +117,19 @@ def test_term_search_agrees_with_scoring_every_document(spark, way, count):
         assert_rows(ranking.search_terms(index, queries, 3, count), expected)
 
 
+@pytest.mark.parametrize("way", WAYS_TO_JOIN)
+def test_the_one_best_hit_is_found_without_ranking_the_others(spark, way):
+    chance = random.Random(5)
+    rows = [(doc_id, " ".join(chance.choices(WORDS, k=chance.randrange(4)))) for doc_id in range(60)]
+    rows += [(None, "eel"), (70, "eel"), (71, "fox"), (71, "fox"), (72, "fox"), (73, None)]
+    index = ScannedIndex(as_documents(spark.createDataFrame(rows, "id bigint, x string"), "id"))
+    queries = queries_of(spark, [*WORDS, "ant bat ant", "eel", "fox", "unknown", "", None])
+    with settings(spark, WAYS_TO_JOIN[way]):
+        best = ranking.search_terms(index, queries, 1, count=True)
+        assert_rows(best, ranking.search_terms(index, queries, 2, count=True).where("rank = 1").collect())
+    assert not re.search("Window|shard", plan_of(best))
+
+
 def test_all_forms_share_one_shuffle_of_postings_and_only_the_best_hits_move_on(spark):
     index = index_of(spark, random_documents(random.Random(4), 20, 5))
     queries = queries_of(spark, ["ant", "+ant -(bat cat)", '"ant bat"', '"ant bat"~2 a*', "[a TO b] art~1"])
